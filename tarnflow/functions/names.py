@@ -1,7 +1,7 @@
 """Rules that turn workbook headers into column names."""
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +22,19 @@ def working_name(header: str) -> str:
     return tidy_name(header).lower()
 
 
-def rename_columns(table: DataFrame, rule: Callable[[str], str]) -> DataFrame:
-    """Rename every column by a rule, refusing names that Spark could no longer tell apart."""
-    names = [rule(header) for header in table.columns]
+def renamed(headers: Sequence[str], rule: Callable[[str], str]) -> list[str]:
+    """Rename headers by a rule, refusing names that Spark could no longer tell apart."""
+    names = [rule(header) for header in headers]
     uses = Counter(name.lower() for name in names)
-    clashing = [header for header, name in zip(table.columns, names) if uses[name.lower()] > 1]
+    clashing = [header for header, name in zip(headers, names) if uses[name.lower()] > 1]
     if clashing:
         raise ValueError(f"column names collide: {clashing}")
-    return table.toDF(*names)
+    return names
+
+
+def rename_columns(table: DataFrame, rule: Callable[[str], str]) -> DataFrame:
+    """Return the table with its columns ``renamed``."""
+    return table.toDF(*renamed(table.columns, rule))
 
 
 def column_named(name: str) -> Column:

@@ -4,6 +4,8 @@ Records are first reduced to a summary of counts, sums and squared deviations. S
 without loss, so longer periods come from stored hours rather than from the records again.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tarnflow.functions.moments import (
     squared_deviations,
     weighted_squared_deviations,
 )
-from tarnflow.functions.times import HOUR_MICROS, hour_start, shifted
+from tarnflow.functions.times import HOUR_MICROS, hour_start, in_micros, interval_text, shifted
 from tarnflow.operators.enrichment import WEIGHT
 from tarnflow.schemas import MEAN_NAMES, MEASURES
 
@@ -27,6 +29,10 @@ TOTALS = ("sample_count", *(f"{m}_{part}" for m in MEASURES for part in ("count"
 # The standard error of a stream's site count: an estimate is within 20% by six such errors.
 _SITE_COUNT_ERROR = 0.035
 
+# A new stream's watermark stands at 1970, which would make an earlier stamp late from the start.
+# Event time therefore runs exactly 2000 years ahead, and progress reports show 4025 for 2025.
+_EVENT_TIME_LEAD = in_micros(date(4000, 1, 1) - date(2000, 1, 1))
+
 
 def total_aggregates(weight: Column | None = None) -> list[Column]:
     """Return the aggregates for ``TOTALS``. Values that are not finite are skipped."""
@@ -96,17 +102,20 @@ def hourly_metrics(records: DataFrame, **extra: Column) -> DataFrame:
     return summaries.select(*_window_columns(), *metric_columns(), "unique_sites", *extra)
 
 
-def streaming_hourly_metrics(records: DataFrame) -> DataFrame:
+def streaming_hourly_metrics(records: DataFrame, lateness: timedelta | None = None) -> DataFrame:
     """Return the hourly metrics in the form that a stream can keep up to date.
 
-    The hours are event-time windows, which a watermark can close, and the sites are estimated, so
-    that an hour's state has a fixed size.
+    The sites are estimated, so that an hour's state has a fixed size. With ``lateness``, an hour
+    closes once a stamp that long after its end has been seen.
     """
+    timed = records.withColumn("event_time", shifted("ingestion_timestamp", _EVENT_TIME_LEAD))
+    if lateness is not None:
+        timed = timed.withWatermark("event_time", interval_text(lateness))
     sites = F.approx_count_distinct("site_id", _SITE_COUNT_ERROR).alias("approx_unique_sites")
     return (
-        records.groupBy(F.window("ingestion_timestamp", "1 hour"), "waterbody_type")
+        timed.groupBy(F.window("event_time", "1 hour"), "waterbody_type")
         .agg(*summary_aggregates(records), sites)
-        .withColumn("window_start", F.col("window.start"))
+        .withColumn("window_start", shifted("window.start", -_EVENT_TIME_LEAD))
         .select(*_window_columns(), *metric_columns(), "approx_unique_sites")
     )
 

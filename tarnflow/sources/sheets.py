@@ -3,10 +3,13 @@
 A CSV cell may hold line breaks, so one file is read by one task: export a large sheet as many.
 """
 
+import csv
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tarnflow.functions.names import column_named, rename_columns, tidy_name, working_name
+from tarnflow.functions.names import column_named, rename_columns, renamed, tidy_name, working_name
 from tarnflow.schemas import SAMPLE_SHEET
 
 SHEET_FORMATS = ("csv", "json", "parquet")
@@ -20,18 +23,41 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Headers may hold line breaks too. Together they end within this many lines.
+_HEADER_LINES = 20
+
 _SAMPLE_SHEET_FILE = StructType(
     [StructField(field.name.replace("_", " "), field.dataType) for field in SAMPLE_SHEET]
 )
 
 
+@dataclass(frozen=True)
+class _CsvHead:
+    """The headers of an export as they are written, and whether its rows end in CR LF."""
+
+    headers: list[str]
+    carriage_returns: bool
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> "_CsvHead":
+        lines = [line + "\n" for (line,) in spark.read.text(path, lineSep="\n").take(_HEADER_LINES)]
+        rows = csv.reader(lines)
+        headers = next(rows, [])
+        return cls(headers, bool(headers) and lines[rows.line_num - 1].endswith("\r\n"))
+
+    def options(self) -> dict[str, str]:
+        """Return the reader's options, which check every file's headers unless one is blank."""
+        options = {**CSV_DIALECT, "enforceSchema": str(not all(self.headers))}
+        if self.carriage_returns:
+            # If Spark had to detect this line end, it would also rewrite it inside the cells.
+            options["lineSep"] = "\r\n"
+        return options
+
+
 def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
     if file_format not in SHEET_FORMATS:
         raise ValueError(f"a sheet's format is one of {SHEET_FORMATS}, not {file_format!r}")
-    reader = spark.read.format(file_format).option("mode", "FAILFAST")
-    if file_format == "csv":
-        return reader.options(**CSV_DIALECT, enforceSchema="false")
-    return reader
+    return spark.read.format(file_format).option("mode", "FAILFAST")
 
 
 def read_sample_sheet(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
@@ -40,17 +66,23 @@ def read_sample_sheet(spark: SparkSession, path: str, file_format: str = "csv")
     The headers are the column names with spaces for underscores, in any case. A CSV file with
     other headers, or a row with another number of cells, fails the read.
     """
-    cells = _reader(spark, file_format).schema(_SAMPLE_SHEET_FILE).load(path)
-    return rename_columns(cells, working_name)
+    reader = _reader(spark, file_format).schema(_SAMPLE_SHEET_FILE)
+    if file_format == "csv":
+        reader = reader.options(**_CsvHead.of(spark, path).options()).option("enforceSchema", False)
+    return rename_columns(reader.load(path), working_name)
 
 
 def read_sheet(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """Read any sheet as text cells under tidied headers, refusing headers that collide."""
-    cells = _reader(spark, file_format).load(path)
-    if file_format == "csv":
-        # Spark numbers repeated headers silently, so take them from the file as written.
-        written = _reader(spark, file_format).option("header", "false").schema(cells.schema)
-        headers = written.load(path).first() or ()
-        cells = cells.toDF(*(header or name for header, name in zip(headers, cells.columns)))
-    cells = rename_columns(cells, tidy_name)
-    return cells.select(*(column_named(name).cast("string").alias(name) for name in cells.columns))
+    reader = _reader(spark, file_format)
+    if file_format != "csv":
+        cells = rename_columns(reader.load(path), tidy_name)
+        return cells.withColumns({name: column_named(name).cast("string") for name in cells.columns})
+
+    head = _CsvHead.of(spark, path)
+    if not head.headers:
+        raise ValueError(f"{path} has no headers")
+    headers = [header or f"column {place}" for place, header in enumerate(head.headers, start=1)]
+    names = renamed(headers, tidy_name)
+    schema = StructType([StructField(header, StringType()) for header in headers])
+    return reader.options(**head.options()).schema(schema).load(path).toDF(*names)

@@ -9,7 +9,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tarnflow.functions.times import interval_text
 from tarnflow.operators.decoding import decode_records
 from tarnflow.operators.enrichment import with_weight
 from tarnflow.operators.metrics import streaming_hourly_metrics
@@ -32,15 +31,12 @@ def archive_output(messages: DataFrame, path: str) -> Output:
     return append_to_folder(decode_records(messages), path)
 
 
-def closed_hours_output(
-    records: DataFrame, path: str, lateness: timedelta = LATENESS
-) -> Output:
+def closed_hours_output(records: DataFrame, path: str, lateness: timedelta = LATENESS) -> Output:
     """Append each hour's metrics once, when a stamp ``lateness`` after its end has been seen.
 
     Records that arrive for the hour after that are dropped.
     """
-    timely = records.withWatermark("ingestion_timestamp", interval_text(lateness))
-    return append_to_folder(streaming_hourly_metrics(timely), path, aggregated=True)
+    return append_to_folder(streaming_hourly_metrics(records, lateness), path, aggregated=True)
 
 
 def live_view_output(records: DataFrame, path: str) -> Output:

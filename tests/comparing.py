@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -18,6 +19,15 @@ def sql_over(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def close_to(rows: list[tuple]) -> list[tuple]:
+    """Let the floats of expected rows match to nine digits, and everything else exactly."""
+
+    def loosened(value):
+        return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
+
+    return [tuple(map(loosened, row)) for row in rows]
+
+
 def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
     if pa.types.is_timestamp(column.type):
         return column.cast(pa.timestamp("us"))

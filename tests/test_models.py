@@ -17,7 +17,7 @@ from tarnflow.queries.shared_sql import FINITE_SAMPLES_SQL
 from tarnflow.schemas import MEAN_NAMES, MEASURES
 from tarnflow.sources.tables import read_table
 from tests.building import NAN, records, rows_of
-from tests.comparing import assert_same_table, sql_over
+from tests.comparing import assert_same_table, close_to, sql_over
 
 CUT = models.TRAIN_BEFORE
 EARLIER, LATER = datetime(2017, 12, 31, 23), CUT
@@ -133,7 +133,7 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, medium_data, samples):
             expected += [(kind, score) for score in sorted(scores[scores > 18.467])]
     found = models.chemistry_anomalies(spark, medium_data)
     scored = rows_of(found, "waterbody_type", "anomaly_score")
-    assert scored == [pytest.approx(row, rel=1e-9) for row in expected]
+    assert scored == close_to(expected)
 
 
 def test_small_constant_and_collinear_types_are_not_judged(spark, either_join):

@@ -10,7 +10,7 @@ from tarnflow.operators.clipping import clipped_baselines
 from tarnflow.queries.shared_sql import MEASURE_VALUES_SQL
 from tarnflow.queries.sites import clipped_site_baselines
 from tests.building import NAN, at, records, rows_of, sites
-from tests.comparing import sql_over
+from tests.comparing import close_to, sql_over
 
 
 def day(number: int) -> date:
@@ -83,7 +83,7 @@ def test_clipping_is_the_same_for_crowded_and_ordinary_sites(spark, crowded_rows
     expected = [(site, "ph_lab", *clip_one_by_one(values)) for site, values in series.items()]
     assert expected[-1][4] == 10
     found = rows_of(clipped_baselines(table, crowded_rows=crowded_rows))
-    assert found == [pytest.approx(row, rel=1e-9, abs=1e-9) for row in expected]
+    assert found == close_to(expected)
 
 
 def test_clipped_baselines_of_the_sample_tables(spark, small_data):
@@ -91,7 +91,7 @@ def test_clipped_baselines_of_the_sample_tables(spark, small_data):
     groups = values.groupby(["site_id", "measure_name"])["measure_value"]
     expected = [(*key, *clip_one_by_one(list(group))) for key, group in groups]
     found = rows_of(clipped_site_baselines(spark, small_data))
-    assert found == [pytest.approx(row, rel=1e-9, abs=1e-9) for row in expected]
+    assert found == close_to(expected)
 
 
 def test_a_site_weighs_once_in_each_of_its_regions(spark):
