@@ -67,6 +67,7 @@ def _clip_in_rows(samples: DataFrame, most_passes: int) -> DataFrame:
         .select(
             *_SERIES, F.size("values").cast("bigint").alias("value_count"), summary.alias("summary")
         )
+        .withColumn("summary", F.col("summary").dropFields("kept"))
     )
 
 
