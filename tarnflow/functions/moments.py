@@ -37,9 +37,7 @@ def sample_deviation(deviations: Column, count: Column) -> Column:
     return F.when(count > 1, F.sqrt(deviations / (count - 1)))
 
 
-def pearson(left: Column, right: Column) -> Column:
-    """Aggregate: Pearson's r over the rows having both values; null if a side is constant."""
-    x = F.when(right.isNotNull(), left)
-    y = F.when(left.isNotNull(), right)
+def pearson(x: Column | str, y: Column | str) -> Column:
+    """Aggregate: Pearson's r of two columns without nulls; null if a side is constant."""
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return F.when(varies(x) & varies(y), r)

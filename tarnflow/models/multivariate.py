@@ -66,7 +66,13 @@ def _type_models(samples: DataFrame) -> DataFrame:
     for k in range(len(MEASURES)):
         determinant *= F.try_divide(F.col(f"factor_{k}_{k}") ** 2, F.col("covariance")[k][k])
     models = materialize(_factored(moments.where(F.col("count") >= _LEAST_ROWS)))
-    return models.where(determinant >= _LEAST_DETERMINANT).drop("covariance")
+    # Whatever is the same for all samples of a type is worked out here, once.
+    terms = {"to_sample_covariance": 1 - 1 / F.col("count")}
+    for k in range(len(MEASURES)):
+        terms[f"mean_{k}"] = F.col("means")[k]
+        terms[f"scale_{k}"] = F.try_divide(F.lit(1.0), f"factor_{k}_{k}")
+    usable = models.where(determinant >= _LEAST_DETERMINANT)
+    return usable.withColumns(terms).drop("count", "means", "covariance")
 
 
 def anomalies(samples: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
@@ -81,10 +87,9 @@ def anomalies(samples: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataF
     whitened = []
     for row, measure in enumerate(MEASURES):
         explained = sum(F.col(f"factor_{row}_{k}") * part for k, part in enumerate(whitened))
-        residual = F.col(measure) - F.col("means")[row] - explained
-        whitened.append(residual / F.col(f"factor_{row}_{row}"))
-    to_sample_covariance = (F.col("count") - 1) / F.col("count")
-    score = sum(part * part for part in whitened) * to_sample_covariance
+        residual = F.col(measure) - F.col(f"mean_{row}") - explained
+        whitened.append(residual * F.col(f"scale_{row}"))
+    score = sum(part**2 for part in whitened) * F.col("to_sample_covariance")
     return scored.select(*reported, score.alias("anomaly_score")).where(
         F.col("anomaly_score") > threshold
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.measures import measure_values, per_measure, with_finite_measures
 from tarnflow.operators.joins import join_lookup
-from tarnflow.operators.ordering import with_preceding_sums
+from tarnflow.operators.ordering import exact_quantiles
 from tarnflow.schemas import MEASURES
 from tarnflow.sources.scratch import materialize
 
@@ -29,26 +29,9 @@ def _value_counts(samples: DataFrame) -> DataFrame:
     return materialize(values.groupBy(*_GROUP, "measure_value").agg(F.count("*").alias("copies")))
 
 
-def _quantile(share: float) -> Column:
-    """Aggregate: interpolate between the two sorted values around position share * (n - 1)."""
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col("below") <= position, F.col("measure_value")))
-
-    position = (F.col("value_count") - 1) * share
-    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-    return lower + (upper - lower) * (position - F.floor(position))
-
-
 def _boxes(counts: DataFrame) -> DataFrame:
     """Return each group's size, quartiles and fences."""
-    sizes = counts.groupBy(*_GROUP).agg(F.sum("copies").alias("value_count"))
-    ranked = with_preceding_sums(counts, {"below": F.col("copies")}, ["measure_value"], _GROUP)
-    quartiles = (
-        join_lookup(ranked, sizes, _GROUP, "inner")
-        .groupBy(*_GROUP, "value_count")
-        .agg(*(_quantile(share).alias(name) for name, share in QUARTILES.items()))
-    )
+    quartiles = exact_quantiles(counts, _GROUP, "measure_value", "copies", QUARTILES)
     reach = _FENCE_REACH * (F.col("q3") - F.col("q1")) + _FENCE_TOLERANCE
     fences = {"fence_low": F.col("q1") - reach, "fence_high": F.col("q3") + reach}
     return materialize(quartiles.withColumns(fences))

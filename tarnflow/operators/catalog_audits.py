@@ -1,6 +1,6 @@
 """Checks on the site catalog: against a new edition of it, and against the samples."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.measures import finite
@@ -84,3 +84,25 @@ def enrichment_findings(records: DataFrame, sites: DataFrame) -> DataFrame:
     return counts.where(finding.isNotNull()).select(
         "site_id", finding.alias("finding"), "sample_rows", "catalog_rows", "other_program_rows"
     )
+
+
+def misspelled_sites(records: DataFrame, sites: DataFrame) -> DataFrame:
+    """Match the sampled ids that the catalog lacks to listed ones that are spelled nearly alike.
+
+    Case, surrounding spaces and leading zeros are ignored. ``catalog_id`` is the least of the
+    ``candidate_count`` matches, so it is a safe correction only where that count is 1.
+    """
+    spellings = _count_sides(
+        sample_rows=records.select("site_id").dropna(), listed=sites.select("site_id").dropna()
+    )
+    alike = Window.partitionBy(F.ltrim(F.upper(F.trim("site_id")), F.lit("0")))
+    listed_id = F.when(F.col("listed") > 0, F.col("site_id"))
+    matches = {
+        "catalog_id": F.min(listed_id).over(alike),
+        "candidate_count": F.count(listed_id).over(alike),
+    }
+    return (
+        spellings.withColumns(matches)
+        .where((F.col("listed") == 0) & (F.col("candidate_count") > 0))
+        .drop("listed")
+    )

@@ -1,87 +1,91 @@
 """Site baselines by sigma clipping: outliers are removed again and again until none is left.
 
-An ordinary site is small enough to clip inside one row, after a single shuffle. A crowded site is
-never gathered: each of its passes is a distributed aggregate over its distinct values.
+A series is a site's values of one measure. An ordinary site's are gathered by a single shuffle and
+clipped inside a task. A crowded site's are first reduced to their distinct values, which
+instruments keep few. A series with too many even of those is never gathered: each of its passes is
+a distributed aggregate.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions.arrays import bind
 from tarnflow.functions.measures import measure_values, per_measure, with_finite_measures
 from tarnflow.functions.moments import sample_deviation, weighted_squared_deviations
 from tarnflow.operators.joins import join_lookup
 from tarnflow.schemas import MEASURES
 from tarnflow.sources.scratch import materialize
 
-CROWDED_ROWS = 50_000
+CROWDED_ROWS = 100_000
 
 _SERIES = ("site_id", "measure_name")
-_RESULTS = ("kept_count", "rounds_used", "mean_value", "std_value")
+_RESULT = (
+    "value_count bigint, kept_count bigint, rounds_used int, mean_value double, std_value double"
+)
 _DEVIATIONS = 3.0
 _TOLERANCE = 1e-9
 
 
-def _stays(value: Column, summary: Column) -> Column:
-    reach = _DEVIATIONS * F.coalesce(summary["std_value"], F.lit(0.0)) + _TOLERANCE
-    return F.abs(value - summary["mean_value"]) <= reach
-
-
-def _is_settled(summary: Column) -> Column:
-    return _stays(summary["least"], summary) & _stays(summary["greatest"], summary)
-
-
-def _array_summary(values: Column, passes_used: Column) -> Column:
-    count = F.size(values).cast("bigint")
-
-    def around(mean: Column) -> Column:
-        squares = F.aggregate(values, F.lit(0.0), lambda total, x: total + (x - mean) * (x - mean))
-        return F.struct(
-            count.alias("kept_count"),
-            passes_used.alias("rounds_used"),
-            mean.alias("mean_value"),
-            sample_deviation(squares, count).alias("std_value"),
-            F.array_min(values).alias("least"),
-            F.array_max(values).alias("greatest"),
-            values.alias("kept"),
-        )
-
-    return bind(F.aggregate(values, F.lit(0.0), lambda total, x: total + x) / count, around)
-
-
-def _clip_in_rows(samples: DataFrame, most_passes: int) -> DataFrame:
-    def clip(summary: Column, pass_no: Column) -> Column:
-        kept = F.filter(summary["kept"], lambda value: _stays(value, summary))
-        clipped = bind(kept, lambda values: _array_summary(values, pass_no))
-        return F.when(_is_settled(summary), summary).otherwise(clipped)
-
-    passes = F.lit(list(range(1, most_passes + 1))).cast("array<int>")
-    summary = F.aggregate(passes, _array_summary(F.col("values"), F.lit(0)), clip)
-    return (
-        samples.groupBy("site_id")
-        .agg(per_measure(values=F.collect_list).alias("measures"))
-        .select("site_id", F.inline("measures"))
-        .where(F.size("values") > 0)
-        .select(
-            *_SERIES, F.size("values").cast("bigint").alias("value_count"), summary.alias("summary")
-        )
-        .withColumn("summary", F.col("summary").dropFields("kept"))
-    )
-
-
-def _clip_distributed(samples: DataFrame, most_passes: int) -> DataFrame:
+def _split_crowded(
+    rows: DataFrame, key: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Return the rows of the keys that have at most ``limit``, and the others if there are any."""
+    crowded = materialize(rows.groupBy(*key).count().where(F.col("count") > limit).drop("count"))
+    if crowded.isEmpty():
+        return rows, None
+    return join_lookup(rows, crowded, key, "left_anti"), join_lookup(rows, crowded, key, "left_semi")
+
+
+def _clip_gathered(series: DataFrame, most_passes: int) -> DataFrame:
+    """Clip series that come as arrays of ``values`` and their ``copies``, a whole batch at once."""
+
+    @F.arrow_udf(_RESULT)
+    def clip(value_lists: pa.Array, copy_lists: pa.Array) -> pa.Array:
+        owners = value_lists.value_parent_indices().to_numpy()
+        values, copies = value_lists.flatten().to_numpy(), copy_lists.flatten().to_numpy()
+        value_count = np.bincount(owners, copies).astype(np.int64)
+        passes_used = np.zeros(len(value_lists), np.int32)
+        for pass_no in range(1, most_passes + 2):
+            kept = np.bincount(owners, copies).astype(np.int64)
+            mean = np.bincount(owners, copies * values) / kept
+            gaps = np.abs(values - mean[owners])
+            spread = np.sqrt(np.bincount(owners, copies * gaps**2) / np.maximum(kept - 1, 1))
+            outlying = gaps > (_DEVIATIONS * spread + _TOLERANCE)[owners]
+            if pass_no > most_passes or not outlying.any():
+                break
+            passes_used[owners[outlying]] = pass_no
+            owners, values, copies = (part[~outlying] for part in (owners, values, copies))
+        result = {
+            "value_count": value_count,
+            "kept_count": kept,
+            "rounds_used": passes_used,
+            "mean_value": mean,
+            "std_value": pa.array(spread, mask=kept < 2),
+        }
+        return pa.record_batch(result).to_struct_array()
+
+    clipped = series.select(*_SERIES, clip("values", "copies").alias("result"))
+    return clipped.select(*_SERIES, "result.*")
+
+
+def _stays(value: str) -> Column:
+    reach = _DEVIATIONS * F.coalesce("std_value", F.lit(0.0)) + _TOLERANCE
+    return F.abs(F.col(value) - F.col("mean_value")) <= reach
+
+
+def _clip_distributed(counts: DataFrame, most_passes: int) -> DataFrame:
+    """Clip series that come as one row per ``measure_value``, with its ``copies``."""
     value, copies = F.col("measure_value"), F.col("copies")
-    remaining = (
-        measure_values(samples, "site_id").groupBy(*_SERIES, value).agg(F.count("*").alias("copies"))
-    )
     spread = sample_deviation(weighted_squared_deviations(value, copies), F.sum(copies))
     mean = F.when(F.count("*") > 1, F.sum(copies * value) / F.sum(copies)).otherwise(F.min(value))
     history = []
     for passes_used in range(most_passes + 1):
-        remaining = materialize(remaining)
-        summary = F.struct(
+        counts = materialize(counts)
+        summaries = counts.groupBy(*_SERIES).agg(
             F.sum(copies).alias("kept_count"),
             F.lit(passes_used).alias("rounds_used"),
             mean.alias("mean_value"),
@@ -89,18 +93,19 @@ def _clip_distributed(samples: DataFrame, most_passes: int) -> DataFrame:
             F.min(value).alias("least"),
             F.max(value).alias("greatest"),
         )
-        history.append(materialize(remaining.groupBy(*_SERIES).agg(summary.alias("summary"))))
-        unsettled = history[-1].where(~_is_settled(F.col("summary")))
+        history.append(materialize(summaries))
+        unsettled = history[-1].where(~(_stays("least") & _stays("greatest")))
         if unsettled.isEmpty():
             break
-        judged = join_lookup(remaining, unsettled, _SERIES, "inner")
-        remaining = judged.where(_stays(value, F.col("summary"))).drop("summary")
+        judged = join_lookup(counts, unsettled, _SERIES, "inner")
+        counts = judged.where(_stays("measure_value")).select(counts.columns)
+    outcome = ("kept_count", "rounds_used", "mean_value", "std_value")
     return (
         reduce(DataFrame.unionByName, history)
         .groupBy(*_SERIES)
         .agg(
-            F.max("summary.kept_count").alias("value_count"),
-            F.max_by("summary", "summary.rounds_used").alias("summary"),
+            F.max("kept_count").alias("value_count"),
+            *(F.max_by(name, "rounds_used").alias(name) for name in outcome),
         )
     )
 
@@ -111,19 +116,31 @@ def clipped_baselines(
     """Return the mean and deviation of each site's values of a measure, after clipping.
 
     A pass removes for good the values more than three deviations from the mean of those left.
-    ``rounds_used`` counts the passes that removed something. A site with more than
-    ``crowded_rows`` rows is clipped in the distributed way, with the same result.
+    ``rounds_used`` counts the passes that removed something. No series of more than
+    ``crowded_rows`` entries is ever gathered; the limit has no effect on the result.
     """
     values = with_finite_measures(samples.dropna(subset="site_id")).select("site_id", *MEASURES)
-    crowded = materialize(
-        values.groupBy("site_id").count().where(F.col("count") > crowded_rows).select("site_id")
+    ordinary, crowded = _split_crowded(values, ["site_id"], crowded_rows)
+    series = (
+        ordinary.groupBy("site_id")
+        .agg(per_measure(values=F.collect_list).alias("measures"))
+        .select("site_id", F.inline("measures"))
+        .where(F.size("values") > 0)
+        .withColumn("copies", F.array_repeat(F.lit(1), F.size("values")))
     )
-    if crowded.isEmpty():
-        clipped = _clip_in_rows(values, most_passes)
-    else:
-        ordinary_values = join_lookup(values, crowded, "site_id", "left_anti")
-        crowded_values = join_lookup(values, crowded, "site_id", "left_semi")
-        clipped = _clip_in_rows(ordinary_values, most_passes).unionByName(
-            _clip_distributed(crowded_values, most_passes)
-        )
-    return clipped.select(*_SERIES, "value_count", *(f"summary.{name}" for name in _RESULTS))
+    if crowded is None:
+        return _clip_gathered(series, most_passes)
+
+    counts = materialize(
+        measure_values(crowded, "site_id")
+        .groupBy(*_SERIES, "measure_value")
+        .agg(F.count("*").alias("copies"))
+    )
+    repetitive, varied = _split_crowded(counts, _SERIES, crowded_rows)
+    reduced = (
+        repetitive.groupBy(*_SERIES)
+        .agg(F.collect_list(F.struct("measure_value", "copies")).alias("entries"))
+        .select(*_SERIES, F.col("entries.measure_value").alias("values"), "entries.copies")
+    )
+    clipped = _clip_gathered(series.unionByName(reduced), most_passes)
+    return clipped if varied is None else clipped.unionByName(_clip_distributed(varied, most_passes))

@@ -13,16 +13,27 @@ from tarnflow.operators.site_series import annual_site_means
 from tarnflow.schemas import MEAN_NAMES, MEASURES
 from tarnflow.sources.scratch import materialize
 
+# The customary classes of concern about acidification, and the capacity in microequivalents per
+# liter below which each applies. Water with more is of low concern.
+CONCERN_LIMITS = {"acute": 0.0, "elevated": 50.0, "moderate": 100.0}
+
+# A mean this close to a limit counts as on it, whatever the order of summation.
+_LIMIT_TOLERANCE = 1e-9
+
+
+def site_regions(sites: DataFrame) -> DataFrame:
+    """Return each site once per ecoregion that it is listed under."""
+    return sites.select("site_id", "ecoregion_iii").dropna().distinct()
+
 
 def ecoregion_annual_means(samples: DataFrame, sites: DataFrame) -> DataFrame:
     """Average the sites' annual means per ecoregion, so that a busy site weighs no more.
 
     A site belongs to each region that it is listed under, or to the null region if there is none.
     """
-    regions = sites.select("site_id", "ecoregion_iii").dropna().distinct()
     return (
         annual_site_means(samples)
-        .join(regions, "site_id", "left")
+        .join(site_regions(sites), "site_id", "left")
         .groupBy("ecoregion_iii", "sample_year")
         .agg(
             F.count("*").alias("site_count"),
@@ -31,6 +42,20 @@ def ecoregion_annual_means(samples: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def acidity_classes(samples: DataFrame) -> DataFrame:
+    """Count, per year, the sites in each class of ``CONCERN_LIMITS`` by their mean capacity."""
+    capacity = F.col("anc_ueq_l") + _LIMIT_TOLERANCE
+    classes = [F.when(capacity < limit, name) for name, limit in CONCERN_LIMITS.items()]
+    sites_that_year = F.sum("site_count").over(Window.partitionBy("sample_year"))
+    return (
+        annual_site_means(samples)
+        .dropna(subset="anc_ueq_l")
+        .groupBy("sample_year", F.coalesce(*classes, F.lit("low")).alias("concern"))
+        .agg(F.count("*").alias("site_count"))
+        .withColumn("site_share", F.col("site_count") / sites_that_year)
+    )
+
+
 def seasonal_cycle(samples: DataFrame) -> DataFrame:
     """Return, per type, measure and month, the mean value and its departure from the site means."""
     month = F.month(utc_day("date_smp")).alias("sample_month")

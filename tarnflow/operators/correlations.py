@@ -1,49 +1,50 @@
 """Correlations between the measures. Each pair uses the rows where both its values are finite."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Mapping
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.measures import measure_values, with_finite_measures
-from tarnflow.functions.moments import pearson, varies
+from tarnflow.functions.moments import pearson
 from tarnflow.operators.joins import join_lookup
 from tarnflow.operators.ordering import with_preceding_sums
 from tarnflow.schemas import MEASURES
 from tarnflow.sources.scratch import materialize
+from tarnflow.sources.tables import small_table
 
+Pair = tuple[str, str]
 
-def _per_pair(
-    rows: DataFrame,
-    pairs: Iterable[tuple[str, str]],
-    name: str,
-    statistic: Callable[[str, str], Column],
-) -> DataFrame:
-    """Compute a statistic for all pairs in one pass, and return a row for each."""
-    entries = [
-        F.struct(
-            F.lit(a).alias("measure_a"),
-            F.lit(b).alias("measure_b"),
-            F.count_if(F.col(a).isNotNull() & F.col(b).isNotNull()).alias("pair_count"),
-            statistic(a, b).alias(name),
-        )
-        for a, b in pairs
-    ]
-    return rows.agg(F.array(*entries).alias("pairs")).select(F.inline("pairs"))
 
+def _correlations(rows: DataFrame, columns: Mapping[Pair, Pair]) -> DataFrame:
+    """Return a row per pair of measures, with Pearson's r of the two columns that stand for it.
 
-def correlation_matrix(samples: DataFrame) -> DataFrame:
-    """Return Pearson's r for every ordered pair of measures."""
+    The pairs are stacked into rows. Side by side, their aggregates would be too wide for Spark to
+    compile.
+    """
+    computed = list(dict.fromkeys(columns.values()))
+    cells = [cell for number, pair in enumerate(computed) for cell in (F.lit(number), *pair)]
+    results = (
+        rows.select(F.stack(F.lit(len(computed)), *cells).alias("pair_no", "x", "y"))
+        .dropna()
+        .groupBy("pair_no")
+        .agg(F.count("*").alias("pair_count"), pearson("x", "y").alias("correlation"))
+    )
+    pairs = small_table(
+        rows.sparkSession,
+        [(*measures, computed.index(pair)) for measures, pair in columns.items()],
+        "measure_a string, measure_b string, pair_no int",
+    )
+    return pairs.join(results, "pair_no", "left").drop("pair_no").fillna({"pair_count": 0})
 
-    def correlation(a: str, b: str) -> Column:
-        if a == b:
-            return F.when(varies(a), 1.0)
-        # In one fixed order, both halves of the matrix share their aggregates.
-        return pearson(*map(F.col, sorted((a, b))))
 
-    rows = with_finite_measures(samples)
-    return _per_pair(rows, product(MEASURES, repeat=2), "correlation", correlation)
+def correlation_matrix(samples: DataFrame) -> DataFrame:
+    """Return Pearson's r for every ordered pair of measures."""
+    columns = {(a, b): (min(a, b), max(a, b)) for a, b in product(MEASURES, repeat=2)}
+    matrix = _correlations(with_finite_measures(samples), columns)
+    on_diagonal = F.when(F.col("measure_a") == F.col("measure_b"), F.rint("correlation"))
+    return matrix.withColumn("correlation", F.coalesce(on_diagonal, "correlation"))
 
 
 def _mid_ranks(rows: DataFrame) -> DataFrame:
@@ -83,8 +84,5 @@ def rank_correlations(samples: DataFrame) -> DataFrame:
             ),
         )
         rows = join_lookup(rows, own_ranks, measure, same_keys=values)
-
-    def correlation(a: str, b: str) -> Column:
-        return pearson(F.col(f"{a}_beside_{b}"), F.col(f"{b}_beside_{a}"))
-
-    return _per_pair(rows, combinations(MEASURES, 2), "rank_correlation", correlation)
+    columns = {(a, b): (f"{a}_beside_{b}", f"{b}_beside_{a}") for a, b in combinations(MEASURES, 2)}
+    return _correlations(rows, columns).withColumnRenamed("correlation", "rank_correlation")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.measures import is_finite
-from tarnflow.operators.histograms import BIN_COUNT, histogram
+from tarnflow.operators.histograms import BIN_COUNT, histograms
 from tarnflow.operators.joins import join_lookup
 from tarnflow.operators.sampling import draw_per_group
 from tarnflow.sources.scratch import materialize
@@ -26,10 +26,8 @@ def _points(samples: DataFrame, sites: DataFrame, *by: str) -> DataFrame:
 def elevation_histogram(samples: DataFrame, sites: DataFrame, bins: int = BIN_COUNT) -> DataFrame:
     """Count the samples in bins of their sites' elevation."""
     counts = samples.groupBy("site_id").agg(F.count("*").alias("weight"))
-    values = counts.join(_elevations(sites), "site_id").select(
-        F.lit("site_elev").alias("series"), F.col("site_elev").alias("value"), "weight"
-    )
-    binned = histogram(materialize(values), bins)
+    values = materialize(counts.join(_elevations(sites), "site_id").drop("site_id"))
+    binned = histograms(values, ["site_elev"], bins, "weight")
     return binned.drop("series").withColumnRenamed("total", "sample_count")
 
 

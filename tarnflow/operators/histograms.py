@@ -1,11 +1,14 @@
 """Histograms with bins of equal width."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions.measures import measure_values
-from tarnflow.operators.joins import join_lookup
-from tarnflow.sources.scratch import materialize
+from tarnflow.functions.measures import finite
+from tarnflow.schemas import MEASURES
+from tarnflow.sources.tables import small_table
 
 BIN_COUNT = 30
 
@@ -13,44 +16,62 @@ BIN_COUNT = 30
 _EDGE_TOLERANCE = 1e-9
 
 
-def histogram(values: DataFrame, bins: int = BIN_COUNT) -> DataFrame:
-    """Bin rows of ``series``, finite ``value`` and ``weight``, each series over its own range.
+@dataclass(frozen=True)
+class _Bins:
+    """``count`` bins of the same ``width``, from ``low`` upward."""
+
+    low: float
+    width: float
+    count: int
+
+    @classmethod
+    def spanning(cls, least: float, greatest: float, count: int) -> "_Bins":
+        padding = 0.5 if least == greatest else 0.0
+        return cls(least - padding, (greatest - least + 2 * padding) / count, count)
+
+    def edge(self, number: Column | int) -> Column | float:
+        return number * self.width + self.low
+
+    def number_of(self, value: Column) -> Column:
+        place = (value - self.low) / self.width
+        nearest = F.rint(place)
+        on_edge = F.abs(value - self.edge(nearest)) <= _EDGE_TOLERANCE
+        number = F.least(F.when(on_edge, nearest).otherwise(place), F.lit(self.count - 1))
+        return F.when(value.isNotNull(), number.cast("int"))
 
-    Returns every bin of each series, empty ones too, with its ``total`` weight. A bin holds its
-    lower edge, and the last also its upper one. Equal values get a range of 1 around them.
+
+def histograms(
+    rows: DataFrame, columns: Sequence[str], bins: int = BIN_COUNT, weight: str | None = None
+) -> DataFrame:
+    """Bin the finite values of each column, named as ``series``, over the column's own range.
+
+    Returns every bin, empty ones too, with the ``total`` of its rows or of their weights. A bin
+    holds its lower edge, and the last also its upper one. Equal values get a range of 1 around
+    them. One pass finds the ranges and a second counts.
     """
     if bins < 1:
         raise ValueError(f"a histogram has at least one bin, not {bins}")
-    padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    low, high = F.min("value") - padding, F.max("value") + padding
-    ranges = materialize(
-        values.groupBy("series").agg(low.alias("low"), ((high - low) / bins).alias("width"))
-    )
+    values = rows.withColumns({name: finite(name) for name in columns})
+    extremes = values.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
 
-    def edge(number):
-        return F.col("low") + number * F.col("width")
-
-    place = F.try_divide(F.col("value") - F.col("low"), "width")
-    nearest = F.rint(place)
-    on_edge = F.abs(F.col("value") - edge(nearest)) <= _EDGE_TOLERANCE
-    bin_no = F.least(F.when(on_edge, nearest).otherwise(place), F.lit(bins - 1)).cast("int")
+    # The bins of all series share one numbering, by which the rows are grouped.
+    all_bins, slots = [], []
+    for name, (least, greatest) in zip(columns, extremes):
+        if least is not None:
+            cut, first = _Bins.spanning(least, greatest, bins), len(all_bins)
+            all_bins += [(first + no, name, no, cut.edge(no), cut.edge(no + 1)) for no in range(bins)]
+            slots.append(cut.number_of(F.col(name)) + first)
     totals = (
-        join_lookup(values, ranges, "series", "inner")
-        .groupBy("series", bin_no.alias("bin_no"))
-        .agg(F.sum("weight").alias("total"))
-    )
-    all_bins = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    return all_bins.join(totals, ["series", "bin_no"], "left").select(
-        "series",
-        "bin_no",
-        edge(F.col("bin_no")).alias("bin_low"),
-        edge(F.col("bin_no") + 1).alias("bin_high"),
-        F.coalesce("total", F.lit(0)).alias("total"),
+        values.withColumn("slot", F.explode(F.array(*slots).cast("array<int>")))
+        .groupBy("slot")
+        .agg(F.sum(weight or F.lit(1)).alias("total"))
     )
+    layout = "slot int, series string, bin_no int, bin_low double, bin_high double"
+    listed = small_table(rows.sparkSession, all_bins, layout)
+    return listed.join(totals, "slot", "left").drop("slot").fillna({"total": 0})
 
 
 def measure_histograms(samples: DataFrame, bins: int = BIN_COUNT) -> DataFrame:
     """Return the histogram of each measure's finite values."""
-    values = measure_values(samples).toDF("series", "value").withColumn("weight", F.lit(1))
     names = {"series": "measure_name", "total": "value_count"}
-    return histogram(values, bins).withColumnsRenamed(names)
+    return histograms(samples, MEASURES, bins).withColumnsRenamed(names)

@@ -4,19 +4,30 @@ A method depends only on the program, the measure and the year. The values are r
 three first, so the join with the method periods never sees a single sample.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.functions.measures import per_measure, with_finite_measures
+from tarnflow.functions.measures import finite, per_measure, with_finite_measures
 from tarnflow.functions.moments import (
     pooled_squared_deviations,
     sample_deviation,
     squared_deviations,
 )
 from tarnflow.functions.times import utc_year
+from tarnflow.operators.samples import names_a_sample
+from tarnflow.schemas import MEASURES
 
 _PROGRAM_YEAR = ("program_id", "measure_name", "sample_year")
 
+# Shifts that spread less than this differ only by rounding.
+_LEAST_SPREAD = 1e-9
+
+
+def _measure_name() -> Column:
+    """Return the measure that a method's parameter stands for; null for the other parameters."""
+    parameter = F.col("parameter_name")
+    return F.coalesce(*(F.when(parameter == measure.upper(), measure) for measure in MEASURES))
+
 
 def _program_years(samples: DataFrame) -> DataFrame:
     summaries = per_measure(value_count=F.count, value_sum=F.sum, deviations=squared_deviations)
@@ -37,14 +48,14 @@ def _with_methods_in_force(samples: DataFrame, methods: DataFrame) -> DataFrame:
     """Return each program year once per distinct method in force, or once with a null name."""
     periods = methods.where(F.col("method_name").isNotNull()).select(
         F.col("program_id").alias("method_program"),
-        "parameter_name",
+        _measure_name().alias("method_measure"),
         "start_year",
         "end_year",
         "method_name",
     )
     in_force = (
         (F.col("program_id") == F.col("method_program"))
-        & (F.upper("measure_name") == F.col("parameter_name"))
+        & (F.col("measure_name") == F.col("method_measure"))
         & (_is_open("start_year") | (F.col("start_year") <= F.col("sample_year")))
         & (_is_open("end_year") | (F.col("sample_year") <= F.col("end_year")))
     )
@@ -81,3 +92,44 @@ def statistics_by_method(samples: DataFrame, methods: DataFrame) -> DataFrame:
             F.max("sample_year").alias("last_year"),
         )
     )
+
+
+def _yearly_shifts(samples: DataFrame) -> DataFrame:
+    """Summarize how the sites' annual means moved from the year before, per program and measure."""
+    earlier = Window.partitionBy("program_id", "site_id").orderBy("sample_year")
+    steps = {name: F.col(name) - F.lag(name).over(earlier) for name in MEASURES}
+    steps["years_apart"] = F.col("sample_year") - F.lag("sample_year").over(earlier)
+    return (
+        samples.where(names_a_sample())
+        .groupBy("program_id", "site_id", utc_year("date_smp").alias("sample_year"))
+        .agg(*(F.avg(finite(measure)).alias(measure) for measure in MEASURES))
+        .withColumns(steps)
+        .where(F.col("years_apart") == 1)
+        .groupBy("program_id", F.col("sample_year").alias("change_year"))
+        .agg(per_measure(site_count=F.count, mean_shift=F.avg, spread=F.stddev).alias("measures"))
+        .select("program_id", "change_year", F.inline("measures"))
+        .where(F.col("site_count") > 0)
+    )
+
+
+def method_change_shifts(samples: DataFrame, methods: DataFrame) -> DataFrame:
+    """Measure the step in a program's values in each year in which it took up a further method.
+
+    Every site is set against itself in the year before, so a changing mix of sites cannot pass for
+    a step. A real change of the water can: a large ``paired_t`` calls for a look, and no more.
+    """
+    key = ["program_id", "measure_name", "change_year"]
+    first_year = F.min("change_year").over(Window.partitionBy("program_id", "measure_name"))
+    changes = (
+        methods.select("program_id", _measure_name(), "start_year")
+        .toDF(*key)
+        .distinct()
+        .withColumn("first_year", first_year)
+        .where(F.col("change_year") > F.col("first_year"))
+    )
+    error = F.when(F.col("spread") > _LEAST_SPREAD, F.col("spread") / F.sqrt("site_count"))
+    return (
+        _yearly_shifts(samples)
+        .join(changes, key, "left_semi")
+        .select(*key, "site_count", "mean_shift", (F.col("mean_shift") / error).alias("paired_t"))
+    )

@@ -6,7 +6,7 @@ without loss, so longer periods come from stored hours rather than from the reco
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tarnflow.functions.measures import finite
@@ -82,24 +82,39 @@ def _window_columns(hours: int = 1) -> list[Column]:
     return [F.col("window_start"), window_end, F.col("waterbody_type")]
 
 
-def _unique_sites() -> Column:
-    return F.count_distinct("site_id").alias("unique_sites")
+def _by_hour(records: DataFrame) -> GroupedData:
+    hour = hour_start("ingestion_timestamp").alias("window_start")
+    return records.dropna(subset="ingestion_timestamp").groupBy(hour, "waterbody_type")
+
+
+def _with_unique_sites(metrics: DataFrame, groups: GroupedData) -> DataFrame:
+    """Add each group's exact number of sites, counted apart from its other metrics.
+
+    In a single aggregate, Spark would shuffle a whole summary for every site of every group.
+    """
+    sites = groups.agg(F.count_distinct("site_id").alias("unique_sites"))
+    key = sites.columns[:-1]
+    both = metrics.unionByName(sites, allowMissingColumns=True)
+    return both.groupBy(key).agg(*(F.max(name).alias(name) for name in both.columns[len(key) :]))
 
 
 def hourly_summaries(records: DataFrame, *extra: Column) -> DataFrame:
     """Summarize the records having a time per UTC hour of ingestion and waterbody type."""
-    return (
-        records.where(F.col("ingestion_timestamp").isNotNull())
-        .groupBy(hour_start("ingestion_timestamp").alias("window_start"), "waterbody_type")
-        .agg(*summary_aggregates(records), *extra)
-    )
+    return _by_hour(records).agg(*summary_aggregates(records), *extra)
+
+
+def hourly_chemistry(records: DataFrame) -> DataFrame:
+    """Return the hourly metrics without the number of sites, reading the records only once."""
+    return hourly_summaries(records).select(*_window_columns(), *metric_columns())
 
 
 def hourly_metrics(records: DataFrame, **extra: Column) -> DataFrame:
     """Return the metrics per ingestion hour and waterbody type, and any extra aggregates."""
     named = [aggregate.alias(name) for name, aggregate in extra.items()]
-    summaries = hourly_summaries(records, _unique_sites(), *named)
-    return summaries.select(*_window_columns(), *metric_columns(), "unique_sites", *extra)
+    hours = _by_hour(records)
+    summaries = hours.agg(*summary_aggregates(records), *named)
+    metrics = _with_unique_sites(summaries.select(*HOUR_KEY, *metric_columns(), *extra), hours)
+    return metrics.select(*_window_columns(), *STATISTICS, "sample_count", "unique_sites", *extra)
 
 
 def streaming_hourly_metrics(records: DataFrame, lateness: timedelta | None = None) -> DataFrame:
@@ -122,8 +137,9 @@ def streaming_hourly_metrics(records: DataFrame, lateness: timedelta | None = No
 
 def waterbody_metrics(records: DataFrame) -> DataFrame:
     """Return the metrics per waterbody type over all records, with or without a time."""
-    summaries = records.groupBy("waterbody_type").agg(*summary_aggregates(records), _unique_sites())
-    return summaries.select("waterbody_type", *metric_columns(), "unique_sites")
+    types = records.groupBy("waterbody_type")
+    summaries = types.agg(*summary_aggregates(records))
+    return _with_unique_sites(summaries.select("waterbody_type", *metric_columns()), types)
 
 
 def sliding_metrics(summaries: DataFrame, hours: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running totals over a whole table, without sorting it in one task.
+"""Running totals and quantiles over a whole table, without sorting it in one task.
 
 The order is cut into slices of about equal size. Each slice is run through on its own, and only
 its total is handed on to the slices after it. The input is read three times, so materialize one
@@ -84,3 +84,38 @@ def with_preceding_max(
 def with_row_index(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Number all rows in order, from 0 and without gaps."""
     return with_preceding_sums(rows, {name: F.lit(1)}, order)
+
+
+def exact_quantiles(
+    counts: DataFrame, by: Sequence[str], value: str, copies: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """Return each group's ``value_count`` and its named quantiles, from the copies of its values.
+
+    A quantile interpolates between the sorted values around place ``share * (value_count - 1)``.
+    The slices' sizes tell which of them hold these places, and only those are run through.
+    """
+    sliced = _sliced(counts, value)
+    places = {name: (F.col("value_count") - 1) * share for name, share in shares.items()}
+    group, size = Window.partitionBy(*by), F.sum(copies)
+    end = F.sum(size).over(group.orderBy(_SLICE))
+    slices = sliced.groupBy(*by, _SLICE).agg(
+        F.sum(size).over(group).alias("value_count"), (end - size).alias("start"), end.alias("end")
+    )
+    needed = F.exists(
+        F.array(*places.values()), lambda place: (place > F.col("start") - 1) & (place < F.col("end"))
+    )
+    in_slice = Window.partitionBy(*by, _SLICE).orderBy(value)
+    below = F.col("start") + F.sum(copies).over(in_slice) - F.col(copies)
+
+    def quantile(place: Column) -> Column:
+        lower, upper = (
+            F.max(F.when(F.col("below") <= whole(place), F.col(value))) for whole in (F.floor, F.ceil)
+        )
+        return lower + (upper - lower) * (place - F.floor(place))
+
+    return (
+        sliced.join(slices.where(needed), [*by, _SLICE])
+        .withColumn("below", below)
+        .groupBy(*by, "value_count")
+        .agg(*(quantile(place).alias(name) for name, place in places.items()))
+    )

@@ -1,7 +1,5 @@
 """Physical samples behind the delivered records: their latest state, upserts and conflicts."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +18,17 @@ def names_a_sample() -> Column:
     return F.col("site_id").isNotNull() & F.col("date_smp").isNotNull()
 
 
-def _greatest_rows(
-    rows: DataFrame, key: Sequence[str], ranking: Sequence[str], *extra: Column
-) -> DataFrame:
-    """Keep, per key, the values of the row that ranks highest; null ranks lowest.
+def _key_hash() -> Column:
+    """Spark sorts by the first bytes of the first key, so this one spares most comparisons."""
+    return F.xxhash64(*SAMPLE_KEY).alias("key_hash")
+
+
+def _highest(*ranking: Column | str) -> Column:
+    """Aggregate: the values of the row that ranks highest, as ``best``; null ranks lowest.
 
-    Unlike a window, this aggregate shrinks a much repeated key before the shuffle.
+    Unlike a window, this shrinks a much repeated key before the shuffle.
     """
-    best = rows.groupBy(*key).agg(F.max(F.struct(*ranking)).alias("best"), *extra)
-    return best.select(*key, "best.*", *best.columns[len(key) + 1 :])
+    return F.max(F.struct(*ranking)).alias("best")
 
 
 def current_samples(records: DataFrame) -> DataFrame:
@@ -36,13 +36,16 @@ def current_samples(records: DataFrame) -> DataFrame:
 
     Ties go by batch and then by the values, so the order of the input never matters.
     """
-    latest = _greatest_rows(
-        with_finite_measures(records.where(names_a_sample())),
-        SAMPLE_KEY,
-        ("ingestion_timestamp", "batch_id", *_SAMPLE_VALUES),
-        F.count("*").alias("copy_count"),
+    return (
+        with_finite_measures(records.where(names_a_sample()))
+        .groupBy(_key_hash(), *SAMPLE_KEY)
+        .agg(
+            _highest("ingestion_timestamp", "batch_id", *_SAMPLE_VALUES),
+            F.count("*").alias("copy_count"),
+        )
+        .select("*", "best.*")
+        .select(*RECORD.names, "copy_count")
     )
-    return latest.select(*RECORD.names, "copy_count")
 
 
 def upsert_samples(current: DataFrame, edition: DataFrame) -> DataFrame:
@@ -50,14 +53,15 @@ def upsert_samples(current: DataFrame, edition: DataFrame) -> DataFrame:
 
     The sheet's last row for a sample replaces all its values, with nulls too. Nothing is deleted.
     """
-    winners = _greatest_rows(
-        edition.where(names_a_sample()), SAMPLE_KEY, ("row_no", *_SAMPLE_VALUES)
-    )
     # Inside a struct nulls equal each other, in the key as well as in the values.
-    key, values = F.struct(*SAMPLE_KEY).alias("sample"), F.struct(*_SAMPLE_VALUES)
-    both = current.select(key, values.alias("old")).join(
-        winners.select(key, values.alias("new")), "sample", "full"
+    key, values = (_key_hash(), F.struct(*SAMPLE_KEY).alias("sample")), F.struct(*_SAMPLE_VALUES)
+    winners = (
+        edition.where(names_a_sample())
+        .groupBy(*key)
+        .agg(_highest("row_no", values.alias("new")))
+        .select("key_hash", "sample", "best.new")
     )
+    both = current.select(*key, values.alias("old")).join(winners, ["key_hash", "sample"], "full")
     action = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("new").isNull(), "kept")
@@ -77,9 +81,8 @@ def conflicting_values(records: DataFrame) -> DataFrame:
     Few samples conflict. A first pass over narrow key hashes finds them, so that only their rows
     are shuffled in full; samples that share a hash are told apart in the second.
     """
-    hashed = with_finite_measures(records.where(names_a_sample())).select(
-        *SAMPLE_KEY, *MEASURES, F.xxhash64(*SAMPLE_KEY).alias("key_hash")
-    )
+    named = with_finite_measures(records.where(names_a_sample()))
+    hashed = named.select(*SAMPLE_KEY, *MEASURES, _key_hash())
     suspects = (
         hashed.groupBy("key_hash")
         .agg(F.greatest(*map(varies, MEASURES)).alias("conflicts"))
@@ -111,5 +114,8 @@ def latest_by_site(records: DataFrame, earlier: DataFrame | None = None) -> Data
     )
     if earlier is not None:
         rows = rows.unionByName(earlier)
-    total = F.sum("sample_count").alias("sample_count")
-    return _greatest_rows(rows, ["site_id"], _SITE_STATE, total)
+    return (
+        rows.groupBy("site_id")
+        .agg(_highest(*_SITE_STATE), F.sum("sample_count").alias("sample_count"))
+        .select("site_id", "best.*", "sample_count")
+    )

@@ -39,7 +39,8 @@ def draw_per_group(items: DataFrame, group: str, copies: str, size: int, seed: i
     first_arrival = _waiting_time("identity", F.lit(0).cast("bigint")) / F.col(copies)
     leaders = _earliest(identified.withColumn("arrival", first_arrival), group, size)
 
-    copy_no = F.explode(F.sequence(F.lit(0), F.least(F.col(copies), F.lit(size)) - 1))
+    draws_left = size - F.col("draw_no")
+    copy_no = F.explode(F.sequence(F.lit(0), F.least(F.col(copies) - 1, draws_left)))
     wait = _waiting_time("identity", "copy_no") / (F.col(copies) - F.col("copy_no"))
     arrival = F.sum(wait).over(Window.partitionBy(group, *described).orderBy("copy_no"))
     expanded = leaders.withColumn("copy_no", copy_no).withColumn("arrival", arrival)

@@ -4,18 +4,15 @@ The samples are reduced to one row per site and day, or year, before any window
 The calendar thus bounds the work per site, even for a station that holds most of the rows.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tarnflow.functions.measures import finite, is_finite, measure_values
+from tarnflow.functions.measures import finite, is_finite, per_measure, with_finite_measures
 from tarnflow.functions.times import utc_day, utc_year
 from tarnflow.operators.metrics import TOTALS, mean_columns, total_aggregates
 from tarnflow.operators.samples import names_a_sample
 from tarnflow.schemas import MEASURES
 
-# Annual means this close are equal: they may differ only by the order of summation.
-_EQUAL_WITHIN = 1e-9
-
 
 def _by_visit(samples: DataFrame) -> GroupedData:
     visit = utc_day("date_smp").alias("sample_day")
@@ -91,44 +88,29 @@ def rolling_means(samples: DataFrame, days: int = 365) -> DataFrame:
     )
 
 
-def _sorted_slopes(series: Column) -> Column:
-    """Return the slopes between every two years of one series of annual means, in order."""
-
-    def slopes_from(start: Column, place: Column) -> Column:
-        def slope_to(end: Column) -> Column:
-            rise = end["measure_value"] - start["measure_value"]
-            run = end["sample_year"] - start["sample_year"]
-            return F.when(F.abs(rise) > _EQUAL_WITHIN, rise / run).otherwise(0.0)
-
-        return F.transform(F.slice(series, place + 2, F.size(series)), slope_to)
-
-    return F.sort_array(F.flatten(F.transform(series, slopes_from)))
-
-
-def trends(samples: DataFrame, least_years: int = 5) -> DataFrame:
-    """Estimate each site's trend per measure from its annual means.
+def stuck_runs(samples: DataFrame, least_visits: int = 5) -> DataFrame:
+    """Find a site's runs of visits that all gave the very same value of a measure.
 
-    ``slope_per_year`` is the Theil-Sen estimate, the median slope between two years, which a few
-    wild years cannot move. ``kendall_s`` is the number of rising slopes less the falling ones.
+    Real water never does that for long: such a run is a stuck sensor or a cell that was copied
+    down. A visit without the measure neither lengthens nor ends a run.
     """
-    point = F.struct("sample_year", "measure_value")
-    series = (
-        measure_values(annual_site_means(samples), "site_id", "sample_year")
-        .groupBy("site_id", "measure_name")
+    in_order = Window.partitionBy("site_id", "measure_name").orderBy("sample_day")
+    sole_value = F.when(F.col("least") == F.col("greatest"), F.col("least"))
+    repeats = (sole_value == F.lag(sole_value).over(in_order)).eqNullSafe(True)
+    return (
+        _by_visit(with_finite_measures(samples))
+        .agg(per_measure(least=F.min, greatest=F.max).alias("measures"))
+        .select("site_id", "sample_day", F.inline("measures"))
+        .dropna(subset="least")
+        .withColumn("starts_run", ~repeats)
+        .withColumn("run_no", F.count_if("starts_run").over(in_order))
+        .groupBy("site_id", "measure_name", "run_no")
         .agg(
-            F.count("*").alias("year_count"),
-            F.min("sample_year").alias("first_year"),
-            F.max("sample_year").alias("last_year"),
-            F.collect_list(point).alias("series"),
+            F.min("sample_day").alias("first_day"),
+            F.max("sample_day").alias("last_day"),
+            F.count("*").alias("visit_count"),
+            F.min("least").alias("measure_value"),
         )
-        .where(F.col("year_count") >= least_years)
-    )
-    slopes = F.col("slopes")
-    middle = (F.size(slopes) - 1) / 2
-    lower, upper = (F.get(slopes, place(middle).cast("int")) for place in (F.floor, F.ceil))
-    balance = F.aggregate(slopes, F.lit(0.0), lambda total, slope: total + F.signum(slope))
-    return (
-        series.withColumn("slopes", _sorted_slopes(F.col("series")))
-        .withColumns({"slope_per_year": (lower + upper) / 2, "kendall_s": balance.cast("bigint")})
-        .drop("series", "slopes")
+        .where(F.col("visit_count") >= max(least_visits, 2))
+        .drop("run_no")
     )

@@ -1,5 +1,8 @@
 """The rules that a record must pass to count as valid."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,5 +28,7 @@ def _rules() -> dict[str, Column]:
 
 def split_valid(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the valid records, and the others with all their ``reasons`` joined by commas."""
-    reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in _rules().items()))
-    return records.where(reasons == ""), records.where(reasons != "").withColumn("reasons", reasons)
+    rules = _rules()
+    rejected = reduce(or_, rules.values()).eqNullSafe(True)
+    reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
+    return records.where(~rejected), records.where(rejected).withColumn("reasons", reasons)

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,15 @@ from tarnflow.plans.accounting import RowsLostError, check_counts
 from tarnflow.schemas import MEASURES
 from tarnflow.session import run_together
 from tarnflow.sources.archive import read_archive, write_archive
+from tarnflow.sources.scratch import materialize
 from tarnflow.sources.snapshots import SnapshotTable
-from tarnflow.sources.storage import check_apart, store, write_by_period, write_parquet
+from tarnflow.sources.storage import (
+    check_apart,
+    store,
+    write_by_period,
+    write_parquet,
+    write_together,
+)
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +44,8 @@ class SplitReport:
 
 
 def _account(what: str, source: DataFrame, accepted: DataFrame, rejected: DataFrame) -> SplitReport:
-    total, *parts = run_together([source.count, accepted.count, rejected.count])
+    counts = [source.count, accepted.count, rejected.count]
+    total, *parts = run_together(source.sparkSession, counts)
     check_counts(what, sum(parts), total)
     log.info("%s: %d accepted, %d rejected", what, *parts)
     return SplitReport(*parts)
@@ -45,8 +54,8 @@ def _account(what: str, source: DataFrame, accepted: DataFrame, rejected: DataFr
 def validate(records: DataFrame, valid_path: str, quarantine_path: str) -> SplitReport:
     """Write the valid records, and the others with their reasons to a quarantine."""
     valid, rejected = split_valid(records)
-    stored = store(valid, valid_path), store(rejected, quarantine_path)
-    return _account("validated records", records, *stored)
+    writes = [partial(store, valid, valid_path), partial(store, rejected, quarantine_path)]
+    return _account("validated records", records, *write_together(records.sparkSession, writes))
 
 
 def deduplicate(records: DataFrame, table: SnapshotTable, set_aside_path: str) -> None:
@@ -57,7 +66,7 @@ def deduplicate(records: DataFrame, table: SnapshotTable, set_aside_path: str) -
 
 def merge_edition(sheet: DataFrame, table: SnapshotTable, set_aside_path: str) -> None:
     """Upsert an edition of the sample sheet into the table of current samples."""
-    edition = type_samples(sheet)
+    edition = materialize(type_samples(sheet))
     write_parquet(edition.where(~names_a_sample()), set_aside_path)
     table.publish(upsert_samples(table.read(), edition))
 
@@ -81,16 +90,19 @@ def load_measurements(records: DataFrame, path: str) -> SplitReport:
         "batch_id",
         utc_year("date_smp").alias("sample_year"),
     )
-    write_by_period(measurements, path, "sample_year", "sample_time")
+    write_by_period(measurements, path, "sample_year")
     loaded = read_measurements(records.sparkSession, path)
     return _account("measurements", records, loaded, records.where(~dated))
 
 
 def fingerprint(rows: DataFrame) -> Row:
-    """Return a count and a sum of row hashes, which depend on the rows and not on their order."""
+    """Return a count and checksums that depend on the rows and not on their order."""
     # The hash skips nulls, so it is also told where they are.
     row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
-    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()
+    # Two equal rows cancel in the exclusive or. They do not in the sum, which takes only 24 bits
+    # of each hash so that it cannot overflow.
+    checksums = F.bit_xor("row_hash"), F.sum(F.shiftright("row_hash", 40))
+    return rows.select(row_hash.alias("row_hash")).agg(F.count("*"), *checksums).first()
 
 
 def compact_archive(spark: SparkSession, source: str, target: str) -> None:
@@ -100,8 +112,10 @@ def compact_archive(spark: SparkSession, source: str, target: str) -> None:
     """
     check_apart(spark, source, target)
     records = read_archive(spark, source)
-    write_archive(records, target)
-    before, after = fingerprint(records), fingerprint(read_archive(spark, target))
+    before, _ = run_together(
+        spark, [partial(fingerprint, records), partial(write_archive, records, target)]
+    )
+    after = fingerprint(read_archive(spark, target))
     if before != after:
         raise RowsLostError(f"{target} does not hold the rows of {source}")
     log.info("compacted %d records into %s", after[0], target)

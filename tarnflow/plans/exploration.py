@@ -10,9 +10,8 @@ from tarnflow.functions.names import rename_columns, working_name
 from tarnflow.operators import boxplots, correlations, elevation, histograms, profile
 from tarnflow.operators.cells import infer_types, type_samples, type_site_positions
 from tarnflow.schemas import MEASURES
-from tarnflow.session import run_together
 from tarnflow.sources.sheets import read_sample_sheet, read_sheet
-from tarnflow.sources.storage import prunable_timestamps, store
+from tarnflow.sources.storage import store, write_together
 
 Tables = Mapping[str, DataFrame]
 
@@ -25,8 +24,7 @@ def _store_all(
     def build(name: str) -> DataFrame:
         return store(builders[name](), f"{folder}/{name}")
 
-    with prunable_timestamps(spark):
-        return dict(zip(builders, run_together(partial(build, name) for name in builders)))
+    return dict(zip(builders, write_together(spark, (partial(build, name) for name in builders))))
 
 
 def _analyses(typed: Tables, sites: DataFrame) -> dict[str, Callable[[], DataFrame]]:

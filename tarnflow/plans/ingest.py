@@ -9,9 +9,8 @@ from pyspark.sql import SparkSession
 
 from tarnflow.functions.names import archive_name, rename_columns
 from tarnflow.operators.cells import infer_types, stamp, type_samples
-from tarnflow.session import run_together
 from tarnflow.sources.sheets import read_sample_sheet, read_sheet
-from tarnflow.sources.storage import check_apart, prunable_timestamps, write_parquet
+from tarnflow.sources.storage import check_apart, write_parquet, write_together
 from tarnflow.sources.tables import TableReport, verify_table
 
 log = logging.getLogger(__name__)
@@ -47,8 +46,8 @@ def load_static_tables(
     spark: SparkSession, targets: Mapping[str, str], file_format: str = "csv"
 ) -> list[TableReport]:
     """Load each source sheet into its target. All are tried; the job fails if any of them does."""
-    with prunable_timestamps(spark):
-        return run_together(
-            partial(load_static_table, spark, source, target, file_format)
-            for source, target in targets.items()
-        )
+    loads = [
+        partial(load_static_table, spark, source, target, file_format)
+        for source, target in targets.items()
+    ]
+    return write_together(spark, loads)

@@ -1,55 +1,77 @@
 """Keeping stored hourly metrics up to date as records are added to the archive."""
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions.times import hour_start
-from tarnflow.operators.joins import join_lookup
 from tarnflow.operators.metrics import hourly_metrics
-from tarnflow.sources.archive import ingestion_days, read_archive, read_days, write_archive
-from tarnflow.sources.scratch import materialize
+from tarnflow.sources.archive import Spans, read_archive, read_spans, touched_spans, write_archive
 from tarnflow.sources.snapshots import SnapshotTable
+from tarnflow.sources.storage import check_apart, exists
 from tarnflow.sources.versions import checked_id
 
 
 @dataclass(frozen=True)
-class RefreshedMetrics:
-    """An archive that grows by named loads, and the table of its hourly metrics.
+class WorkingArchive:
+    """A working copy of an archive that can be added to.
 
-    Each load has a folder of its own, and its hours are recomputed from the archive rather than
-    added to. Repeating a load, also after a stop, therefore changes nothing.
+    The copy is shallow: the ``original`` files are read where they lie and never changed, and each
+    named load gets a folder of its own under ``additions``.
     """
 
-    archive: str
-    table: SnapshotTable
+    spark: SparkSession
+    original: str
+    additions: str
 
-    def _store(self, records: DataFrame, load_id: str) -> DataFrame:
-        path = f"{self.archive}/load_id={checked_id(load_id)}"
+    def _paths(self) -> list[str]:
+        added = [self.additions] if exists(self.spark, self.additions) else []
+        return [self.original, *added]
+
+    def append(self, records: DataFrame, load_id: str) -> DataFrame:
+        """Add records, in place of an earlier try at the same load, and return them as stored."""
+        check_apart(self.spark, self.original, self.additions)
+        path = f"{self.additions}/load_id={checked_id(load_id)}"
         write_archive(records, path)
-        return read_archive(self.table.spark, path)
+        return read_archive(self.spark, path)
+
+    def read(self) -> DataFrame:
+        """Read all records."""
+        return reduce(DataFrame.union, (read_archive(self.spark, path) for path in self._paths()))
+
+    def read_spans(self, spans: Spans) -> DataFrame:
+        """Read the records of some hours, as ``archive.read_spans`` does."""
+        parts = (read_spans(self.spark, path, spans) for path in self._paths())
+        return reduce(DataFrame.union, parts)
+
+
+@dataclass(frozen=True)
+class RefreshedMetrics:
+    """The table of an archive's hourly metrics, kept up to date load by load.
+
+    A load's hours are recomputed from the archive rather than added to. Repeating a load, also
+    after a stop, therefore changes nothing.
+    """
+
+    archive: WorkingArchive
+    table: SnapshotTable
 
-    def initialize(self, records: DataFrame) -> None:
-        """Store the first records, and compute the table from the whole archive."""
-        self._store(records, "initial")
-        metrics = hourly_metrics(read_archive(self.table.spark, self.archive))
+    def initialize(self) -> None:
+        """Compute the table from the whole archive."""
+        metrics = hourly_metrics(self.archive.read())
         self.table.publish(metrics.withColumn("refreshed", F.lit(False)))
 
     def add(self, records: DataFrame, load_id: str) -> None:
-        """Store more records, and replace the hours they touch, marked as ``refreshed``.
-
-        Only the days of those hours are read from the archive.
-        """
-        added = self._store(records, load_id).dropna(subset="ingestion_timestamp")
-        hour = hour_start("ingestion_timestamp")
-        touched = materialize(added.select(hour.alias("window_start")).distinct())
-        days = ingestion_days(touched.toDF("ingestion_timestamp"))
-        nearby = read_days(self.table.spark, self.archive, days).withColumn("window_start", hour)
-        affected = join_lookup(nearby, touched, "window_start", "left_semi").drop("window_start")
-        untouched = self.table.read().join(touched, "window_start", "left_anti")
+        """Archive more records, and replace the hours they touch, marked as ``refreshed``."""
+        added = self.archive.append(records, load_id).dropna(subset="ingestion_timestamp")
+        touched = added.select(hour_start("ingestion_timestamp").alias("window_start")).distinct()
+        recomputed = hourly_metrics(self.archive.read_spans(touched_spans(added)))
+        replaced = recomputed.join(touched, "window_start", "left_semi")
+        kept = self.table.read().join(touched, "window_start", "left_anti")
         self.table.publish(
-            hourly_metrics(affected)
-            .withColumn("refreshed", F.lit(True))
-            .unionByName(untouched.withColumn("refreshed", F.lit(False)))
+            replaced.withColumn("refreshed", F.lit(True)).unionByName(
+                kept.withColumn("refreshed", F.lit(False))
+            )
         )

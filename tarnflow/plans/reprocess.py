@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tarnflow.functions.times import as_utc, utc_now
 from tarnflow.operators.enrichment import with_weight
 from tarnflow.operators.metrics import hourly_metrics
+from tarnflow.operators.reconciliation import inconsistent_hours
 from tarnflow.plans.accounting import observed_counts
-from tarnflow.sources.archive import probe_archive, read_range
+from tarnflow.sources.archive import probe_archive, read_archive, read_range
 from tarnflow.sources.tables import PREVIEW_ROWS
 from tarnflow.sources.versions import VersionStore
 
@@ -36,12 +37,13 @@ class Reprocessor:
     """Writes versions from one archive.
 
     With ``methods``, a record counts once per method row of its program, as it would after
-    enrichment. Without, it counts once.
+    enrichment, and with ``sites`` likewise per listing of its site. Without, it counts once.
     """
 
     archive: str
     versions: VersionStore
     methods: DataFrame | None = None
+    sites: DataFrame | None = None
 
     def reprocess(
         self,
@@ -67,7 +69,7 @@ class Reprocessor:
         if version_id is None:
             version_id = f"reprocessed_{as_utc(run_time or utc_now()):%Y%m%d_%H%M%S}"
 
-        records = with_weight(read_range(spark, self.archive, start, end), methods=self.methods)
+        records = with_weight(read_range(spark, self.archive, start, end), self.sites, self.methods)
         # Observed on the written rows, the counts need no further scan, and stay exact even if an
         # earlier stage is run again after the loss of an executor.
         counts = Observation()
@@ -90,3 +92,22 @@ class Reprocessor:
         """Recompute the ``DAILY_SPAN`` up to the run time into the version of that day."""
         log.info("existing versions: %s", self.versions.ids())
         return self.reprocess(run_time - DAILY_SPAN, run_time, f"daily_{as_utc(run_time):%Y%m%d}")
+
+    def repair(
+        self, streamed: DataFrame, lateness: timedelta, version_id: str | None = None
+    ) -> ReprocessReport | None:
+        """Recompute from the first to the last hour that a stream closed before it had all records.
+
+        The stream must have used this archive, these weights and this lateness. Nothing is written
+        if all its closed hours agree with the archive.
+        """
+        archived = read_archive(self.versions.spark, self.archive)
+        records = with_weight(archived, self.sites, self.methods)
+        second = F.unix_seconds("window_start")
+        span = inconsistent_hours(streamed, records, lateness).agg(F.min(second), F.max(second))
+        first, last = span.first()
+        if first is None:
+            log.info("all closed hours agree with %s", self.archive)
+            return None
+        start, last_start = (datetime.fromtimestamp(hour, timezone.utc) for hour in (first, last))
+        return self.reprocess(start, last_start + timedelta(hours=1), version_id)

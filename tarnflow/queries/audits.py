@@ -100,6 +100,25 @@ FROM sampled FULL JOIN listed USING (site_id) WHERE site_id IS NOT NULL AND find
 """
 
 
+def misspelled_site_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sampled ids that miss the catalog only by case, spaces or leading zeros, with the fix."""
+    return catalog_audits.misspelled_sites(
+        read_table(spark, data_dir, "raw_samples"), read_table(spark, data_dir, "site_info")
+    )
+
+
+MISSPELLED_SITE_IDS_SQL = """
+WITH unlisted AS (
+    SELECT site_id, count(*) AS sample_rows FROM raw_samples ANTI JOIN site_info USING (site_id)
+    GROUP BY site_id
+)
+SELECT u.*, min(s.site_id) AS catalog_id, count(DISTINCT s.site_id) AS candidate_count
+FROM unlisted u JOIN site_info s
+    ON ltrim(upper(trim(u.site_id, ' ')), '0') = ltrim(upper(trim(s.site_id, ' ')), '0')
+GROUP BY ALL
+"""
+
+
 def method_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years in which a program's values have no documented lab method, or several."""
     return lab_methods.coverage_problems(
@@ -138,3 +157,31 @@ SELECT program_id, measure_name, method_name, count(*) AS value_count,
     min(sample_year) AS first_year, max(sample_year) AS last_year
 FROM ({_VALUES_WITH_METHODS_SQL}) GROUP BY ALL
 """
+
+
+def method_change_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the same sites' values moved in each year in which a program changed its method."""
+    return lab_methods.method_change_shifts(
+        read_table(spark, data_dir, "raw_samples"), read_table(spark, data_dir, "lab_methods")
+    )
+
+
+METHOD_CHANGE_SHIFTS_SQL = f"""
+WITH annual AS (
+    SELECT program_id, site_id, measure_name, year(date_smp)::INTEGER AS y,
+        avg(measure_value) AS level
+    FROM ({MEASURE_VALUES_SQL}) GROUP BY ALL
+), shifts AS (
+    SELECT program_id, measure_name, b.y AS change_year, b.level - a.level AS shift
+    FROM annual a JOIN annual b USING (program_id, site_id, measure_name) WHERE b.y = a.y + 1
+)
+SELECT program_id, measure_name, change_year, count(*) AS site_count, avg(shift) AS mean_shift,
+    CASE WHEN stddev(shift) > 1e-9 THEN mean_shift / stddev(shift) * sqrt(count(*)) END AS paired_t
+FROM shifts s
+WHERE EXISTS (
+    SELECT 1 FROM lab_methods old JOIN lab_methods new USING (program_id, parameter_name)
+    WHERE new.program_id = s.program_id AND parameter_name = upper(measure_name)
+        AND old.start_year < change_year AND new.start_year = change_year
+)
+GROUP BY program_id, measure_name, change_year
+"""

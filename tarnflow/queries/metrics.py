@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.operators import enrichment, metrics, rollups
 from tarnflow.operators.decoding import decode_records
-from tarnflow.plans.refresh import RefreshedMetrics
+from tarnflow.plans.refresh import RefreshedMetrics, WorkingArchive
 from tarnflow.queries.shared_sql import (
     BARE_RECORDS_SQL,
     FINITE_SAMPLES_SQL,
@@ -14,7 +14,7 @@ from tarnflow.queries.shared_sql import (
 from tarnflow.sources.scratch import new_folder, temporary_folder
 from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.storage import store
-from tarnflow.sources.tables import read_table
+from tarnflow.sources.tables import read_table, table_path
 
 
 def hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +62,10 @@ def approx_unique_sites_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_touched_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's stored hourly metrics, after replacing the hours that the topic adds to."""
     table = SnapshotTable(spark, new_folder(spark, "refreshed-metrics"))
-    with temporary_folder(spark, "working-archive") as archive:
+    with temporary_folder(spark, "working-archive") as additions:
+        archive = WorkingArchive(spark, table_path(data_dir, "raw_samples"), additions)
         stored = RefreshedMetrics(archive, table)
-        stored.initialize(read_table(spark, data_dir, "raw_samples"))
+        stored.initialize()
         stored.add(decode_records(read_table(spark, data_dir, "sample_messages")), "topic")
     return table.read()
 

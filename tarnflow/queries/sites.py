@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnflow.operators import clipping, comparisons, site_series
+from tarnflow.operators import clipping, comparisons, site_series, trends
 from tarnflow.queries.shared_sql import FINITE_SAMPLES_SQL, MEANS_SQL, MEASURE_VALUES_SQL
 from tarnflow.sources.tables import read_table
 
@@ -47,6 +47,28 @@ FROM marked WHERE anc <= 0 GROUP BY site_id, recovered_on
 """
 
 
+def stuck_value_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of five or more visits on which a site reported the very same value of a measure."""
+    return site_series.stuck_runs(read_table(spark, data_dir, "raw_samples"))
+
+
+STUCK_VALUE_RUNS_SQL = f"""
+WITH visits AS (
+    SELECT site_id, measure_name, date_smp::DATE AS visit,
+        CASE WHEN count(DISTINCT measure_value) = 1 THEN min(measure_value) END AS sole_value
+    FROM ({MEASURE_VALUES_SQL}) WHERE {_DATED_SQL} GROUP BY ALL
+), marked AS (
+    SELECT *, row_number() OVER (PARTITION BY site_id, measure_name ORDER BY visit)
+        - row_number() OVER (PARTITION BY site_id, measure_name, sole_value ORDER BY visit) AS run
+    FROM visits
+)
+SELECT site_id, measure_name, min(visit) AS first_day, max(visit) AS last_day,
+    count(*) AS visit_count, sole_value AS measure_value
+FROM marked WHERE sole_value IS NOT NULL
+GROUP BY site_id, measure_name, sole_value, run HAVING visit_count >= 5
+"""
+
+
 def rolling_site_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's chemistry as trailing means over 365 days, on every day it was sampled."""
     return site_series.rolling_means(read_table(spark, data_dir, "raw_samples"))
@@ -64,7 +86,7 @@ QUALIFY row_number() OVER (PARTITION BY site_id, date_smp::DATE) = 1
 
 def site_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """A robust long-term trend of each measure at each site with five years or more."""
-    return site_series.trends(read_table(spark, data_dir, "raw_samples"))
+    return trends.site_trends(read_table(spark, data_dir, "raw_samples"))
 
 
 SITE_TRENDS_SQL = f"""
@@ -84,6 +106,26 @@ FROM slopes GROUP BY site_id, measure_name HAVING year_count >= 5
 """
 
 
+def ecoregion_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ecoregion's median trend per measure, and its significantly falling and rising sites."""
+    return trends.regional_trends(
+        read_table(spark, data_dir, "raw_samples"), read_table(spark, data_dir, "site_info")
+    )
+
+
+ECOREGION_TRENDS_SQL = f"""
+WITH scored AS (
+    SELECT *, (kendall_s - sign(kendall_s))
+        / sqrt(year_count * (year_count - 1) * (2 * year_count + 5) / 18) AS score
+    FROM ({SITE_TRENDS_SQL})
+)
+SELECT ecoregion_iii, measure_name, count(*) AS site_count, median(slope_per_year) AS median_slope,
+    count(*) FILTER (score < -1.96) AS falling_sites, count(*) FILTER (score > 1.96) AS rising_sites
+FROM scored JOIN (SELECT DISTINCT site_id, ecoregion_iii FROM site_info) USING (site_id)
+WHERE ecoregion_iii IS NOT NULL GROUP BY ALL
+"""
+
+
 def clipped_site_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's normal level of each measure, after removing outliers repeatedly."""
     return clipping.clipped_baselines(read_table(spark, data_dir, "raw_samples"))
@@ -108,6 +150,24 @@ GROUP BY ecoregion_iii, sample_year
 """
 
 
+def annual_acidity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sites were of acute, elevated, moderate and low concern for acidity in each year."""
+    return comparisons.acidity_classes(read_table(spark, data_dir, "raw_samples"))
+
+
+ANNUAL_ACIDITY_CLASSES_SQL = f"""
+WITH annual AS (
+    SELECT site_id, year(date_smp)::INTEGER AS sample_year, avg(anc_ueq_l) + 1e-9 AS anc
+    FROM raw_samples WHERE {_DATED_SQL} AND isfinite(anc_ueq_l) GROUP BY ALL
+)
+SELECT sample_year,
+    CASE WHEN anc < 0 THEN 'acute' WHEN anc < 50 THEN 'elevated' WHEN anc < 100 THEN 'moderate'
+        ELSE 'low' END AS concern,
+    count(*) AS site_count, count(*) / sum(count(*)) OVER (PARTITION BY sample_year) AS site_share
+FROM annual GROUP BY sample_year, concern
+"""
+
+
 def seasonal_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasons of each measure per waterbody type, as departures from the sites' own means."""
     return comparisons.seasonal_cycle(read_table(spark, data_dir, "raw_samples"))

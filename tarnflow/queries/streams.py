@@ -1,13 +1,14 @@
 """The streaming jobs, run over the stored topic or archive until they have caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tarnflow.operators.decoding import decode_records
 from tarnflow.operators.enrichment import with_weight
-from tarnflow.operators.reconciliation import inconsistent_hours
+from tarnflow.operators.reconciliation import inconsistent_hours, merged_view
+from tarnflow.plans.reprocess import Reprocessor
 from tarnflow.queries.shared_sql import (
     BARE_RECORDS_SQL,
     FINITE_SAMPLES_SQL,
@@ -18,15 +19,16 @@ from tarnflow.queries.shared_sql import (
     hourly_metrics_of,
     with_methods,
 )
-from tarnflow.schemas import MESSAGE
+from tarnflow.schemas import MEASURES, MESSAGE, RECORD
 from tarnflow.sources.archive import read_archive
 from tarnflow.sources.scratch import new_folder, temporary_folder
 from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.tables import read_table, table_path
 from tarnflow.sources.topics import FolderTopic
+from tarnflow.sources.versions import VersionStore
 from tarnflow.streaming import consumer, feeds, views
 from tarnflow.streaming.outputs import Output, catch_up, drain
-from tarnflow.streaming.replay import cut_at, dealt_into, replay_into, replaying, stream_in_place
+from tarnflow.streaming.replay import cut_at, replay_into, replay_table, replaying, stream_in_place
 
 MakeOutput = Callable[[DataFrame, str], Output]
 
@@ -49,9 +51,21 @@ def _replay(rows: DataFrame, delivery_no: Column, output: MakeOutput) -> str:
     return path
 
 
-def _replay_into_view(rows: DataFrame, output: MakeOutput) -> DataFrame:
-    path = _replay(rows, dealt_into(DELIVERY_COUNT), output)
-    return SnapshotTable(rows.sparkSession, path).read()
+def _deliver_table(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], output: MakeOutput
+) -> str:
+    """Deliver a table's columns in parts to an output in a new folder, and return that folder."""
+    source, path = table_path(data_dir, name), new_folder(spark, "stream-output")
+    schema = read_table(spark, data_dir, name).select(*columns).schema
+    replay_table(spark, source, schema, DELIVERY_COUNT, lambda stream: output(stream, path))
+    return path
+
+
+def _view_of_archive(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], output: MakeOutput
+) -> DataFrame:
+    path = _deliver_table(spark, data_dir, "raw_samples", columns, output)
+    return SnapshotTable(spark, path).read()
 
 
 def _pass_on_messages(spark: SparkSession, data_dir: str, output: MakeOutput) -> DataFrame:
@@ -121,7 +135,8 @@ WHERE {_IS_CLOSED_SQL}
 def stream_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live view of all hours after several deliveries, with open hours and late records."""
     output = _on_weighted_records(spark, data_dir, consumer.live_view_output)
-    return _replay_into_view(read_table(spark, data_dir, "sample_messages"), output)
+    path = _deliver_table(spark, data_dir, "sample_messages", MESSAGE.names, output)
+    return SnapshotTable(spark, path).read()
 
 
 LIVE_VIEW_SQL = _enriched_metrics_of(MESSAGE_RECORDS_SQL)
@@ -157,13 +172,18 @@ def stream_raw_archive(
 STREAM_RAW_ARCHIVE_SQL = BARE_RECORDS_SQL
 
 
-def find_inconsistent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed hours that three daily runs stored with fewer records than their archive holds."""
+def _consume_day_by_day(spark: SparkSession, data_dir: str) -> consumer.SampleConsumer:
     messages = read_table(spark, data_dir, "sample_messages")
     with replaying(messages, cut_at("msg_timestamp", DELIVERY_DAYS)) as replay:
         job = consumer.SampleConsumer(replay.stream, new_folder(spark, "consumer"), live_view=False)
         for _ in replay.deliveries:
             job.catch_up()
+    return job
+
+
+def find_inconsistent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed hours that three daily runs stored with fewer records than their archive holds."""
+    job = _consume_day_by_day(spark, data_dir)
     streamed = spark.read.parquet(job.metrics_path)
     return inconsistent_hours(streamed, read_archive(spark, job.archive_path), job.lateness)
 
@@ -179,6 +199,24 @@ WHERE stream_count <> batch_count AND {_IS_CLOSED_SQL}
 """
 
 
+def repair_inconsistent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed hours of three daily runs, after reprocessing the span that lost late records."""
+    job = _consume_day_by_day(spark, data_dir)
+    streamed = spark.read.parquet(job.metrics_path)
+    versions = VersionStore(spark, new_folder(spark, "metric-versions"))
+    Reprocessor(job.archive_path, versions).repair(streamed, job.lateness, "repair")
+    return merged_view(versions.read_all(), versions.coverage(), streamed)
+
+
+REPAIR_INCONSISTENT_HOURS_SQL = f"""
+WITH wrong AS ({FIND_INCONSISTENT_HOURS_SQL})
+SELECT CASE WHEN window_start BETWEEN (SELECT min(window_start) FROM wrong)
+        AND (SELECT max(window_start) FROM wrong) THEN 'repair' ELSE 'live' END AS source_name,
+    * EXCLUDE (unique_sites)
+FROM ({hourly_metrics_of(BARE_RECORDS_SQL)}) WHERE {_IS_CLOSED_SQL}
+"""
+
+
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that yield no record, with the reason. The folder also keeps their bytes."""
     quarantine = _pass_on_messages(spark, data_dir, feeds.quarantine_output)
@@ -235,8 +273,7 @@ FROM arriving JOIN baselines USING (site_id, measure_name) WHERE abs(z_score) >
 
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record of the archive once, streamed in deliveries that split its repeats."""
-    records = read_table(spark, data_dir, "raw_samples")
-    path = _replay(records, dealt_into(DELIVERY_COUNT), feeds.unique_records_output)
+    path = _deliver_table(spark, data_dir, "raw_samples", RECORD.names, feeds.unique_records_output)
     return read_archive(spark, path)
 
 
@@ -245,8 +282,8 @@ STREAM_DROP_RESENT_ROWS_SQL = "SELECT DISTINCT * FROM raw_samples"
 
 def stream_latest_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's most recent sample, upserted after every delivery."""
-    records = read_table(spark, data_dir, "raw_samples")
-    return _replay_into_view(records, views.latest_by_site_output)
+    columns = ("site_id", "date_smp", "ingestion_timestamp", *MEASURES)
+    return _view_of_archive(spark, data_dir, columns, views.latest_by_site_output)
 
 
 STREAM_LATEST_BY_SITE_SQL = f"""
@@ -263,8 +300,8 @@ QUALIFY row_number() OVER (
 
 def stream_sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of six-hour windows that advance every hour, updated after every delivery."""
-    records = read_table(spark, data_dir, "raw_samples")
-    return _replay_into_view(records, views.sliding_metrics_output)
+    columns = ("waterbody_type", "ingestion_timestamp", *MEASURES)
+    return _view_of_archive(spark, data_dir, columns, views.sliding_metrics_output)
 
 
 STREAM_SLIDING_METRICS_SQL = f"""
@@ -278,8 +315,8 @@ WHERE ingestion_timestamp IS NOT NULL GROUP BY ALL
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each program's spells of uninterrupted delivery, updated after every delivery."""
-    records = read_table(spark, data_dir, "raw_samples").select("program_id", "ingestion_timestamp")
-    return _replay_into_view(records, views.feed_sessions_output)
+    columns = ("program_id", "ingestion_timestamp")
+    return _view_of_archive(spark, data_dir, columns, views.feed_sessions_output)
 
 
 STREAM_FEED_SESSIONS_SQL = """

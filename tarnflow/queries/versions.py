@@ -1,11 +1,12 @@
 """Reprocessing the raw archive into metric versions, and working with the stored versions."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.operators.decoding import decode_records
-from tarnflow.operators.metrics import hourly_metrics
+from tarnflow.operators.metrics import hourly_chemistry, hourly_metrics
 from tarnflow.operators.reconciliation import compare_metrics, merged_view
 from tarnflow.plans.publish import sheet_to_version
 from tarnflow.plans.reprocess import STAGES, Reprocessor
@@ -18,7 +19,7 @@ from tarnflow.queries.shared_sql import (
 )
 from tarnflow.sources.archive import ingested_between
 from tarnflow.sources.scratch import new_folder, temporary_folder
-from tarnflow.sources.storage import store
+from tarnflow.sources.storage import store, write_together
 from tarnflow.sources.tables import read_table, small_table, table_path
 from tarnflow.sources.versions import VersionStore
 
@@ -129,8 +130,9 @@ def compare_metric_versions(
     """What a new version, in which resent records count once, changes against an older one."""
     records = read_table(spark, data_dir, "raw_samples")
     versions = _new_store(spark)
-    write_version(versions, records, "old", old_range)
-    write_version(versions, records.distinct(), "new", new_range)
+    write_old = partial(write_version, versions, records, "old", old_range)
+    write_new = partial(write_version, versions, records.distinct(), "new", new_range)
+    write_together(spark, [write_old, write_new])
     return compare_metrics(versions.read("old"), versions.read("new"))
 
 
@@ -164,10 +166,16 @@ def serve_merged_metrics(
     """One hourly view over two overlapping versions and, for all other hours, the topic."""
     records = read_table(spark, data_dir, "raw_samples")
     versions = _new_store(spark)
-    write_version(versions, records, "v1", older_range)
-    write_version(versions, records, "v2", newer_range)
-    arriving = decode_records(read_table(spark, data_dir, "sample_messages"))
-    live = store(hourly_metrics(arriving), new_folder(spark, "live-metrics"))
+
+    def write_versions() -> None:
+        write_version(versions, records, "v1", older_range)
+        write_version(versions, records, "v2", newer_range)
+
+    def write_live() -> DataFrame:
+        arriving = decode_records(read_table(spark, data_dir, "sample_messages"))
+        return store(hourly_chemistry(arriving), new_folder(spark, "live-metrics"))
+
+    _, live = write_together(spark, [write_versions, write_live])
     return merged_view(versions.read_all(), versions.coverage(), live)
 
 

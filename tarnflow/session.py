@@ -5,18 +5,23 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line of every column expression costs a dozen calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets Spark remove the files behind ``scratch.materialize`` once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(app_name: str) -> SparkSession:
     """Return the session for a command-line job; sizing is left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -40,11 +45,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def run_together(actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
-    All actions run to their end before the first failure, if any, is raised.
+    They keep the caller's job group and scheduler pool, and all run to their end before the first
+    failure, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(action) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

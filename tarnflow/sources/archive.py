@@ -4,7 +4,7 @@ The files may lie flat, as a stream or a sheet conversion leaves them, or in one
 ingestion day, which lets a time range skip the other days.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -13,13 +13,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.functions.times import as_utc, instant, utc_day
+from tarnflow.functions.times import HOUR_MICROS, as_utc, hour_start, instant, utc_day
 from tarnflow.schemas import RECORD
 from tarnflow.sources.storage import exists, write_by_period
 from tarnflow.sources.tables import small_table
 
 DAY = "ingestion_day"
 
+# Per ingestion day, a first and a last microsecond. The day None stands for records without a time.
+Spans = Mapping[date | None, tuple[int, int]]
+
+_IN_SPAN = "ingestion_timestamp BETWEEN timestamp_micros({:d}) AND timestamp_micros({:d})"
+_MOST_SPAN_FILTERS = 20
+
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD).option("ignoreCorruptFiles", "false").parquet(path)
@@ -46,34 +52,44 @@ def read_range(spark: SparkSession, path: str, start: datetime, end: datetime) -
     return ingested_between(records, start, end).select(RECORD.names)
 
 
-def read_days(spark: SparkSession, path: str, days: Collection[date | None]) -> DataFrame:
-    """Read the records of some ingestion days; None stands for the records without a time."""
-    records = _scan(spark, path)
-    day = F.col(DAY) if DAY in records.columns else utc_day("ingestion_timestamp")
-    wanted = day.isin([known for known in days if known is not None])
-    if None in days:
-        wanted |= day.isNull()
-    return records.where(wanted).select(RECORD.names)
+def _with_day(records: DataFrame) -> DataFrame:
+    return records.withColumn(DAY, utc_day("ingestion_timestamp"))
 
 
-def with_ingestion_day(records: DataFrame) -> DataFrame:
-    """Add the column by which an archive is divided into folders."""
-    return records.withColumn(DAY, utc_day("ingestion_timestamp"))
+def touched_spans(records: DataFrame) -> Spans:
+    """Return the hours that records fall in, as one span per day however many they are."""
+    hour = F.unix_micros(hour_start("ingestion_timestamp"))
+    days = _with_day(records).groupBy(DAY).agg(F.min(hour), F.max(hour) + (HOUR_MICROS - 1))
+    return {day: (first, last) for day, first, last in days.collect()}
+
 
+def read_spans(spark: SparkSession, path: str, spans: Spans) -> DataFrame:
+    """Read the records of some ``touched_spans``, opening no other day's folder.
 
-def ingestion_days(records: DataFrame) -> set[date | None]:
-    """Return the days that records fall on: a set bounded by the calendar, not by their number."""
-    return {row[DAY] for row in with_ingestion_day(records).select(DAY).distinct().collect()}
+    Parquet's statistics then skip the other hours of those days. Where the days are too many for
+    such a filter, they are read whole.
+    """
+    records = _scan(spark, path)
+    day = F.col(DAY) if DAY in records.columns else utc_day("ingestion_timestamp")
+    days = [known for known in spans if known is not None]
+    on_days = day.isin(days)
+    in_hours = [_IN_SPAN.format(*spans[known]) for known in days]
+    if None in spans:
+        on_days |= day.isNull()
+        in_hours.append("ingestion_timestamp IS NULL")
+    if 0 < len(in_hours) <= _MOST_SPAN_FILTERS:
+        records = records.where(" OR ".join(in_hours))
+    return records.where(on_days).select(RECORD.names)
 
 
 def write_archive(records: DataFrame, path: str) -> None:
     """Write records into one folder per ingestion day, in place of earlier ones."""
-    write_by_period(with_ingestion_day(records), path, DAY, "ingestion_timestamp")
+    write_by_period(_with_day(records), path, DAY)
 
 
 def append_to_archive(records: DataFrame, path: str) -> None:
     """Add records to the folders of their ingestion days."""
-    write_by_period(with_ingestion_day(records), path, DAY, "ingestion_timestamp", "append")
+    write_by_period(_with_day(records), path, DAY, "append")
 
 
 def stream_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Files and folders on any storage that Spark can reach: local disk, HDFS or an object store."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnflow.session import settings
+from tarnflow.session import T, run_together, settings
 
 
 def locate(spark: SparkSession, path: str):
@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path names a single file."""
+    system, location = locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def is_on_disk(spark: SparkSession, path: str) -> bool:
     """Tell whether a path lies on a mounted disk, rather than on HDFS or an object store."""
     return locate(spark, path)[0].getUri().getScheme() == "file"
@@ -95,15 +101,19 @@ def write_parquet(
         writer.partitionBy(*partition_by).parquet(path)
 
 
-def write_by_period(
-    rows: DataFrame, path: str, period: str, time: str, mode: str = "overwrite"
-) -> None:
-    """Write one folder per period, with few files in time order.
+def write_by_period(rows: DataFrame, path: str, period: str, mode: str = "overwrite") -> None:
+    """Write one folder per period, with few files in each.
 
     Rebalancing gives quiet periods one file each and splits a crowded one over many tasks.
     """
-    arranged = rows.hint("rebalance", period).sortWithinPartitions(period, time)
-    write_parquet(arranged, path, [period], mode)
+    write_parquet(rows.hint("rebalance", period), path, [period], mode)
+
+
+def write_together(spark: SparkSession, writes: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent writes side by side, as ``run_together`` does."""
+    # Held around all of them, the setting is not taken back by the write that ends first.
+    with prunable_timestamps(spark):
+        return run_together(spark, writes)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

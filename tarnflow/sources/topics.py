@@ -23,9 +23,14 @@ class Topic(Protocol):
         """Add messages to the topic."""
 
 
-def follow_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def follow_folder(
+    spark: SparkSession, path: str, schema: StructType, files_per_delivery: int | None = None
+) -> DataFrame:
     """Stream the rows of the Parquet files that appear anywhere under a folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_delivery:
+        reader = reader.option("maxFilesPerTrigger", files_per_delivery)
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from tarnflow.operators.baselines import departures, site_baselines
 from tarnflow.operators.decoding import POSITION, bad_messages, decode_records
 from tarnflow.operators.enrichment import with_sites
 from tarnflow.schemas import RECORD
-from tarnflow.sources.archive import append_to_archive, ingestion_days, read_days
+from tarnflow.sources.archive import append_to_archive, read_spans, touched_spans
 from tarnflow.sources.scratch import materialize
 from tarnflow.streaming.outputs import Output, append_to_folder, on_each_delivery
 
@@ -40,12 +40,12 @@ def unique_records_output(records: DataFrame, path: str) -> Output:
     """Append each distinct record once to an archive, however late its repeats come.
 
     The output is its own memory, so no state grows with the stream. A repeat carries the stamp of
-    its original, and a delivery is compared only with the ingestion days that it touches. A
-    delivery repeated after a stop finds its own rows there and adds just the missing ones.
+    its original, so a delivery is compared only with the hours that it touches. A delivery
+    repeated after a stop finds its own rows there and adds just the missing ones.
     """
 
     def append_unseen(delivery: DataFrame, _delivery_no: int) -> None:
-        seen = read_days(delivery.sparkSession, path, ingestion_days(delivery))
+        seen = read_spans(delivery.sparkSession, path, touched_spans(delivery))
         unseen = (
             delivery.select(*RECORD.names, F.lit(False).alias("seen"))
             .unionByName(seen.withColumn("seen", F.lit(True)))

@@ -1,5 +1,6 @@
 """Feeding stored rows to a streaming job, for a backfill or a rehearsal."""
 
+import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,16 +12,20 @@ from pyspark.sql.types import StructType
 
 from tarnflow.functions.times import instant
 from tarnflow.sources.scratch import temporary_folder
-from tarnflow.sources.storage import list_folders, make_folder, move, write_parquet
+from tarnflow.sources.storage import is_file, list_folders, make_folder, move, write_parquet
 from tarnflow.sources.topics import follow_folder
 from tarnflow.streaming.outputs import Output, catch_up
 
 
-def stream_in_place(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Stream a stored Parquet file or folder as one delivery, without copying it."""
-    # Spark streams a single file only if it is named by a pattern.
-    folder, _, name = path.rstrip("/").rpartition("/")
-    return follow_folder(spark, f"{folder}/{{{name}}}", schema)
+def stream_in_place(
+    spark: SparkSession, path: str, schema: StructType, files_per_delivery: int | None = None
+) -> DataFrame:
+    """Stream a stored Parquet file or folder without copying it, by default as one delivery."""
+    if is_file(spark, path):
+        # Spark streams a single file only if it is named by a pattern.
+        folder, name = posixpath.split(path)
+        path = posixpath.join(folder, f"{{{name}}}")
+    return follow_folder(spark, path, schema, files_per_delivery)
 
 
 def cut_at(time: str, moments: Sequence[datetime]) -> Column:
@@ -28,11 +33,6 @@ def cut_at(time: str, moments: Sequence[datetime]) -> Column:
     return sum(F.when(F.col(time) >= instant(moment), 1).otherwise(0) for moment in moments)
 
 
-def dealt_into(count: int) -> Column:
-    """Deal all rows out to deliveries in turn, so that each is out of order with the others."""
-    return F.pmod(F.monotonically_increasing_id(), F.lit(count))
-
-
 @dataclass(frozen=True)
 class Replay:
     """A ``stream`` of stored rows. Each step through ``deliveries`` lets the next one arrive."""
@@ -70,3 +70,23 @@ def replay_into(
         restartable = output(replay.stream)
         for _ in replay.deliveries:
             catch_up(rows.sparkSession, restartable)
+
+
+def replay_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    delivery_count: int,
+    output: Callable[[DataFrame], Output],
+) -> None:
+    """Feed the columns of a stored table that a schema names to an output, in several deliveries.
+
+    A table of many files is streamed where it lies, some files at a time. Only one with fewer
+    files than deliveries is copied, with its rows dealt out to the deliveries in turn.
+    """
+    rows = spark.read.schema(schema).parquet(path).select(schema.names)
+    files_per_delivery = len(rows.inputFiles()) // delivery_count
+    if files_per_delivery:
+        catch_up(spark, output(stream_in_place(spark, path, schema, files_per_delivery)))
+    else:
+        replay_into(rows, F.pmod(F.monotonically_increasing_id(), F.lit(delivery_count)), output)

@@ -94,3 +94,33 @@ def test_a_value_counts_once_under_each_distinct_method_in_force(spark):
         ("p", "ph_lab", "new", 2, 7.0, pytest.approx(2**0.5), 2000, 2001),
         ("p", "ph_lab", "old", 2, 5.0, pytest.approx(2**0.5), 1990, 2000),
     ]
+
+
+def test_an_unknown_id_is_matched_to_the_ids_spelled_nearly_alike(spark):
+    sampled = ["AB-1", "ab-1", "ab-1", " AB-1", "77", "x", "AB-10", None]
+    listed = ["AB-1", "AB-1", "0077", "077", None]
+    found = catalog_audits.misspelled_sites(
+        records(spark, *({"site_id": site} for site in sampled)),
+        sites(spark, *({"site_id": site} for site in listed)),
+    )
+    assert rows_of(found) == [(" AB-1", 1, "AB-1", 1), ("77", 1, "0077", 2), ("ab-1", 2, "AB-1", 1)]
+
+
+def test_a_method_change_is_judged_by_the_sites_sampled_on_both_sides_of_it(spark):
+    readings = {
+        "a": {1999: 1.0, 2000: 6.0, 2001: 7.0, 2002: 9.0},
+        "b": {2000: 5.0, 2001: 8.0},
+        "joined_later": {2001: 2.0},
+        "paused": {1999: 3.0, 2001: 9.0},
+    }
+    rows = [
+        {"site_id": site, "program_id": "p", "date_smp": datetime(year, 6, 1), "ph_lab": ph}
+        for site, by_year in readings.items()
+        for year, ph in by_year.items()
+    ]
+    method = {"program_id": "p", "parameter_name": "PH_LAB"}
+    history = methods(spark, *({**method, "start_year": y} for y in (2000, 2001, 2001, 2002, None)))
+    assert rows_of(lab_methods.method_change_shifts(records(spark, *rows), history)) == [
+        ("p", "ph_lab", 2001, 2, 2.0, pytest.approx(2.0)),
+        ("p", "ph_lab", 2002, 1, 2.0, None),
+    ]

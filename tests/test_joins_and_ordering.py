@@ -1,14 +1,21 @@
 import random
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tarnflow.operators.joins import broadcast_limit, join_lookup, measured_bytes
-from tarnflow.operators.ordering import with_preceding_max, with_preceding_sums, with_row_index
+from tarnflow.operators.ordering import (
+    exact_quantiles,
+    with_preceding_max,
+    with_preceding_sums,
+    with_row_index,
+)
 from tarnflow.session import settings
 from tarnflow.sources.tables import small_table
 from tests.building import plan_of, rows_of
+from tests.comparing import close_to
 
 LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -63,3 +70,21 @@ def test_rows_are_numbered_by_further_columns_when_the_first_is_constant(spark,
     table = small_table(spark, [(1.0, name) for name in names[::-1]], "level double, name string")
     numbered = with_row_index(table, "index", ["level", "name"])
     assert rows_of(numbered, "index", "name") == list(enumerate(names))
+
+
+def test_quantiles_interpolate_across_slices_and_copies(spark):
+    chance = random.Random(9)
+    groups = {
+        "heavy": {-1.0: 1, 2.5: 500, 7.0: 2},
+        "lone": {4.0: 1},
+        "many": {chance.gauss(0, 9): chance.randint(1, 3) for _ in range(400)},
+        "wide": {-90.0: 1, 90.0: 1},
+    }
+    shares = {"least": 0.0, "low": 0.1, "middle": 0.5, "greatest": 1.0}
+    rows = [(name, *entry) for name, counts in groups.items() for entry in counts.items()]
+    table = small_table(spark, rows, "name string, value double, copies bigint")
+    expected = []
+    for name, counts in groups.items():
+        values = np.repeat(list(counts), list(counts.values()))
+        expected.append((name, len(values), *np.quantile(values, list(shares.values()))))
+    assert rows_of(exact_quantiles(table, ["name"], "value", "copies", shares)) == close_to(expected)

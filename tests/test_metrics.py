@@ -1,12 +1,13 @@
 import random
+import re
 import statistics
 from datetime import datetime
 
 import pytest
 
 from tarnflow.operators import enrichment, metrics, rollups
-from tarnflow.queries.metrics import approx_unique_sites_rollup
-from tests.building import INF, NAN, at, methods, records, rows_of, sites
+from tarnflow.queries.metrics import approx_unique_sites_rollup, hourly_metrics
+from tests.building import INF, NAN, at, methods, plan_of, records, rows_of, sites
 from tests.comparing import assert_same_table, sql_over
 
 
@@ -110,3 +111,9 @@ def test_many_sites_are_estimated_whatever_the_repeats_and_order(spark):
     once = estimates(table)
     assert once == [(None, 0), ("Lake", pytest.approx(30_000, rel=0.05))]
     assert estimates(table.union(table).repartition(5)) == once
+
+
+def test_sites_are_counted_without_reading_or_shuffling_the_measures(spark, small_data):
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(hourly_metrics(spark, small_data)))
+    with_sites = [columns for columns in scans if "site_id" in columns]
+    assert with_sites == ["site_id:string,waterbody_type:string,ingestion_timestamp:timestamp"]

@@ -35,6 +35,7 @@ EXACT = [
     (messages.missing_batch_ranges, messages.MISSING_BATCH_RANGES_SQL),
     (streams.stream_raw_archive, streams.STREAM_RAW_ARCHIVE_SQL),
     (streams.find_inconsistent_hours, streams.FIND_INCONSISTENT_HOURS_SQL),
+    (streams.repair_inconsistent_hours, streams.REPAIR_INCONSISTENT_HOURS_SQL),
     (streams.quarantine_bad_messages, streams.QUARANTINE_BAD_MESSAGES_SQL),
     (streams.stream_site_enrichment, streams.STREAM_SITE_ENRICHMENT_SQL),
     (streams.stream_baseline_alerts, streams.STREAM_BASELINE_ALERTS_SQL),
@@ -50,8 +51,10 @@ EXACT = [
     (audits.conflicting_samples, audits.CONFLICTING_SAMPLES_SQL),
     (audits.site_catalog_changes, audits.SITE_CATALOG_CHANGES_SQL),
     (audits.site_reference_audit, audits.SITE_REFERENCE_AUDIT_SQL),
+    (audits.misspelled_site_ids, audits.MISSPELLED_SITE_IDS_SQL),
     (audits.method_coverage_by_year, audits.METHOD_COVERAGE_BY_YEAR_SQL),
     (audits.measure_stats_by_method, audits.MEASURE_STATS_BY_METHOD_SQL),
+    (audits.method_change_shifts, audits.METHOD_CHANGE_SHIFTS_SQL),
     (exploration.table_shapes, exploration.TABLE_SHAPES_SQL),
     (exploration.missing_value_shares, exploration.MISSING_VALUE_SHARES_SQL),
     (exploration.distinct_value_summary, exploration.DISTINCT_VALUE_SUMMARY_SQL),
@@ -65,9 +68,12 @@ EXACT = [
     (exploration.waterbody_outliers, exploration.WATERBODY_OUTLIERS_SQL),
     (sites.site_sampling_coverage, sites.SITE_SAMPLING_COVERAGE_SQL),
     (sites.acidic_episodes, sites.ACIDIC_EPISODES_SQL),
+    (sites.stuck_value_runs, sites.STUCK_VALUE_RUNS_SQL),
     (sites.rolling_site_means, sites.ROLLING_SITE_MEANS_SQL),
     (sites.site_trends, sites.SITE_TRENDS_SQL),
+    (sites.ecoregion_trends, sites.ECOREGION_TRENDS_SQL),
     (sites.ecoregion_annual_means, sites.ECOREGION_ANNUAL_MEANS_SQL),
+    (sites.annual_acidity_classes, sites.ANNUAL_ACIDITY_CLASSES_SQL),
     (sites.seasonal_cycle, sites.SEASONAL_CYCLE_SQL),
     (sites.compare_waterbody_types, sites.COMPARE_WATERBODY_TYPES_SQL),
     (maps.site_grid_map, maps.SITE_GRID_MAP_SQL),

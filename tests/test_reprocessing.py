@@ -4,7 +4,7 @@ import pytest
 
 from tarnflow.operators.metrics import hourly_metrics
 from tarnflow.operators.reconciliation import compare_metrics, merged_view
-from tarnflow.plans.refresh import RefreshedMetrics
+from tarnflow.plans.refresh import RefreshedMetrics, WorkingArchive
 from tarnflow.plans.reprocess import Reprocessor
 from tarnflow.sources.archive import read_archive
 from tarnflow.sources.snapshots import SnapshotTable
@@ -70,6 +70,24 @@ def test_unsafe_ids_and_reversed_ranges_are_refused(spark, job):
         job.reprocess(at(1), at(0))
 
 
+def test_a_repair_covers_the_hours_that_lack_records_and_no_others(spark, job):
+    hours, lateness = (0.5, 1.2, 2.5, 3.2, 4, 9), timedelta(hours=1)
+    streamed = hourly_metrics(stamped(spark, *hours[:-1]))
+    write_parquet(stamped(spark, *hours), job.archive)
+    assert job.repair(streamed, lateness) is None
+
+    write_parquet(stamped(spark, 1.7, 3.7), job.archive, mode="append")
+    job.repair(streamed, lateness, "fix")
+    view = merged_view(job.versions.read_all(), job.versions.coverage(), streamed)
+    assert rows_of(view, "window_start", "source_name", "sample_count") == [
+        (at(0), "live", 1),
+        (at(1), "fix", 2),
+        (at(2), "fix", 1),
+        (at(3), "fix", 2),
+        (at(4), "live", 1),
+    ]
+
+
 def test_a_comparison_notices_every_figure_beyond_rounding(spark):
     old = stamped(spark, 0, 1, 2, 3, ca_ueq_l=5.0)
     new = (
@@ -98,8 +116,10 @@ def test_an_hour_is_served_by_the_newest_version_that_covers_all_of_it(spark, tm
 
 
 def test_a_refresh_replaces_touched_hours_and_can_be_repeated(spark, tmp_path):
-    stored = RefreshedMetrics(f"{tmp_path}/archive", SnapshotTable(spark, f"{tmp_path}/metrics"))
-    stored.initialize(stamped(spark, 0, 1, 30, waterbody_type="Lake"))
+    archive = WorkingArchive(spark, f"{tmp_path}/archive", f"{tmp_path}/additions")
+    write_parquet(stamped(spark, 0, 1, 30, waterbody_type="Lake"), archive.original)
+    stored = RefreshedMetrics(archive, SnapshotTable(spark, f"{tmp_path}/metrics"))
+    stored.initialize()
     late = stamped(spark, 1.5, 50, waterbody_type="Pond").union(records(spark, {}))
     for _ in range(2):
         stored.add(late, "late")
@@ -111,4 +131,5 @@ def test_a_refresh_replaces_touched_hours_and_can_be_repeated(spark, tmp_path):
             (at(30), "Lake", 1, False),
             (at(50), "Pond", 1, True),
         ]
-        assert read_archive(spark, stored.archive).count() == 6
+        assert archive.read().count() == 6
+    assert read_archive(spark, archive.original).count() == 3

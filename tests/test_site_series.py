@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
-from tarnflow.operators import comparisons, site_series
+from tarnflow.operators import comparisons, site_series, trends
 from tarnflow.operators.clipping import clipped_baselines
 from tarnflow.queries.shared_sql import MEASURE_VALUES_SQL
 from tarnflow.queries.sites import clipped_site_baselines
@@ -35,6 +35,24 @@ def test_an_episode_ends_at_the_next_visit_with_capacity_left(spark):
     ]
 
 
+def test_a_stuck_run_skips_missing_values_and_ends_at_any_other(spark):
+    readings = [(0, 6.0), (0.5, 6.0), (1, NAN), (2, 6.0), (3, 6.0), (4, 6.0), (4.5, 6.1)]
+    table = visits(spark, "ph_lab", *readings, (5, 6.0), (6, 6.0))
+    runs = site_series.stuck_runs(table, least_visits=3)
+    assert rows_of(runs) == [("a", "ph_lab", day(0), day(3), 3, 6.0)]
+
+
+def test_a_mean_on_a_limit_of_concern_belongs_to_the_class_above(spark):
+    readings = [("a", -0.1), ("b", -0.1), ("b", -0.2), ("b", 0.3), ("c", 49.0), ("d", 100.0)]
+    rows = [{"site_id": site, "date_smp": at(0), "anc_ueq_l": anc} for site, anc in readings]
+    table = records(spark, *rows, {"site_id": "e", "date_smp": at(0), "anc_ueq_l": NAN})
+    assert rows_of(comparisons.acidity_classes(table)) == [
+        (2025, "acute", 1, 0.25),
+        (2025, "elevated", 2, 0.5),
+        (2025, "low", 1, 0.25),
+    ]
+
+
 def test_a_rolling_span_is_365_days_of_equally_weighted_rows(spark):
     table = visits(spark, "ph_lab", (0, 1.0), (0.5, 1.0), (364, 4.0), (365, NAN))
     found = rows_of(site_series.rolling_means(table), "sample_day", "sample_count", "avg_ph")
@@ -52,12 +70,24 @@ def test_a_trend_resists_one_wild_year_and_ignores_rounding(spark):
         }
         for step in range(6)
     ]
-    assert rows_of(site_series.trends(records(spark, *rows))) == [
+    assert rows_of(trends.site_trends(records(spark, *rows))) == [
         ("a", "ph_lab", 6, 2000, 2005, 0.0, 0),
         ("a", "so4_ueq_l", 6, 2000, 2005, -2.0, -5),
     ]
 
 
+def test_a_region_counts_only_significant_trends_and_each_site_once(spark):
+    levels = {"falls": (9, 7, 5, 3, 1), "rises": (1, 2, 3, 4, 5), "wavers": (1, 3, 2, 4, 5)}
+    rows = [
+        {"site_id": site, "date_smp": datetime(year, 1, 1), "ph_lab": float(ph)}
+        for site, series in levels.items()
+        for year, ph in enumerate(series, start=2000)
+    ]
+    catalog = sites(spark, *({"site_id": s, "ecoregion_iii": "x"} for s in [*levels, "falls"]))
+    found = trends.regional_trends(records(spark, *rows), catalog)
+    assert rows_of(found) == [("x", "ph_lab", 3, 1.0, 1, 1)]
+
+
 def clip_one_by_one(values: list[float]) -> tuple:
     kept, passes = np.array(values), 0
     while passes < 10 and len(kept) > 1:
@@ -69,7 +99,9 @@ def clip_one_by_one(values: list[float]) -> tuple:
     return len(values), len(kept), passes, kept.mean(), spread
 
 
-@pytest.mark.parametrize("crowded_rows", [0, 45, 1000], ids=["distributed", "mixed", "in_rows"])
+@pytest.mark.parametrize(
+    "crowded_rows", [0, 15, 45, 1000], ids=["distributed", "mixed", "reduced", "gathered"]
+)
 def test_clipping_is_the_same_for_crowded_and_ordinary_sites(spark, crowded_rows):
     chance = random.Random(6)
     series = {

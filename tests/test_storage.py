@@ -1,4 +1,3 @@
-from datetime import date
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -20,10 +19,27 @@ def test_a_range_includes_both_ends_and_opens_no_other_day(spark, tmp_path):
     in_range = archive.read_range(spark, str(tmp_path), at(0), at(24))
     assert rows_of(in_range, "ingestion_timestamp") == [(at(0),), (at(24),)]
     assert "GreaterThanOrEqual(ingestion_timestamp" in plan_of(in_range)
-    some_days = archive.read_days(spark, str(tmp_path), {date(2025, 3, 2), None})
+    spans = archive.touched_spans(records(spark, {"ingestion_timestamp": at(-0.5)}, {}))
+    some_days = archive.read_spans(spark, str(tmp_path), spans)
     assert rows_of(some_days, "ingestion_timestamp") == [(None,), (at(-1),)]
 
 
+@pytest.mark.parametrize("write", [archive.write_archive, storage.write_parquet])
+def test_spans_cover_whole_hours_or_else_whole_days(spark, tmp_path, write):
+    def stamped(hours):
+        return records(spark, *({"ingestion_timestamp": at(hour)} for hour in hours))
+
+    def around(hours):
+        return archive.read_spans(spark, str(tmp_path), archive.touched_spans(stamped(hours)))
+
+    write(stamped([-5, 0.999, 1, 2.999, 3]), str(tmp_path))
+    two_hours = around([1.5, 2])
+    assert rows_of(two_hours, "ingestion_timestamp") == [(at(1),), (at(2.999),)]
+    assert "GreaterThanOrEqual(ingestion_timestamp" in plan_of(two_hours)
+    assert around(range(1, 24 * 30, 24)).count() == 4
+    assert around([]).count() == 0
+
+
 def test_the_probe_tells_the_states_of_an_archive_apart(spark, tmp_path):
     folder = tmp_path / "archive"
 
@@ -95,8 +111,14 @@ def test_a_target_may_not_overlap_its_source(spark, tmp_path, target):
         storage.check_apart(spark, f"file:{tmp_path}/data", f"{tmp_path}/{target}")
 
 
-def test_actions_run_together_all_finish_before_a_failure_is_raised():
+def test_actions_run_together_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
-        run_together([lambda: 1 / 0, lambda: finished.append(True)])
+        run_together(spark, [lambda: 1 / 0, lambda: finished.append(True)])
     assert finished == [True]
+
+
+def test_actions_run_together_keep_the_callers_job_properties(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("job.owner", "caller")
+    assert run_together(spark, [lambda: context.getLocalProperty("job.owner")]) == ["caller"]

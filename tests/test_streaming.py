@@ -12,8 +12,8 @@ from tarnflow.sources.storage import write_parquet
 from tarnflow.sources.topics import FolderTopic, follow_folder
 from tarnflow.streaming import feeds, views
 from tarnflow.streaming.consumer import SampleConsumer
-from tarnflow.streaming.outputs import catch_up
-from tarnflow.streaming.replay import stream_in_place
+from tarnflow.streaming.outputs import catch_up, on_each_delivery
+from tarnflow.streaming.replay import replay_table, stream_in_place
 from tests.building import NAN, at, messages, methods, records, rows_of, sent, sites
 
 
@@ -169,3 +169,17 @@ def test_a_stored_folder_streams_in_place_into_sliding_windows(spark, inbox, out
     catch_up(spark, views.sliding_metrics_output(stream_in_place(spark, inbox, RECORD), out))
     found = rows_of(SnapshotTable(spark, out).read(), "window_start", "window_end", "sample_count")
     assert found == [(at(hour), at(hour + 6), 1) for hour in range(6)]
+
+
+@pytest.mark.parametrize("file_count", [1, 6], ids=["dealt", "in_place"])
+def test_a_table_is_replayed_whole_in_several_deliveries(spark, inbox, out, file_count):
+    numbers = spark.range(12, numPartitions=file_count)
+    write_parquet(numbers, inbox)
+    deliveries = []
+
+    def output(stream):
+        return on_each_delivery(stream, out, lambda rows, _: deliveries.append(rows_of(rows)))
+
+    replay_table(spark, inbox, numbers.schema, 3, output)
+    assert [len(delivery) for delivery in deliveries] == [4, 4, 4]
+    assert sorted(row for delivery in deliveries for row in delivery) == rows_of(numbers)
