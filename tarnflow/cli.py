@@ -1,199 +1,33 @@
 """The command line: one command per job. Paths may lie on any storage that Spark can reach."""
 
 import argparse
-import importlib
-import inspect
 import logging
-import pkgutil
-from argparse import Namespace
-from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tarnflow import queries
-from tarnflow.functions.times import utc_now
-from tarnflow.operators.encoding import BATCH_SIZE
-from tarnflow.plans import curation, exploration, ingest
-from tarnflow.plans.publish import publish_sheet
-from tarnflow.plans.reprocess import Reprocessor
+from tarnflow.commands import loading, reports, streams, versions
+from tarnflow.commands.declaring import Command
 from tarnflow.session import build_session
-from tarnflow.sources.archive import read_archive
-from tarnflow.sources.sheets import SHEET_FORMATS, read_sample_sheet
-from tarnflow.sources.snapshots import SnapshotTable
-from tarnflow.sources.storage import write_parquet
-from tarnflow.sources.tables import read_static
-from tarnflow.sources.topics import open_topic
-from tarnflow.sources.versions import VersionStore
-from tarnflow.streaming.consumer import SampleConsumer
 
 log = logging.getLogger(__name__)
 
-Query = Callable[[SparkSession, str], DataFrame]
-
-
-def named_queries() -> dict[str, Query]:
-    """Return every function of ``(spark, data_dir)`` in ``tarnflow.queries`` by its name."""
-    found = {}
-    for entry in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
-        for name, function in functions:
-            parameters = list(inspect.signature(function).parameters)
-            if not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
-                found[name] = function
-    return found
-
-
-def _convert(spark: SparkSession, args: Namespace) -> None:
-    """Convert the sample sheet into a typed, stamped raw archive."""
-    ingest.convert_sample_sheet(spark, args.source, args.target, args.run_time, args.format)
-
-
-def _load_static(spark: SparkSession, args: Namespace) -> None:
-    """Load the site and method sheets into typed tables."""
-    targets = {args.site_source: args.site_target, args.method_source: args.method_target}
-    ingest.load_static_tables(spark, targets, args.format)
-
-
-def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Send the sample sheet to a topic, kafka://host:port/name or a folder, as JSON batches."""
-    sheet = read_sample_sheet(spark, args.source, args.format)
-    publish_sheet(sheet, open_topic(args.topic), args.start, args.batch_size)
-
-
-def _consume(spark: SparkSession, args: Namespace) -> None:
-    """Archive a topic's records, store its closed hours and keep a live view."""
-    sites, methods = read_static(spark, args.sites), read_static(spark, args.methods)
-    messages = open_topic(args.topic).subscribe(spark)
-    lateness = timedelta(minutes=args.lateness_minutes)
-    job = SampleConsumer(messages, args.root, sites, methods, lateness, console=args.console)
-    if args.once:
-        job.catch_up()
-    else:
-        job.serve(timedelta(seconds=args.interval_seconds))
-
-
-def _reprocessor(spark: SparkSession, args: Namespace) -> Reprocessor:
-    methods = read_static(spark, args.methods) if args.methods else None
-    return Reprocessor(args.archive, VersionStore(spark, args.metrics_root), methods)
-
-
-def _reprocess(spark: SparkSession, args: Namespace) -> None:
-    """Recompute the hourly metrics of a time range into a version."""
-    _reprocessor(spark, args).reprocess(args.start, args.end, args.version_id)
-
-
-def _reprocess_daily(spark: SparkSession, args: Namespace) -> None:
-    """Recompute the last 2000 days into the day's version."""
-    _reprocessor(spark, args).reprocess_daily(args.run_time)
-
-
-def _versions(spark: SparkSession, args: Namespace) -> None:
-    """List the stored metric versions."""
-    store = VersionStore(spark, args.metrics_root)
-    store.inventory().orderBy("version_name").show(len(store.ids()), truncate=False)
-
-
-def _explore(spark: SparkSession, args: Namespace) -> None:
-    """Write the exploration report and typed copies of the three sheets."""
-    sources = (args.sample_source, args.site_source, args.method_source)
-    figures = exploration.explore(spark, *sources, args.target, args.format)
-    figures.orderBy("section", "item").show(args.rows, truncate=False)
-
-
-def _validate(spark: SparkSession, args: Namespace) -> None:
-    """Split an archive into valid records and a quarantine."""
-    curation.validate(read_archive(spark, args.archive), args.valid, args.quarantine)
-
-
-def _deduplicate(spark: SparkSession, args: Namespace) -> None:
-    """Publish the latest delivery of each sample as the table of current samples."""
-    table = SnapshotTable(spark, args.table)
-    curation.deduplicate(read_archive(spark, args.archive), table, args.set_aside)
-
-
-def _merge_sheet(spark: SparkSession, args: Namespace) -> None:
-    """Upsert an edition of the sample sheet into the table of current samples."""
-    sheet = read_sample_sheet(spark, args.source, args.format)
-    curation.merge_edition(sheet, SnapshotTable(spark, args.table), args.set_aside)
-
-
-def _load_measurements(spark: SparkSession, args: Namespace) -> None:
-    """Load an archive into the time-series table of measurements."""
-    curation.load_measurements(read_archive(spark, args.archive), args.target)
-
-
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite an archive into few files per ingestion day."""
-    curation.compact_archive(spark, args.archive, args.target)
-
-
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over a data folder, and show or store its result."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        write_parquet(result, args.output, mode="errorifexists")
-    else:
-        result.show(args.rows, truncate=False)
+COMMANDS = [
+    member
+    for module in (loading, streams, versions, reports)
+    for member in vars(module).values()
+    if isinstance(member, Command)
+]
 
 
 def build_parser() -> argparse.ArgumentParser:
     """Describe all commands and their arguments."""
     parser = argparse.ArgumentParser(prog="tarnflow", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    moment = {"type": datetime.fromisoformat, "help": "ISO time, in UTC unless it has a zone"}
-    now = utc_now()
-
-    def command(name: str, run: Callable, *paths: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        for path in paths:
-            added.add_argument(path)
-        if any(path.endswith("source") for path in paths):
-            added.add_argument("--format", choices=SHEET_FORMATS, default="csv")
-        return added
-
-    convert = command("convert", _convert, "source", "target")
-    convert.add_argument("--run-time", default=now, **moment)
-
-    static_paths = ("site_source", "site_target", "method_source", "method_target")
-    command("load-static", _load_static, *static_paths)
-
-    publish = command("publish", _publish, "source", "topic")
-    publish.add_argument("--batch-size", type=int, default=BATCH_SIZE)
-    publish.add_argument("--start", default=now, **moment)
-
-    consume = command("consume", _consume, "topic", "sites", "methods", "root")
-    consume.add_argument("--once", action="store_true", help="stop after what has arrived")
-    consume.add_argument("--console", action="store_true", help="also print the live view")
-    consume.add_argument("--lateness-minutes", type=float, default=60)
-    consume.add_argument("--interval-seconds", type=float, default=10)
-
-    reprocess = command("reprocess", _reprocess, "archive", "metrics_root")
-    reprocess.add_argument("--start", required=True, **moment)
-    reprocess.add_argument("--end", required=True, **moment)
-    reprocess.add_argument("--version-id")
-    daily = command("reprocess-daily", _reprocess_daily, "archive", "metrics_root")
-    daily.add_argument("--run-time", default=now, **moment)
-    for weighted in (reprocess, daily):
-        weighted.add_argument("--methods", help="count records once per row of this method table")
-
-    command("versions", _versions, "metrics_root")
-    command("validate", _validate, "archive", "valid", "quarantine")
-    command("deduplicate", _deduplicate, "archive", "table", "set_aside")
-    command("merge-sheet", _merge_sheet, "source", "table", "set_aside")
-    command("load-measurements", _load_measurements, "archive", "target")
-    command("compact", _compact, "archive", "target")
-
-    sheets = ("sample_source", "site_source", "method_source")
-    explore = command("explore", _explore, *sheets, "target")
-    explore.add_argument("--rows", type=int, default=200, help="how many figures to show")
-
-    query = command("query", _query)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    choices = parser.add_subparsers(required=True, metavar="command")
+    for command in COMMANDS:
+        purpose = command.run.__doc__
+        choice = choices.add_parser(command.name, help=purpose, description=purpose)
+        choice.set_defaults(command=command)
+        for name, options in command.arguments:
+            choice.add_argument(name, **options)
     return parser
 
 
@@ -203,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tarnflow").setLevel(logging.INFO)
     try:
-        args.run(build_session("tarnflow"), args)
+        args.command.run(build_session(f"tarnflow {args.command.name}"), args)
     except Exception:
         log.exception("the job failed")
         return 1

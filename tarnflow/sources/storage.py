@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,12 +33,13 @@ def is_on_disk(spark: SparkSession, path: str) -> bool:
     return locate(spark, path)[0].getUri().getScheme() == "file"
 
 
-def check_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse a target that is, holds or lies in the source, which writing it would damage."""
-    located = (locate(spark, path) for path in (source, target))
-    a, b = (system.makeQualified(path).toString().rstrip("/") + "/" for system, path in located)
-    if a.startswith(b) or b.startswith(a):
-        raise ValueError(f"the target {target} overlaps the source {source}")
+def check_apart(spark: SparkSession, *paths: str) -> None:
+    """Refuse a job's paths if one is or lies in another, which writing either would damage."""
+    located = (locate(spark, path) for path in paths)
+    full = sorted(system.makeQualified(path).toString().rstrip("/") + "/" for system, path in located)
+    for outer, inner in pairwise(full):
+        if inner.startswith(outer):
+            raise ValueError(f"{inner} overlaps {outer}")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -129,3 +129,9 @@ def catch_up(spark: SparkSession, *outputs: Output) -> None:
     """Run outputs from where they stopped until they have all that has arrived, then stop."""
     with running(spark, *outputs) as queries:
         await_outputs(queries)
+
+
+def serve(spark: SparkSession, *outputs: Output, interval: timedelta) -> None:
+    """Run outputs as a service until one ends, then stop the others and raise its failure."""
+    with running(spark, *outputs, interval=interval) as queries:
+        await_outputs(queries, until=any)

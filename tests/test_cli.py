@@ -1,9 +1,21 @@
 import pytest
 
 from tarnflow import cli
+from tarnflow.commands.reports import named_queries
 from tarnflow.sources.snapshots import SnapshotTable
+from tarnflow.sources.storage import write_parquet
+from tarnflow.sources.topics import FolderTopic
 from tarnflow.sources.versions import VersionStore
-from tests.building import rows_of, write_csv, write_sample_sheet
+from tests.building import (
+    at,
+    messages,
+    methods,
+    rows_of,
+    sent,
+    sites,
+    write_csv,
+    write_sample_sheet,
+)
 
 
 @pytest.fixture
@@ -41,6 +53,47 @@ def test_the_commands_chain_from_the_workbooks_to_a_version(spark, tmp_path, run
     assert rows_of(current, "site_id", "merge_action") == [("a", "unchanged")]
 
 
+def test_the_commands_repair_an_hour_that_closed_too_early(spark, tmp_path, run):
+    write_parquet(sites(spark, *[{"site_id": "a"}] * 2), f"{tmp_path}/sites")
+    write_parquet(methods(spark), f"{tmp_path}/methods")
+    for hours in ((0.5, 1.5, 5), (0.6,)):
+        batch = [sent(hour, site_id="a") for hour in hours]
+        FolderTopic(f"{tmp_path}/topic").send(messages(spark, batch))
+        assert run("consume @topic @sites @methods @stream --once") == 0
+    for line in (
+        "repair @stream/archive @stream/closed_hours @metrics --sites @sites --version-id fix",
+        "merged-metrics @stream/closed_hours @metrics --output @served",
+        "compare-versions @metrics fix fix",
+    ):
+        assert run(line) == 0, line
+    served = spark.read.parquet(f"{tmp_path}/served")
+    found = rows_of(served, "window_start", "source_name", "sample_count")
+    assert found == [(at(0), "fix", 4), (at(1), "live", 2)]
+
+
+def test_the_commands_keep_side_outputs_of_a_topic(spark, tmp_path, run):
+    write_parquet(sites(spark), f"{tmp_path}/sites")
+    FolderTopic(f"{tmp_path}/topic").send(messages(spark, [sent(1, site_id="a")] * 2, "cut off ["))
+    write_sample_sheet(tmp_path / "samples.csv", [{"site_id": "a"}] * 3)
+    assert run("convert @samples.csv @archive") == 0
+    for line, row_count in (
+        ("quarantine @topic @bad", 1),
+        ("enrich @topic @sites @enriched", 2),
+        ("alert @topic @archive @alerts", 0),
+        ("follow unique-records @archive @unique", 1),
+    ):
+        assert run(f"{line} --once") == 0, line
+        assert spark.read.parquet(f"{tmp_path}/{line.rpartition('@')[2]}").count() == row_count
+    assert run("refresh @archive @additions @hours @unique again") == 0
+    assert rows_of(SnapshotTable(spark, f"{tmp_path}/hours").read(), "sample_count") == [(4,)]
+
+
+def test_a_job_refuses_to_write_over_its_input(spark, tmp_path, run):
+    write_parquet(spark.range(3), f"{tmp_path}/archive")
+    assert run("validate @archive @valid @archive") == 1
+    assert spark.read.parquet(f"{tmp_path}/archive").count() == 3
+
+
 @pytest.mark.parametrize(
     "line",
     [
@@ -57,4 +110,4 @@ def test_a_failed_job_exits_with_an_error_status(run, tmp_path, line):
 def test_any_query_runs_by_name(spark, run, tmp_path, small_data):
     assert run(f"query table_shapes {small_data} --output @shapes") == 0
     assert spark.read.parquet(f"{tmp_path}/shapes").count() == 3
-    assert all(query.__doc__ for query in cli.named_queries().values())
+    assert all(query.__doc__ for query in named_queries().values())
