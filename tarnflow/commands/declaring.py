@@ -44,11 +44,11 @@ def command(*arguments: Argument) -> Callable[[Run], Command]:
 
 ARCHIVE = argument("archive", "the raw archive's folder")
 SHEET = argument("sheet", "the exported sample sheet: a file or a folder of files")
-SHEET_FORMAT = argument("--format", "how sheets were exported", choices=SHEET_FORMATS, default="csv")
+SHEET_FORMAT = argument("--format", "the sheets' file format", choices=SHEET_FORMATS, default="csv")
 SITES = argument("sites", "the stored site catalog")
 TARGET = argument("target", "the folder to write")
 TOPIC = argument("topic", "kafka://host:port/name, or a folder that stands in for a topic")
 RUN_TIME = moment("--run-time", "when the run counts as made, by default now")
-LATENESS = argument("--lateness-minutes", "how long an ended hour stays open", type=float, default=60)
+LATENESS = argument("--lateness-minutes", "how long a past hour stays open", type=float, default=60)
 SHOWN_ROWS = argument("--rows", "how many rows to show", type=int, default=50)
 OUTPUT = argument("--output", "a new folder for the whole result as Parquet, instead of showing it")

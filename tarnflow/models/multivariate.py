@@ -45,7 +45,7 @@ def principal_components(samples: DataFrame) -> DataFrame:
 
 
 def _factored(models: DataFrame) -> DataFrame:
-    """Add the Cholesky factor of each row's ``covariance``, as columns ``factor_<row>_<column>``."""
+    """Add the Cholesky factor of each row's ``covariance``, as ``factor_<row>_<column>``."""
     for row in range(len(MEASURES)):
         for column in range(row + 1):
             rest = F.col("covariance")[row][column] - sum(

@@ -3,6 +3,7 @@
 import math
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +12,14 @@ from tarnflow.functions.parsing import text_or_null
 from tarnflow.functions.times import instant, utc_year
 from tarnflow.models.covariance import Moments, linear_term, moment_aggregates, solve
 from tarnflow.schemas import MEASURES
+from tarnflow.sources.scratch import materialize
 
-# The model knows this many of the commonest labels. In hand-kept data the rest are typing errors.
-_MOST_TYPES = 32
+# In hand-kept data, a label with a smaller share of the rows is a typing error rather than a type.
+_LEAST_TYPE_SHARE = 0.002
 
 
 def _features() -> dict[str, Column]:
-    """Concentrations differ by factors and drift over the decades: hence logarithms and the year."""
+    """Concentrations differ by factors and drift over decades: hence logarithms and the year."""
     return {
         "natural_ph": F.least(F.greatest("ph_lab", F.lit(3.0)), F.lit(9.0)),
         "log_sulfate": F.asinh(F.col("so4_ueq_l") / 10),
@@ -29,24 +31,22 @@ def _features() -> dict[str, Column]:
 
 def _fit(training: DataFrame) -> Column:
     names = list(_features())
-    commonest = (
-        training.groupBy("known_type")
-        .agg(*moment_aggregates(names))
-        .orderBy(F.desc("count"), "known_type")
-        .take(_MOST_TYPES)
-    )
-    if not commonest:
+    labels = materialize(training.groupBy("known_type").agg(*moment_aggregates(names)))
+    total, commonest = labels.agg(F.sum("count"), F.max(F.struct("count", "known_type"))).first()
+    if commonest is None:
         return F.lit(None).cast("string")
-    types = {row["known_type"]: Moments.from_row(row) for row in commonest}
-    total = sum(moments.count for moments in types.values())
-    pooled = sum(moments.count * moments.covariance for moments in types.values()) / total
+    is_type = F.col("count") >= _LEAST_TYPE_SHARE * total
+    chosen = labels.where(is_type | (F.col("known_type") == commonest["known_type"]))
+    types = {row["known_type"]: Moments.from_row(row) for row in sorted(chosen.collect())}
+    counts = [moments.count for moments in types.values()]
+    pooled = np.average([moments.covariance for moments in types.values()], 0, weights=counts)
     scores = []
-    for label, moments in types.items():
+    for moments in types.values():
         weights = solve(pooled, moments.means)
         intercept = math.log(moments.count / total) - weights @ moments.means / 2
-        score = linear_term(names, weights, intercept)
-        scores.append(F.struct(score.alias("score"), F.lit(label).alias("label")))
-    return F.array_max(F.array(*scores))["label"]
+        scores.append(linear_term(names, weights, intercept))
+    ranked = F.arrays_zip(F.array(*scores), F.lit(list(types)).alias("label"))
+    return F.array_max(ranked)["label"]
 
 
 def classify_waterbody(samples: DataFrame, train_before: datetime) -> DataFrame:

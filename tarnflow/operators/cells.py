@@ -74,18 +74,18 @@ def infer_types(sheet: DataFrame) -> DataFrame:
     The types are bigint, double, boolean, timestamp and, if none fits, string. Whole numbers with
     missing cells become double, and flags with missing cells stay text.
     """
-    cells = [text_or_null(column_named(name)) for name in sheet.columns]
+    cells = [column_named(name) for name in sheet.columns]
     cell = F.col("cell")
     fits = [
-        F.bool_and(F.when(cell.isNull(), may_miss).otherwise(parse(cell).isNotNull()))
+        F.bool_and(F.when(cell != "", parse(cell).isNotNull()).otherwise(may_miss))
         for parse, may_miss in _COLUMN_TYPES
     ]
     listed = sheet.select(F.posexplode(F.array(*cells)).alias("position", "cell"))
+    parsers = [text_or_null] * len(cells)
     for position, fitting in listed.groupBy("position").agg(F.array(*fits)).collect():
         if any(fitting):
-            parse, _ = _COLUMN_TYPES[fitting.index(True)]
-            cells[position] = parse(cells[position])
-    return sheet.select(*(typed.alias(name) for typed, name in zip(cells, sheet.columns)))
+            parsers[position], _ = _COLUMN_TYPES[fitting.index(True)]
+    return sheet.select([parse(text) for parse, text in zip(parsers, cells)]).toDF(*sheet.columns)
 
 
 def widen_numbers(table: DataFrame, *unchanged: str) -> DataFrame:

@@ -37,7 +37,8 @@ def _split_crowded(
     crowded = materialize(rows.groupBy(*key).count().where(F.col("count") > limit).drop("count"))
     if crowded.isEmpty():
         return rows, None
-    return join_lookup(rows, crowded, key, "left_anti"), join_lookup(rows, crowded, key, "left_semi")
+    ordinary = join_lookup(rows, crowded, key, "left_anti")
+    return ordinary, join_lookup(rows, crowded, key, "left_semi")
 
 
 def _clip_gathered(series: DataFrame, most_passes: int) -> DataFrame:
@@ -143,4 +144,6 @@ def clipped_baselines(
         .select(*_SERIES, F.col("entries.measure_value").alias("values"), "entries.copies")
     )
     clipped = _clip_gathered(series.unionByName(reduced), most_passes)
-    return clipped if varied is None else clipped.unionByName(_clip_distributed(varied, most_passes))
+    if varied is None:
+        return clipped
+    return clipped.unionByName(_clip_distributed(varied, most_passes))

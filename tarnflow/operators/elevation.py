@@ -11,7 +11,8 @@ from tarnflow.sources.scratch import materialize
 
 
 def _elevations(sites: DataFrame) -> DataFrame:
-    return sites.where(is_finite("site_elev")).select("site_id", "site_elev")
+    known = sites.where(is_finite("site_elev"))
+    return known.groupBy("site_id", "site_elev").agg(F.count("*").alias("listings"))
 
 
 def _points(samples: DataFrame, sites: DataFrame, *by: str) -> DataFrame:
@@ -19,14 +20,15 @@ def _points(samples: DataFrame, sites: DataFrame, *by: str) -> DataFrame:
     return (
         join_lookup(measured, _elevations(sites), "site_id", "inner")
         .groupBy(*by, "site_elev", "ph_lab")
-        .agg(F.count("*").alias("point_count"))
+        .agg(F.sum("listings").alias("point_count"))
     )
 
 
 def elevation_histogram(samples: DataFrame, sites: DataFrame, bins: int = BIN_COUNT) -> DataFrame:
     """Count the samples in bins of their sites' elevation."""
-    counts = samples.groupBy("site_id").agg(F.count("*").alias("weight"))
-    values = materialize(counts.join(_elevations(sites), "site_id").drop("site_id"))
+    sampled = samples.groupBy("site_id").count().join(_elevations(sites), "site_id")
+    weight = (F.col("count") * F.col("listings")).alias("weight")
+    values = materialize(sampled.select("site_elev", weight))
     binned = histograms(values, ["site_elev"], bins, "weight")
     return binned.drop("series").withColumnRenamed("total", "sample_count")
 

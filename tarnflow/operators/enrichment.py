@@ -15,6 +15,9 @@ from tarnflow.sources.scratch import materialize
 WEIGHT = "weight"
 SITE_POSITION = ("latdd", "londd", "site_elev")
 
+# Only keys that are listed repeatedly have a weight, so there are few rows to repeat per salt.
+_WEIGHT_SALTS = 16
+
 
 def enrich(
     records: DataFrame, table: DataFrame, key: str, prefix: str, match_nulls: bool = False
@@ -56,16 +59,17 @@ def with_weight(
     for table, key in ((sites, "site_id"), (methods, "program_id")):
         if table is None:
             continue
-        listings = table.groupBy(key).agg(F.count("*").alias("listings"))
+        in_records_type = F.col(key).cast(records.schema[key].dataType).alias(key)
+        listings = table.groupBy(in_records_type).agg(F.count("*").alias("listings"))
         repeated = listings.where(F.col("listings") > 1)
         if records.isStreaming:
             repeated = materialize(repeated)
         weighted = (
-            enrich(weighted, repeated, key, "listed_")
+            join_lookup(weighted, repeated, key, stream_salts=_WEIGHT_SALTS)
             .withColumn(WEIGHT, F.col(WEIGHT) * F.coalesce("listings", F.lit(1)))
             .drop("listings")
         )
-    return weighted
+    return weighted.select(*records.columns, WEIGHT)
 
 
 def method_fanout(records: DataFrame, methods: DataFrame) -> DataFrame:

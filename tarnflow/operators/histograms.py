@@ -57,10 +57,11 @@ def histograms(
     # The bins of all series share one numbering, by which the rows are grouped.
     all_bins, slots = [], []
     for name, (least, greatest) in zip(columns, extremes):
-        if least is not None:
-            cut, first = _Bins.spanning(least, greatest, bins), len(all_bins)
-            all_bins += [(first + no, name, no, cut.edge(no), cut.edge(no + 1)) for no in range(bins)]
-            slots.append(cut.number_of(F.col(name)) + first)
+        if least is None:
+            continue
+        cut, first = _Bins.spanning(least, greatest, bins), len(all_bins)
+        all_bins += [(first + no, name, no, cut.edge(no), cut.edge(no + 1)) for no in range(bins)]
+        slots.append(cut.number_of(F.col(name)) + first)
     totals = (
         values.withColumn("slot", F.explode(F.array(*slots).cast("array<int>")))
         .groupBy("slot")

@@ -10,11 +10,11 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from tarnflow.functions.names import column_named
 from tarnflow.session import shuffle_partitions
 
-# A key is hot from this share of the rows. Lesser skew is left to adaptive execution.
-_HOT_SHARE = 0.001
 _PROBED_SHARE = 0.01
-_MOST_SALTS = 1000
-_STREAM_SALTS = 16
+_SALTS_PER_PARTITION = 8
+
+# Any further key holds under a thousandth of the rows. Such skew is left to adaptive execution.
+_MOST_HOT_KEYS = 1000
 
 _SALT = "_salt"
 _WORD_BYTES = 8
@@ -41,16 +41,19 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def _key_hash(table: DataFrame, keys: Sequence[str]) -> Column:
-    """Hash the keys in the table's types, so that both sides of a join agree on the hash."""
-    return F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
-
-
-def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Return a test for the few keys that are frequent in a sample of the rows."""
-    key_hash = _key_hash(rows, keys)
+def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Return over how many salts to spread a key, in proportion to its share of a sample."""
+    # Hashed in the rows' types, a key gets the same count on both sides of the join.
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     sample = rows.select(key_hash.alias("key")).sample(_PROBED_SHARE, seed=0)
-    return key_hash.isin(sample.freqItems(["key"], _HOT_SHARE).first()[0])
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
+    total = counts.pop(None, 0)
+    all_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    hot = {key: salts for key, count in counts.items() if (salts := all_salts * count // total) > 1}
+    if not hot:
+        return F.lit(1)
+    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.coalesce(F.try_element_at(salts_by_key, key_hash), F.lit(1))
 
 
 def join_lookup(
@@ -59,16 +62,20 @@ def join_lookup(
     on: str | Sequence[str],
     how: str = "left",
     same_keys: DataFrame | None = None,
+    stream_salts: int = 1,
 ) -> DataFrame:
     """Join batch or streaming rows to a static table without sending a hot key to one task.
 
     The table is measured, and broadcast only if it is within the session's limit. Beyond that the
-    rows of hot keys are spread over salts, for each of which their table rows are repeated. A
-    stream cannot be probed in advance, so all its keys count as hot. The salt comes from the input
-    partition: identical rows are spread too, and a retried task repeats its choice.
+    rows of hot keys are spread over salts, for each of which their table rows are repeated. The
+    salt comes from the input partition: identical rows are spread too, and a retried task repeats
+    its choice.
 
     The table is read twice, so materialize one that is costly to compute. ``same_keys`` is probed
     for hot keys in place of the rows, if it is cheaper to read.
+
+    A stream cannot be probed in advance, but adaptive execution splits the hot partitions of each
+    delivery. It is off in a stream with state, which should spread all keys over ``stream_salts``.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup join is one of {_JOIN_TYPES}, not {how!r}")
@@ -78,12 +85,11 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), keys, how)
 
     if rows.isStreaming:
-        salt_count = F.lit(_STREAM_SALTS)
+        salt_count = F.lit(stream_salts)
     else:
-        hot = _is_hot(rows if same_keys is None else same_keys, keys)
-        salt_count = F.when(hot, min(4 * shuffle_partitions(spark), _MOST_SALTS)).otherwise(1)
+        salt_count = _salt_count(rows if same_keys is None else same_keys, keys)
     salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salt_count))
-    if rows.isStreaming:
+    if rows.isStreaming and stream_salts > 1:
         # Left alone, the join would run in the few partitions that hold the stream's state.
         salted = salted.repartition(shuffle_partitions(spark), *keys, _SALT)
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))

@@ -31,7 +31,7 @@ _STEPS_PER_KM = 1e9
 
 
 def _witnessed_cells(points: DataFrame, side: float, witness_count: int) -> DataFrame:
-    """Return each occupied ``cell`` with up to ``witness_count`` of its points, picked at random."""
+    """Return each occupied ``cell`` with up to ``witness_count`` of its points, at random."""
     place = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("point")))
     return (
         points.withColumn("cell", cell_of(F.col("point"), side))

@@ -89,7 +89,7 @@ def with_row_index(rows: DataFrame, name: str, order: Sequence[str]) -> DataFram
 def exact_quantiles(
     counts: DataFrame, by: Sequence[str], value: str, copies: str, shares: Mapping[str, float]
 ) -> DataFrame:
-    """Return each group's ``value_count`` and its named quantiles, from the copies of its values.
+    """Return each group's ``value_count`` and named quantiles, from a row per distinct value.
 
     A quantile interpolates between the sorted values around place ``share * (value_count - 1)``.
     The slices' sizes tell which of them hold these places, and only those are run through.
@@ -101,16 +101,16 @@ def exact_quantiles(
     slices = sliced.groupBy(*by, _SLICE).agg(
         F.sum(size).over(group).alias("value_count"), (end - size).alias("start"), end.alias("end")
     )
-    needed = F.exists(
-        F.array(*places.values()), lambda place: (place > F.col("start") - 1) & (place < F.col("end"))
-    )
+    start = F.col("start")
+    needed = F.exists(F.array(*places.values()), lambda at: (at > start - 1) & (at < F.col("end")))
     in_slice = Window.partitionBy(*by, _SLICE).orderBy(value)
-    below = F.col("start") + F.sum(copies).over(in_slice) - F.col(copies)
+    below = start + F.sum(copies).over(in_slice) - F.col(copies)
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when(F.col("below") <= place, F.col(value)))
 
     def quantile(place: Column) -> Column:
-        lower, upper = (
-            F.max(F.when(F.col("below") <= whole(place), F.col(value))) for whole in (F.floor, F.ceil)
-        )
+        lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
         return lower + (upper - lower) * (place - F.floor(place))
 
     return (

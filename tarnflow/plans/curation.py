@@ -72,7 +72,7 @@ def merge_edition(sheet: DataFrame, table: SnapshotTable, set_aside_path: str) -
 
 
 def read_measurements(spark: SparkSession, path: str) -> DataFrame:
-    """Read the measurement table. A filter on its ``sample_year`` skips the other years' folders."""
+    """Read the measurement table. A filter on ``sample_year`` skips the other years' folders."""
     return spark.read.schema(_MEASUREMENT_SCHEMA).parquet(path)
 
 

@@ -9,7 +9,11 @@ from tarnflow.sources.tables import read_table
 
 
 def sheet_cell_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date and measure cells of the sample sheet that hold something unreadable."""
+    """The date and measure cells of the sample sheet that hold something unreadable.
+
+    Conversion turns such cells into nulls without a word, so this is the list for whoever keeps the
+    workbook to correct. Blank cells are merely missing, and implausible but readable values pass.
+    """
     return cells.cell_errors(read_table(spark, data_dir, "sample_sheet"))
 
 
@@ -24,7 +28,11 @@ SHEET_CELL_ERRORS_SQL = f"WITH typed AS ({TYPED_SHEET_SQL})" + " UNION ALL ".joi
 
 
 def conflicting_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The samples that were delivered with different values for the same measure."""
+    """The samples that were delivered with different values for the same measure.
+
+    De-duplication keeps only the latest delivery; this shows where that overruled another value,
+    and by how much. A missing value contradicts nothing.
+    """
     return samples.conflicting_values(read_table(spark, data_dir, "raw_samples"))
 
 
@@ -38,7 +46,11 @@ GROUP BY ALL HAVING distinct_values > 1
 
 
 def site_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites that the site sheet adds, removes or changes against the stored catalog."""
+    """The sites that the site sheet adds, removes or changes against the stored catalog.
+
+    Meant to be read before a new edition is loaded: a change of program, position or elevation also
+    changes the enrichment of all the site's earlier samples.
+    """
     edition = cells.type_site_positions(read_table(spark, data_dir, "site_sheet"))
     return catalog_audits.catalog_changes(read_table(spark, data_dir, "site_info"), edition)
 
@@ -73,7 +85,11 @@ WHERE changed_columns IS DISTINCT FROM ''
 
 
 def site_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites for which enrichment would go wrong, each with the first thing that is amiss."""
+    """The sites for which enrichment would go wrong, each with the first thing that is amiss.
+
+    A site that the catalog lacks gets no position, one that it lists twice counts double, and one
+    sampled under another program may be paired with the wrong methods.
+    """
     return catalog_audits.enrichment_findings(
         read_table(spark, data_dir, "raw_samples"), read_table(spark, data_dir, "site_info")
     )
@@ -101,7 +117,11 @@ FROM sampled FULL JOIN listed USING (site_id) WHERE site_id IS NOT NULL AND find
 
 
 def misspelled_site_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sampled ids that miss the catalog only by case, spaces or leading zeros, with the fix."""
+    """The sampled ids that miss the catalog only by case, spaces or leading zeros, with the fix.
+
+    Ids compare exactly everywhere else, so each such spelling counts as a site of its own until it
+    is corrected.
+    """
     return catalog_audits.misspelled_sites(
         read_table(spark, data_dir, "raw_samples"), read_table(spark, data_dir, "site_info")
     )
@@ -120,7 +140,11 @@ GROUP BY ALL
 
 
 def method_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The years in which a program's values have no documented lab method, or several."""
+    """The years in which a program's values have no documented lab method, or several.
+
+    Values of such years cannot be traced to one way of measuring, which makes them weak evidence
+    for a trend. A method period includes both its years, and a missing bound leaves it open.
+    """
     return lab_methods.coverage_problems(
         read_table(spark, data_dir, "raw_samples"), read_table(spark, data_dir, "lab_methods")
     )
@@ -145,7 +169,11 @@ FROM ({_VALUES_WITH_METHODS_SQL}) GROUP BY ALL HAVING method_count <> 1
 
 
 def measure_stats_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each program's values summarized per lab method in force when they were sampled."""
+    """Each program's values summarized per lab method in force when they were sampled.
+
+    Shows whether a program's methods give different levels or spreads. A value counts under every
+    method in force in its year, or under a null name if none is.
+    """
     return lab_methods.statistics_by_method(
         read_table(spark, data_dir, "raw_samples"), read_table(spark, data_dir, "lab_methods")
     )
@@ -160,7 +188,10 @@ FROM ({_VALUES_WITH_METHODS_SQL}) GROUP BY ALL
 
 
 def method_change_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the same sites' values moved in each year in which a program changed its method."""
+    """How far the same sites' values moved in each year in which a program changed its method.
+
+    A step that all sites take together in that year may come from the lab rather than the water.
+    """
     return lab_methods.method_change_shifts(
         read_table(spark, data_dir, "raw_samples"), read_table(spark, data_dir, "lab_methods")
     )

@@ -10,7 +10,11 @@ from tarnflow.sources.tables import read_table
 
 
 def validate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine left by validating the archive, with every reason for each rejection."""
+    """The quarantine left by validating the archive, with every reason for each rejection.
+
+    The valid records are written beside it, and the run fails unless the two add up to the archive.
+    Rejected records keep their values, so they can be corrected and sent again.
+    """
     folder = new_folder(spark, "validated")
     records = read_table(spark, data_dir, "raw_samples")
     curation.validate(records, f"{folder}/valid", f"{folder}/quarantine")
@@ -40,7 +44,11 @@ def _current_samples(spark: SparkSession, data_dir: str, folder: str) -> Snapsho
 
 
 def deduplicate_replayed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest delivery of each physical sample, with its number of copies."""
+    """The latest delivery of each physical sample, with its number of copies.
+
+    The sender resends batches and replays samples, sometimes with revised values. Site, date,
+    location and sample type name a sample; records without a site or a date are set aside.
+    """
     return _current_samples(spark, data_dir, new_folder(spark, "samples")).read()
 
 
@@ -56,7 +64,11 @@ QUALIFY row_number() OVER (
 
 
 def merge_sheet_edition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current samples after upserting the sample sheet, with what happened to each."""
+    """The current samples after upserting the sample sheet, with what happened to each.
+
+    The workbook is the authority for the samples it holds, even where it blanks a value. Samples
+    that it does not mention stay as they are.
+    """
     folder = new_folder(spark, "samples")
     table = _current_samples(spark, data_dir, folder)
     sheet = read_table(spark, data_dir, "sample_sheet")
@@ -88,7 +100,11 @@ QUALIFY row_number() OVER sheet_first = 1
 
 
 def load_measurement_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated records as a time-series table stored by year, as read back."""
+    """The dated records as a time-series table stored by year, as read back.
+
+    This is the narrow table for dashboards, keyed by when the water was sampled rather than when
+    the record came in. Records without a sample date are counted and rejected.
+    """
     path = new_folder(spark, "measurements")
     curation.load_measurements(read_table(spark, data_dir, "raw_samples"), path)
     return curation.read_measurements(spark, path).drop("sample_year")

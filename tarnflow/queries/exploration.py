@@ -11,7 +11,10 @@ from tarnflow.sources.tables import read_static, read_table, table_path
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of rows and stored columns of the sample, site and method tables."""
+    """The numbers of rows and stored columns of the sample, site and method tables.
+
+    The first check after a load: a table that shrank or lost a column shows here.
+    """
     names = ("raw_samples", "site_info", "lab_methods")
     return profile.table_shapes(
         {name: read_static(spark, table_path(data_dir, name)) for name in names}
@@ -28,7 +31,11 @@ TABLE_SHAPES_SQL = " UNION ALL ".join(
 
 
 def missing_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's columns ranked by their percentage of null or NaN values."""
+    """The archive's columns ranked by their percentage of null or NaN values.
+
+    Tells which columns an analysis can rely on. Empty text is not missing, and columns that round
+    to 0.00 are left out.
+    """
     counts = profile.missing_counts(read_table(spark, data_dir, "raw_samples"))
     return profile.missing_shares(counts)
 
@@ -53,7 +60,10 @@ FROM shares WHERE missing_pct > 0
 
 
 def distinct_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of distinct sites and programs, and every waterbody type with its rows."""
+    """The numbers of distinct sites and programs, and every waterbody type with its rows.
+
+    Text compares exactly, so stray spellings of a type show up here as types of their own.
+    """
     return profile.distinct_summary(read_table(spark, data_dir, "raw_samples"))
 
 
@@ -65,7 +75,11 @@ UNION ALL SELECT 'waterbody_type', waterbody_type, count(*) FROM raw_samples GRO
 
 
 def annual_samples_and_ph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of samples and their mean pH per year of sampling."""
+    """The number of samples and their mean pH per year of sampling.
+
+    The plainest view of sampling effort and acidity over time. The mix of sites changes from year
+    to year, which ``site_adjusted_annual_ph`` corrects for.
+    """
     return profile.annual_summary(read_table(spark, data_dir, "raw_samples"))
 
 
@@ -93,19 +107,25 @@ def _histogram_of(values: str) -> str:
 
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of each measure in 30 bins."""
+    """The distribution of each measure in 30 bins.
+
+    The bins span all finite values, implausible ones too, so spikes show as far-off bins.
+    """
     return histograms.measure_histograms(read_table(spark, data_dir, "raw_samples"))
 
 
-_MEASURE_POINTS_SQL = f"SELECT measure_name AS series, measure_value AS x FROM ({MEASURE_VALUES_SQL})"
+_POINTS_SQL = f"SELECT measure_name AS series, measure_value AS x FROM ({MEASURE_VALUES_SQL})"
 MEASURE_HISTOGRAMS_SQL = f"""
 SELECT * RENAME (series AS measure_name, total AS value_count)
-FROM ({_histogram_of(_MEASURE_POINTS_SQL)})
+FROM ({_histogram_of(_POINTS_SQL)})
 """
 
 
 def elevation_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of the samples over their sites' elevation, in 30 bins."""
+    """The distribution of the samples over their sites' elevation, in 30 bins.
+
+    Shows which heights the sampling favors: a site counts as often as it was sampled.
+    """
     return elevation.elevation_histogram(
         read_table(spark, data_dir, "raw_samples"), read_table(spark, data_dir, "site_info")
     )
@@ -121,7 +141,11 @@ SELECT bin_no, bin_low, bin_high, total AS sample_count FROM ({_histogram_of(_EL
 
 
 def elevation_ph_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point of site elevation and pH, with the number of samples on it."""
+    """Every point of site elevation and pH, with the number of samples on it.
+
+    Shows whether higher waters are more acidic. Nothing is left out; ``scatter_point_sample`` gives
+    a set that is small enough to draw.
+    """
     return elevation.elevation_ph_points(
         read_table(spark, data_dir, "raw_samples"), read_table(spark, data_dir, "site_info")
     )
@@ -136,13 +160,21 @@ WHERE isfinite(site_elev) AND isfinite(ph_lab) GROUP BY ALL
 def scatter_point_sample(
     spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 0
 ) -> DataFrame:
-    """A repeatable uniform sample of elevation and pH points per waterbody type, to plot."""
+    """A repeatable uniform sample of elevation and pH points per waterbody type, to plot.
+
+    A type with fewer than ``size`` points keeps them all, and ``group_size`` tells how many points
+    each type's sample stands for.
+    """
     samples, sites = (read_table(spark, data_dir, name) for name in ("raw_samples", "site_info"))
     return elevation.sample_elevation_ph_points(samples, sites, size, seed)
 
 
 def chemistry_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Pearson correlation matrix of the four measures, one row per cell."""
+    """The Pearson correlation matrix of the four measures, one row per cell.
+
+    Each cell uses all rows that have both its measures, so a site without calcium still counts for
+    pH against sulfate. A constant measure gives null.
+    """
     return correlations.correlation_matrix(read_table(spark, data_dir, "raw_samples"))
 
 
@@ -157,7 +189,11 @@ CHEMISTRY_CORRELATIONS_SQL = " UNION ALL ".join(
 
 
 def rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spearman's correlation for each pair of measures, which spikes do not distort."""
+    """Spearman's correlation for each pair of measures, which spikes do not distort.
+
+    It also catches curved relations, such as that of pH to neutralizing capacity, which Pearson's r
+    understates.
+    """
     return correlations.rank_correlations(read_table(spark, data_dir, "raw_samples"))
 
 
@@ -176,7 +212,10 @@ RANK_CORRELATIONS_SQL = " UNION ALL ".join(
 
 
 def waterbody_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles, whiskers and outlier counts of each measure per waterbody type."""
+    """Exact quartiles, whiskers and outlier counts of each measure per waterbody type.
+
+    These are the numbers behind box plots that compare lakes, streams and the other types.
+    """
     return boxplots.box_statistics(read_table(spark, data_dir, "raw_samples"))
 
 
@@ -200,7 +239,10 @@ FROM ({_FENCED_VALUES_SQL}) GROUP BY waterbody_type, measure_name, q1, q2, q3
 
 
 def waterbody_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value that lies beyond the box-plot whiskers of its waterbody type."""
+    """Every value that lies beyond the box-plot whiskers of its waterbody type.
+
+    Each comes with its site and date, so that it can be looked up in the lab's records.
+    """
     return boxplots.outlying_values(read_table(spark, data_dir, "raw_samples"))
 
 
@@ -211,5 +253,9 @@ FROM ({_FENCED_VALUES_SQL}) WHERE side IS NOT NULL
 
 
 def approx_box_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quartiles of each measure per waterbody type, from a single pass."""
+    """Approximate quartiles of each measure per waterbody type, from a single pass.
+
+    For a quick look at an archive where the exact ``waterbody_box_stats`` would cost too much. The
+    counts and extremes are exact.
+    """
     return boxplots.approximate_quartiles(read_table(spark, data_dir, "raw_samples"))

@@ -14,7 +14,11 @@ from tarnflow.sources.tables import read_table
 
 
 def site_grid_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sample chemistry on a map grid of one degree."""
+    """Sample chemistry on a map grid of one degree.
+
+    A cell is named by its south-west corner. Sites without a possible position are left out, and a
+    site listed twice still counts its samples once.
+    """
     return maps.grid_map(
         read_table(spark, data_dir, "raw_samples"), read_table(spark, data_dir, "site_info")
     )
@@ -28,7 +32,10 @@ FROM ({FINITE_SAMPLES_SQL}) JOIN ({SITE_POSITIONS_SQL}) USING (site_id) GROUP BY
 
 
 def nearest_site_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's mean pH beside that of its nearest sampled neighbor within 10 km."""
+    """Each site's mean pH beside that of its nearest sampled neighbor within 10 km.
+
+    Neighbors get the same rain, so a large contrast points to local geology or to a faulty record.
+    """
     return maps.nearest_site_contrast(
         read_table(spark, data_dir, "raw_samples"), read_table(spark, data_dir, "site_info")
     )
@@ -51,7 +58,11 @@ FROM sites LEFT JOIN nearest USING (site_id)
 
 
 def site_neighborhoods(spark: SparkSession, data_dir: str, link_km: float = 2.0) -> DataFrame:
-    """The groups of sites that lie close together, directly or through other sites."""
+    """The groups of sites that lie close together, directly or through other sites.
+
+    Such sites share weather and bedrock, so statistics should not treat them as independent. A
+    group is named after its least site id.
+    """
     return neighborhoods(maps.site_positions(read_table(spark, data_dir, "site_info")), link_km)
 
 

@@ -10,14 +10,18 @@ from tarnflow.operators.decoding import POSITION, decode_records
 from tarnflow.plans.publish import publish_sheet
 from tarnflow.queries.shared_sql import MESSAGE_RECORDS_SQL
 from tarnflow.sources.scratch import new_folder
-from tarnflow.sources.tables import read_table
+from tarnflow.sources.tables import read_table, spread
 from tarnflow.sources.topics import FolderTopic
 
 
 def publish_sample_batches(
     spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 4, 1)
 ) -> DataFrame:
-    """The sample sheet as JSON messages of ten records, read back from a folder topic."""
+    """The sample sheet as JSON messages of ten records, read back from a folder topic.
+
+    This feeds the consumer from a workbook. Messages follow the sheet's order and are stamped ten
+    seconds apart from ``start``, but nothing waits.
+    """
     topic = FolderTopic(new_folder(spark, "topic"))
     publish_sheet(read_table(spark, data_dir, "sample_sheet"), topic, start)
     return spark.read.parquet(topic.path).select(
@@ -31,15 +35,22 @@ def publish_sample_batches(
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of all stored messages, each with its position in the topic."""
-    return decode_records(read_table(spark, data_dir, "sample_messages"), *POSITION)
+    """The typed records of all stored messages, each with its position in the topic.
+
+    A backfill decodes exactly as the stream does: unreadable messages give no rows, an ill-typed
+    field becomes null, and resent messages give their records again.
+    """
+    return decode_records(spread(read_table(spark, data_dir, "sample_messages")), *POSITION)
 
 
 DECODE_MESSAGES_SQL = f"SELECT * EXCLUDE (msg_timestamp) FROM ({MESSAGE_RECORDS_SQL})"
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, offset gaps and resent messages per topic partition."""
+    """Volume, offset gaps and resent messages per topic partition.
+
+    Uneven volume points to a poor message key, gaps to lost messages, and repeats to retries.
+    """
     return delivery_audits.partition_audit(read_table(spark, data_dir, "sample_messages"))
 
 
@@ -59,8 +70,12 @@ GROUP BY partition_no
 
 
 def message_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records the stream metrics could drop under each choice of allowed lateness."""
-    return delivery_audits.lateness_profile(read_table(spark, data_dir, "sample_messages"))
+    """How many records the stream metrics could drop under each choice of allowed lateness.
+
+    Use it to choose the consumer's lateness: a longer one loses fewer records but closes hours
+    later.
+    """
+    return delivery_audits.lateness_profile(spread(read_table(spark, data_dir, "sample_messages")))
 
 
 MESSAGE_LATENESS_PROFILE_SQL = f"""
@@ -82,7 +97,10 @@ SELECT *, late_count / nullif(record_count, 0) AS late_share FROM counted
 
 
 def missing_batch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of batch numbers that never reached the archive."""
+    """The runs of batch numbers that never reached the archive.
+
+    The stamps on either side of a run tell the sender which time to deliver again.
+    """
     return delivery_audits.missing_batch_ranges(read_table(spark, data_dir, "raw_samples"))
 
 

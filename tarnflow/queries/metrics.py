@@ -14,11 +14,15 @@ from tarnflow.queries.shared_sql import (
 from tarnflow.sources.scratch import new_folder, temporary_folder
 from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.storage import store
-from tarnflow.sources.tables import read_table, table_path
+from tarnflow.sources.tables import read_table, spread, table_path
 
 
 def hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chemistry and volume per ingestion hour and waterbody type, each record counted once."""
+    """Chemistry and volume per ingestion hour and waterbody type, each record counted once.
+
+    Gives the four means, the deviation of pH, and the numbers of records and sites. Records without
+    an ingestion time belong to no hour; a missing type is a group of its own.
+    """
     return metrics.hourly_metrics(read_table(spark, data_dir, "raw_samples"))
 
 
@@ -26,7 +30,11 @@ HOURLY_METRICS_SQL = hourly_metrics_of(FINITE_SAMPLES_SQL)
 
 
 def waterbody_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chemistry and volume per waterbody type over the whole archive."""
+    """Chemistry and volume per waterbody type over the whole archive.
+
+    The same figures as ``hourly_metrics``, for comparing the types. Records without a time count
+    too.
+    """
     return metrics.waterbody_metrics(read_table(spark, data_dir, "raw_samples"))
 
 
@@ -37,7 +45,11 @@ FROM ({FINITE_SAMPLES_SQL}) GROUP BY ALL
 
 
 def rollup_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and weekly metrics, merged from stored hourly summaries without loss."""
+    """Daily and weekly metrics, merged from stored hourly summaries without loss.
+
+    Dashboards get the figures that the records themselves would give, which a mean of hourly means
+    would not, and never touch the archive. Weeks begin on Monday.
+    """
     summaries = metrics.hourly_summaries(read_table(spark, data_dir, "raw_samples"))
     return rollups.roll_up_metrics(store(summaries, new_folder(spark, "hourly-summaries")))
 
@@ -54,19 +66,26 @@ ROLLUP_HOURLY_METRICS_SQL = " UNION ALL ".join(
 
 
 def approx_unique_sites_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct sites per day, per week and overall, from stored hourly sketches."""
+    """Estimated distinct sites per day, per week and overall, from stored hourly sketches.
+
+    Hourly counts cannot be added up, since a site reports in many hours. Sketches can be merged.
+    """
     sketches = rollups.hourly_site_sketches(read_table(spark, data_dir, "raw_samples"))
     return rollups.roll_up_sites(store(sketches, new_folder(spark, "site-sketches")))
 
 
 def refresh_touched_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's stored hourly metrics, after replacing the hours that the topic adds to."""
+    """The archive's stored hourly metrics, after replacing the hours that the topic adds to.
+
+    The result equals a computation over all records, but only the hours marked as ``refreshed``
+    were computed again.
+    """
     table = SnapshotTable(spark, new_folder(spark, "refreshed-metrics"))
     with temporary_folder(spark, "working-archive") as additions:
         archive = WorkingArchive(spark, table_path(data_dir, "raw_samples"), additions)
         stored = RefreshedMetrics(archive, table)
         stored.initialize()
-        stored.add(decode_records(read_table(spark, data_dir, "sample_messages")), "topic")
+        stored.add(decode_records(spread(read_table(spark, data_dir, "sample_messages"))), "topic")
     return table.read()
 
 
@@ -80,7 +99,10 @@ FROM ({hourly_metrics_of(f"{FINITE_SAMPLES_SQL} UNION ALL SELECT * FROM added")}
 
 
 def enrich_with_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record with its site's coordinates and elevation, once per listing of the site."""
+    """Every record with its site's coordinates and elevation, once per listing of the site.
+
+    The basis for any analysis by place. A record of an unknown site stays, with nulls.
+    """
     return enrichment.with_sites(
         read_table(spark, data_dir, "raw_samples"), read_table(spark, data_dir, "site_info")
     )
@@ -93,7 +115,11 @@ FROM raw_samples r LEFT JOIN site_info s ON r.site_id = s.site_id
 
 
 def method_fanout_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How enrichment with methods multiplies each program's rows and shifts its weight."""
+    """How enrichment with methods multiplies each program's rows and shifts its weight.
+
+    A program with a long method history weighs more in every enriched mean. The two shares show by
+    how much.
+    """
     return enrichment.method_fanout(
         read_table(spark, data_dir, "raw_samples"), read_table(spark, data_dir, "lab_methods")
     )

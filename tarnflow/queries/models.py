@@ -20,38 +20,60 @@ TRAIN_BEFORE = datetime(2018, 1, 1)
 def predict_ph(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """The later samples with the pH that their other three measures suggest."""
+    """The later samples with the pH that their other three measures suggest.
+
+    A large gap to the measured pH marks a doubtful sample, and the prediction can stand in for a
+    missing one.
+    """
     return ph_regression.predict_ph(read_table(spark, data_dir, "raw_samples"), train_before)
 
 
 def classify_waterbody(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """The later and the untyped samples with the waterbody type that their chemistry suggests."""
+    """The later and the untyped samples with the waterbody type that their chemistry suggests.
+
+    It can fill in a missing type, and casts doubt on a recorded one that differs.
+    """
     samples = read_table(spark, data_dir, "raw_samples")
     return waterbody_classifier.classify_waterbody(samples, train_before)
 
 
 def cluster_sites_by_chemistry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites grouped into five chemical types by their mean chemistry."""
+    """The sites grouped into five chemical types by their mean chemistry.
+
+    Sites of one type can be reported on together, wherever they lie. Every site weighs the same.
+    """
     return site_clusters.cluster_sites(read_table(spark, data_dir, "raw_samples"))
 
 
 def chemistry_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The principal components of the four measures."""
+    """The principal components of the four measures.
+
+    Shows how many independent influences lie behind the measures, and which measures move together.
+    """
     return multivariate.principal_components(read_table(spark, data_dir, "raw_samples"))
 
 
 def chemistry_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The samples whose combination of measures does not fit their waterbody type."""
+    """The samples whose combination of measures does not fit their waterbody type.
+
+    Finds what checks of single values miss, such as a neutral pH beside a negative capacity.
+    """
     return multivariate.anomalies(read_table(spark, data_dir, "raw_samples"))
 
 
 def site_adjusted_annual_ph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network's annual pH, corrected for which sites were sampled in each year."""
+    """The network's annual pH, corrected for which sites were sampled in each year.
+
+    When acidic sites join the network the plain mean falls, although no water has changed.
+    """
     return year_levels.adjusted_annual_ph(read_table(spark, data_dir, "raw_samples"))
 
 
 def forecast_site_sulfate(spark: SparkSession, data_dir: str, first_year: int = 2020) -> DataFrame:
-    """Each site's annual sulfate forecast five years ahead, beside what was measured."""
+    """Each site's annual sulfate forecast five years ahead, beside what was measured.
+
+    Only the years before ``first_year`` are learned from, so the measured years test the forecast.
+    """
     return sulfate_forecast.forecast_sulfate(read_table(spark, data_dir, "raw_samples"), first_year)

@@ -10,7 +10,10 @@ _DATED_SQL = "site_id IS NOT NULL AND date_smp IS NOT NULL"
 
 
 def site_sampling_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long and how regularly each site has been sampled."""
+    """How long and how regularly each site has been sampled.
+
+    Tells which sites have a record that is long and unbroken enough for a trend.
+    """
     return site_series.sampling_coverage(read_table(spark, data_dir, "raw_samples"))
 
 
@@ -28,7 +31,11 @@ GROUP BY site_id
 
 
 def acidic_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spells in which a site's water had no acid neutralizing capacity left."""
+    """The spells in which a site's water had no acid neutralizing capacity left.
+
+    These are the times that harm aquatic life. A spell lasts until the next visit on which every
+    sample had some capacity again.
+    """
     return site_series.acidic_episodes(read_table(spark, data_dir, "raw_samples"))
 
 
@@ -48,7 +55,10 @@ FROM marked WHERE anc <= 0 GROUP BY site_id, recovered_on
 
 
 def stuck_value_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of five or more visits on which a site reported the very same value of a measure."""
+    """The runs of five or more visits on which a site reported the very same value of a measure.
+
+    Each value looks plausible by itself, so validation lets them all pass.
+    """
     return site_series.stuck_runs(read_table(spark, data_dir, "raw_samples"))
 
 
@@ -70,7 +80,10 @@ GROUP BY site_id, measure_name, sole_value, run HAVING visit_count >= 5
 
 
 def rolling_site_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's chemistry as trailing means over 365 days, on every day it was sampled."""
+    """Each site's chemistry as trailing means over 365 days, on every day it was sampled.
+
+    A whole year evens out the seasons and leaves the slower changes.
+    """
     return site_series.rolling_means(read_table(spark, data_dir, "raw_samples"))
 
 
@@ -85,7 +98,11 @@ QUALIFY row_number() OVER (PARTITION BY site_id, date_smp::DATE) = 1
 
 
 def site_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A robust long-term trend of each measure at each site with five years or more."""
+    """A robust long-term trend of each measure at each site with five years or more.
+
+    Tells where the water is recovering from acidification, without being misled by a few wild
+    years.
+    """
     return trends.site_trends(read_table(spark, data_dir, "raw_samples"))
 
 
@@ -107,7 +124,10 @@ FROM slopes GROUP BY site_id, measure_name HAVING year_count >= 5
 
 
 def ecoregion_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ecoregion's median trend per measure, and its significantly falling and rising sites."""
+    """Each ecoregion's median trend per measure, and its significantly falling and rising sites.
+
+    A single site's trend is noisy; a region in which most sites agree is evidence.
+    """
     return trends.regional_trends(
         read_table(spark, data_dir, "raw_samples"), read_table(spark, data_dir, "site_info")
     )
@@ -127,12 +147,18 @@ WHERE ecoregion_iii IS NOT NULL GROUP BY ALL
 
 
 def clipped_site_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's normal level of each measure, after removing outliers repeatedly."""
+    """Each site's normal level of each measure, after removing outliers repeatedly.
+
+    One large spike inflates the deviation enough to hide smaller ones, hence the repetition.
+    """
     return clipping.clipped_baselines(read_table(spark, data_dir, "raw_samples"))
 
 
 def ecoregion_annual_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annual chemistry per ecoregion, with every site weighing the same."""
+    """Annual chemistry per ecoregion, with every site weighing the same.
+
+    In a plain mean over samples, one automatic station would speak for its whole region.
+    """
     return comparisons.ecoregion_annual_means(
         read_table(spark, data_dir, "raw_samples"), read_table(spark, data_dir, "site_info")
     )
@@ -151,7 +177,10 @@ GROUP BY ecoregion_iii, sample_year
 
 
 def annual_acidity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many sites were of acute, elevated, moderate and low concern for acidity in each year."""
+    """How many sites were of acute, elevated, moderate and low concern for acidity in each year.
+
+    Recovery shows as sites moving out of the worst classes.
+    """
     return comparisons.acidity_classes(read_table(spark, data_dir, "raw_samples"))
 
 
@@ -169,7 +198,10 @@ FROM annual GROUP BY sample_year, concern
 
 
 def seasonal_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seasons of each measure per waterbody type, as departures from the sites' own means."""
+    """The seasons of each measure per waterbody type, as departures from the sites' own means.
+
+    Taking each site's level out first keeps the choice of sites in a month from posing as a season.
+    """
     return comparisons.seasonal_cycle(read_table(spark, data_dir, "raw_samples"))
 
 
@@ -186,7 +218,11 @@ GROUP BY ALL
 
 
 def compare_waterbody_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two waterbody types compared on each measure, by size and strength of difference."""
+    """Every two waterbody types compared on each measure, by size and strength of difference.
+
+    With many samples even a trivial difference has a large ``welch_t``; ``effect_size`` tells if it
+    matters.
+    """
     return comparisons.compare_waterbody_types(read_table(spark, data_dir, "raw_samples"))
 
 

@@ -106,7 +106,11 @@ FROM ({MESSAGE_RECORDS_SQL})
 
 
 def consume_sample_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed hours that the whole consumer stores when all messages come in one delivery."""
+    """The closed hours that the whole consumer stores when all messages come in one delivery.
+
+    The same run archives every record and publishes the live view. A record counts as often as
+    enrichment with the catalog and the methods would repeat it.
+    """
     sites, methods = _static_tables(spark, data_dir)
     job = consumer.SampleConsumer(
         _message_stream(spark, data_dir), new_folder(spark, "consumer"), sites, methods
@@ -120,7 +124,10 @@ CLOSED_HOURS_SQL = f"{_enriched_metrics_of(MESSAGE_RECORDS_SQL)} WHERE {_IS_CLOS
 
 
 def stream_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed hours stored over three daily runs, without the records that came too late."""
+    """The closed hours stored over three daily runs, without the records that came too late.
+
+    Open hours carry over each restart, and an hour that has been written is never changed.
+    """
     messages = read_table(spark, data_dir, "sample_messages")
     output = _on_weighted_records(spark, data_dir, consumer.closed_hours_output)
     return spark.read.parquet(_replay(messages, cut_at("msg_timestamp", DELIVERY_DAYS), output))
@@ -133,7 +140,10 @@ WHERE {_IS_CLOSED_SQL}
 
 
 def stream_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live view of all hours after several deliveries, with open hours and late records."""
+    """The live view of all hours after several deliveries, with open hours and late records.
+
+    For dashboards that cannot wait for an hour to close. Any of its rows may still change.
+    """
     output = _on_weighted_records(spark, data_dir, consumer.live_view_output)
     path = _deliver_table(spark, data_dir, "sample_messages", MESSAGE.names, output)
     return SnapshotTable(spark, path).read()
@@ -163,7 +173,11 @@ def consume_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_raw_archive(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2025, 3, 30, 12)
 ) -> DataFrame:
-    """The raw archive that the stream writes, each record once, across a stop and a restart."""
+    """The raw archive that the stream writes, each record once, across a stop and a restart.
+
+    Nothing is enriched or filtered on the way, so that every metric can be recomputed from it
+    later.
+    """
     messages = read_table(spark, data_dir, "sample_messages")
     path = _replay(messages, cut_at("msg_timestamp", [stop_at]), consumer.archive_output)
     return read_archive(spark, path)
@@ -182,7 +196,10 @@ def _consume_day_by_day(spark: SparkSession, data_dir: str) -> consumer.SampleCo
 
 
 def find_inconsistent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed hours that three daily runs stored with fewer records than their archive holds."""
+    """The closed hours that three daily runs stored with fewer records than their archive holds.
+
+    Their missing records came after the hour had closed. These are the hours to reprocess.
+    """
     job = _consume_day_by_day(spark, data_dir)
     streamed = spark.read.parquet(job.metrics_path)
     return inconsistent_hours(streamed, read_archive(spark, job.archive_path), job.lateness)
@@ -200,7 +217,10 @@ WHERE stream_count <> batch_count AND {_IS_CLOSED_SQL}
 
 
 def repair_inconsistent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed hours of three daily runs, after reprocessing the span that lost late records."""
+    """The closed hours of three daily runs, after reprocessing the span that lost late records.
+
+    Every served hour then agrees with the archive; ``source_name`` tells which were recomputed.
+    """
     job = _consume_day_by_day(spark, data_dir)
     streamed = spark.read.parquet(job.metrics_path)
     versions = VersionStore(spark, new_folder(spark, "metric-versions"))
@@ -218,7 +238,11 @@ FROM ({hourly_metrics_of(BARE_RECORDS_SQL)}) WHERE {_IS_CLOSED_SQL}
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that yield no record, with the reason. The folder also keeps their bytes."""
+    """The messages that yield no record, with the reason. The folder also keeps their bytes.
+
+    The consumer skips such messages so as never to stop. Without this list they would vanish
+    unseen.
+    """
     quarantine = _pass_on_messages(spark, data_dir, feeds.quarantine_output)
     return quarantine.select("partition_no", "msg_offset", "msg_timestamp", "byte_count", "reason")
 
@@ -232,7 +256,10 @@ FROM ({PARSED_MESSAGES_SQL}) WHERE NOT readable
 
 
 def stream_site_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed records with their catalog entries, the catalog's program kept apart."""
+    """The streamed records with their catalog entries, the catalog's program kept apart.
+
+    ``site_known`` tells a site that the catalog lacks from one whose entry is merely blank.
+    """
     sites = read_table(spark, data_dir, "site_info")
     return _pass_on_messages(
         spark, data_dir, lambda messages, path: feeds.site_enrichment_output(messages, sites, path)
@@ -248,7 +275,11 @@ FROM ({MESSAGE_RECORDS_SQL}) r LEFT JOIN site_info s ON r.site_id = s.site_id
 
 
 def stream_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed values more than three deviations from their site's mean in the archive."""
+    """The streamed values more than three deviations from their site's mean in the archive.
+
+    A site needs ten varied values to be judged by. The stream never moves a baseline, so a lasting
+    change keeps raising alerts.
+    """
     history = read_table(spark, data_dir, "raw_samples")
     return _pass_on_messages(
         spark, data_dir, lambda messages, path: feeds.alerts_output(messages, history, path)
@@ -272,7 +303,10 @@ FROM arriving JOIN baselines USING (site_id, measure_name) WHERE abs(z_score) >
 
 
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct record of the archive once, streamed in deliveries that split its repeats."""
+    """Each distinct record of the archive once, whichever deliveries its repeats arrive in.
+
+    Only a copy in all twelve columns is a repeat. A sample replayed under a new stamp is passed on.
+    """
     path = _deliver_table(spark, data_dir, "raw_samples", RECORD.names, feeds.unique_records_output)
     return read_archive(spark, path)
 
@@ -281,7 +315,10 @@ STREAM_DROP_RESENT_ROWS_SQL = "SELECT DISTINCT * FROM raw_samples"
 
 
 def stream_latest_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's most recent sample, upserted after every delivery."""
+    """Each site's most recent sample, upserted after every delivery.
+
+    The table for a map of current conditions. An older sample that arrives late replaces nothing.
+    """
     columns = ("site_id", "date_smp", "ingestion_timestamp", *MEASURES)
     return _view_of_archive(spark, data_dir, columns, views.latest_by_site_output)
 
@@ -299,7 +336,10 @@ QUALIFY row_number() OVER (
 
 
 def stream_sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics of six-hour windows that advance every hour, updated after every delivery."""
+    """The metrics of six-hour windows that advance every hour, updated after every delivery.
+
+    Steadier than single hours for a dashboard, where deliveries come in bursts.
+    """
     columns = ("waterbody_type", "ingestion_timestamp", *MEASURES)
     return _view_of_archive(spark, data_dir, columns, views.sliding_metrics_output)
 
@@ -314,7 +354,10 @@ WHERE ingestion_timestamp IS NOT NULL GROUP BY ALL
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each program's spells of uninterrupted delivery, updated after every delivery."""
+    """Each program's spells of uninterrupted delivery, updated after every delivery.
+
+    A silence of more than an hour ends a spell, so the gaps between the rows are the outages.
+    """
     columns = ("program_id", "ingestion_timestamp")
     return _view_of_archive(spark, data_dir, columns, views.feed_sessions_output)
 

@@ -20,7 +20,7 @@ from tarnflow.queries.shared_sql import (
 from tarnflow.sources.archive import ingested_between
 from tarnflow.sources.scratch import new_folder, temporary_folder
 from tarnflow.sources.storage import store, write_together
-from tarnflow.sources.tables import read_table, small_table, table_path
+from tarnflow.sources.tables import read_table, small_table, spread, table_path
 from tarnflow.sources.versions import VersionStore
 
 TimeRange = tuple[datetime, datetime]
@@ -48,7 +48,11 @@ def reprocess_time_range(
     time_range: TimeRange = REPROCESSED_WEEK,
     version_id: str = "v1",
 ) -> DataFrame:
-    """A range of the archive recomputed into a version, weighted by methods, as read back."""
+    """A range of the archive recomputed into a version, weighted by methods, as read back.
+
+    This is how hours that the stream got wrong are put right. Both ends of the range are included,
+    and a rerun replaces its version and no other.
+    """
     reprocessor = _reprocessor(spark, data_dir)
     reprocessor.reprocess(*time_range, version_id)
     return reprocessor.versions.read_all().drop("version_id")
@@ -61,7 +65,10 @@ REPROCESS_TIME_RANGE_SQL = hourly_metrics_of(with_methods(_WEEK_SQL))
 def reprocess_stage_counts(
     spark: SparkSession, data_dir: str, time_range: TimeRange = REPROCESSED_WEEK
 ) -> DataFrame:
-    """The rows that a reprocessing run read, found in range, counted after enrichment and wrote."""
+    """The rows that a reprocessing run read, found in range, counted after enrichment and wrote.
+
+    Explains a version's totals: ``enriched`` is what its sample counts add up to.
+    """
     report = _reprocessor(spark, data_dir).reprocess(*time_range)
     counts = report.stage_counts if report else dict.fromkeys(STAGES, 0)
     return small_table(spark, counts.items(), "stage string, row_count bigint")
@@ -78,7 +85,10 @@ UNION ALL SELECT 'written', count(*) FROM ({REPROCESS_TIME_RANGE_SQL})
 def reprocess_daily_version(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """The scheduled run: the last 2000 days recomputed into the day's version, as read back."""
+    """The scheduled run: the last 2000 days recomputed into the day's version, as read back.
+
+    Each day thus leaves a complete set of metrics with all the late records known by then.
+    """
     reprocessor = _reprocessor(spark, data_dir)
     reprocessor.reprocess_daily(run_time)
     return reprocessor.versions.read_all()
@@ -97,7 +107,10 @@ FROM ({hourly_metrics_of(with_methods(_LAST_2000_DAYS_SQL))})
 def sheet_to_versioned_metrics(
     spark: SparkSession, data_dir: str, start: datetime = RUN_TIME
 ) -> DataFrame:
-    """The whole chain: the sheet published, consumed into an archive and reprocessed."""
+    """The whole chain: the sheet published, consumed into an archive and reprocessed.
+
+    A rehearsal of all jobs together, which fails if any row is lost or repeated on the way.
+    """
     versions = _new_store(spark)
     sheet = read_table(spark, data_dir, "sample_sheet")
     methods = read_table(spark, data_dir, "lab_methods")
@@ -127,7 +140,10 @@ def compare_metric_versions(
     old_range: TimeRange = (datetime(2025, 3, 8), datetime(2025, 3, 18)),
     new_range: TimeRange = (datetime(2025, 3, 11), datetime(2025, 3, 22)),
 ) -> DataFrame:
-    """What a new version, in which resent records count once, changes against an older one."""
+    """What a new version, in which resent records count once, changes against an older one.
+
+    Meant to be read before a version is served. Differences within rounding count as the same.
+    """
     records = read_table(spark, data_dir, "raw_samples")
     versions = _new_store(spark)
     write_old = partial(write_version, versions, records, "old", old_range)
@@ -163,7 +179,11 @@ def serve_merged_metrics(
     older_range: TimeRange = (datetime(2025, 3, 1), datetime(2025, 3, 22)),
     newer_range: TimeRange = (datetime(2025, 3, 15), datetime(2025, 3, 29)),
 ) -> DataFrame:
-    """One hourly view over two overlapping versions and, for all other hours, the topic."""
+    """One hourly view over two overlapping versions and, for all other hours, the topic.
+
+    Readers need not know which ranges were reprocessed: each hour comes from exactly one source,
+    the newest version that covers all of it.
+    """
     records = read_table(spark, data_dir, "raw_samples")
     versions = _new_store(spark)
 
@@ -172,7 +192,7 @@ def serve_merged_metrics(
         write_version(versions, records, "v2", newer_range)
 
     def write_live() -> DataFrame:
-        arriving = decode_records(read_table(spark, data_dir, "sample_messages"))
+        arriving = decode_records(spread(read_table(spark, data_dir, "sample_messages")))
         return store(hourly_chemistry(arriving), new_folder(spark, "live-metrics"))
 
     _, live = write_together(spark, [write_versions, write_live])

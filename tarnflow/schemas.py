@@ -4,7 +4,6 @@ from pyspark.sql.types import (
     BinaryType,
     DataType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,

@@ -1,6 +1,7 @@
 """Workbook sheets that were exported as CSV, JSON lines or Parquet.
 
-A CSV cell may hold line breaks, so one file is read by one task: export a large sheet as many.
+A ``csv`` cell may hold line breaks, so one file is read by one task. Export a large sheet as many
+files, or as ``csv-lines``: CSV with every row on a single line, which Spark can split.
 """
 
 import csv
@@ -12,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tarnflow.functions.names import column_named, rename_columns, renamed, tidy_name, working_name
 from tarnflow.schemas import SAMPLE_SHEET
 
-SHEET_FORMATS = ("csv", "json", "parquet")
+SHEET_FORMATS = ("csv", "csv-lines", "json", "parquet")
 
 # RFC 4180, as spreadsheets write it: quotes are doubled, backslashes and spaces are plain text.
 CSV_DIALECT = {
@@ -45,10 +46,12 @@ class _CsvHead:
         headers = next(rows, [])
         return cls(headers, bool(headers) and lines[rows.line_num - 1].endswith("\r\n"))
 
-    def options(self) -> dict[str, str]:
+    def options(self, file_format: str) -> dict[str, str]:
         """Return the reader's options, which check every file's headers unless one is blank."""
         options = {**CSV_DIALECT, "enforceSchema": str(not all(self.headers))}
-        if self.carriage_returns:
+        if file_format == "csv-lines":
+            options["multiLine"] = "false"
+        elif self.carriage_returns:
             # If Spark had to detect this line end, it would also rewrite it inside the cells.
             options["lineSep"] = "\r\n"
         return options
@@ -57,7 +60,7 @@ class _CsvHead:
 def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
     if file_format not in SHEET_FORMATS:
         raise ValueError(f"a sheet's format is one of {SHEET_FORMATS}, not {file_format!r}")
-    return spark.read.format(file_format).option("mode", "FAILFAST")
+    return spark.read.format(file_format.removesuffix("-lines")).option("mode", "FAILFAST")
 
 
 def read_sample_sheet(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
@@ -67,17 +70,18 @@ def read_sample_sheet(spark: SparkSession, path: str, file_format: str = "csv")
     other headers, or a row with another number of cells, fails the read.
     """
     reader = _reader(spark, file_format).schema(_SAMPLE_SHEET_FILE)
-    if file_format == "csv":
-        reader = reader.options(**_CsvHead.of(spark, path).options()).option("enforceSchema", False)
+    if file_format.startswith("csv"):
+        options = _CsvHead.of(spark, path).options(file_format)
+        reader = reader.options(**options).option("enforceSchema", False)
     return rename_columns(reader.load(path), working_name)
 
 
 def read_sheet(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """Read any sheet as text cells under tidied headers, refusing headers that collide."""
     reader = _reader(spark, file_format)
-    if file_format != "csv":
+    if not file_format.startswith("csv"):
         cells = rename_columns(reader.load(path), tidy_name)
-        return cells.withColumns({name: column_named(name).cast("string") for name in cells.columns})
+        return cells.select([column_named(name).cast("string") for name in cells.columns])
 
     head = _CsvHead.of(spark, path)
     if not head.headers:
@@ -85,4 +89,4 @@ def read_sheet(spark: SparkSession, path: str, file_format: str = "csv") -> Data
     headers = [header or f"column {place}" for place, header in enumerate(head.headers, start=1)]
     names = renamed(headers, tidy_name)
     schema = StructType([StructField(header, StringType()) for header in headers])
-    return reader.options(**head.options()).schema(schema).load(path).toDF(*names)
+    return reader.options(**head.options(file_format)).schema(schema).load(path).toDF(*names)

@@ -36,8 +36,8 @@ def is_on_disk(spark: SparkSession, path: str) -> bool:
 def check_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse a job's paths if one is or lies in another, which writing either would damage."""
     located = (locate(spark, path) for path in paths)
-    full = sorted(system.makeQualified(path).toString().rstrip("/") + "/" for system, path in located)
-    for outer, inner in pairwise(full):
+    full = (system.makeQualified(path).toString().rstrip("/") + "/" for system, path in located)
+    for outer, inner in pairwise(sorted(full)):
         if inner.startswith(outer):
             raise ValueError(f"{inner} overlaps {outer}")
 

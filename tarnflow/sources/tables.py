@@ -37,6 +37,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_static(spark, path)
 
 
+def spread(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores before costly parsing, if reading them would leave most idle.
+
+    A table that is large enough to occupy the cores by itself is never shuffled. For a stream,
+    ``stored`` is the table that it reads.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    read_tasks = (rows if stored is None else stored).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * read_tasks < cores else rows
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """Turn a few result rows into a DataFrame. Passed as Arrow, they start no Python workers."""
     schema = StructType.fromDDL(columns)

@@ -1,7 +1,9 @@
 """Message topics: a Kafka topic, or a folder of Parquet files that stands in for one."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,6 @@ from pyspark.sql.types import StructType
 from tarnflow.schemas import MESSAGE
 from tarnflow.sources.storage import write_parquet
 
-_KAFKA_PREFIX = "kafka://"
-
 
 class Topic(Protocol):
     """Where messages travel. Both directions use the columns of ``schemas.MESSAGE``."""
@@ -50,31 +50,31 @@ class FolderTopic:
 class KafkaTopic:
     """A broker topic. A new subscriber starts at its newest offsets, a known one where it stopped.
 
-    Needs Spark's Kafka connector on the class path.
+    Needs Spark's Kafka connector on the class path. ``options`` are further settings of that
+    connector; they may hold credentials and are never logged.
     """
 
     servers: str
     name: str
-    starting_offsets: str = "latest"
-    messages_per_trigger: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def reader_options(self) -> dict[str, str]:
+    def reader_options(self, task_count: int) -> dict[str, str]:
         """Return the connector's settings for a subscription."""
-        options = {
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": self.starting_offsets,
+            "startingOffsets": "latest",
+            # Without this, one task would read and decode all of a busy topic partition.
+            "minPartitions": str(task_count),
+            **self.options,
         }
-        if self.messages_per_trigger:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_trigger)
-        return options
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        rows = spark.readStream.format("kafka").options(**self.reader_options()).load()
-        return from_kafka_rows(rows)
+        options = self.reader_options(spark.sparkContext.defaultParallelism)
+        return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
 
     def send(self, messages: DataFrame) -> None:
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         values = messages.select(F.col("msg_value").alias("value"))
         values.write.format("kafka").options(**options).save()
 
@@ -90,10 +90,11 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 
 
 def open_topic(address: str) -> Topic:
-    """Return the topic at ``kafka://host:port[,host:port]/name``, or in the folder named."""
-    if not address.startswith(_KAFKA_PREFIX):
+    """Return the topic at ``kafka://host:port[,host:port]/name[?option=value]``, or in a folder."""
+    parts = urlsplit(address)
+    if parts.scheme != "kafka":
         return FolderTopic(address)
-    servers, _, name = address.removeprefix(_KAFKA_PREFIX).partition("/")
-    if not servers or not name:
-        raise ValueError(f"a broker topic is written kafka://host:port/name, not {address!r}")
-    return KafkaTopic(servers, name)
+    name = parts.path.strip("/")
+    if not parts.netloc or not name:
+        raise ValueError("a broker topic is written kafka://host:port/name")
+    return KafkaTopic(parts.netloc, name, dict(parse_qsl(parts.query)))

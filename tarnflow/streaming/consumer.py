@@ -40,7 +40,7 @@ def closed_hours_output(records: DataFrame, path: str, lateness: timedelta = LAT
 
 
 def live_view_output(records: DataFrame, path: str) -> Output:
-    """Publish the metrics of all hours after each delivery, open hours and late records included."""
+    """Publish the metrics of all hours after each delivery, with open hours and late records."""
     return publish_view(streaming_hourly_metrics(records), path)
 
 
@@ -97,8 +97,12 @@ class SampleConsumer:
 
     def catch_up(self) -> None:
         """Process the messages that have arrived since the last run, then stop."""
-        catch_up(self.messages.sparkSession, self._archive_output)
-        catch_up(self.messages.sparkSession, *self._metric_outputs)
+        spark = self.messages.sparkSession
+        with running(spark, self._archive_output) as archiving:
+            # The weights are worked out while the archive fills.
+            followers = self._metric_outputs
+            await_outputs(archiving)
+        catch_up(spark, *followers)
 
     @contextmanager
     def serving(self, interval: timedelta = timedelta(0)) -> Iterator[list[StreamingQuery]]:

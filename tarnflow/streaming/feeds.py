@@ -21,7 +21,7 @@ def quarantine_output(messages: DataFrame, path: str) -> Output:
 
 
 def site_enrichment_output(messages: DataFrame, sites: DataFrame, path: str) -> Output:
-    """Append the records with their sites' catalog entries; ``site_known`` tells if there is one."""
+    """Append each record with its site's catalog entry; ``site_known`` tells if there is one."""
     records = decode_records(messages, *POSITION).select(*POSITION, *_RECORD_COLUMNS)
     marked = sites.withColumn("site_known", F.lit(True))
     enriched = with_sites(records, marked, (*_CATALOG_COLUMNS, "site_known"))

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tarnflow.functions.times import instant
 from tarnflow.sources.scratch import temporary_folder
 from tarnflow.sources.storage import is_file, list_folders, make_folder, move, write_parquet
+from tarnflow.sources.tables import spread
 from tarnflow.sources.topics import follow_folder
 from tarnflow.streaming.outputs import Output, catch_up
 
@@ -21,11 +22,12 @@ def stream_in_place(
     spark: SparkSession, path: str, schema: StructType, files_per_delivery: int | None = None
 ) -> DataFrame:
     """Stream a stored Parquet file or folder without copying it, by default as one delivery."""
+    stored = spark.read.schema(schema).parquet(path)
     if is_file(spark, path):
         # Spark streams a single file only if it is named by a pattern.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    return follow_folder(spark, path, schema, files_per_delivery)
+    return spread(follow_folder(spark, path, schema, files_per_delivery), stored)
 
 
 def cut_at(time: str, moments: Sequence[datetime]) -> Column:
@@ -47,7 +49,7 @@ def replaying(rows: DataFrame, delivery_no: Column) -> Iterator[Replay]:
     spark = rows.sparkSession
     with temporary_folder(spark, "replay") as folder:
         waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-        write_parquet(rows.withColumn("delivery", delivery_no), waiting, partition_by=["delivery"])
+        write_parquet(spread(rows.withColumn("delivery", delivery_no)), waiting, ["delivery"])
         numbers = sorted(int(name.partition("=")[2]) for name in list_folders(spark, waiting))
         make_folder(spark, inbox)
 

@@ -17,6 +17,10 @@ NAN = float("nan")
 INF = float("inf")
 SAMPLE_HEADER = [name.replace("_", " ") for name in SAMPLE_SHEET.names]
 
+# A file's bytes and a message's text, both made up and corrupted for the tests.
+DAMAGED = b"damaged on purpose"
+CUT_OFF = "cut off ["
+
 
 def at(hours: float) -> datetime:
     """Return the moment some hours after midnight on Monday, 3 March 2025."""

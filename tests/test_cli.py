@@ -7,6 +7,7 @@ from tarnflow.sources.storage import write_parquet
 from tarnflow.sources.topics import FolderTopic
 from tarnflow.sources.versions import VersionStore
 from tests.building import (
+    CUT_OFF,
     at,
     messages,
     methods,
@@ -73,7 +74,7 @@ def test_the_commands_repair_an_hour_that_closed_too_early(spark, tmp_path, run)
 
 def test_the_commands_keep_side_outputs_of_a_topic(spark, tmp_path, run):
     write_parquet(sites(spark), f"{tmp_path}/sites")
-    FolderTopic(f"{tmp_path}/topic").send(messages(spark, [sent(1, site_id="a")] * 2, "cut off ["))
+    FolderTopic(f"{tmp_path}/topic").send(messages(spark, [sent(1, site_id="a")] * 2, CUT_OFF))
     write_sample_sheet(tmp_path / "samples.csv", [{"site_id": "a"}] * 3)
     assert run("convert @samples.csv @archive") == 0
     for line, row_count in (

@@ -83,8 +83,10 @@ def test_correlations_equal_those_of_pandas(spark, either_join):
     rows = []
     for _ in range(400):
         level = chance.gauss(0, 1)
-        values = (round(level + chance.random(), 1), 10**level, 0.1, chance.choice([0.0, -0.0, 2.0]))
-        rows.append({m: chance.choice([v] * 5 + [None, NAN, INF]) for m, v in zip(MEASURES, values)})
+        noisy = round(level + chance.random(), 1)
+        values = (noisy, 10**level, 0.1, chance.choice([0.0, -0.0, 2.0]))
+        with_gaps = [chance.choice([value] * 5 + [None, NAN, INF]) for value in values]
+        rows.append(dict(zip(MEASURES, with_gaps)))
     frame = pd.DataFrame(rows).replace(INF, NAN)
     table = records(spark, *rows)
     for method, found, pair_count in (

@@ -4,7 +4,9 @@ import pytest
 
 from tarnflow.plans import exploration, ingest
 from tarnflow.schemas import SAMPLE_SHEET
+from tarnflow.session import settings
 from tarnflow.sources.archive import read_archive
+from tarnflow.sources.sheets import read_sample_sheet, read_sheet
 from tests.building import SAMPLE_HEADER, at, rows_of, write_csv, write_sample_sheet
 
 
@@ -36,11 +38,22 @@ def test_conversion_fails_on_a_malformed_file(spark, tmp_path, lines):
         ingest.convert_sample_sheet(spark, source, str(tmp_path / "archive"), at(0))
 
 
+def test_one_file_of_single_line_rows_is_read_by_many_tasks(spark, tmp_path):
+    rows = [{"field_notes": 'a, "b"'}] * 200
+    source = write_sample_sheet(tmp_path / "sheet.csv", rows, "\r\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        sheet = read_sample_sheet(spark, source, "csv-lines")
+        assert sheet.rdd.getNumPartitions() > 3
+        assert rows_of(sheet, "row_no", "field_notes") == [(no, 'a, "b"') for no in range(1, 201)]
+
+
 def test_a_sheet_may_come_as_json_lines(spark, tmp_path):
     source, target = tmp_path / "sheet.json", str(tmp_path / "archive")
     source.write_text(json.dumps({"row no": 1, "site id": "a", "ph lab": 6.5}))
     ingest.convert_sample_sheet(spark, str(source), target, at(0), "json")
     assert rows_of(read_archive(spark, target), "site_id", "ph_lab") == [("a", 6.5)]
+    cells = read_sheet(spark, str(source), "json")
+    assert cells.first().asDict() == {"ph_lab": "6.5", "row_no": "1", "site_id": "a"}
 
 
 @pytest.mark.parametrize("headers", [["A B", "a.b"], ["Name", "NAME"], ["same", "same"]])

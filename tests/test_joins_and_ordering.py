@@ -87,4 +87,5 @@ def test_quantiles_interpolate_across_slices_and_copies(spark):
     for name, counts in groups.items():
         values = np.repeat(list(counts), list(counts.values()))
         expected.append((name, len(values), *np.quantile(values, list(shares.values()))))
-    assert rows_of(exact_quantiles(table, ["name"], "value", "copies", shares)) == close_to(expected)
+    quantiles = exact_quantiles(table, ["name"], "value", "copies", shares)
+    assert rows_of(quantiles) == close_to(expected)

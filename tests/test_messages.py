@@ -153,11 +153,15 @@ def test_publishing_reports_what_it_sent(spark, tmp_path, row_count, batch_count
 def test_a_broker_address_subscribes_at_the_newest_offsets():
     topic = open_topic("kafka://a:9092,b:9092/samples")
     assert topic == KafkaTopic("a:9092,b:9092", "samples")
-    assert topic.reader_options() == {
+    assert topic.reader_options(64) == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "subscribe": "samples",
         "startingOffsets": "latest",
+        "minPartitions": "64",
     }
+    backfill = open_topic("kafka://a:9092/samples?startingOffsets=earliest")
+    assert backfill.reader_options(64)["startingOffsets"] == "earliest"
+    assert "earliest" not in repr(backfill)
     assert open_topic("hdfs:///topics/samples") == FolderTopic("hdfs:///topics/samples")
     with pytest.raises(ValueError):
         open_topic("kafka://a:9092")

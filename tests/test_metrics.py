@@ -47,7 +47,8 @@ def test_only_finite_values_are_averaged_but_all_timed_rows_count(spark):
 
 def test_weights_give_the_metrics_of_the_multiplied_rows(spark, either_join):
     table = random_records(spark)
-    catalog = sites(spark, *({"site_id": site, "program_id": "r"} for site in [*"aaab", None, None]))
+    listed = [*"aaab", None, None]
+    catalog = sites(spark, *({"site_id": site, "program_id": "r"} for site in listed))
     history = methods(spark, *({"program_id": program} for program in [*"pppppq", None, None]))
     multiplied = enrichment.with_methods(
         enrichment.with_sites(table, catalog, ["program_id"]), history

@@ -66,7 +66,8 @@ def test_later_labels_never_influence_a_model(spark, small_data):
         (lambda rows: forecast_sulfate(rows, CUT.year), "so4_ueq_l", 1e4, "forecast_sulfate"),
     ):
         tampered = model(with_later(table, label, wrong))
-        assert_same_table(tampered.select("site_id", result), model(table).select("site_id", result))
+        compared = ["site_id", result]
+        assert_same_table(tampered.select(compared), model(table).select(compared))
 
 
 @pytest.mark.parametrize("copies, ph, kind", [(0, None, None), (1, 6.5, "bog"), (200, 6.5, "bog")])

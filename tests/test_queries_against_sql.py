@@ -1,5 +1,8 @@
 """Each query that SQL can state gives that statement's result on the sample tables."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
@@ -93,16 +96,30 @@ def each_of(cases):
     return pytest.mark.parametrize("query, sql", cases, ids=[query.__name__ for query, _ in cases])
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, small_data, medium_data) -> dict[Callable, Future]:
+    """Run the selected queries side by side, each in a session of its own."""
+
+    def run(query):
+        data_dir = medium_data if query in dict(WITH_ESTIMATED_SITES) else small_data
+        return query(spark.newSession(), data_dir).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {query: pool.submit(run, query) for query in selected}
+
+
 @each_of(EXACT)
-def test_query_matches_its_sql(spark, small_data, query, sql):
+def test_query_matches_its_sql(runs, small_data, query, sql):
     expected = sql_over(small_data, sql)
     assert expected.num_rows > 0
-    assert_same_table(query(spark, small_data), expected)
+    assert_same_table(runs[query].result(), expected)
 
 
 @each_of(WITH_ESTIMATED_SITES)
-def test_stream_metrics_match_their_sql(spark, medium_data, query, sql):
-    found, expected = in_order(query(spark, medium_data)), in_order(sql_over(medium_data, sql))
+def test_stream_metrics_match_their_sql(runs, medium_data, query, sql):
+    found, expected = in_order(runs[query].result()), in_order(sql_over(medium_data, sql))
     estimated = "approx_unique_sites"
     assert_same_table(found.drop_columns(estimated), expected.drop_columns(estimated))
     estimate, exact = found[estimated].to_numpy(), expected[estimated].to_numpy()

@@ -10,7 +10,7 @@ from tarnflow.sources.archive import read_archive
 from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.storage import write_parquet
 from tarnflow.sources.versions import VersionStore
-from tests.building import at, methods, records, rows_of
+from tests.building import DAMAGED, at, methods, records, rows_of
 
 
 def stamped(spark, *hours, **fields):
@@ -55,7 +55,7 @@ def test_no_data_writes_nothing_but_damage_is_an_error(spark, tmp_path, job):
     assert job.reprocess(at(0), at(1)) is None
     write_parquet(records(spark), job.archive)
     assert job.reprocess_daily(at(0)) is None
-    (tmp_path / "archive" / "z.parquet").write_bytes(b"damaged on purpose")
+    (tmp_path / "archive" / "z.parquet").write_bytes(DAMAGED)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         job.reprocess(at(0), at(1))
     assert not (tmp_path / "metrics").exists()
@@ -103,7 +103,8 @@ def test_a_comparison_notices_every_figure_beyond_rounding(spark):
 def test_an_hour_is_served_by_the_newest_version_that_covers_all_of_it(spark, tmp_path):
     store = VersionStore(spark, str(tmp_path))
     store.write(hourly_metrics(stamped(spark, 0, 1, 2, 3, 4)), "older", at(0), at(4))
-    store.write(hourly_metrics(stamped(spark, 0.5, 1, 3)), "newer", at(0.5), at(3) + timedelta(0, 1))
+    newer_end = at(3) + timedelta(seconds=1)
+    store.write(hourly_metrics(stamped(spark, 0.5, 1, 3)), "newer", at(0.5), newer_end)
     live = hourly_metrics(stamped(spark, -1, 2, 4))
     view = merged_view(store.read_all(), store.coverage(), live)
     assert rows_of(view, "window_start", "source_name") == [

@@ -24,7 +24,8 @@ def visits(spark, measure, *readings):
 
 def test_coverage_counts_days_and_years_rather_than_rows(spark):
     table = visits(spark, "ph_lab", (0, None), (0.9, None), (10, None), (1200, None))
-    assert rows_of(site_series.sampling_coverage(table)) == [("a", day(0), day(1200), 3, 2, 2, 1190)]
+    coverage = site_series.sampling_coverage(table)
+    assert rows_of(coverage) == [("a", day(0), day(1200), 3, 2, 2, 1190)]
 
 
 def test_an_episode_ends_at_the_next_visit_with_capacity_left(spark):

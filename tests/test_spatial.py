@@ -45,7 +45,8 @@ def distances_km(positions) -> np.ndarray:
 
 def positioned(spark, positions):
     rows = [(f"s{number:04}", *position) for number, position in enumerate(positions)]
-    return maps.site_positions(small_table(spark, rows, "site_id string, latdd double, londd double"))
+    catalog = small_table(spark, rows, "site_id string, latdd double, londd double")
+    return maps.site_positions(catalog)
 
 
 def test_a_site_has_its_least_possible_position_and_counts_once(spark):

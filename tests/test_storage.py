@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tarnflow.session import run_together, settings
 from tarnflow.sources import archive, scratch, storage
 from tarnflow.sources.snapshots import SnapshotTable
-from tests.building import at, plan_of, records, rows_of
+from tarnflow.sources.tables import spread
+from tests.building import DAMAGED, at, plan_of, records, rows_of
 
 
 def test_a_range_includes_both_ends_and_opens_no_other_day(spark, tmp_path):
@@ -15,7 +16,7 @@ def test_a_range_includes_both_ends_and_opens_no_other_day(spark, tmp_path):
     stored = records(spark, *({"ingestion_timestamp": stamp} for stamp in stamps))
     archive.write_archive(stored, str(tmp_path))
     for file in (tmp_path / "ingestion_day=2025-03-06").glob("*.parquet"):
-        file.write_bytes(b"damaged on purpose: reading this day would fail")
+        file.write_bytes(DAMAGED)
     in_range = archive.read_range(spark, str(tmp_path), at(0), at(24))
     assert rows_of(in_range, "ingestion_timestamp") == [(at(0),), (at(24),)]
     assert "GreaterThanOrEqual(ingestion_timestamp" in plan_of(in_range)
@@ -40,6 +41,13 @@ def test_spans_cover_whole_hours_or_else_whole_days(spark, tmp_path, write):
     assert around([]).count() == 0
 
 
+def test_only_a_table_that_would_leave_cores_idle_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    large = spark.range(100, numPartitions=cores)
+    assert spread(large) is large
+    assert 2 * spread(large.coalesce(1)).rdd.getNumPartitions() >= cores
+
+
 def test_the_probe_tells_the_states_of_an_archive_apart(spark, tmp_path):
     folder = tmp_path / "archive"
 
@@ -53,7 +61,7 @@ def test_the_probe_tells_the_states_of_an_archive_apart(spark, tmp_path):
     assert status() == "empty"
     storage.write_parquet(records(spark, {}), str(folder))
     assert status() == "ready"
-    (folder / "z.parquet").write_bytes(b"damaged on purpose")
+    (folder / "z.parquet").write_bytes(DAMAGED)
     with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
         assert status() == "failed"
 

@@ -14,7 +14,18 @@ from tarnflow.streaming import feeds, views
 from tarnflow.streaming.consumer import SampleConsumer
 from tarnflow.streaming.outputs import catch_up, on_each_delivery
 from tarnflow.streaming.replay import replay_table, stream_in_place
-from tests.building import NAN, at, messages, methods, records, rows_of, sent, sites
+from tests.building import (
+    CUT_OFF,
+    DAMAGED,
+    NAN,
+    at,
+    messages,
+    methods,
+    records,
+    rows_of,
+    sent,
+    sites,
+)
 
 
 @pytest.fixture
@@ -59,7 +70,7 @@ def test_late_records_reach_the_archive_and_the_live_view_but_no_closed_hour(spa
     def counts(table):
         return rows_of(table, "window_start", "sample_count")
 
-    job = run([sent(0.5), sent(1.5), sent(2), {}], "cut off [")
+    job = run([sent(0.5), sent(1.5), sent(2), {}], CUT_OFF)
     assert counts(spark.read.parquet(job.metrics_path)) == [(at(0), 1)]
     for path in (job.archive_path, job.metrics_path, job.live_view_path):
         stop_before_commit(path)
@@ -91,7 +102,7 @@ def test_the_first_delivery_is_never_late_and_is_weighted(spark, either_join, to
 
 
 def test_the_service_stops_all_outputs_when_one_fails(spark, topic, out):
-    Path(topic.path, "part-0.parquet").write_bytes(b"damaged on purpose")
+    Path(topic.path, "part-0.parquet").write_bytes(DAMAGED)
     with pytest.raises(StreamingQueryException):
         SampleConsumer(topic.subscribe(spark), out).serve(timedelta(seconds=1))
     assert spark.streams.active == []
@@ -148,7 +159,8 @@ def test_an_older_sample_never_replaces_a_newer_and_none_counts_twice(spark, inb
     from_future = {"site_id": "a", "date_smp": at(9), "ingestion_timestamp": at(8)}
     older = {"site_id": "a", "date_smp": at(1), "ph_lab": 9.0}
     deliver_twice(spark, inbox, output, older, from_future, {"site_id": "b"}, {"date_smp": at(1)})
-    found = rows_of(SnapshotTable(spark, out).read(), "site_id", "date_smp", "ph_lab", "sample_count")
+    latest = SnapshotTable(spark, out).read()
+    found = rows_of(latest, "site_id", "date_smp", "ph_lab", "sample_count")
     assert found == [("a", at(5), 6.0, 3)]
 
 
