@@ -23,8 +23,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tarnflow", description=__doc__)
     choices = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        purpose = command.run.__doc__
-        choice = choices.add_parser(command.name, help=purpose, description=purpose)
+        choice = choices.add_parser(
+            command.name,
+            help=command.run.__doc__,
+            description=command.run.__doc__,
+            epilog=command.details,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         choice.set_defaults(command=command)
         for name, options in command.arguments:
             choice.add_argument(name, **options)

@@ -20,6 +20,7 @@ class Command:
 
     run: Run
     arguments: tuple[Argument, ...]
+    details: str | None = None
 
     @property
     def name(self) -> str:
@@ -37,9 +38,9 @@ def moment(name: str, meaning: str, required: bool = False) -> Argument:
     return argument(name, meaning, type=datetime.fromisoformat, required=required)
 
 
-def command(*arguments: Argument) -> Callable[[Run], Command]:
-    """Turn a function of a session and the parsed arguments into a command."""
-    return lambda run: Command(run, arguments)
+def command(*arguments: Argument, details: str | None = None) -> Callable[[Run], Command]:
+    """Turn a function of a session and parsed arguments into a command. Details end its help."""
+    return lambda run: Command(run, arguments, details)
 
 
 ARCHIVE = argument("archive", "the raw archive's folder")

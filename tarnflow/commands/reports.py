@@ -36,6 +36,14 @@ def named_queries() -> dict[str, Query]:
     return found
 
 
+def _query_list() -> str:
+    entries = [
+        f"  {name}\n      {inspect.getdoc(function).splitlines()[0]}"
+        for name, function in sorted(named_queries().items())
+    ]
+    return "\n".join(["queries:", *entries])
+
+
 def present(result: DataFrame, args: Namespace) -> None:
     """Store a whole result in the ``OUTPUT`` folder if there is one, or else show its head."""
     if args.output:
@@ -61,10 +69,11 @@ def explore(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    argument("name", "one of %(choices)s", choices=sorted(named_queries()), metavar="name"),
+    argument("name", "one of the queries below", choices=sorted(named_queries()), metavar="name"),
     argument("data_dir", "the folder that holds the tables"),
     OUTPUT,
     SHOWN_ROWS,
+    details=_query_list(),
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a data folder."""

@@ -17,7 +17,7 @@ from tarnflow.functions.parsing import (
     text_or_null,
 )
 from tarnflow.functions.times import instant
-from tarnflow.schemas import MEASURES, SAMPLE_SHEET
+from tarnflow.schemas import MEASURES
 
 _SAMPLE_PARSERS = {"date_smp": parse_sheet_date, **dict.fromkeys(MEASURES, parse_decimal)}
 
@@ -33,12 +33,12 @@ _COLUMN_TYPES = (
 def _sample_cell(name: str) -> Column:
     if name in _SAMPLE_PARSERS:
         return _SAMPLE_PARSERS[name](F.trim(name))
-    return text_or_null(F.col(name))
+    return text_or_null(column_named(name))
 
 
 def type_samples(sheet: DataFrame) -> DataFrame:
     """Type the sample sheet. An unreadable cell becomes null and never costs its row."""
-    cells = [name for name in SAMPLE_SHEET.names if name != "row_no"]
+    cells = [name for name in sheet.columns if name != "row_no"]
     return sheet.select("row_no", *(_sample_cell(name).alias(name) for name in cells))
 
 

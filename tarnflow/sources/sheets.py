@@ -7,11 +7,12 @@ files, or as ``csv-lines``: CSV with every row on a single line, which Spark can
 import csv
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tarnflow.functions.names import column_named, rename_columns, renamed, tidy_name, working_name
-from tarnflow.schemas import SAMPLE_SHEET
+from tarnflow.schemas import SAMPLE, SAMPLE_SHEET
 
 SHEET_FORMATS = ("csv", "csv-lines", "json", "parquet")
 
@@ -27,10 +28,6 @@ CSV_DIALECT = {
 # Headers may hold line breaks too. Together they end within this many lines.
 _HEADER_LINES = 20
 
-_SAMPLE_SHEET_FILE = StructType(
-    [StructField(field.name.replace("_", " "), field.dataType) for field in SAMPLE_SHEET]
-)
-
 
 @dataclass(frozen=True)
 class _CsvHead:
@@ -57,36 +54,54 @@ class _CsvHead:
         return options
 
 
-def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
+def _read_cells(
+    spark: SparkSession, path: str, file_format: str, declared: StructType
+) -> DataFrame:
+    """Read cells under tidied headers, in their declared types or else as text."""
     if file_format not in SHEET_FORMATS:
         raise ValueError(f"a sheet's format is one of {SHEET_FORMATS}, not {file_format!r}")
-    return spark.read.format(file_format.removesuffix("-lines")).option("mode", "FAILFAST")
-
+    reader = spark.read.option("mode", "FAILFAST")
+    types = {field.name: field.dataType for field in declared}
 
-def read_sample_sheet(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
-    """Read the sample sheet's cells under its declared schema.
-
-    The headers are the column names with spaces for underscores, in any case. A CSV file with
-    other headers, or a row with another number of cells, fails the read.
-    """
-    reader = _reader(spark, file_format).schema(_SAMPLE_SHEET_FILE)
-    if file_format.startswith("csv"):
-        options = _CsvHead.of(spark, path).options(file_format)
-        reader = reader.options(**options).option("enforceSchema", False)
-    return rename_columns(reader.load(path), working_name)
+    def type_of(header: str) -> DataType:
+        return types.get(working_name(header), StringType())
 
-
-def read_sheet(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
-    """Read any sheet as text cells under tidied headers, refusing headers that collide."""
-    reader = _reader(spark, file_format)
     if not file_format.startswith("csv"):
-        cells = rename_columns(reader.load(path), tidy_name)
-        return cells.select([column_named(name).cast("string") for name in cells.columns])
+        cells = rename_columns(reader.load(path, file_format, primitivesAsString=True), tidy_name)
+        return cells.select([column_named(name).cast(type_of(name)) for name in cells.columns])
 
     head = _CsvHead.of(spark, path)
     if not head.headers:
         raise ValueError(f"{path} has no headers")
     headers = [header or f"column {place}" for place, header in enumerate(head.headers, start=1)]
     names = renamed(headers, tidy_name)
-    schema = StructType([StructField(header, StringType()) for header in headers])
-    return reader.options(**head.options(file_format)).schema(schema).load(path).toDF(*names)
+    schema = StructType([StructField(header, type_of(header)) for header in headers])
+    return reader.options(**head.options(file_format)).schema(schema).csv(path).toDF(*names)
+
+
+def read_sheet(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+    """Read any sheet as text cells under tidied headers, refusing headers that collide.
+
+    A CSV file with other headers than the first, or a row with another number of cells, fails the
+    read.
+    """
+    return _read_cells(spark, path, file_format, StructType())
+
+
+def read_sample_sheet(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+    """Read the sample sheet under its declared schema, followed by any further columns as text.
+
+    Headers may come in any order and case, with spaces or dots for underscores. The ten columns of
+    a sample must be there. Without ``row_no``, the rows are numbered as they are read.
+    """
+    cells = rename_columns(_read_cells(spark, path, file_format, SAMPLE_SHEET), working_name)
+    # JSON has no headers, so it never names a column that is empty throughout.
+    required = ["site_id"] if file_format == "json" else SAMPLE.names
+    if lacking := [name for name in required if name not in cells.columns]:
+        raise ValueError(f"{path} lacks the columns {lacking}")
+    if "row_no" not in cells.columns:
+        cells = cells.withColumn("row_no", F.monotonically_increasing_id() + 1)
+    absent = [name for name in SAMPLE_SHEET.names if name not in cells.columns]
+    further = [column_named(name) for name in cells.columns if name not in SAMPLE_SHEET.names]
+    filled = cells.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+    return filled.select(*SAMPLE_SHEET.names, *further)

@@ -4,6 +4,7 @@ An output keeps its progress in a hidden folder inside its own, so the data and
 it holds always travel together.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from tarnflow.session import settings
 from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.storage import is_on_disk, prunable_timestamps
 
+log = logging.getLogger(__name__)
+
 _CORES_PER_STATE_PARTITION = 16
 _LEAST_STATE_PARTITIONS = 2
 _POLL_SECONDS = 0.5
@@ -61,6 +64,7 @@ class Output:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(interval))
+        log.info("starting the output to %s", self.path)
         with settings(spark, self._settings(spark)):
             return writer.start()
 
@@ -97,6 +101,13 @@ def print_view(aggregate: DataFrame, path: str) -> Output:
     return Output(aggregate.writeStream.outputMode("complete").format("console"), path, True)
 
 
+def _stop(query: StreamingQuery, path: str) -> None:
+    query.stop()
+    if log.isEnabledFor(logging.INFO):
+        sizes = [progress.numInputRows for progress in query.recentProgress]
+        log.info("stopped the output to %s; its latest deliveries held %d rows", path, sum(sizes))
+
+
 @contextmanager
 def running(
     spark: SparkSession, *outputs: Output, interval: timedelta | None = None
@@ -106,7 +117,7 @@ def running(
         queries = []
         for output in outputs:
             queries.append(output.start(spark, interval))
-            started.callback(queries[-1].stop)
+            started.callback(_stop, queries[-1], output.path)
         yield queries
 
 

@@ -34,7 +34,7 @@ def test_the_commands_chain_from_the_workbooks_to_a_version(spark, tmp_path, run
     for line in (
         "load-static @sites.csv @sites @methods.csv @methods",
         "publish @samples.csv @topic --batch-size 2 --start 2025-04-01",
-        "consume @topic @sites @methods @stream --once",
+        "consume @topic @sites @methods @stream --once --console",
         "compact @stream/archive @archive",
         "reprocess @archive @metrics --start 2025-04-01 --end 2025-04-01T00:00:05 --version-id v1",
         "reprocess-daily @archive @metrics --methods @methods --run-time 2025-04-03T01:00+02:00",
@@ -112,3 +112,10 @@ def test_any_query_runs_by_name(spark, run, tmp_path, small_data):
     assert run(f"query table_shapes {small_data} --output @shapes") == 0
     assert spark.read.parquet(f"{tmp_path}/shapes").count() == 3
     assert all(query.__doc__ for query in named_queries().values())
+
+
+def test_every_command_explains_itself(capsys):
+    for command in cli.COMMANDS:
+        with pytest.raises(SystemExit, match="0"):
+            cli.main([command.name, "--help"])
+        assert command.run.__doc__ in capsys.readouterr().out

@@ -4,7 +4,8 @@ from tarnflow.operators.samples import conflicting_values, current_samples
 from tarnflow.plans import curation
 from tarnflow.plans.curation import SplitReport
 from tarnflow.schemas import SAMPLE
-from tarnflow.sources.archive import read_archive
+from tarnflow.session import settings
+from tarnflow.sources.archive import read_archive, write_archive
 from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.storage import write_parquet
 from tests.building import INF, NAN, at, records, rows_of, sheet
@@ -101,6 +102,15 @@ def test_compaction_keeps_every_row_in_one_file_per_day(spark, tmp_path):
         curation.compact_archive(spark, source, source)
 
 
+def test_a_crowded_day_is_written_by_several_tasks(spark, tmp_path):
+    rows = [{"ingestion_timestamp": at(0), "batch_id": number} for number in range(8000)]
+    table = records(spark, *rows, {"ingestion_timestamp": at(24)}).repartition(8)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
+        write_archive(table, str(tmp_path))
+    assert len(list(tmp_path.glob("ingestion_day=2025-03-03/*.parquet"))) >= 4
+    assert len(list(tmp_path.glob("ingestion_day=2025-03-04/*.parquet"))) == 1
+
+
 def test_a_fingerprint_notices_moved_values_but_not_order(spark):
     first, second = {"site_id": "a"}, {"program_id": "a"}
     prints = [

@@ -2,12 +2,15 @@ import json
 
 import pytest
 
+from tarnflow.operators.cells import type_samples
 from tarnflow.plans import exploration, ingest
-from tarnflow.schemas import SAMPLE_SHEET
+from tarnflow.schemas import SAMPLE, SAMPLE_SHEET
 from tarnflow.session import settings
 from tarnflow.sources.archive import read_archive
 from tarnflow.sources.sheets import read_sample_sheet, read_sheet
+from tarnflow.sources.tables import read_table, table_path
 from tests.building import SAMPLE_HEADER, at, rows_of, write_csv, write_sample_sheet
+from tests.comparing import assert_same_table
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -33,9 +36,28 @@ def test_awkward_text_survives_conversion(spark, tmp_path, line_end):
     ids=["other_headers", "short_row"],
 )
 def test_conversion_fails_on_a_malformed_file(spark, tmp_path, lines):
-    source = write_csv(tmp_path / "sheet.csv", lines)
+    source = tmp_path / "sheet"
+    source.mkdir()
+    write_sample_sheet(source / "sound.csv", [{}])
+    write_csv(source / "malformed.csv", lines)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        ingest.convert_sample_sheet(spark, source, str(tmp_path / "archive"), at(0))
+        ingest.convert_sample_sheet(spark, str(source), str(tmp_path / "archive"), at(0))
+
+
+def test_a_sample_sheet_may_have_any_layout_that_holds_a_sample(spark, tmp_path):
+    headers = ["Water Temp.C", *(name.upper() for name in reversed(SAMPLE.names))]
+    lines = [headers, ["4.5", *"0123456789"], ["", *"abcdefghij"]]
+    sheet = read_sample_sheet(spark, write_csv(tmp_path / "wide.csv", lines))
+    assert sheet.columns == [*SAMPLE_SHEET.names, "water_temp_c"]
+    typed = rows_of(type_samples(sheet), "row_no", "site_id", "ph_lab", "water_temp_c")
+    assert typed == [(1, "9", 3.0, "4.5"), (2, "j", None, None)]
+    with pytest.raises(ValueError, match="lacks.*site_id"):
+        read_sample_sheet(spark, write_csv(tmp_path / "narrow.csv", [headers[:-1]]))
+
+
+def test_a_sheet_may_come_as_parquet(spark, small_data):
+    sheet = read_sample_sheet(spark, table_path(small_data, "sample_sheet"), "parquet")
+    assert_same_table(sheet, read_table(spark, small_data, "sample_sheet"))
 
 
 def test_one_file_of_single_line_rows_is_read_by_many_tasks(spark, tmp_path):
