@@ -1,4 +1,4 @@
-"""The declared layouts of samples, archive records, topic messages and the sample sheet."""
+"""The declared layouts of samples, records, messages, the sample sheet and the static tables."""
 
 from pyspark.sql.types import (
     BinaryType,
@@ -67,3 +67,27 @@ SAMPLE_SHEET = StructType(
         field_notes=StringType(),
     )
 )
+
+# The columns of the site catalog that the library works with. A site may be listed repeatedly.
+SITE = StructType(
+    _fields(
+        site_id=StringType(),
+        program_id=StringType(),
+        latdd=DoubleType(),
+        londd=DoubleType(),
+        site_elev=DoubleType(),
+        site_name=StringType(),
+        ecoregion_iii=StringType(),
+    )
+)
+
+# The method history. ``end_year`` is null or NaN while a method is in use.
+METHOD = StructType(
+    _fields(
+        program_id=StringType(),
+        parameter_name=StringType(),
+        start_year=LongType(),
+        end_year=DoubleType(),
+        method_name=StringType(),
+    )
+)

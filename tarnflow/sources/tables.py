@@ -10,13 +10,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tarnflow.functions.names import rename_columns, working_name
-from tarnflow.schemas import MESSAGE, RECORD, SAMPLE_SHEET
+from tarnflow.schemas import MESSAGE, METHOD, RECORD, SAMPLE_SHEET, SITE
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 
-_DECLARED = {"raw_samples": RECORD, "sample_messages": MESSAGE, "sample_sheet": SAMPLE_SHEET}
+_DECLARED = {
+    "raw_samples": RECORD,
+    "sample_messages": MESSAGE,
+    "sample_sheet": SAMPLE_SHEET,
+    "site_info": SITE,
+    "lab_methods": METHOD,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tarnflow.schemas import MESSAGE, RECORD, SAMPLE_SHEET
+from tarnflow.schemas import MESSAGE, METHOD, RECORD, SAMPLE_SHEET, SITE
 from tarnflow.sources.tables import small_table
 
 NAN = float("nan")
@@ -46,20 +46,12 @@ def sheet(spark: SparkSession, *rows: dict) -> DataFrame:
 
 def sites(spark: SparkSession, *rows: dict) -> DataFrame:
     """Return catalog rows."""
-    columns = (
-        "site_id string, program_id string, latdd double, londd double, site_elev double, "
-        "site_name string, ecoregion_iii string"
-    )
-    return _from_dicts(spark, rows, StructType.fromDDL(columns))
+    return _from_dicts(spark, rows, SITE)
 
 
 def methods(spark: SparkSession, *rows: dict) -> DataFrame:
     """Return method history rows."""
-    columns = (
-        "program_id string, parameter_name string, start_year bigint, end_year double, "
-        "method_name string"
-    )
-    return _from_dicts(spark, rows, StructType.fromDDL(columns))
+    return _from_dicts(spark, rows, METHOD)
 
 
 def messages(spark: SparkSession, *values, first_offset: int = 0) -> DataFrame:
