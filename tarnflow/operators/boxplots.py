@@ -19,6 +19,9 @@ _GROUP = ("waterbody_type", "measure_name")
 _FENCE_REACH = 1.5
 _FENCE_TOLERANCE = 1e-9
 
+# One task merges all partial sketches of a type, so their number must not grow with the input.
+_SKETCHES_PER_CORE = 2
+
 
 def _with_type(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("waterbody_type").isNotNull())
@@ -92,6 +95,7 @@ def approximate_quartiles(samples: DataFrame, rank_error: float = 0.001) -> Data
     quartiles = [F.col("quartiles")[place].alias(name) for place, name in enumerate(QUARTILES)]
     return (
         with_finite_measures(_with_type(samples))
+        .coalesce(_SKETCHES_PER_CORE * samples.sparkSession.sparkContext.defaultParallelism)
         .groupBy("waterbody_type")
         .agg(summaries.alias("measures"))
         .select("waterbody_type", F.inline("measures"))

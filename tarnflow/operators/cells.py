@@ -81,11 +81,11 @@ def infer_types(sheet: DataFrame) -> DataFrame:
         for parse, may_miss in _COLUMN_TYPES
     ]
     listed = sheet.select(F.posexplode(F.array(*cells)).alias("position", "cell"))
-    parsers = [text_or_null] * len(cells)
-    for position, fitting in listed.groupBy("position").agg(F.array(*fits)).collect():
-        if any(fitting):
-            parsers[position], _ = _COLUMN_TYPES[fitting.index(True)]
-    return sheet.select([parse(text) for parse, text in zip(parsers, cells)]).toDF(*sheet.columns)
+    first_fit = F.array_position(F.array(*fits, F.lit(True)), True) - 1
+    chosen = dict(listed.groupBy("position").agg(first_fit).collect())
+    parsers = [*(parse for parse, _ in _COLUMN_TYPES), text_or_null]
+    typed = [parsers[chosen.get(position, 0)](text) for position, text in enumerate(cells)]
+    return sheet.select(typed).toDF(*sheet.columns)
 
 
 def widen_numbers(table: DataFrame, *unchanged: str) -> DataFrame:

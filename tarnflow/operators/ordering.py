@@ -1,8 +1,8 @@
 """Running totals and quantiles over a whole table, without sorting it in one task.
 
 The order is cut into slices of about equal size. Each slice is run through on its own, and only
-its total is handed on to the slices after it. The input is read three times, so materialize one
-that is costly to compute.
+its total is handed on to the slices after it. Where the cuts fall never changes a result. The input
+is read several times, so materialize one that is costly to compute.
 """
 
 import math
@@ -19,15 +19,22 @@ _POSITION = "_position"
 
 # Several slices per partition even out the collisions of hashing slices to partitions.
 _SLICES_PER_PARTITION = 8
+_SAMPLED_PER_SLICE = 20
+
+
+def _cut_points(positions: DataFrame) -> list[float]:
+    """Choose where slices begin, from a sample that grows with the partitions and not the rows."""
+    slice_count = _SLICES_PER_PARTITION * shuffle_partitions(positions.sparkSession)
+    sample_size = _SAMPLED_PER_SLICE * slice_count
+    sample = positions.sample(sample_size / max(positions.count(), sample_size), seed=0)
+    in_order = sorted(position for (position,) in sample.collect())
+    return sorted(set(in_order[::_SAMPLED_PER_SLICE])) or [0.0]
 
 
 def _sliced(rows: DataFrame, column: str) -> DataFrame:
     """Number the slices by fixed cut points, so that a retried task slices in the same way."""
-    count = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     positioned = rows.withColumn(_POSITION, F.col(column).cast("double"))
-    shares = [step / count for step in range(1, count)]
-    cuts = positioned.approxQuantile(_POSITION, shares, relativeError=0.25 / count)
-    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+    splits = [-math.inf, *_cut_points(positioned.select(_POSITION)), math.inf]
     slicer = Bucketizer(splits=splits, inputCol=_POSITION, outputCol=_SLICE)
     return slicer.transform(positioned).drop(_POSITION)
 

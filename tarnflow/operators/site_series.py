@@ -96,11 +96,13 @@ def stuck_runs(samples: DataFrame, least_visits: int = 5) -> DataFrame:
     """
     in_order = Window.partitionBy("site_id", "measure_name").orderBy("sample_day")
     sole_value = F.when(F.col("least") == F.col("greatest"), F.col("least"))
+    extremes = per_measure(least=F.array_min, greatest=F.array_max)
     repeats = (sole_value == F.lag(sole_value).over(in_order)).eqNullSafe(True)
     return (
         _by_visit(with_finite_measures(samples))
-        .agg(per_measure(least=F.min, greatest=F.max).alias("measures"))
-        .select("site_id", "sample_day", F.inline("measures"))
+        .agg(*(F.array(F.min(measure), F.max(measure)).alias(measure) for measure in MEASURES))
+        .repartition("site_id")
+        .select("site_id", "sample_day", F.inline(extremes))
         .dropna(subset="least")
         .withColumn("starts_run", ~repeats)
         .withColumn("run_no", F.count_if("starts_run").over(in_order))

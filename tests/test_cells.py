@@ -77,3 +77,7 @@ def test_headers_become_names_unless_they_collide(spark):
     assert rename_columns(table.toDF("site id", "ph"), archive_name).columns == ["SITE_ID", "PH"]
     with pytest.raises(ValueError, match="collide"):
         rename_columns(table.toDF("site id", "SITE.ID"), tidy_name)
+
+
+def test_without_rows_the_first_type_fits(spark):
+    assert infer_types(small_table(spark, [], "name string")).dtypes == [("name", "bigint")]
