@@ -24,6 +24,7 @@ avg(ca_ueq_l) AS avg_calcium, avg(anc_ueq_l) AS avg_anc, count(*) AS sample_coun
 SITE_POSITIONS_SQL = """
 SELECT site_id, latdd, londd FROM site_info
 WHERE site_id IS NOT NULL AND latdd BETWEEN -90 AND 90 AND londd BETWEEN -180 AND 180
+    AND isfinite(latdd + londd)
 QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY latdd, londd) = 1
 """
 

@@ -96,12 +96,15 @@ window_start + INTERVAL 2 HOUR <= (SELECT max(ingestion_timestamp) FROM ({MESSAG
 
 # The records, and whether their hour was still open when their day's delivery came.
 _DELIVERED_BY_DAY_SQL = f"""
+WITH delivered AS (
+    SELECT *, (msg_timestamp >= '2025-03-30')::INT + (msg_timestamp >= '2025-03-31')::INT AS run
+    FROM ({MESSAGE_RECORDS_SQL})
+), runs AS (SELECT run, max(ingestion_timestamp) AS newest FROM delivered GROUP BY run)
 SELECT *, coalesce(
-    date_trunc('hour', ingestion_timestamp) + INTERVAL 2 HOUR > max(ingestion_timestamp) OVER (
-        ORDER BY (msg_timestamp >= '2025-03-30')::INT + (msg_timestamp >= '2025-03-31')::INT
-        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ), true) AS in_time
-FROM ({MESSAGE_RECORDS_SQL})
+    date_trunc('hour', ingestion_timestamp) + INTERVAL 2 HOUR
+        > (SELECT max(newest) FROM runs WHERE runs.run < delivered.run),
+    true) AS in_time
+FROM delivered
 """
 
 
