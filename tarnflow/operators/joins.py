@@ -5,7 +5,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from tarnflow.functions.names import column_named
 from tarnflow.session import shuffle_partitions
@@ -28,17 +36,25 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """Return about how many bytes a value takes in a row, its own slot included."""
+    if isinstance(kind, StructType):
+        content = sum((_value_bytes(value[part.name], part.dataType) for part in kind), F.lit(0))
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = _WORD_BYTES * F.array_size(value).cast("bigint")
+    elif isinstance(kind, (ArrayType, MapType)):
+        content = F.octet_length(F.to_json(value))
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    else:
+        content = F.lit(0)
+    return _WORD_BYTES + F.coalesce(content, F.lit(0)).cast("bigint")
+
+
 def measured_bytes(table: DataFrame) -> int:
     """Scan a table and return about how many bytes its rows take in memory."""
-    row_bytes = F.lit(_WORD_BYTES * (len(table.columns) + 1)).cast("bigint")
-    for field in table.schema:
-        value = column_named(field.name)
-        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            value = F.to_json(value)
-        elif not isinstance(field.dataType, (StringType, BinaryType)):
-            continue
-        row_bytes += F.coalesce(F.octet_length(value), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    values = (_value_bytes(column_named(field.name), field.dataType) for field in table.schema)
+    return table.agg(F.sum(sum(values, F.lit(_WORD_BYTES)))).first()[0] or 0
 
 
 def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
