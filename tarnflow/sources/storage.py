@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.session import T, run_together, settings
 
+_DRAFT = ".draft"
+
 
 def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system that holds a path, and the path as it knows it."""
@@ -67,7 +69,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a new, small text file that appears whole or not at all."""
-    draft = f"{path}.draft"
+    draft = path + _DRAFT
     system, location = locate(spark, draft)
     stream = system.create(location)
     try:
@@ -77,6 +79,15 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
+def list_notes(spark: SparkSession, path: str) -> list[str]:
+    """Return the sorted names of the finished notes in a folder; none if it is missing."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return []
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(name for name in names if not name.endswith(_DRAFT))
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """Return the content of a small text file, or None if there is none."""
     system, location = locate(spark, path)
