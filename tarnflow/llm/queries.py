@@ -4,14 +4,26 @@ The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``b
 (item_id, text) and ``pages`` (page_id, url, html).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.llm.decontamination import contamination
 from tarnflow.llm.dedup.minhash import near_duplicate_groups
 from tarnflow.llm.dedup.passages import repeated_passages
+from tarnflow.llm.quality.classifier import fit_quality_classifier
+from tarnflow.llm.quality.rules import fit_quality_rules
+from tarnflow.llm.tokens.bpe import encode_and_decode
+from tarnflow.llm.tokens.packing import read_packed, write_packed
+from tarnflow.llm.tokens.ranks import RankTokenizer
+from tarnflow.llm.tokens.vocabulary import tokenizer_file
+from tarnflow.llm.web.warc import archived_pages, read_warc, write_warc
+from tarnflow.sources.scratch import new_folder
 from tarnflow.sources.tables import read_table
 
+# The vocabularies that the queries use, in the folder that TOKENIZER_DIR names.
+WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the documents, dealt out to all cores if their files are too few to occupy them."""
@@ -20,6 +32,42 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
 
 
+def is_held_out() -> Column:
+    """Mark the third of the documents whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the labels of the documents that are not held out."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def token_digests(docs: DataFrame) -> DataFrame:
+    """Encode and decode documents; return their ``ids`` after the digests of both results."""
+    return encode_and_decode(docs, tokenizer_file(WORD_VOCABULARY)).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good prose, by a quadratic discriminant."""
+    docs = read_documents(spark, data_dir)
+    scored = fit_quality_classifier(docs, training_labels(spark, data_dir)).score(docs)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the fixed rules and the boosted trees keep it."""
+    docs = read_documents(spark, data_dir)
+    judged = fit_quality_rules(docs, training_labels(spark, data_dir)).judge(docs)
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "score")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which."""
     found = contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -42,3 +90,29 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that the corpus has had before."""
     return repeated_passages(read_documents(spark, data_dir))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
+    return token_digests(read_documents(spark, data_dir)).drop("ids")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences of 2048 tokens that all documents are packed into, as read from the shards."""
+    folder = new_folder(spark, "packed")
+    write_packed(read_documents(spark, data_dir), folder, RankTokenizer(tokenizer_file(BYTE_RANKS)))
+    return read_packed(spark, folder).select(
+        "doc_ids",
+        "doc_offsets",
+        "cu_seqlens",
+        F.element_at("cu_seqlens", -1).alias("n_tokens"),
+        F.sha2("input_ids", 256).alias("ids_sha256"),
+        F.sha2("position_ids", 256).alias("positions_sha256"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as read back from WARC archives in which equal payloads are stored once."""
+    folder = new_folder(spark, "warc")
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    return archived_pages(read_warc(spark, folder))
