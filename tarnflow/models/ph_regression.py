@@ -18,18 +18,18 @@ _FEATURES = (*_INPUTS, "buffering")
 # microequivalents per liter.
 _BUFFER_SCALE = 10.0
 
-# With fewer training rows the curved term would mostly fit noise.
-_LEAST_ROWS_FOR_CURVE = 100
+# The curved term is damped as if this many more rows had shown it to have no effect.
+_CURVE_PENALTY_ROWS = 5
 
 
 def _fit(training: DataFrame) -> Column:
     moments = Moments.from_row(training.agg(*moment_aggregates([*_FEATURES, "ph_lab"])).first())
     if moments.count == 0:
         return F.lit(None).cast("double")
-    features = _FEATURES if moments.count >= _LEAST_ROWS_FOR_CURVE else _INPUTS
-    used = slice(len(features))
-    weights = solve(moments.covariance[used, used], moments.covariance[used, -1])
-    estimate = linear_term(features, weights, moments.means[-1] - weights @ moments.means[used])
+    covariance = moments.covariance[:-1, :-1].copy()
+    covariance[-1, -1] *= 1 + _CURVE_PENALTY_ROWS / moments.count
+    weights = solve(covariance, moments.covariance[:-1, -1])
+    estimate = linear_term(_FEATURES, weights, moments.means[-1] - weights @ moments.means[:-1])
     lowest, highest = map(F.lit, PH_RANGE)
     return F.least(F.greatest(estimate, lowest), highest)
 

@@ -5,7 +5,7 @@ way to rank waters by acid sensitivity. The result is repeatable and never fits
 ranking, which MLlib's random starts could not promise.
 """
 
-import logging
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +17,9 @@ from tarnflow.operators.ordering import with_row_index
 from tarnflow.schemas import MEAN_NAMES
 from tarnflow.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 _MEANS = tuple(MEAN_NAMES.values())
 _SCORES = tuple(f"{name}_score" for name in _MEANS)
 _SETTLED_SHARE = 0.01
-_MOST_STEPS = 100
 
 # Means that spread less than this share of their level differ only by rounding.
 _CONSTANT_WITHIN = 1e-12
@@ -81,7 +78,10 @@ def _fit(sites: DataFrame, site_count: int, cluster_count: int) -> Column:
     centers = _starting_centers(sites, site_count, cluster_count)
     possible_count = sites.select(*_SCORES).distinct().limit(cluster_count).count()
     cluster = unassigned = F.lit(-1)
-    for _ in range(_MOST_STEPS):
+    visits = Counter()
+    # Every step improves the fit, so centers can keep coming back only through rounding.
+    while visits[repr(centers)] < 2:
+        visits[repr(centers)] += 1
         nearest = _nearest(centers)
         centers, moved = _step(sites, nearest, cluster)
         if moved <= _SETTLED_SHARE * site_count:
@@ -90,8 +90,7 @@ def _fit(sites: DataFrame, site_count: int, cluster_count: int) -> Column:
         if len(centers) < possible_count:
             centers.append(_farthest_site(sites, centers))
             cluster = unassigned
-    log.warning("the clusters did not settle in %d steps", _MOST_STEPS)
-    return nearest
+    raise ArithmeticError("the clusters go round in a circle instead of settling")
 
 
 def cluster_sites(samples: DataFrame, cluster_count: int = 5) -> DataFrame:

@@ -1,6 +1,6 @@
 """Learning the waterbody type from chemistry, by linear discriminant analysis."""
 
-import math
+from collections.abc import Iterable
 from datetime import datetime
 
 import numpy as np
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tarnflow.functions.measures import all_finite
 from tarnflow.functions.parsing import text_or_null
 from tarnflow.functions.times import instant, utc_year
-from tarnflow.models.covariance import Moments, linear_term, moment_aggregates, solve
+from tarnflow.models.covariance import moment_aggregates, solve
+from tarnflow.operators.joins import measured_bytes
 from tarnflow.schemas import MEASURES
 from tarnflow.sources.scratch import materialize
 
-# In hand-kept data, a label with a smaller share of the rows is a typing error rather than a type.
-_LEAST_TYPE_SHARE = 0.002
+# How much of the table of labels a task holds at once: some ten thousand labels.
+LABEL_BLOCK_BYTES = 2**20
 
 
 def _features() -> dict[str, Column]:
@@ -29,37 +30,57 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _fit(training: DataFrame) -> Column:
-    names = list(_features())
-    labels = materialize(training.groupBy("known_type").agg(*moment_aggregates(names)))
-    total, commonest = labels.agg(F.sum("count"), F.max(F.struct("count", "known_type"))).first()
-    if commonest is None:
-        return F.lit(None).cast("string")
-    is_type = F.col("count") >= _LEAST_TYPE_SHARE * total
-    chosen = labels.where(is_type | (F.col("known_type") == commonest["known_type"]))
-    types = {row["known_type"]: Moments.from_row(row) for row in sorted(chosen.collect())}
-    counts = [moments.count for moments in types.values()]
-    pooled = np.average([moments.covariance for moments in types.values()], 0, weights=counts)
-    scores = []
-    for moments in types.values():
-        weights = solve(pooled, moments.means)
-        intercept = math.log(moments.count / total) - weights @ moments.means / 2
-        scores.append(linear_term(names, weights, intercept))
-    ranked = F.arrays_zip(F.array(*scores), F.lit(list(types)).alias("label"))
-    return F.array_max(ranked)["label"]
-
-
-def classify_waterbody(samples: DataFrame, train_before: datetime) -> DataFrame:
+def _dot(array: Column, factors: Iterable[Column | float]) -> Column:
+    return sum(array[place] * factor for place, factor in enumerate(factors))
+
+
+def _discriminants(training: DataFrame) -> DataFrame:
+    """Return every label's ``weights`` and ``intercept``, collecting only the pooled covariance."""
+    size, count, means = len(_features()), F.col("count"), F.col("means")
+    labels = materialize(training.groupBy("known_type").agg(*moment_aggregates(list(_features()))))
+    entries = (F.col("covariance")[row][column] for row, column in np.ndindex(size, size))
+    pooled = labels.agg(*(F.sum(count * entry) / F.sum(count) for entry in entries)).first()
+    covariance = np.nan_to_num(np.array(pooled, float)).reshape(size, size)
+    weights = [_dot(means, solve(covariance, unit).tolist()) for unit in np.eye(size)]
+    intercept = F.log(count) - _dot(means, weights) / 2
+    terms = labels.select("known_type", F.array(*weights), intercept)
+    return terms.toDF("known_type", "weights", "intercept")
+
+
+def _with_best_label(samples: DataFrame, discriminants: DataFrame, block_bytes: int) -> DataFrame:
+    """Add the ``best`` score and label. The labels are measured, and take their turns in blocks."""
+
+    def scored(label: Column) -> Column:
+        score = label.intercept + _dot(label.weights, map(F.col, _features()))
+        return F.struct(score.alias("score"), label.known_type.alias("label"))
+
+    block_count = measured_bytes(discriminants) // block_bytes + 1
+    samples = samples.withColumn("best", F.lit(None).cast("struct<score: double, label: string>"))
+    for block in range(block_count):
+        labels = discriminants.where(F.pmod(F.xxhash64("known_type"), F.lit(block_count)) == block)
+        samples = (
+            (materialize(samples) if block else samples)
+            .withColumn("labels", labels.agg(F.collect_list(F.struct("*"))).scalar())
+            .withColumn("best", F.greatest("best", F.array_max(F.transform("labels", scored))))
+            .drop("labels")
+        )
+    return samples
+
+
+def classify_waterbody(
+    samples: DataFrame, train_before: datetime, block_bytes: int = LABEL_BLOCK_BYTES
+) -> DataFrame:
     """Train on the earlier samples that have a type, and add ``predicted_type`` to all others.
 
     Samples need a date and all four measures. ``known_type`` is the recorded type, trimmed and in
-    lower case. Training takes one pass.
+    lower case. Training takes one pass and fits every label, however rare.
     """
     usable = samples.where(F.col("date_smp").isNotNull() & all_finite()).withColumns(
         {"known_type": text_or_null(F.lower(F.trim("waterbody_type"))), **_features()}
     )
     trains = (F.col("date_smp") < instant(train_before)) & F.col("known_type").isNotNull()
-    prediction = _fit(usable.where(trains))
-    return usable.where(~trains).select(
-        "site_id", "date_smp", *MEASURES, "known_type", prediction.alias("predicted_type")
+    discriminants = _discriminants(usable.where(trains))
+    scored = _with_best_label(usable.where(~trains), discriminants, block_bytes)
+    return scored.select(
+        "site_id", "date_smp", *MEASURES, "known_type", F.col("best.label").alias("predicted_type")
     )

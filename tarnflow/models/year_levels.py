@@ -1,14 +1,14 @@
 """Annual pH of the network, freed from the changing mix of sites that were sampled.
 
 The model is ``mean pH of a site in a year = level of the year + offset of the site``. Spark
-eliminates the offsets, however many sites there are. One equation per calendar year is left, and
-those are solved directly.
+eliminates the offsets, however many sites there are. One equation per calendar year is left, with
+a term for each year that shares a site with it, and those are solved by conjugate gradients.
 """
 
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.operators.site_series import annual_site_means
@@ -17,49 +17,60 @@ from tarnflow.sources.tables import small_table
 
 _COLUMNS = "sample_year int, site_count bigint, plain_ph double, adjusted_ph double"
 
+# The levels are solved once no year's equation is off by more than this share of pH, per site.
+_RESIDUAL = 1e-14
 
-def _year_equations(samples: DataFrame) -> list[Row]:
-    """Return, in order of years, the terms of each year's normal equation."""
-    sites = materialize(
-        annual_site_means(samples)
-        .where(F.col("ph_lab").isNotNull())
-        .groupBy("site_id")
-        .agg(
-            F.collect_list(F.struct("sample_year", "ph_lab")).alias("cells"),
-            F.avg("ph_lab").alias("site_mean"),
-        )
-        .withColumn("years", F.col("cells.sample_year"))
-    )
-    years = sorted(year for (year,) in sites.select(F.explode("years")).distinct().collect())
-    if not years:
-        return []
-    shares = F.transform(
-        F.lit(years), lambda year: F.array_contains("years", year).cast("int") / F.size("years")
-    )
-    equations = (
-        sites.withColumn("shares", array_to_vector(shares))
-        .select("shares", "site_mean", F.inline("cells"))
-        .groupBy("sample_year")
-        .agg(
-            F.count("*").alias("site_count"),
-            F.avg("ph_lab").alias("plain_ph"),
-            F.sum(F.col("ph_lab") - F.col("site_mean")).alias("departure"),
-            Summarizer.sum(F.col("shares")).alias("overlap"),
-        )
+
+class _Overlap(NamedTuple):
+    """A sparse matrix: how much each year's sites weigh in each other year."""
+
+    row: np.ndarray
+    column: np.ndarray
+    share: np.ndarray
+
+
+def _overlap(sites: DataFrame, years: np.ndarray) -> _Overlap:
+    terms = (
+        sites.groupBy(F.sort_array("cells.sample_year").alias("years"))
+        .count()
+        .withColumn("share", F.col("count") / F.size("years"))
+        .withColumn("year", F.explode("years"))
+        .select("share", "year", F.explode("years").alias("other"))
+        .groupBy("year", "other")
+        .sum("share")
+        .toArrow()
     )
-    return sorted(equations.collect(), key=lambda row: row["sample_year"])
+    year, other, share = (column.to_numpy() for column in terms.columns)
+    return _Overlap(np.searchsorted(years, year), np.searchsorted(years, other), share)
+
+
+def _linked_sets(overlap: _Overlap, count: int) -> np.ndarray:
+    """Label each year with the first of the years that common sites connect it to."""
+    labels = np.arange(count)
+    while (labels[overlap.row] != labels[overlap.column]).any():
+        np.minimum.at(labels, overlap.row, labels[overlap.column])
+    return labels
+
 
+def _levels(overlap: _Overlap, counts: np.ndarray, plain: np.ndarray, departures: np.ndarray):
+    sets = _linked_sets(overlap, len(counts))
 
-def _linked_sets(linked: np.ndarray) -> list[np.ndarray]:
-    """Split the years into the sets that common sites connect, each as a mask."""
-    sets, unvisited = [], np.ones(len(linked), bool)
-    while unvisited.any():
-        members = linked[unvisited.argmax()]
-        while (grown := linked[members].any(axis=0)).sum() > members.sum():
-            members = grown
-        sets.append(members)
-        unvisited &= ~members
-    return sets
+    def set_mean(values: np.ndarray) -> np.ndarray:
+        return np.bincount(sets, counts * values)[sets] / np.bincount(sets, counts)[sets]
+
+    def departure_at(levels: np.ndarray) -> np.ndarray:
+        return counts * levels - np.bincount(overlap.row, overlap.share * levels[overlap.column])
+
+    # Every step has a weighted mean of zero within each set, which keeps the starting means.
+    levels = set_mean(plain)
+    direction = error = departures / counts - set_mean(departures / counts)
+    while np.abs(error).max() > _RESIDUAL * max(np.abs(plain).max(), 1):
+        size, response = counts @ error**2, departure_at(direction)
+        step = size / (direction @ response)
+        levels, error = levels + step * direction, error - step * response / counts
+        error -= set_mean(error)
+        direction = error + counts @ error**2 / size * direction
+    return levels
 
 
 def adjusted_annual_ph(samples: DataFrame) -> DataFrame:
@@ -68,16 +79,24 @@ def adjusted_annual_ph(samples: DataFrame) -> DataFrame:
     Within each set of connected years the offsets add up to zero over the site years, so the
     levels have the same weighted mean as the plain values.
     """
-    equations = _year_equations(samples)
-    counts, plain, departures = (
-        np.array([row[name] for row in equations], float)
-        for name in ("site_count", "plain_ph", "departure")
+    sites = materialize(
+        annual_site_means(samples)
+        .where(F.col("ph_lab").isNotNull())
+        .groupBy("site_id")
+        .agg(
+            F.collect_list(F.struct("sample_year", "ph_lab")).alias("cells"),
+            F.avg("ph_lab").alias("site_mean"),
+        )
+    )
+    equations = sorted(
+        sites.select("site_mean", F.inline("cells"))
+        .groupBy("sample_year")
+        .agg(F.count("*"), F.avg("ph_lab"), F.sum(F.col("ph_lab") - F.col("site_mean")))
+        .collect()
     )
-    overlap = np.array([row["overlap"].toArray() for row in equations])
-    levels = np.zeros(len(equations))
-    for members in _linked_sets(overlap > 0):
-        system = np.diag(counts[members]) - overlap[np.ix_(members, members)]
-        relative = np.append(0.0, np.linalg.solve(system[1:, 1:], departures[members][1:]))
-        levels[members] = relative + np.average(plain[members] - relative, weights=counts[members])
+    levels = []
+    if equations:
+        years, *terms = map(np.array, zip(*equations))
+        levels = _levels(_overlap(sites, years), *terms)
     rows = [(*row[:3], level) for row, level in zip(equations, levels)]
     return small_table(samples.sparkSession, rows, _COLUMNS)

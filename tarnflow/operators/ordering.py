@@ -13,32 +13,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.session import shuffle_partitions
+from tarnflow.sources.scratch import materialize
 
 _SLICE = "_slice"
 _POSITION = "_position"
+_CUTS = "_cuts"
 
 # Several slices per partition even out the collisions of hashing slices to partitions.
 _SLICES_PER_PARTITION = 8
 _SAMPLED_PER_SLICE = 20
 
 
-def _cut_points(positions: DataFrame) -> list[float]:
-    """Choose where slices begin, from a sample that grows with the partitions and not the rows."""
-    slice_count = _SLICES_PER_PARTITION * shuffle_partitions(positions.sparkSession)
+def _sampled(rows: DataFrame) -> DataFrame:
+    """Draw a sample to choose cut points from, which grows with the partitions and not the rows."""
+    slice_count = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sample_size = _SAMPLED_PER_SLICE * slice_count
-    sample = positions.sample(sample_size / max(positions.count(), sample_size), seed=0)
-    in_order = sorted(position for (position,) in sample.collect())
-    return sorted(set(in_order[::_SAMPLED_PER_SLICE])) or [0.0]
+    return rows.sample(sample_size / max(rows.count(), sample_size), seed=0)
 
 
-def _sliced(rows: DataFrame, column: str) -> DataFrame:
-    """Number the slices by fixed cut points, so that a retried task slices in the same way."""
+def _sliced_by_number(rows: DataFrame, column: str) -> DataFrame:
     positioned = rows.withColumn(_POSITION, F.col(column).cast("double"))
-    splits = [-math.inf, *_cut_points(positioned.select(_POSITION)), math.inf]
-    slicer = Bucketizer(splits=splits, inputCol=_POSITION, outputCol=_SLICE)
+    in_order = sorted(position for (position,) in _sampled(positioned.select(_POSITION)).collect())
+    cuts = sorted(set(in_order[::_SAMPLED_PER_SLICE])) or [0.0]
+    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=_POSITION, outputCol=_SLICE)
     return slicer.transform(positioned).drop(_POSITION)
 
 
+def _sliced_by_key(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    key = F.struct(*order)
+    every_so_many = F.filter(
+        F.sort_array(F.collect_list(key)), lambda _, place: place % _SAMPLED_PER_SLICE == 0
+    )
+    cuts = materialize(_sampled(rows.select(*order)).agg(every_so_many))
+    most_cuts = 2 * _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    halving_steps = [2**power for power in reversed(range(most_cuts.bit_length()))]
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(_CUTS, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    passed_cuts = F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+    return rows.withColumn(_CUTS, cuts.scalar()).withColumn(_SLICE, passed_cuts).drop(_CUTS)
+
+
+def _sliced(rows: DataFrame, *order: str) -> DataFrame:
+    """Number the slices by fixed cut points, so that a retried task slices in the same way."""
+    return _sliced_by_number(rows, *order) if len(order) == 1 else _sliced_by_key(rows, order)
+
+
 def _with_preceding(
     rows: DataFrame,
     values: Mapping[str, Column],
@@ -47,7 +68,7 @@ def _with_preceding(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    sliced = _sliced(rows, order[0])
+    sliced = _sliced(rows, *order)
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_slices = earlier.partitionBy(*by).orderBy(_SLICE)
     earlier_rows = earlier.partitionBy(*by, _SLICE).orderBy(*order)
@@ -72,7 +93,7 @@ def with_preceding_sums(
 ) -> DataFrame:
     """Add, per value, its sum over all earlier rows of the same ``by`` group; 0 in the first.
 
-    The first ``order`` column holds finite numbers or times; it and ``by`` are never null.
+    A single ``order`` column holds finite numbers or times; it and ``by`` are never null.
     """
 
     def add(carried: Column, within: Column) -> Column:

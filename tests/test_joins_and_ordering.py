@@ -72,6 +72,15 @@ def test_rows_are_numbered_by_further_columns_when_the_first_is_constant(spark,
     assert rows_of(numbered, "index", "name") == list(enumerate(names))
 
 
+def test_rows_that_share_the_first_order_column_are_ranked_by_several_tasks(spark):
+    table = spark.range(4000).select(F.lit(1.0).alias("level"), F.format_string("%04d", "id"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", LIMIT: "-1"}):
+        numbered = with_row_index(table.toDF("level", "name"), "index", ["level", "name"])
+        rows = numbered.withColumn("task", F.spark_partition_id()).collect()
+    assert all(row["index"] == int(row.name) for row in rows)
+    assert np.bincount([row.task for row in rows]).max() < 4000 / 3
+
+
 def test_quantiles_interpolate_across_slices_and_copies(spark):
     chance = random.Random(9)
     groups = {

@@ -1,3 +1,4 @@
+import math
 import random
 from datetime import datetime
 
@@ -58,6 +59,31 @@ def test_predicted_types_beat_the_commonest_on_later_samples(spark, medium_data,
     assert (held_out.known_type == held_out.predicted_type).mean() > commonest_share + 0.15
 
 
+@pytest.mark.parametrize("block_bytes", [2**20, 60], ids=["one block", "several"])
+def test_a_rare_type_is_learned_however_common_the_others(spark, block_bytes):
+    is_bog, is_later = F.col("id") < 60, F.col("id") % 6 == 0
+    table = spark.range(36_060).select(
+        F.lit("a").alias("site_id"),
+        F.when(is_later, datetime(2020, 6, 1)).otherwise(datetime(2010, 6, 1)).alias("date_smp"),
+        F.when(is_bog, "Bog").otherwise("Lake").alias("waterbody_type"),
+        *((F.when(is_bog, 4).otherwise(7) + F.rand(n)).alias(m) for n, m in enumerate(MEASURES)),
+    )
+    found = classify_waterbody(table, CUT, block_bytes).groupBy("known_type", "predicted_type")
+    assert rows_of(found.count()) == [("bog", "bog", 10), ("lake", "lake", 6000)]
+
+
+@pytest.mark.parametrize("count", [40, 99, 100])
+def test_ph_follows_the_buffering_curve_at_any_number_of_rows(spark, count):
+    def sample(year, capacity):
+        ph = 5.5 + math.asinh(capacity / 10) / 2
+        return {"date_smp": datetime(year, 6, 1), **dict(zip(MEASURES, (ph, 1.0, 1.0, capacity)))}
+
+    earlier = [sample(2010, capacity) for capacity in np.linspace(-100.0, 300.0, count)]
+    table = records(spark, *earlier, *(sample(2020, capacity) for capacity in (-50.0, 50.0, 150.0)))
+    low, middle, high = (ph for (ph,) in rows_of(predict_ph(table, CUT), "predicted_ph"))
+    assert middle - low > 2 * (high - middle)
+
+
 def test_later_labels_never_influence_a_model(spark, small_data):
     table = read_table(spark, small_data, "raw_samples")
     for model, label, wrong, result in (
