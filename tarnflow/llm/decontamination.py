@@ -98,7 +98,7 @@ def _agreeing(left: str, right: str) -> Column:
 def _match(docs: DataFrame, benchmark: DataFrame, rule: Winnowing) -> tuple[DataFrame, DataFrame]:
     """Return each document's ``n_words``, and the overlapping spans that it shares with items."""
     items = benchmark.select("item_id", "text")
-    lengths = describe_texts(items, lambda texts: {"n": Words(texts, ALPHANUMERIC).counts}, "n long")
+    lengths = describe_texts(items, lambda texts: {"n": Words(texts, ALPHANUMERIC).counts}, "n int")
     short = lengths.where(F.col("n").between(1, rule.window_words - 1)).select("n").distinct()
     windows = [rule.window_words, *(row.n for row in short.collect())]
 

@@ -26,26 +26,35 @@ from tarnflow.llm.support.words import Words
 
 PARITY_CELLS = 16
 
+_MOST_BAND_ROWS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are near copies, and how finely they are sketched.
 
     A pair of Jaccard similarity ``s`` shares no bucket with a chance of about
-    ``(1 - s ** band_rows) ** bands``: by default 4 in 100,000 at 0.85, and 2 in 100 million at 0.9.
-    Lower ``band_rows`` along with ``min_percent``.
+    ``(1 - s ** band_rows) ** bands``. The bands are made as selective as they can be while that
+    stays within ``miss_chance`` right at the threshold; above it, the chance falls steeply.
     """
 
-    min_percent: int = 85
+    min_percent: int = 80
     shingle_words: int = 5
     bands: int = 32
-    band_rows: int = 8
+    miss_chance: float = 1e-4
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_percent <= 100:
-            raise ValueError("the similarity must be from 1 to 100 percent")
-        if min(self.shingle_words, self.bands, self.band_rows) < 1:
-            raise ValueError("shingles and bands cannot be empty")
+        if not 0 < self.min_percent <= 100 or self.shingle_words < 1:
+            raise ValueError("the similarity is from 1 to 100 percent, over one word or more")
+        if not self.band_rows:
+            raise ValueError(f"{self.bands} bands would miss too many pairs of this similarity")
+
+    @property
+    def band_rows(self) -> int:
+        """How many values of a signature make a band."""
+        share = self.min_percent / 100
+        misses = ((1 - share**rows) ** self.bands for rows in range(1, _MOST_BAND_ROWS + 1))
+        return sum(miss <= self.miss_chance for miss in misses)
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +83,7 @@ def probing_order(bins: int) -> np.ndarray:
 
 
 def signatures(hashes: np.ndarray, sizes: np.ndarray, probes: np.ndarray) -> np.ndarray:
-    """Keep the least hash in each bin of the hash range; an empty bin copies the first it probes."""
+    """Keep the least hash in each bin of the hash range; an empty bin copies the first it finds."""
     bins = len(probes)
     owners, bin_of = owners_of(sizes), ((hashes >> 32) * bins >> 32).view(np.int64)
     least = run_starts(owners, bin_of)

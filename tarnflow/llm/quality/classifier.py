@@ -18,7 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.llm.quality.statistics import FEATURES, count_statistics, features, labelled_statistics
+from tarnflow.llm.quality.statistics import (
+    FEATURES,
+    count_statistics,
+    features,
+    labelled_statistics,
+)
 from tarnflow.llm.support.blocks import Columns, describe_texts, map_batches, text_blocks
 
 _DAMPING = 10

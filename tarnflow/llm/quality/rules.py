@@ -26,6 +26,8 @@ from tarnflow.llm.quality.statistics import (
 from tarnflow.llm.quality.trees import Boosting, Forest, fit_forest
 from tarnflow.llm.support.blocks import Columns, describe_texts
 
+_JUDGED = f"{COUNT_COLUMNS}, score double"
+
 MARKS_OF_JUNK = {
     "symbols_per_word": -1,
     "exclamations_per_word": -1,
@@ -54,7 +56,7 @@ class QualityRules:
         words = F.col("n_words")
         repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * words
         return (
-            describe_texts(docs.select("doc_id", "text"), describe, f"{COUNT_COLUMNS}, score double")
+            describe_texts(docs.select("doc_id", "text"), describe, _JUDGED)
             .withColumn("base_failed", (words < self.min_words) | repetitive)
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= 0.5))
         )

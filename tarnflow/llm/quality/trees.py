@@ -72,7 +72,7 @@ class _TreeGrower:
         """Return the feature, the last bin on the left and both sides' values; None for no gain."""
         bins, penalty = self.settings.bins, self.settings.penalty
         binned = self.binned[:, rows]
-        histograms = [[np.bincount(cells, term, bins) for cells in binned] for term in terms[:, rows]]
+        histograms = [[np.bincount(of, term, bins) for of in binned] for term in terms[:, rows]]
         left = np.cumsum(histograms, axis=2)
         gradient, curvature, count = np.stack([left, left[:, :, -1:] - left], axis=1)
         values = np.clip(-gradient / (curvature + penalty), *limits)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarnflow.llm.decontamination import contamination
 from tarnflow.llm.dedup.minhash import near_duplicate_groups
 from tarnflow.llm.dedup.passages import repeated_passages
+from tarnflow.llm.dedup.sketches import Similarity
 from tarnflow.llm.quality.classifier import fit_quality_classifier
 from tarnflow.llm.quality.rules import fit_quality_rules
 from tarnflow.llm.tokens.bpe import encode_and_decode
@@ -84,7 +85,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.85 over five-word shingles."""
-    return near_duplicate_groups(read_documents(spark, data_dir))
+    return near_duplicate_groups(read_documents(spark, data_dir), Similarity(min_percent=85))
 
 
 def passage_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def deletes(counts: DataFrame) -> DataFrame:
 
 
 def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Return the changes for documents whose count, source, language or tokenizer is now another."""
+    """Return the changes for documents whose count, source, language or tokenizer has changed."""
     return deletes(before).union(inserts(after))
 
 

@@ -85,7 +85,8 @@ def _write_shard(shard: Shard, folder_uri: str) -> Columns:
         for key, values in shard.items():
             member = zipfile.ZipInfo(f"{key}.npy")
             # The positions shrink a hundredfold, the ids hardly at all.
-            member.compress_type = zipfile.ZIP_STORED if key == "input_ids" else zipfile.ZIP_DEFLATED
+            if key != "input_ids":
+                member.compress_type = zipfile.ZIP_DEFLATED
             with archive.open(member, "w", force_zip64=True) as content:
                 np.save(content, values)
     return {

@@ -49,7 +49,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def _byte_letters() -> list[str]:
     """Return the character that spells each byte: itself if visible, else one from U+0100 on."""
     spare = map(chr, count(256))
-    return [char if char.isprintable() and char != " " else next(spare) for char in map(chr, range(256))]
+    latin = map(chr, range(256))
+    return [char if char.isprintable() and char != " " else next(spare) for char in latin]
 
 
 def _word_pattern(spec: dict) -> str:
@@ -107,7 +108,8 @@ class Vocabulary:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._symbols = [ids[letter] for letter in _byte_letters()]
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        listed = spec["model"]["merges"]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in listed)
         self.merges = MergeList(
             [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
             {ids[letter]: ids[letter + self._word_end] for letter in _byte_letters()},

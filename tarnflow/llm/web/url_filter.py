@@ -34,6 +34,12 @@ class UrlRule(NamedTuple):
     host: str
     path: str = "/"
 
+    @classmethod
+    def parse(cls, verdict: str, text: str) -> "UrlRule":
+        """Read a rule such as ``example.org/docs/``."""
+        host, _, path = text.partition("/")
+        return cls(verdict, host.lower(), f"/{path}")
+
     def __str__(self) -> str:
         return self.host + self.path
 

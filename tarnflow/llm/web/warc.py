@@ -31,7 +31,9 @@ from tarnflow.sources.scratch import materialize
 
 # The standard's name for a revisit of an identical payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 
 _RECORDS = "file string, offset bigint, headers map<string, string>, payload binary"
@@ -96,7 +98,8 @@ def write_warc(
     digest = F.unhex(F.sha1("payload")).alias("key")
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload).select("*", digest)
     with workspace(pages.sparkSession, "warc") as save:
-        digests = save(rows.where(F.length("payload") >= min_revisit_bytes).select("key", "page_id"))
+        large_enough = rows.where(F.length("payload") >= min_revisit_bytes)
+        digests = save(large_enough.select("key", "page_id"))
         originals = save(
             digests.groupBy("key")
             .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))

@@ -48,7 +48,8 @@ def test_any_text_gets_the_ids_of_the_library(name, text):
 
 @either_kind
 def test_every_character_of_the_latin_blocks(name):
-    assert_same_ids(name, " ".join(f"a{char}b {char}{char} 1{char}" for char in map(chr, range(0x400))))
+    in_context = (f"a{char}b {char}{char} 1{char}" for char in map(chr, range(0x400)))
+    assert_same_ids(name, " ".join(in_context))
 
 
 @either_kind
@@ -84,7 +85,8 @@ def test_random_merge_lists_stream_like_whole_words():
     for _ in range(150):
         rules = {}
         for merged in range(2, draw.randrange(3, 12)):
-            rules[draw.choice([p for p in product(range(merged), repeat=2) if p not in rules])] = merged
+            unused = [pair for pair in product(range(merged), repeat=2) if pair not in rules]
+            rules[draw.choice(unused)] = merged
         word = draw.choices([0, 1], k=400)
         whole = bytes(word)
         for pair, merged in rules.items():

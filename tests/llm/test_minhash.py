@@ -23,6 +23,8 @@ from tarnflow.sources.scratch import materialize
 from tarnflow.sources.tables import read_table, small_table
 from tests.llm.corpora import documents, prose, tuples, with_clashing_columns
 
+RULE = Similarity(min_percent=85)
+
 
 def shingles_of(text):
     words = (text or "").encode().lower().split()
@@ -53,21 +55,22 @@ def test_variants_of_a_missing_original_lose_no_link(spark, either_join):
     docs = documents(spark, [(n, edited(original, draw, draw.randint(1, 3))) for n in range(300)])
     expected = brute_force(tuples(docs))
     assert 20 < sum(kept for *_, kept in expected) < 280
-    assert tuples(near_duplicate_groups(docs)) == expected
+    assert tuples(near_duplicate_groups(docs, RULE)) == expected
 
 
 def test_the_threshold_is_inclusive_and_links_chain(spark):
     short, long = prose(1, 24), prose(2, 400)
     rows = [(1, short), (2, short[:21]), (3, prose(3, 24)), (4, prose(3, 24)[:20])]
     rows += [(100 - n, long[5 * n : 5 * n + 100]) for n in range(50)]
-    found = tuples(near_duplicate_groups(documents(spark, rows)), "doc_id", "component_id")
+    found = tuples(near_duplicate_groups(documents(spark, rows), RULE), "doc_id", "component_id")
     assert found == [(1, 1), (2, 1), (3, 3), (4, 4), *((n, 51) for n in range(51, 101))]
 
 
 def test_odd_rows(spark):
     long = prose(1, 150_000)
     rows = [(1, None), (2, None), (3, " \n"), (4, "Two  Words"), (4, "Two  Words"), (4, "other")]
-    rows += [(5, "two\twords"), (None, "two words"), (None, "É"), (6, "é"), (7, long), (8, long[9:])]
+    rows += [(5, "two\twords"), (None, "two words"), (None, "É"), (6, "é")]
+    rows += [(7, long), (8, long[9:])]
     docs = with_clashing_columns(documents(spark, rows))
     assert tuples(near_duplicate_groups(docs)) == [
         (None, 1, None, True),
@@ -86,6 +89,12 @@ def test_odd_rows(spark):
     assert [doc_id for doc_id, in tuples(kept, "doc_id")] == [None, 1, 2, 3, 4, 4, 6, 7]
 
 
+def test_bands_follow_the_threshold():
+    assert [Similarity(percent).band_rows for percent in (60, 80, 85)] == [2, 6, 8]
+    with pytest.raises(ValueError, match="bands"):
+        Similarity(min_percent=10)
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
@@ -110,7 +119,7 @@ def test_a_crowded_bucket_gives_one_edge_per_member(spark):
 def test_unlike_variants_of_one_template_are_never_paired(spark):
     template = prose(1, 100)
     docs = documents(spark, [(n, [*template, *prose(n + 2, 12, 10**9)]) for n in range(500)])
-    sets = full_sets(docs.selectExpr("doc_id AS node", "doc_id AS label", "text"), Similarity())
+    sets = full_sets(docs.selectExpr("doc_id AS node", "doc_id AS label", "text"), RULE)
     sets = materialize(sets.withColumn("size", F.size("shingles")))
     assert pairs_across_components(sets, 85, materialize).isEmpty()
 

@@ -67,7 +67,8 @@ def test_odd_rows_come_back_whole(spark, tmp_path):
     long = " ".join(prose(1, 50_000))
     rows = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id é"), (4, long)]
     folder = tmp_path / "with space"
-    manifest = write_packed(with_clashing_columns(documents(spark, rows)), str(folder), tokenizer(), 64)
+    docs = with_clashing_columns(documents(spark, rows))
+    manifest = write_packed(docs, str(folder), tokenizer(), sequence_length=64)
     shutil.copy(folder / manifest.first().shard, folder / "of-a-lost-task.npz")
 
     segments = defaultdict(list)

@@ -19,16 +19,20 @@ def staged(spark, docs, data_dir, folder):
 
 
 def test_each_stage_takes_out_its_own_cases(spark, small_data, tmp_path):
-    item = max((text for (text,) in tuples(read_table(spark, small_data, "benchmark"), "text")), key=len)
+    item = read_table(spark, small_data, "benchmark").first().text
     draw, syllables = np.random.default_rng(1), ["ba", "de", "fi", "go", "lu", "me", "ni", "ros"]
 
+    def word():
+        return "".join(draw.choice(syllables, draw.integers(1, 4)))
+
     def text(lines):
         """Made-up prose, in lines of one sentence."""
-        word = lambda: "".join(draw.choice(syllables, draw.integers(1, 4)))
-        return "\n".join(" ".join(word() for _ in range(25)).capitalize() + "." for _ in range(lines))
+        sentences = (" ".join(word() for _ in range(25)) for _ in range(lines))
+        return "\n".join(f"{sentence.capitalize()}." for sentence in sentences)
 
     original, passage, own = text(12), text(3), text(8)
-    rows = [(1, original), (1, original), (2, original + " More."), (3, text(8).replace(" ", "### "))]
+    junk = text(8).replace(" ", "### ")
+    rows = [(1, original), (1, original), (2, f"{original} More."), (3, junk)]
     rows += [(4, f"{text(8)}\n{passage}"), (5, f"{passage}\n{own}"), (6, f"{text(8)} {item}")]
     docs = with_clashing_columns(documents(spark, [*rows, (None, text(800))]))
 

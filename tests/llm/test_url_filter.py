@@ -27,7 +27,7 @@ def made_up_urls(seed, count):
 
 
 def test_the_longest_fitting_rule_wins_and_the_model_has_the_rest(spark):
-    rules = [UrlRule("allow", "org"), UrlRule("block", "a.org", "/x"), UrlRule("allow", "a.org", "/x")]
+    rules = [UrlRule("allow", "org"), *(UrlRule(way, "a.org", "/x") for way in ("block", "allow"))]
     cases = {
         "http://A.org/xy?q=/z": ("a.org", "/xy", "a.org/x", "block"),
         "http://b.a.org/x#top": ("b.a.org", "/x", "a.org/x", "block"),

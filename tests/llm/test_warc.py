@@ -55,7 +55,7 @@ def test_damage_is_never_passed_over(step):
 
 def test_odd_rows_and_revisits(spark, either_join, tmp_path):
     same, long = "<p>é\r\n\r\nWARC/1.1</p>", " ".join(prose(1, 200_000))
-    rows = [(1, "http://a/", same), (9, None, same), (9, None, same), (None, "http://b/\r\nX: y", same)]
+    rows = [(1, "http://a/", same), *[(9, None, same)] * 2, (None, "http://b/\r\nX: y", same)]
     rows += [(2, "http://c/", None), (3, "http://d/", ""), (4, "http://e/", long)]
     folder = str(tmp_path / "100% é")
     assert write_warc(pages(spark, rows), folder) == 7
