@@ -18,9 +18,6 @@ from tarnflow.sources.scratch import new_folder
 from tarnflow.sources.storage import store
 from tarnflow.sources.tables import read_table
 
-# A pair right at this threshold shares no bucket with a chance of 6 in 100,000.
-NEAR_COPIES = Similarity(min_percent=80, shingle_words=5, bands=32, band_rows=6)
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. It learns from the folder's labelled documents."""
@@ -30,7 +27,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies."""
-    return drop_near_duplicates(docs, NEAR_COPIES)
+    return drop_near_duplicates(docs, Similarity(min_percent=80, shingle_words=5))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
