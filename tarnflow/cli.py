@@ -18,11 +18,13 @@ COMMANDS = [
 ]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    commands: Sequence[Command] = COMMANDS, name: str = "tarnflow", description: str = __doc__
+) -> argparse.ArgumentParser:
     """Describe all commands and their arguments."""
-    parser = argparse.ArgumentParser(prog="tarnflow", description=__doc__)
+    parser = argparse.ArgumentParser(prog=name, description=description)
     choices = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in commands:
         choice = choices.add_parser(
             command.name,
             help=command.run.__doc__,
@@ -36,9 +38,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> int:
     """Run one command, and return the process's exit status."""
-    args = build_parser().parse_args(arguments)
+    args = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tarnflow").setLevel(logging.INFO)
     try:

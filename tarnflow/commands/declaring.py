@@ -44,6 +44,7 @@ def command(*arguments: Argument, details: str | None = None) -> Callable[[Run],
 
 
 ARCHIVE = argument("archive", "the raw archive's folder")
+HISTORY = argument("history", "the folder of the samples' revision history")
 SHEET = argument("sheet", "the exported sample sheet: a file or a folder of files")
 SHEET_FORMAT = argument("--format", "the sheets' file format", choices=SHEET_FORMATS, default="csv")
 SITES = argument("sites", "the stored site catalog")

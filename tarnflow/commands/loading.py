@@ -1,14 +1,17 @@
 """Commands that bring the workbooks in and curate the archive."""
 
 from argparse import Namespace
+from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.commands.declaring import (
     ARCHIVE,
+    HISTORY,
     RUN_TIME,
     SHEET,
     SHEET_FORMAT,
+    SITES,
     TARGET,
     TOPIC,
     argument,
@@ -16,15 +19,21 @@ from tarnflow.commands.declaring import (
     moment,
 )
 from tarnflow.functions.times import utc_now
-from tarnflow.operators.encoding import BATCH_SIZE
+from tarnflow.operators.decoding import decode_records
+from tarnflow.operators.encoding import BATCH_INTERVAL, BATCH_SIZE
 from tarnflow.plans import curation, ingest
-from tarnflow.plans.publish import publish_sheet
+from tarnflow.plans import publish as publishing
+from tarnflow.plans.release import release_dataset
+from tarnflow.schemas import MESSAGE
 from tarnflow.sources.archive import read_archive
+from tarnflow.sources.scratch import materialize
 from tarnflow.sources.sheets import read_sample_sheet
 from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.storage import check_apart
+from tarnflow.sources.tables import read_static
 from tarnflow.sources.topics import open_topic
 
+_BATCH_SIZE = argument("--batch-size", "records per message", type=int, default=BATCH_SIZE)
 _SAMPLE_TABLE = argument("table", "the folder of the table of current samples")
 _SET_ASIDE = argument("set_aside", "the folder for rows without a site or a date")
 
@@ -41,26 +50,55 @@ def convert(spark: SparkSession, args: Namespace) -> None:
     argument("site_target", "the folder for the site catalog"),
     argument("method_sheet", "the exported method sheet"),
     argument("method_target", "the folder for the method history"),
+    argument(
+        "--text-columns",
+        "columns that stay text even if they look like numbers",
+        nargs="*",
+        default=["site_id", "program_id"],
+    ),
     SHEET_FORMAT,
 )
 def load_static(spark: SparkSession, args: Namespace) -> None:
     """Load the site and method sheets into typed tables."""
     check_apart(spark, args.site_sheet, args.site_target, args.method_sheet, args.method_target)
     targets = {args.site_sheet: args.site_target, args.method_sheet: args.method_target}
-    ingest.load_static_tables(spark, targets, args.format)
+    ingest.load_static_tables(spark, targets, args.format, args.text_columns)
+
+
+def _sheet_to_send(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the sample sheet. Batching passes over it repeatedly, so text is kept parsed."""
+    sheet = read_sample_sheet(spark, args.sheet, args.format)
+    return sheet if args.format == "parquet" else materialize(sheet)
 
 
 @command(
     SHEET,
     TOPIC,
-    argument("--batch-size", "records per message", type=int, default=BATCH_SIZE),
+    _BATCH_SIZE,
     moment("--start", "the first message's stamp, by default now"),
+    argument("--interval-seconds", "between stamps: 10 after a --start, or else 0", type=float),
     SHEET_FORMAT,
 )
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Send the sample sheet to a topic once, as numbered JSON messages."""
-    sheet = read_sample_sheet(spark, args.sheet, args.format)
-    publish_sheet(sheet, open_topic(args.topic), args.start or utc_now(), args.batch_size)
+    """Send the sample sheet to a topic at once, as numbered JSON messages."""
+    interval = BATCH_INTERVAL if args.start else timedelta(0)
+    if args.interval_seconds is not None:
+        interval = timedelta(seconds=args.interval_seconds)
+    sheet, topic = _sheet_to_send(spark, args), open_topic(args.topic)
+    publishing.publish_sheet(sheet, topic, args.start or utc_now(), args.batch_size, interval)
+
+
+@command(
+    SHEET,
+    TOPIC,
+    _BATCH_SIZE,
+    argument("--pause-seconds", "the wait between two messages", type=float, default=10),
+    SHEET_FORMAT,
+)
+def publish_live(spark: SparkSession, args: Namespace) -> None:
+    """Feed the sample sheet to a topic at a pace, each message stamped as it is sent."""
+    sheet, pause = _sheet_to_send(spark, args), timedelta(seconds=args.pause_seconds)
+    publishing.publish_live(sheet, open_topic(args.topic), args.batch_size, pause)
 
 
 @command(
@@ -90,6 +128,29 @@ def merge_sheet(spark: SparkSession, args: Namespace) -> None:
     curation.merge_edition(sheet, SnapshotTable(spark, args.table), args.set_aside)
 
 
+@command(argument("records", "Parquet files with records"), HISTORY)
+def update_history(spark: SparkSession, args: Namespace) -> None:
+    """Add records to the revision history of their samples."""
+    check_apart(spark, args.records, args.history)
+    curation.update_history(read_archive(spark, args.records), SnapshotTable(spark, args.history))
+
+
+@command(
+    ARCHIVE,
+    SITES,
+    argument("releases", "the folder that holds the releases"),
+    argument("release_id", "the release to write"),
+    argument("--messages", "stored topic messages whose records are not archived yet"),
+)
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Write a data release: each valid sample once with its position, rejects and a manifest."""
+    records = read_archive(spark, args.archive)
+    if args.messages:
+        messages = spark.read.schema(MESSAGE).parquet(args.messages)
+        records = records.union(materialize(decode_records(messages)))
+    release_dataset(records, read_static(spark, args.sites), args.releases, args.release_id)
+
+
 @command(ARCHIVE, TARGET)
 def load_measurements(spark: SparkSession, args: Namespace) -> None:
     """Load an archive into the time-series table of measurements."""

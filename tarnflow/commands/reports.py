@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow import queries
 from tarnflow.commands.declaring import (
+    HISTORY,
     OUTPUT,
     SHEET,
     SHEET_FORMAT,
@@ -17,8 +18,11 @@ from tarnflow.commands.declaring import (
     TARGET,
     argument,
     command,
+    moment,
 )
+from tarnflow.operators.revisions import known_at
 from tarnflow.plans import exploration
+from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.storage import write_parquet
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -68,6 +72,12 @@ def explore(spark: SparkSession, args: Namespace) -> None:
     present(figures.orderBy("section", "item"), args)
 
 
+@command(HISTORY, moment("--at", "the moment to look back to", required=True), OUTPUT, SHOWN_ROWS)
+def samples_as_of(spark: SparkSession, args: Namespace) -> None:
+    """Give each sample's values as they were known at a past time."""
+    present(known_at(SnapshotTable(spark, args.history).read(), args.at), args)
+
+
 @command(
     argument("name", "one of the queries below", choices=sorted(named_queries()), metavar="name"),
     argument("data_dir", "the folder that holds the tables"),

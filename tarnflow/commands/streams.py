@@ -3,7 +3,7 @@
 from argparse import Namespace
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.commands.declaring import ARCHIVE, LATENESS, SITES, TARGET, TOPIC, argument, command
 from tarnflow.sources.archive import read_archive, stream_archive
@@ -26,6 +26,10 @@ _ARCHIVE_OUTPUTS = {
 }
 
 
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return open_topic(args.topic).subscribe(spark, args.target)
+
+
 def _run(spark: SparkSession, args: Namespace, output: Output) -> None:
     if args.once:
         catch_up(spark, output)
@@ -39,15 +43,23 @@ def _run(spark: SparkSession, args: Namespace, output: Output) -> None:
     argument("methods", "the stored method history"),
     argument("root", "the folder for the archive, the closed hours and the live view"),
     argument("--console", "also print the live view", action="store_true"),
+    argument("--max-lead-minutes", "hold records stamped longer after arrival", type=float),
     LATENESS,
     *_PACE,
 )
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Archive a topic's records, store its closed hours and keep a live view."""
     sites, methods = read_static(spark, args.sites), read_static(spark, args.methods)
-    messages = open_topic(args.topic).subscribe(spark)
-    lateness = timedelta(minutes=args.lateness_minutes)
-    job = SampleConsumer(messages, args.root, sites, methods, lateness, console=args.console)
+    lead = args.max_lead_minutes
+    job = SampleConsumer(
+        open_topic(args.topic).subscribe(spark, args.root),
+        args.root,
+        sites,
+        methods,
+        timedelta(minutes=args.lateness_minutes),
+        console=args.console,
+        max_lead=None if lead is None else timedelta(minutes=lead),
+    )
     if args.once:
         job.catch_up()
     else:
@@ -57,21 +69,21 @@ def consume(spark: SparkSession, args: Namespace) -> None:
 @command(TOPIC, TARGET, *_PACE)
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Keep a topic's messages that yield no record, with their bytes and the reason."""
-    messages = open_topic(args.topic).subscribe(spark)
+    messages = _messages(spark, args)
     _run(spark, args, feeds.quarantine_output(messages, args.target))
 
 
 @command(TOPIC, SITES, TARGET, *_PACE)
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Store a topic's records with their sites' catalog entries."""
-    messages, sites = open_topic(args.topic).subscribe(spark), read_static(spark, args.sites)
+    messages, sites = _messages(spark, args), read_static(spark, args.sites)
     _run(spark, args, feeds.site_enrichment_output(messages, sites, args.target))
 
 
 @command(TOPIC, ARCHIVE, TARGET, *_PACE)
 def alert(spark: SparkSession, args: Namespace) -> None:
     """Store a topic's values that lie far from their site's history in the archive."""
-    messages, history = open_topic(args.topic).subscribe(spark), read_archive(spark, args.archive)
+    messages, history = _messages(spark, args), read_archive(spark, args.archive)
     _run(spark, args, feeds.alerts_output(messages, history, args.target))
 
 

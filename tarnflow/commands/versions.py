@@ -21,8 +21,10 @@ from tarnflow.operators.metrics import HOUR_KEY
 from tarnflow.operators.reconciliation import compare_metrics, merged_view
 from tarnflow.plans.refresh import RefreshedMetrics, WorkingArchive
 from tarnflow.plans.reprocess import Reprocessor
+from tarnflow.plans.withdrawal import CorrectableArchive
 from tarnflow.sources.archive import read_archive
 from tarnflow.sources.snapshots import SnapshotTable
+from tarnflow.sources.storage import check_apart
 from tarnflow.sources.tables import read_static
 from tarnflow.sources.versions import VersionStore
 
@@ -59,12 +61,20 @@ def reprocess_daily(spark: SparkSession, args: Namespace) -> None:
     _reprocessor(spark, args).reprocess_daily(args.run_time or utc_now())
 
 
-@command(ARCHIVE, _CLOSED_HOURS, _ROOT, LATENESS, _VERSION_ID, *_WEIGHTS)
+@command(
+    ARCHIVE,
+    _CLOSED_HOURS,
+    _ROOT,
+    moment("--since", "the first hour to check, by default all"),
+    LATENESS,
+    _VERSION_ID,
+    *_WEIGHTS,
+)
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Recompute the hours that the consumer closed too early; give it the consumer's weights."""
     streamed = spark.read.parquet(args.closed_hours)
     lateness = timedelta(minutes=args.lateness_minutes)
-    _reprocessor(spark, args).repair(streamed, lateness, args.version_id)
+    _reprocessor(spark, args).repair(streamed, lateness, args.version_id, args.since)
 
 
 @command(
@@ -83,6 +93,19 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     stored.add(read_archive(spark, args.records), args.load_id)
 
 
+@command(
+    ARCHIVE,
+    argument("root", "the folder for a working copy, made the first time, and for its metrics"),
+    argument("batches", "Parquet files with the batch_id of each batch to withdraw"),
+)
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take batches out of a working copy of an archive, and correct the hours they went into."""
+    check_apart(spark, args.archive, args.root)
+    stored = CorrectableArchive(spark, args.root)
+    stored.initialize(read_archive(spark, args.archive))
+    stored.withdraw(read_static(spark, args.batches))
+
+
 @command(_ROOT, OUTPUT, SHOWN_ROWS)
 def versions(spark: SparkSession, args: Namespace) -> None:
     """List the stored metric versions."""

@@ -1,5 +1,6 @@
 """Giving types to the text cells of a workbook sheet."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tarnflow.functions.measures import finite
-from tarnflow.functions.names import column_named
+from tarnflow.functions.names import column_named, working_name
 from tarnflow.functions.parsing import (
     parse_decimal,
     parse_flag,
@@ -68,11 +69,12 @@ def type_site_positions(sheet: DataFrame) -> DataFrame:
     )
 
 
-def infer_types(sheet: DataFrame) -> DataFrame:
+def infer_types(sheet: DataFrame, text_columns: Collection[str] = ()) -> DataFrame:
     """Give each column the first type that fits all its cells; empty cells become null.
 
     The types are bigint, double, boolean, timestamp and, if none fits, string. Whole numbers with
-    missing cells become double, and flags with missing cells stay text.
+    missing cells become double, and flags with missing cells stay text. So do the ``text_columns``,
+    named in any case: ids such as ``007`` that only look like numbers.
     """
     cells = [column_named(name) for name in sheet.columns]
     cell = F.col("cell")
@@ -83,6 +85,8 @@ def infer_types(sheet: DataFrame) -> DataFrame:
     listed = sheet.select(F.posexplode(F.array(*cells)).alias("position", "cell"))
     first_fit = F.array_position(F.array(*fits, F.lit(True)), True) - 1
     chosen = dict(listed.groupBy("position").agg(first_fit).collect())
+    as_text = set(map(working_name, text_columns))
+    chosen |= {at: -1 for at, name in enumerate(sheet.columns) if working_name(name) in as_text}
     parsers = [*(parse for parse, _ in _COLUMN_TYPES), text_or_null]
     typed = [parsers[chosen.get(position, 0)](text) for position, text in enumerate(cells)]
     return sheet.select(typed).toDF(*sheet.columns)

@@ -1,7 +1,7 @@
 """Unpacking topic messages into typed records, in a batch or in a stream.
 
 A message is readable if it is UTF-8 JSON holding an array of objects or a single object. Bare
-``NaN`` and ``Infinity`` are accepted, because Python senders write them. A field of the wrong type
+``NaN`` is accepted, because Python senders write it for a missing value. A field of the wrong type
 becomes null and leaves its neighbors alone.
 """
 
@@ -31,9 +31,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _JSON_SPACE = " \t\r\n"
 
 # How a JSON value that is not a string looks once Spark has read it into a text field.
-_NOT_A_STRING = (
-    r'(?m)^(?:["\[{]|(?:true|false|NaN|[+-]?Infinity|-?(?:0|[1-9]\d*)(?:[.eE].*)?)$)'
-)
+_NOT_A_STRING = r'(?m)^(?:["\[{]|(?:true|false|NaN|-?(?:0|[1-9]\d*)(?:[.eE].*)?)$)'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def _json_name(column: str) -> str:
@@ -53,6 +52,18 @@ def _records_type(text_type: DataType) -> ArrayType:
     return ArrayType(StructType(fields))
 
 
+def _text(value: Column) -> Column:
+    """Return a message as text, or null if it is not UTF-8 or has an infinity outside a string.
+
+    Spark's reader admits ``INF`` and ``Infinity`` along with ``NaN``. Few messages hold those
+    letters at all, and only they are searched.
+    """
+    text = value.cast("string")
+    suspect = text.contains("INF") | text.contains("Infinity")
+    has_infinity = suspect & F.regexp_replace(text, _STRING, "").contains("I")
+    return F.when(~has_infinity, F.try_validate_utf8(text))
+
+
 def _framed(text: Column, end_mark: Column, element_type: DataType) -> Column:
     """Parse ``[text, end_mark]``.
 
@@ -65,13 +76,13 @@ def _framed(text: Column, end_mark: Column, element_type: DataType) -> Column:
 
 def _is_json(value: Column) -> Column:
     mark = F.xxhash64(value).cast("string")
-    parsed = _framed(F.try_validate_utf8(value.cast("string")), mark, StringType())
+    parsed = _framed(_text(value), mark, StringType())
     return F.slice(parsed, 2, 2).eqNullSafe(F.array(mark))
 
 
 def _records(value: Column) -> Column:
     """Return a message's records as an array, or null if it yields none."""
-    text = F.try_validate_utf8(value.cast("string"))
+    text = _text(value)
     lone = F.ltrim(value.cast("string"), F.lit(_JSON_SPACE)).startswith("{")
     array_text = F.when(lone, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     mark = F.xxhash64(value)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampType
 
+from tarnflow.functions.names import column_named
 from tarnflow.functions.times import in_micros, instant, shifted, utc_text
 from tarnflow.operators.cells import widen_numbers
 from tarnflow.operators.ordering import with_row_index
@@ -22,56 +23,63 @@ def _json_field(sample: Column, field: StructField) -> Column:
     return value.alias(field.name.upper())
 
 
-def encode_batches(
-    samples: DataFrame,
-    start: datetime,
-    batch_size: int = BATCH_SIZE,
-    interval: timedelta = BATCH_INTERVAL,
-) -> DataFrame:
-    """Cut samples into batches in ``row_no`` order, and write each as a JSON array.
-
-    Batches are numbered from 1 and stamped ``interval`` apart from ``start``; only the last may be
-    short. An object holds the sample's columns in upper case, and the batch's stamp and number.
-    """
+def cut_batches(samples: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Cut samples into batches in ``row_no`` order, numbered from 1; only the last may be short."""
     if batch_size < 1:
         raise ValueError(f"a batch holds at least one record, not {batch_size}")
-    fields = [field for field in samples.schema if field.name != "row_no"]
-    numbered = with_row_index(samples, "row_index", ["row_no"])
-    batches = (
-        widen_numbers(numbered, "row_no", "row_index")
+    cells = [column_named(name) for name in samples.columns if name != "row_no"]
+    return (
+        widen_numbers(with_row_index(samples, "row_index", ["row_no"]), "row_no", "row_index")
         .groupBy(F.expr(f"row_index div {batch_size:d} + 1").alias("batch_id"))
         .agg(
             F.min("row_no").alias("first_row_no"),
             F.max("row_no").alias("last_row_no"),
             F.count("*").alias("record_count"),
-            F.sort_array(
-                F.collect_list(F.struct("row_no", *(field.name for field in fields)))
-            ).alias("samples"),
+            F.sort_array(F.collect_list(F.struct("row_no", *cells))).alias("samples"),
         )
     )
-    elapsed = (F.col("batch_id") - 1) * in_micros(interval)
+
+
+def stamp_batches(batches: DataFrame, sent_at: Column) -> DataFrame:
+    """Write each batch as a JSON array, its ``payload``.
+
+    An object holds the sample's columns in upper case, and the batch's stamp and number. The stamp
+    has a fraction of a second only if that is not zero.
+    """
+    fields = batches.schema["samples"].dataType.elementType.fields[1:]
+    micros = F.pmod(F.unix_micros("sent_at"), F.lit(1_000_000))
+    fraction = F.when(micros > 0, F.format_string(".%06d", micros)).otherwise("")
 
     def record(sample: Column) -> Column:
-        return F.struct(
-            *(_json_field(sample, field) for field in fields),
-            utc_text("sent_at", "T").alias("ingestion_timestamp"),
-            "batch_id",
-        )
+        cells = (_json_field(sample, field) for field in fields)
+        return F.struct(*cells, "ingestion_timestamp", "batch_id")
 
     payload = F.to_json(F.transform("samples", record), {"ignoreNullFields": "false"})
     return (
-        batches.withColumn("sent_at", shifted(instant(start), elapsed))
+        batches.withColumn("sent_at", sent_at)
+        .withColumn("ingestion_timestamp", F.concat(utc_text("sent_at", "T"), fraction))
         .withColumn("payload", payload)
-        .drop("samples")
+        .drop("samples", "ingestion_timestamp")
     )
 
 
-def as_messages(batches: DataFrame) -> DataFrame:
+def encode_batches(
+    samples: DataFrame,
+    start: datetime,
+    batch_size: int = BATCH_SIZE,
+    interval: timedelta = BATCH_INTERVAL,
+) -> DataFrame:
+    """Cut samples into JSON batches that are stamped ``interval`` apart from ``start``."""
+    elapsed = (F.col("batch_id") - 1) * in_micros(interval)
+    return stamp_batches(cut_batches(samples, batch_size), shifted(instant(start), elapsed))
+
+
+def as_messages(batches: DataFrame, first_offset: int = 0) -> DataFrame:
     """Add the columns of a topic message to encoded batches, with the payload as UTF-8."""
     return batches.withColumns(
         {
             "partition_no": F.lit(0).cast("bigint"),
-            "msg_offset": F.col("batch_id") - 1,
+            "msg_offset": F.col("batch_id") - 1 + first_offset,
             "msg_timestamp": F.col("sent_at"),
             "msg_value": F.col("payload").cast("binary"),
         }

@@ -6,8 +6,9 @@ Metrics read no column of either table, and take the multiplier as a weight inst
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tarnflow.operators.joins import join_lookup
 from tarnflow.sources.scratch import materialize
@@ -19,6 +20,14 @@ SITE_POSITION = ("latdd", "londd", "site_elev")
 _WEIGHT_SALTS = 16
 
 
+def _comparable_key(records: DataFrame, table: DataFrame, key: str) -> Column:
+    """Return the table's key in the records' type. A number cannot be turned back into its text."""
+    wanted, stored = records.schema[key].dataType, table.schema[key].dataType
+    if isinstance(wanted, StringType) and not isinstance(stored, StringType):
+        raise TypeError(f"{key} is stored as {stored.simpleString()}; load it as a text column")
+    return F.col(key).cast(wanted).alias(key)
+
+
 def enrich(
     records: DataFrame, table: DataFrame, key: str, prefix: str, match_nulls: bool = False
 ) -> DataFrame:
@@ -29,7 +38,7 @@ def enrich(
     """
     taken = set(records.columns) - {key}
     table = table.withColumnsRenamed({name: prefix + name for name in taken & set(table.columns)})
-    table = table.withColumn(key, F.col(key).cast(records.schema[key].dataType))
+    table = table.withColumn(key, _comparable_key(records, table, key))
     added = [name for name in table.columns if name != key]
     if match_nulls:
         boxed = {"_key": F.struct(key)}
@@ -59,7 +68,7 @@ def with_weight(
     for table, key in ((sites, "site_id"), (methods, "program_id")):
         if table is None:
             continue
-        in_records_type = F.col(key).cast(records.schema[key].dataType).alias(key)
+        in_records_type = _comparable_key(records, table, key)
         listings = table.groupBy(in_records_type).agg(F.count("*").alias("listings"))
         repeated = listings.where(F.col("listings") > 1)
         if records.isStreaming:

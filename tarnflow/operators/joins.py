@@ -1,6 +1,5 @@
 """Joining many rows to a smaller table, when a single key may hold a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql.types import (
 )
 
 from tarnflow.functions.names import column_named
-from tarnflow.session import shuffle_partitions
+from tarnflow.session import shuffle_partitions, size_setting
 
 _PROBED_SHARE = 0.01
 _SALTS_PER_PARTITION = 8
@@ -31,9 +30,7 @@ _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
 def broadcast_limit(spark: SparkSession) -> int:
     """Return the session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:

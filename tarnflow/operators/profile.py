@@ -64,20 +64,21 @@ def missing_shares(counts: DataFrame) -> DataFrame:
 
 def distinct_summary(samples: DataFrame) -> DataFrame:
     """Count the distinct sites and programs, and the rows of every waterbody type, null too."""
-    counts = [
-        samples.select(
-            F.lit(kind).alias("kind"),
-            F.lit(None).cast("string").alias("label"),
-            F.count_distinct(column).alias("total"),
-        )
-        for kind, column in (("sites", "site_id"), ("programs", "program_id"))
-    ]
-    types = (
-        samples.groupBy(F.col("waterbody_type").alias("label"))
-        .agg(F.count("*").alias("total"))
-        .withColumn("kind", F.lit("waterbody_type"))
+    kinds = {"site_id": "sites", "program_id": "programs", "waterbody_type": "waterbody_type"}
+    is_type, value = F.col("kind") == "waterbody_type", F.col("value")
+    columns = [F.col(name).alias(kind) for name, kind in kinds.items()]
+    values = samples.unpivot([], columns, "kind", "value")
+    always_listed = samples.sparkSession.range(1).select(
+        F.explode(F.lit(["sites", "programs"])), F.lit(None), F.lit(0)
+    )
+    adds = F.when(is_type, F.col("count")).otherwise(value.isNotNull().cast("int"))
+    return (
+        values.groupBy("kind", "value")
+        .count()
+        .union(always_listed)
+        .groupBy("kind", F.when(is_type, value).alias("label"))
+        .agg(F.sum(adds).alias("total"))
     )
-    return reduce(DataFrame.unionByName, [*counts, types])
 
 
 def annual_summary(samples: DataFrame) -> DataFrame:

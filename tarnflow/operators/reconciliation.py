@@ -5,7 +5,7 @@ from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.times import HOUR_MICROS, in_micros, instant, shifted
@@ -56,24 +56,31 @@ def merged_view(versions: DataFrame, coverage: Sequence[Coverage], live: DataFra
     """Serve each hour from the newest version that covers all of it, or else from the live view.
 
     ``versions`` holds the rows of all versions with their ``version_id``; ``coverage`` lists them
-    newest first. An hour that its source has no rows for stays absent.
+    newest first. An hour that its source has no rows for stays absent. A sparse version covers
+    just the hours that it has rows for.
     """
-    owner = F.coalesce(
+    start, end, age = F.col("window_start"), F.col("window_end"), F.col("age")
+    live_age = F.lit(len(coverage))
+    range_owner = F.coalesce(
         *(
-            F.when(
-                (F.col("window_start") >= instant(version.start))
-                & (F.col("window_end") <= instant(version.end)),
-                version.version_id,
-            )
-            for version in coverage
+            F.when((start >= instant(version.start)) & (end <= instant(version.end)), place)
+            for place, version in enumerate(coverage)
+            if not version.sparse
         ),
-        F.lit(None).cast("string"),
+        live_age,
     )
+    ids = F.lit([version.version_id for version in coverage]).cast("array<string>")
+    version_age = F.array_position(ids, F.col("version_id")) - 1
     served = ("window_start", "window_end", "waterbody_type", *STATISTICS, "sample_count")
-    reprocessed = versions.where(owner == F.col("version_id"))
-    return reprocessed.select(F.col("version_id").alias("source_name"), *served).unionByName(
-        live.where(owner.isNull()).select(F.lit(LIVE).alias("source_name"), *served)
-    )
+    rows = versions.select("version_id", *served, version_age).toDF("source_name", *served, "age")
+    rows = rows.union(live.select(F.lit(LIVE), *served, live_age))
+
+    sparse_ages = [place for place, version in enumerate(coverage) if version.sparse]
+    rows = rows.where((age == range_owner) | (age.isin(sparse_ages) & (age < range_owner)))
+    if sparse_ages:
+        newest = F.min(age).over(Window.partitionBy(start))
+        rows = rows.withColumn("is_newest", age == newest).where("is_newest")
+    return rows.select("source_name", *served)
 
 
 def inconsistent_hours(streamed: DataFrame, records: DataFrame, lateness: timedelta) -> DataFrame:
@@ -83,11 +90,12 @@ def inconsistent_hours(streamed: DataFrame, records: DataFrame, lateness: timede
     were in the stream, and ``lateness`` be the stream's.
     """
     latest = F.max(F.unix_micros("ingestion_timestamp")).alias("latest")
-    summaries = materialize(hourly_summaries(records, latest))
+    metrics = hourly_summaries(records, latest).select(*HOUR_KEY, *metric_columns(), "latest")
+    summaries = materialize(metrics.select(*HOUR_KEY, "sample_count", "avg_ph", "latest"))
     newest = F.lit(summaries.agg(F.max("latest")).first()[0]).cast("bigint")
     open_for = HOUR_MICROS + in_micros(lateness)
     closed = summaries.where(shifted("window_start", open_for) <= F.timestamp_micros(newest))
-    both = _side_by_side("left", batch=closed.select(*HOUR_KEY, *metric_columns()), stream=streamed)
+    both = _side_by_side("left", batch=closed, stream=streamed)
     return both.select(
         *HOUR_KEY,
         F.coalesce("stream.sample_count", F.lit(0)).alias("stream_count"),

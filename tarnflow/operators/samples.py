@@ -9,7 +9,7 @@ from tarnflow.operators.joins import join_lookup
 from tarnflow.schemas import MEASURES, RECORD, SAMPLE, SAMPLE_KEY
 from tarnflow.sources.scratch import materialize
 
-_SAMPLE_VALUES = ("program_id", "waterbody_type", *MEASURES)
+SAMPLE_VALUES = ("program_id", "waterbody_type", *MEASURES)
 _SITE_STATE = ("date_smp", "ingestion_timestamp", *MEASURES)
 
 
@@ -18,8 +18,8 @@ def names_a_sample() -> Column:
     return F.col("site_id").isNotNull() & F.col("date_smp").isNotNull()
 
 
-def _key_hash() -> Column:
-    """Spark sorts by the first bytes of the first key, so this one spares most comparisons."""
+def sample_hash() -> Column:
+    """Hash a sample's key. As the first key of a sort, the hash spares most comparisons."""
     return F.xxhash64(*SAMPLE_KEY).alias("key_hash")
 
 
@@ -38,9 +38,9 @@ def current_samples(records: DataFrame) -> DataFrame:
     """
     return (
         with_finite_measures(records.where(names_a_sample()))
-        .groupBy(_key_hash(), *SAMPLE_KEY)
+        .groupBy(sample_hash(), *SAMPLE_KEY)
         .agg(
-            _highest("ingestion_timestamp", "batch_id", *_SAMPLE_VALUES),
+            _highest("ingestion_timestamp", "batch_id", *SAMPLE_VALUES),
             F.count("*").alias("copy_count"),
         )
         .select("*", "best.*")
@@ -54,7 +54,7 @@ def upsert_samples(current: DataFrame, edition: DataFrame) -> DataFrame:
     The sheet's last row for a sample replaces all its values, with nulls too. Nothing is deleted.
     """
     # Inside a struct nulls equal each other, in the key as well as in the values.
-    key, values = (_key_hash(), F.struct(*SAMPLE_KEY).alias("sample")), F.struct(*_SAMPLE_VALUES)
+    key, values = (sample_hash(), F.struct(*SAMPLE_KEY).alias("sample")), F.struct(*SAMPLE_VALUES)
     winners = (
         edition.where(names_a_sample())
         .groupBy(*key)
@@ -82,7 +82,7 @@ def conflicting_values(records: DataFrame) -> DataFrame:
     are shuffled in full; samples that share a hash are told apart in the second.
     """
     named = with_finite_measures(records.where(names_a_sample()))
-    hashed = named.select(*SAMPLE_KEY, *MEASURES, _key_hash())
+    hashed = named.select(*SAMPLE_KEY, *MEASURES, sample_hash())
     suspects = (
         hashed.groupBy("key_hash")
         .agg(F.greatest(*map(varies, MEASURES)).alias("conflicts"))

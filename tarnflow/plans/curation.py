@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from tarnflow.functions.measures import finite
 from tarnflow.functions.times import utc_year
 from tarnflow.operators.cells import type_samples
+from tarnflow.operators.revisions import dated_deliveries, revision_history
 from tarnflow.operators.samples import current_samples, names_a_sample, upsert_samples
 from tarnflow.operators.validation import split_valid
 from tarnflow.plans.accounting import RowsLostError, check_counts
-from tarnflow.schemas import MEASURES
+from tarnflow.schemas import SAMPLE_KEY, SHORT_NAMES
 from tarnflow.session import run_together
 from tarnflow.sources.archive import read_archive, write_archive
 from tarnflow.sources.scratch import materialize
-from tarnflow.sources.snapshots import SnapshotTable
+from tarnflow.sources.snapshots import SnapshotTable, by_period
 from tarnflow.sources.storage import (
     check_apart,
     store,
@@ -28,7 +29,8 @@ from tarnflow.sources.storage import (
 
 log = logging.getLogger(__name__)
 
-_MEASUREMENT_NAMES = dict(zip(MEASURES, ("ph", "sulfate", "calcium", "anc")))
+SAMPLE_PARTS = by_period("date_smp", days=365)
+
 _MEASUREMENT_SCHEMA = (
     "sample_time timestamp, site_id string, waterbody_type string, ph double, sulfate double, "
     "calcium double, anc double, batch_id bigint, sample_year int"
@@ -58,17 +60,33 @@ def validate(records: DataFrame, valid_path: str, quarantine_path: str) -> Split
     return _account("validated records", records, *write_together(records.sparkSession, writes))
 
 
-def deduplicate(records: DataFrame, table: SnapshotTable, set_aside_path: str) -> None:
+def deduplicate(
+    records: DataFrame, table: SnapshotTable, set_aside_path: str, part_by: str = SAMPLE_PARTS
+) -> None:
     """Publish the table of current samples, and set aside the records that name no sample."""
     write_parquet(records.where(~names_a_sample()), set_aside_path)
-    table.publish(current_samples(records))
+    table.publish(current_samples(records), part_by=part_by)
 
 
 def merge_edition(sheet: DataFrame, table: SnapshotTable, set_aside_path: str) -> None:
-    """Upsert an edition of the sample sheet into the table of current samples."""
+    """Upsert an edition of the sample sheet into the parts of the sample table that it touches."""
     edition = materialize(type_samples(sheet))
     write_parquet(edition.where(~names_a_sample()), set_aside_path)
-    table.publish(upsert_samples(table.read(), edition))
+    merge = partial(upsert_samples, edition=edition)
+    table.upsert(edition.where(names_a_sample()), SAMPLE_KEY, merge, {"merge_action": "kept"})
+
+
+def update_history(records: DataFrame, table: SnapshotTable, part_by: str = SAMPLE_PARTS) -> None:
+    """Add deliveries to the revision history of their samples, however late or often they come."""
+    if not table.exists():
+        table.publish(revision_history(records), part_by=part_by)
+        return
+    added = materialize(dated_deliveries(records))
+
+    def rebuild(stored: DataFrame) -> DataFrame:
+        return revision_history(dated_deliveries(stored).union(added))
+
+    table.upsert(added, SAMPLE_KEY, rebuild)
 
 
 def read_measurements(spark: SparkSession, path: str) -> DataFrame:
@@ -86,7 +104,7 @@ def load_measurements(records: DataFrame, path: str) -> SplitReport:
         F.col("date_smp").alias("sample_time"),
         "site_id",
         "waterbody_type",
-        *(finite(measure).alias(name) for measure, name in _MEASUREMENT_NAMES.items()),
+        *(finite(measure).alias(name) for measure, name in SHORT_NAMES.items()),
         "batch_id",
         utc_year("date_smp").alias("sample_year"),
     )

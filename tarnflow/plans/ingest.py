@@ -1,7 +1,7 @@
 """Loading the workbooks: the samples into a raw archive, the sites and methods into tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -30,12 +30,16 @@ def convert_sample_sheet(
 
 
 def load_static_table(
-    spark: SparkSession, source: str, target: str, file_format: str = "csv"
+    spark: SparkSession,
+    source: str,
+    target: str,
+    file_format: str = "csv",
+    text_columns: Collection[str] = (),
 ) -> TableReport:
     """Load any sheet into a table with tidied names and inferred types, and verify it."""
     try:
         check_apart(spark, source, target)
-        write_parquet(infer_types(read_sheet(spark, source, file_format)), target)
+        write_parquet(infer_types(read_sheet(spark, source, file_format), text_columns), target)
         return verify_table(spark, target)
     except Exception as error:
         log.error("cannot load %s: %s", source, error)
@@ -43,11 +47,14 @@ def load_static_table(
 
 
 def load_static_tables(
-    spark: SparkSession, targets: Mapping[str, str], file_format: str = "csv"
+    spark: SparkSession,
+    targets: Mapping[str, str],
+    file_format: str = "csv",
+    text_columns: Collection[str] = (),
 ) -> list[TableReport]:
     """Load each source sheet into its target. All are tried; the job fails if any of them does."""
     loads = [
-        partial(load_static_table, spark, source, target, file_format)
+        partial(load_static_table, spark, source, target, file_format, text_columns)
         for source, target in targets.items()
     ]
     return write_together(spark, loads)

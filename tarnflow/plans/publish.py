@@ -1,17 +1,28 @@
 """Publishing the sample sheet to a topic, and following it from there into a metrics version."""
 
 import logging
+import time
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tarnflow.functions.times import instant, utc_now
 from tarnflow.operators.cells import type_samples
-from tarnflow.operators.encoding import BATCH_INTERVAL, BATCH_SIZE, as_messages, encode_batches
+from tarnflow.operators.encoding import (
+    BATCH_INTERVAL,
+    BATCH_SIZE,
+    as_messages,
+    cut_batches,
+    encode_batches,
+    stamp_batches,
+)
 from tarnflow.plans.accounting import check_counts, observed_counts
 from tarnflow.plans.reprocess import Reprocessor, ReprocessReport
 from tarnflow.sources.archive import read_archive
+from tarnflow.sources.scratch import temporary_folder
+from tarnflow.sources.storage import write_by_period
 from tarnflow.sources.topics import FolderTopic, Topic
 from tarnflow.sources.versions import VersionStore
 from tarnflow.streaming.consumer import archive_output
@@ -19,6 +30,9 @@ from tarnflow.streaming.outputs import catch_up
 
 log = logging.getLogger(__name__)
 
+# Batches wait in folders of this many, so that sending one opens only its own.
+_BATCHES_PER_SHELF = 100_000
+
 
 @dataclass(frozen=True)
 class PublishReport:
@@ -28,12 +42,28 @@ class PublishReport:
     batch_count: int
 
 
+@dataclass(frozen=True)
+class FeedReport(PublishReport):
+    """How much was sent, and the clock before the first message and after the last."""
+
+    started: datetime
+    ended: datetime
+
+
 def publish_sheet(
-    sheet: DataFrame, topic: Topic, start: datetime, batch_size: int = BATCH_SIZE
+    sheet: DataFrame,
+    topic: Topic,
+    start: datetime,
+    batch_size: int = BATCH_SIZE,
+    interval: timedelta = BATCH_INTERVAL,
 ) -> PublishReport:
-    """Type the sheet's cells and send all its rows once, as numbered JSON messages."""
-    sent = Observation()
-    messages = as_messages(encode_batches(type_samples(sheet), start, batch_size)).observe(
+    """Type the sheet's cells and send all its rows at once, as numbered JSON messages.
+
+    They are stamped ``interval`` apart from ``start``. Stamps beyond the present make a running
+    consumer close its hours early, so feed one by ``publish_live`` instead.
+    """
+    batches, sent = encode_batches(type_samples(sheet), start, batch_size, interval), Observation()
+    messages = as_messages(batches, topic.next_offset(sheet.sparkSession)).observe(
         sent, F.sum("record_count").alias("records"), F.count("*").alias("batches")
     )
     topic.send(messages)
@@ -42,6 +72,42 @@ def publish_sheet(
     return report
 
 
+def _clock_from(earliest: datetime) -> datetime:
+    """Wait until the clock has reached a time, and return what it shows then."""
+    while (now := utc_now()) < earliest:
+        time.sleep((earliest - now).total_seconds())
+    return now
+
+
+def publish_live(
+    sheet: DataFrame, topic: Topic, batch_size: int = BATCH_SIZE, pause: timedelta = BATCH_INTERVAL
+) -> FeedReport:
+    """Send the sheet's rows once, with a pause between batches, each stamped as it is sent.
+
+    Without a pause, all batches leave together from all executors and share one stamp.
+    """
+    spark = sheet.sparkSession
+    with temporary_folder(spark, "outbox") as outbox:
+        cut = cut_batches(type_samples(sheet), batch_size)
+        shelved = cut.withColumn("shelf", F.expr(f"batch_id div {_BATCHES_PER_SHELF}"))
+        write_by_period(shelved, outbox, "shelf")
+        batches = spark.read.schema(shelved.schema).parquet(outbox)
+        counts = batches.agg(F.sum("record_count"), F.count("*")).fillna(0).first()
+        one_by_one = (
+            batches.where(f"shelf = {number // _BATCHES_PER_SHELF} AND batch_id = {number}")
+            for number in range(1, counts[1] + 1)
+        )
+        first_offset = topic.next_offset(spark)
+        started = due = utc_now()
+        for leaving in one_by_one if pause else [batches]:
+            sent_at = _clock_from(due)
+            stamped = stamp_batches(leaving.drop("shelf"), instant(sent_at))
+            topic.send(as_messages(stamped, first_offset))
+            due = sent_at + pause
+    log.info("sent %d records in %d batches to %s", *counts, topic)
+    return FeedReport(*counts, started, utc_now())
+
+
 def sheet_to_version(
     sheet: DataFrame,
     methods: DataFrame,

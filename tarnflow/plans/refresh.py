@@ -6,13 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.functions.times import hour_start
 from tarnflow.operators.metrics import hourly_metrics
 from tarnflow.sources.archive import Spans, read_archive, read_spans, touched_spans, write_archive
-from tarnflow.sources.snapshots import SnapshotTable
+from tarnflow.sources.snapshots import SnapshotTable, by_period
 from tarnflow.sources.storage import check_apart, exists
 from tarnflow.sources.versions import checked_id
 
+METRIC_PARTS = by_period("window_start", days=30)
+
 
 @dataclass(frozen=True)
 class WorkingArchive:
@@ -61,17 +62,11 @@ class RefreshedMetrics:
     def initialize(self) -> None:
         """Compute the table from the whole archive."""
         metrics = hourly_metrics(self.archive.read())
-        self.table.publish(metrics.withColumn("refreshed", F.lit(False)))
+        self.table.publish(metrics.withColumn("refreshed", F.lit(False)), part_by=METRIC_PARTS)
 
     def add(self, records: DataFrame, load_id: str) -> None:
         """Archive more records, and replace the hours they touch, marked as ``refreshed``."""
         added = self.archive.append(records, load_id).dropna(subset="ingestion_timestamp")
-        touched = added.select(hour_start("ingestion_timestamp").alias("window_start")).distinct()
-        recomputed = hourly_metrics(self.archive.read_spans(touched_spans(added)))
-        replaced = recomputed.join(touched, "window_start", "left_semi")
-        kept = self.table.read().join(touched, "window_start", "left_anti")
-        self.table.publish(
-            replaced.withColumn("refreshed", F.lit(True)).unionByName(
-                kept.withColumn("refreshed", F.lit(False))
-            )
-        )
+        spans = touched_spans(added)
+        fresh = hourly_metrics(self.archive.read_spans(spans)).withColumn("refreshed", F.lit(True))
+        self.table.upsert(spans.hours, ["window_start"], lambda _: fresh, {"refreshed": False})

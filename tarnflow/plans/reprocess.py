@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
@@ -12,7 +12,13 @@ from tarnflow.operators.enrichment import with_weight
 from tarnflow.operators.metrics import hourly_metrics
 from tarnflow.operators.reconciliation import inconsistent_hours
 from tarnflow.plans.accounting import observed_counts
-from tarnflow.sources.archive import probe_archive, read_archive, read_range
+from tarnflow.sources.archive import (
+    probe_archive,
+    read_archive,
+    read_range,
+    read_spans,
+    touched_spans,
+)
 from tarnflow.sources.tables import PREVIEW_ROWS
 from tarnflow.sources.versions import VersionStore
 
@@ -32,6 +38,12 @@ class ReprocessReport:
     preview: list[Row]
 
 
+def _named(version_id: str | None, run_time: datetime | None = None) -> str:
+    if version_id is None:
+        return f"reprocessed_{as_utc(run_time or utc_now()):%Y%m%d_%H%M%S}"
+    return version_id
+
+
 @dataclass(frozen=True)
 class Reprocessor:
     """Writes versions from one archive.
@@ -66,10 +78,19 @@ class Reprocessor:
         if not probe.has_data:
             log.warning("no data to reprocess: %s is %s", self.archive, probe.status)
             return None
-        if version_id is None:
-            version_id = f"reprocessed_{as_utc(run_time or utc_now()):%Y%m%d_%H%M%S}"
+        records = read_range(spark, self.archive, start, end)
+        return self._write(records, probe.row_count, _named(version_id, run_time), start, end)
 
-        records = with_weight(read_range(spark, self.archive, start, end), self.sites, self.methods)
+    def _write(
+        self,
+        records: DataFrame,
+        archived_count: int,
+        version_id: str,
+        start: datetime,
+        end: datetime,
+        sparse: bool = False,
+    ) -> ReprocessReport:
+        records = with_weight(records, self.sites, self.methods)
         # Observed on the written rows, the counts need no further scan, and stay exact even if an
         # earlier stage is run again after the loss of an executor.
         counts = Observation()
@@ -79,9 +100,9 @@ class Reprocessor:
             F.sum("sample_count").alias("enriched"),
             F.count("*").alias("written"),
         )
-        path = self.versions.write(metrics.drop("record_count"), version_id, start, end)
+        path = self.versions.write(metrics.drop("record_count"), version_id, start, end, sparse)
 
-        stage_counts = dict(zip(STAGES, [probe.row_count, *observed_counts(counts, *STAGES[1:])]))
+        stage_counts = dict(zip(STAGES, [archived_count, *observed_counts(counts, *STAGES[1:])]))
         preview = self.versions.read(version_id).take(PREVIEW_ROWS)
         log.info("wrote %s; rows per stage: %s", path, stage_counts)
         for row in preview:
@@ -94,20 +115,29 @@ class Reprocessor:
         return self.reprocess(run_time - DAILY_SPAN, run_time, f"daily_{as_utc(run_time):%Y%m%d}")
 
     def repair(
-        self, streamed: DataFrame, lateness: timedelta, version_id: str | None = None
+        self,
+        streamed: DataFrame,
+        lateness: timedelta,
+        version_id: str | None = None,
+        since: datetime | None = None,
     ) -> ReprocessReport | None:
-        """Recompute from the first to the last hour that a stream closed before it had all records.
+        """Recompute just the hours that a stream closed before it had all their records.
 
-        The stream must have used this archive, these weights and this lateness. Nothing is written
-        if all its closed hours agree with the archive.
+        The stream must have used this archive, these weights and this lateness. With ``since``,
+        earlier hours are not even counted. Nothing is written if all closed hours agree.
         """
-        archived = read_archive(self.versions.spark, self.archive)
-        records = with_weight(archived, self.sites, self.methods)
-        second = F.unix_seconds("window_start")
-        span = inconsistent_hours(streamed, records, lateness).agg(F.min(second), F.max(second))
-        first, last = span.first()
-        if first is None:
+        spark = self.versions.spark
+        archived = read_archive(spark, self.archive)
+        if since is not None:
+            whole_hour = as_utc(since).replace(minute=0, second=0, microsecond=0)
+            archived = read_range(spark, self.archive, whole_hour, datetime.max)
+        weighted = with_weight(archived, self.sites, self.methods)
+        wrong = inconsistent_hours(streamed, weighted, lateness)
+        spans = touched_spans(wrong.select(F.col("window_start").alias("ingestion_timestamp")))
+        if not spans.days:
             log.info("all closed hours agree with %s", self.archive)
             return None
-        start, last_start = (datetime.fromtimestamp(hour, timezone.utc) for hour in (first, last))
-        return self.reprocess(start, last_start + timedelta(hours=1), version_id)
+        start = datetime.combine(min(spans.days), time.min)
+        end = datetime.combine(max(spans.days), time.max)
+        records = read_spans(spark, self.archive, spans)
+        return self._write(records, archived.count(), _named(version_id), start, end, sparse=True)

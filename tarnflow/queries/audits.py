@@ -2,10 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnflow.operators import catalog_audits, cells, lab_methods, samples
-from tarnflow.queries.shared_sql import MEASURE_VALUES_SQL, TYPED_SHEET_SQL, decimal_of
+from tarnflow.operators import catalog_audits, cells, lab_methods, quality_control, samples
+from tarnflow.operators.decoding import decode_records
+from tarnflow.queries.shared_sql import (
+    BARE_RECORDS_SQL,
+    FINITE_SAMPLES_SQL,
+    MEASURE_VALUES_SQL,
+    TYPED_SHEET_SQL,
+    decimal_of,
+)
 from tarnflow.schemas import MEASURES
-from tarnflow.sources.tables import read_table
+from tarnflow.sources.tables import read_table, spread
 
 
 def sheet_cell_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,3 +223,58 @@ WHERE EXISTS (
 )
 GROUP BY program_id, measure_name, change_year
 """
+
+
+def field_duplicate_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each program's field duplicates agree with the regular samples of their visits.
+
+    A trend or a difference between sites that is smaller than this precision means nothing.
+    """
+    return quality_control.duplicate_precision(read_table(spark, data_dir, "raw_samples"))
+
+
+FIELD_DUPLICATE_PRECISION_SQL = f"""
+WITH visits AS (
+    SELECT program_id, site_id, date_smp, measure_name,
+        avg(DISTINCT measure_value) FILTER (sample_type = 'Field duplicate')
+            - avg(DISTINCT measure_value) FILTER (sample_type IS DISTINCT FROM 'Field duplicate')
+            AS difference
+    FROM ({MEASURE_VALUES_SQL}) WHERE site_id IS NOT NULL AND date_smp IS NOT NULL GROUP BY ALL
+)
+SELECT program_id, measure_name, count(*) AS pair_count, avg(difference) AS mean_difference,
+    median(abs(difference)) AS median_abs_difference,
+    sqrt(sum(difference * difference) / (2 * count(*))) AS precision_sd
+FROM visits WHERE difference IS NOT NULL GROUP BY ALL
+"""
+
+
+def incoming_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each program's values in the topic are distributed like its archived ones.
+
+    A changed unit or calibration moves the whole distribution while each value still looks
+    possible. ``drifted`` is the Kolmogorov-Smirnov test at a level of 5%.
+    """
+    arriving = decode_records(spread(read_table(spark, data_dir, "sample_messages")))
+    return quality_control.distribution_drift(read_table(spark, data_dir, "raw_samples"), arriving)
+
+
+INCOMING_DISTRIBUTION_DRIFT_SQL = f"""
+WITH sides AS (
+    SELECT *, false AS is_new FROM ({FINITE_SAMPLES_SQL})
+    UNION ALL SELECT *, true FROM ({BARE_RECORDS_SQL})
+), shares AS (
+    SELECT program_id, measure_name,
+        count(*) FILTER (NOT is_new) OVER series AS old_count,
+        count(*) FILTER (is_new) OVER series AS new_count,
+        count(*) FILTER (NOT is_new) OVER up_to / nullif(old_count, 0) AS old_share,
+        count(*) FILTER (is_new) OVER up_to / nullif(new_count, 0) AS new_share
+    FROM sides UNPIVOT (measure_value FOR measure_name IN ({", ".join(MEASURES)}))
+    WINDOW series AS (PARTITION BY program_id, measure_name),
+        up_to AS (PARTITION BY program_id, measure_name ORDER BY measure_value)
+)
+SELECT program_id, measure_name, old_count, new_count,
+    max(abs(old_share - new_share)) AS ks_distance,
+    1.358 * sqrt(1 / nullif(old_count, 0) + 1 / nullif(new_count, 0)) AS drift_limit,
+    ks_distance > drift_limit AS drifted
+FROM shares GROUP BY program_id, measure_name, old_count, new_count
+"""

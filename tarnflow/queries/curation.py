@@ -1,12 +1,21 @@
-"""Curated tables from the raw archive: valid records, current samples and measurements."""
+"""Curated tables from the raw archive: valid records, samples, their history and releases."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnflow.operators.decoding import decode_records
+from tarnflow.operators.revisions import revisions
 from tarnflow.plans import curation
-from tarnflow.queries.shared_sql import FINITE_SAMPLES_SQL, TYPED_SHEET_SQL
-from tarnflow.sources.scratch import new_folder
+from tarnflow.plans.release import release_dataset
+from tarnflow.queries.shared_sql import (
+    BARE_RECORDS_SQL,
+    FINITE_SAMPLES_SQL,
+    SITE_POSITIONS_SQL,
+    TYPED_SHEET_SQL,
+)
+from tarnflow.schemas import MEAN_NAMES
+from tarnflow.sources.scratch import materialize, new_folder
 from tarnflow.sources.snapshots import SnapshotTable
-from tarnflow.sources.tables import read_table
+from tarnflow.sources.tables import read_table, spread
 
 
 def validate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +30,8 @@ def validate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/quarantine")
 
 
-VALIDATE_SAMPLES_SQL = """
-SELECT *, concat_ws(',',
+_REASONS_SQL = """
+concat_ws(',',
     CASE WHEN site_id IS NULL OR trim(site_id, ' ') = '' THEN 'no_site' END,
     CASE WHEN date_smp IS NULL THEN 'no_sample_date' END,
     CASE WHEN ingestion_timestamp IS NULL THEN 'no_ingestion_time' END,
@@ -33,9 +42,10 @@ SELECT *, concat_ws(',',
     CASE WHEN isfinite(so4_ueq_l) AND so4_ueq_l < 0 OR isfinite(ca_ueq_l) AND ca_ueq_l < 0
         THEN 'negative_concentration' END
 ) AS reasons
-FROM raw_samples WHERE reasons <> ''
 """
 
+VALIDATE_SAMPLES_SQL = f"SELECT *, {_REASONS_SQL} FROM raw_samples WHERE reasons <> ''"
+
 
 def _current_samples(spark: SparkSession, data_dir: str, folder: str) -> SnapshotTable:
     table = SnapshotTable(spark, f"{folder}/current")
@@ -52,14 +62,81 @@ def deduplicate_replayed_samples(spark: SparkSession, data_dir: str) -> DataFram
     return _current_samples(spark, data_dir, new_folder(spark, "samples")).read()
 
 
+_SAMPLE_SQL = "site_id, date_smp, sample_location, sample_type"
+_LATEST_FIRST_SQL = """
+ingestion_timestamp DESC, batch_id DESC, program_id DESC, waterbody_type DESC, ph_lab DESC,
+so4_ueq_l DESC, ca_ueq_l DESC, anc_ueq_l DESC
+"""
+
 DEDUPLICATE_REPLAYED_SAMPLES_SQL = f"""
-SELECT *, count(*) OVER (PARTITION BY site_id, date_smp, sample_location, sample_type) AS copy_count
+SELECT *, count(*) OVER (PARTITION BY {_SAMPLE_SQL}) AS copy_count
 FROM ({FINITE_SAMPLES_SQL}) WHERE site_id IS NOT NULL AND date_smp IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY site_id, date_smp, sample_location, sample_type
-    ORDER BY ingestion_timestamp DESC, batch_id DESC, program_id DESC, waterbody_type DESC,
-        ph_lab DESC, so4_ueq_l DESC, ca_ueq_l DESC, anc_ueq_l DESC
-) = 1
+QUALIFY row_number() OVER (PARTITION BY {_SAMPLE_SQL} ORDER BY {_LATEST_FIRST_SQL}) = 1
+"""
+
+
+def _topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode_records(spread(read_table(spark, data_dir, "sample_messages")))
+
+
+_ALL_RECORDS_SQL = f"{FINITE_SAMPLES_SQL} UNION ALL {BARE_RECORDS_SQL}"
+
+
+def sample_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each revision of each sample's values, with the period in which it was the latest.
+
+    The archive's history is stored and then updated with the topic's records, late ones included.
+    It tells what was known at any past time, so an old analysis can be repeated.
+    """
+    table = SnapshotTable(spark, new_folder(spark, "sample-history"))
+    curation.update_history(read_table(spark, data_dir, "raw_samples"), table)
+    curation.update_history(_topic_records(spark, data_dir), table)
+    return revisions(table.read())
+
+
+SAMPLE_REVISION_HISTORY_SQL = f"""
+WITH winners AS (
+    SELECT *, [ph_lab, so4_ueq_l, ca_ueq_l, anc_ueq_l] AS measures FROM ({_ALL_RECORDS_SQL})
+    WHERE site_id IS NOT NULL AND date_smp IS NOT NULL AND ingestion_timestamp IS NOT NULL
+    QUALIFY row_number()
+        OVER (PARTITION BY {_SAMPLE_SQL}, ingestion_timestamp ORDER BY {_LATEST_FIRST_SQL}) = 1
+), changes AS (
+    SELECT * FROM winners QUALIFY measures IS DISTINCT FROM
+        lag(measures) OVER (PARTITION BY {_SAMPLE_SQL} ORDER BY ingestion_timestamp)
+)
+SELECT {_SAMPLE_SQL}, (row_number() OVER in_order)::INTEGER AS revision_no,
+    ph_lab, so4_ueq_l, ca_ueq_l, anc_ueq_l,
+    ingestion_timestamp AS valid_from, lead(ingestion_timestamp) OVER in_order AS valid_to
+FROM changes WINDOW in_order AS (PARTITION BY {_SAMPLE_SQL} ORDER BY ingestion_timestamp)
+"""
+
+
+def release_clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of a data release made from the archive and the topic, by program and year.
+
+    Every received record is rejected, superseded by a later delivery of its sample, or released
+    with its site's position. The released and the rejected rows are stored with the manifest.
+    """
+    archived = read_table(spark, data_dir, "raw_samples")
+    records = archived.unionByName(materialize(_topic_records(spark, data_dir)))
+    sites = read_table(spark, data_dir, "site_info")
+    return release_dataset(records, sites, new_folder(spark, "releases"), "first")
+
+
+RELEASE_CLEAN_DATASET_SQL = f"""
+WITH judged AS (
+    SELECT *, reasons = '' AND row_number()
+        OVER (PARTITION BY reasons, {_SAMPLE_SQL} ORDER BY {_LATEST_FIRST_SQL}) = 1 AS released
+    FROM (SELECT *, {_REASONS_SQL} FROM ({_ALL_RECORDS_SQL}))
+)
+SELECT program_id, year(date_smp)::INTEGER AS sample_year, count(*) AS received_count,
+    count(*) FILTER (reasons <> '') AS rejected_count,
+    count(*) FILTER (reasons = '' AND NOT released) AS superseded_count,
+    count(*) FILTER (released) AS released_count,
+    count(DISTINCT site_id) FILTER (released) AS site_count,
+    count(*) FILTER (released AND latdd IS NULL) AS unplaced_count,
+    {", ".join(f"avg({m}) FILTER (released) AS {name}" for m, name in MEAN_NAMES.items())}
+FROM judged LEFT JOIN ({SITE_POSITIONS_SQL}) USING (site_id) GROUP BY ALL
 """
 
 

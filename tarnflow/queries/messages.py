@@ -1,13 +1,14 @@
 """Topic messages: publishing the sheet, decoding a backlog, and auditing the deliveries."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnflow.functions.times import instant
 from tarnflow.operators import delivery_audits
 from tarnflow.operators.decoding import POSITION, decode_records
-from tarnflow.plans.publish import publish_sheet
+from tarnflow.plans.publish import publish_live, publish_sheet
 from tarnflow.queries.shared_sql import MESSAGE_RECORDS_SQL
 from tarnflow.sources.scratch import new_folder
 from tarnflow.sources.tables import read_table, spread
@@ -34,6 +35,26 @@ def publish_sample_batches(
     )
 
 
+def publish_live_feed(
+    spark: SparkSession, data_dir: str, pause: timedelta = timedelta(0)
+) -> DataFrame:
+    """The sample sheet as messages stamped with the real time of sending, read back from a topic.
+
+    Unlike stamps from a schedule, these are never in the future, so a running consumer can be fed
+    without closing its hours early.
+    """
+    topic = FolderTopic(new_folder(spark, "topic"))
+    report = publish_live(read_table(spark, data_dir, "sample_sheet"), topic, pause=pause)
+    return spark.read.parquet(topic.path).select(
+        "batch_id",
+        "record_count",
+        "sent_at",
+        F.col("msg_value").cast("string").alias("payload"),
+        instant(report.started).alias("run_started"),
+        instant(report.ended).alias("run_ended"),
+    )
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all stored messages, each with its position in the topic.
 

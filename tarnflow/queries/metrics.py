@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnflow.operators import enrichment, metrics, rollups
 from tarnflow.operators.decoding import decode_records
 from tarnflow.plans.refresh import RefreshedMetrics, WorkingArchive
+from tarnflow.plans.withdrawal import CorrectableArchive, batches_with_impossible_ph
 from tarnflow.queries.shared_sql import (
     BARE_RECORDS_SQL,
     FINITE_SAMPLES_SQL,
@@ -98,6 +99,35 @@ FROM ({hourly_metrics_of(f"{FINITE_SAMPLES_SQL} UNION ALL SELECT * FROM added")}
 """
 
 
+def withdraw_faulty_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's withdrawn and kept records and its corrected metrics, after a withdrawal.
+
+    A batch with one impossible pH is not trusted at all. Its records are moved from a working copy
+    of the archive to a folder of their own, and only the hours that lost any are recomputed.
+    """
+    stored = CorrectableArchive(spark, new_folder(spark, "withdrawal"))
+    records = read_table(spark, data_dir, "raw_samples")
+    stored.initialize(records)
+    stored.withdraw(batches_with_impossible_ph(records))
+    return stored.balance()
+
+
+WITHDRAW_FAULTY_BATCHES_SQL = f"""
+WITH marked AS (
+    SELECT *, batch_id IS NOT NULL
+        AND count(*) FILTER (ph_lab NOT BETWEEN 0 AND 14) OVER (PARTITION BY batch_id) > 0 AS faulty
+    FROM ({FINITE_SAMPLES_SQL})
+), counts AS (
+    SELECT date_trunc('hour', ingestion_timestamp) AS window_start, waterbody_type,
+        count(*) FILTER (faulty) AS withdrawn_count, count(*) FILTER (NOT faulty) AS kept_count
+    FROM marked GROUP BY ALL
+)
+SELECT c.*, avg_ph, std_ph, avg_sulfate, avg_calcium, avg_anc, unique_sites
+FROM counts c LEFT JOIN ({hourly_metrics_of("SELECT * FROM marked WHERE NOT faulty")}) m
+    ON c.window_start = m.window_start AND c.waterbody_type IS NOT DISTINCT FROM m.waterbody_type
+"""
+
+
 def enrich_with_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its site's coordinates and elevation, once per listing of the site.
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnflow.operators import clipping, comparisons, site_series, trends
+from tarnflow.operators import clipping, comparisons, flow, monthly_series, site_series, trends
 from tarnflow.queries.shared_sql import FINITE_SAMPLES_SQL, MEANS_SQL, MEASURE_VALUES_SQL
+from tarnflow.schemas import SHORT_NAMES
 from tarnflow.sources.tables import read_table
 
 _DATED_SQL = "site_id IS NOT NULL AND date_smp IS NOT NULL"
@@ -237,3 +238,78 @@ SELECT measure_name, a.kind AS type_a, b.kind AS type_b, a.n AS count_a, b.n AS
     mean_diff / nullif(sqrt((a.v + b.v) / 2), 0) AS effect_size
 FROM types a JOIN types b USING (measure_name) WHERE a.kind < b.kind
 """
+
+
+def flow_weighted_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gauged site's annual concentrations, weighted by the discharge when it was sampled.
+
+    Most of a stream's load leaves in a few floods, which a plain mean of visits understates. A
+    sample takes the nearest usable reading within 24 hours; pH, a logarithm, is left out.
+    """
+    readings = read_table(spark, data_dir, "stream_discharge")
+    return flow.flow_weighted_means(read_table(spark, data_dir, "raw_samples"), readings)
+
+
+FLOW_WEIGHTED_MEANS_SQL = f"""
+WITH readings AS (
+    SELECT site_id, measured_at, arg_max(discharge_m3s, reading_id) AS flow FROM stream_discharge
+    WHERE measured_at IS NOT NULL AND isfinite(discharge_m3s) AND discharge_m3s >= 0 GROUP BY ALL
+), nearest AS (
+    SELECT site_id, date_smp,
+        first(flow ORDER BY abs(epoch_us(measured_at) - epoch_us(date_smp)), measured_at) AS flow
+    FROM (SELECT DISTINCT site_id, date_smp FROM raw_samples) JOIN readings USING (site_id)
+    WHERE measured_at BETWEEN date_smp - INTERVAL 24 HOUR AND date_smp + INTERVAL 24 HOUR
+    GROUP BY ALL
+)
+SELECT site_id, year(date_smp)::INTEGER AS sample_year, measure_name, count(*) AS value_count,
+    count(flow) AS matched_count, avg(measure_value) FILTER (flow IS NOT NULL) AS plain_mean,
+    sum(measure_value * flow) / nullif(sum(flow), 0) AS flow_weighted_mean
+FROM ({MEASURE_VALUES_SQL}) LEFT JOIN nearest USING (site_id, date_smp)
+WHERE {_DATED_SQL} AND measure_name <> 'ph_lab' AND site_id IN (SELECT site_id FROM readings)
+GROUP BY ALL
+"""
+
+
+def gap_filled_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's chemistry for every month from its first to its last, short gaps interpolated.
+
+    Time-series methods need even spacing. Gaps of up to a year are bridged by a straight line and
+    marked as filled; longer ones stay empty, and nothing is extrapolated.
+    """
+    return monthly_series.gap_filled_months(read_table(spark, data_dir, "raw_samples"))
+
+
+def _gap_filled(name: str) -> str:
+    observed = f"CASE WHEN {name} IS NOT NULL THEN month_no END"
+    gap = f"min({observed}) OVER onward - max({observed}) OVER so_far"
+    before = f"arg_max({name}, month_no) OVER so_far"
+    after = f"arg_min({name}, month_no) OVER onward"
+    share = f"(month_no - max({observed}) OVER so_far) / greatest({gap}, 1)"
+    return f"if({gap} <= 12, {before} + ({after} - {before}) * {share}, NULL) AS full_{name}"
+
+
+_FILLED_SQL = ", ".join(
+    f"CASE WHEN s.{name} IS NULL AND full_{name} IS NOT NULL THEN '{name}' END"
+    for name in SHORT_NAMES.values()
+)
+
+GAP_FILLED_MONTHLY_SERIES_SQL = f"""
+WITH sampled AS (
+    SELECT site_id, 12 * year(date_smp) + month(date_smp) - 1 AS month_no, count(*) AS samples,
+        {", ".join(f"avg({measure}) AS {name}" for measure, name in SHORT_NAMES.items())}
+    FROM ({FINITE_SAMPLES_SQL}) WHERE {_DATED_SQL} GROUP BY ALL
+), calendar AS (
+    SELECT site_id, unnest(generate_series(min(month_no), max(month_no))) AS month_no
+    FROM sampled GROUP BY site_id
+), series AS (
+    SELECT *, {", ".join(map(_gap_filled, SHORT_NAMES.values()))}
+    FROM calendar LEFT JOIN sampled USING (site_id, month_no)
+    WINDOW so_far AS (PARTITION BY site_id ORDER BY month_no),
+        onward AS (PARTITION BY site_id ORDER BY month_no DESC)
+)
+SELECT site_id, make_date(month_no // 12, month_no % 12 + 1, 1) AS month_start,
+    coalesce(samples, 0) AS sample_count,
+    {", ".join(f"full_{name} AS {name}" for name in SHORT_NAMES.values())},
+    nullif(concat_ws(',', {_FILLED_SQL}), '') AS filled_columns
+FROM series s
+"""

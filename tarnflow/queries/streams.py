@@ -1,12 +1,14 @@
 """The streaming jobs, run over the stored topic or archive until they have caught up."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnflow.operators.decoding import decode_records
 from tarnflow.operators.enrichment import with_weight
+from tarnflow.operators.metrics import hourly_chemistry
 from tarnflow.operators.reconciliation import inconsistent_hours, merged_view
 from tarnflow.plans.reprocess import Reprocessor
 from tarnflow.queries.shared_sql import (
@@ -19,15 +21,15 @@ from tarnflow.queries.shared_sql import (
     hourly_metrics_of,
     with_methods,
 )
-from tarnflow.schemas import MEASURES, MESSAGE, RECORD
+from tarnflow.schemas import ARRIVAL, MEASURES, MESSAGE, RECEIVED_RECORD, RECORD
 from tarnflow.sources.archive import read_archive
-from tarnflow.sources.scratch import new_folder, temporary_folder
+from tarnflow.sources.scratch import new_folder
 from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.tables import read_table, table_path
 from tarnflow.sources.topics import FolderTopic
 from tarnflow.sources.versions import VersionStore
 from tarnflow.streaming import consumer, feeds, views
-from tarnflow.streaming.outputs import Output, catch_up, drain
+from tarnflow.streaming.outputs import Output, append_to_folder, catch_up, drain, running
 from tarnflow.streaming.replay import cut_at, replay_into, replay_table, replaying, stream_in_place
 
 MakeOutput = Callable[[DataFrame, str], Output]
@@ -35,6 +37,10 @@ MakeOutput = Callable[[DataFrame, str], Output]
 DELIVERY_COUNT = 3
 DELIVERY_DAYS = (datetime(2025, 3, 30), datetime(2025, 3, 31))
 
+# When a new subscriber first starts, and from when to when it is down.
+FIRST_START = datetime(2025, 3, 29, 12)
+DOWNTIME = (datetime(2025, 3, 30, 12), datetime(2025, 3, 31))
+
 
 def _static_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "site_info"), read_table(spark, data_dir, "lab_methods")
@@ -158,21 +164,65 @@ LIVE_VIEW_SQL = _enriched_metrics_of(MESSAGE_RECORDS_SQL)
 def consume_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live view of the consumer running as a service, once it has caught up with a topic.
 
-    The service starts at the end of a new folder topic, and the messages are sent while it runs.
-    The ``consume`` command runs the same service on a broker topic, until an output fails.
+    The service joins a folder topic at its newest offsets. It skips the messages of the first
+    morning, which are there already, and the others arrive while it runs. The ``consume`` command
+    runs the same service on a broker topic, until an output fails.
     """
-    sites, methods = _static_tables(spark, data_dir)
-    with temporary_folder(spark, "topic") as folder:
-        topic = FolderTopic(folder)
-        job = consumer.SampleConsumer(
-            topic.subscribe(spark), new_folder(spark, "consumer"), sites, methods
-        )
+    messages, root = read_table(spark, data_dir, "sample_messages"), new_folder(spark, "consumer")
+    with replaying(messages, cut_at("msg_timestamp", [FIRST_START])) as replay:
+        replay.deliver(0)
+        arriving = FolderTopic(replay.inbox, from_newest=True).subscribe(spark, root)
+        job = consumer.SampleConsumer(arriving, root, *_static_tables(spark, data_dir))
         with job.serving() as queries:
-            topic.send(read_table(spark, data_dir, "sample_messages"))
+            replay.deliver(1)
             drain(queries)
     return SnapshotTable(spark, job.live_view_path).read()
 
 
+def _after_backlog(rows: str) -> str:
+    return f"""
+    SELECT * FROM ({rows}) m WHERE NOT EXISTS (
+        SELECT 1 FROM sample_messages b WHERE b.msg_timestamp < '{FIRST_START}'
+            AND b.partition_no = m.partition_no AND b.msg_offset >= m.msg_offset
+    )
+    """
+
+
+LIVE_VIEW_AFTER_BACKLOG_SQL = _enriched_metrics_of(_after_backlog(MESSAGE_RECORDS_SQL))
+
+
+def subscribe_from_newest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that a subscriber consumes in two runs, having joined at the newest offsets.
+
+    It skips the backlog that it finds at its first start, but misses nothing that is sent while it
+    is down. Each message comes with its run and the number of its archived records.
+    """
+    messages, root = read_table(spark, data_dir, "sample_messages"), new_folder(spark, "subscriber")
+    archive, receipts = f"{root}/archive", f"{root}/receipts"
+    with replaying(messages, cut_at("msg_timestamp", (FIRST_START, *DOWNTIME))) as replay:
+        for run_no, (sent_before, sent_during) in enumerate([(0, 1), (2, 3)], start=1):
+            replay.deliver(sent_before)
+            arriving = FolderTopic(replay.inbox, from_newest=True).subscribe(spark, root)
+            consumed = arriving.select(*ARRIVAL, F.lit(run_no).alias("run_no"))
+            receipt_output = append_to_folder(consumed, receipts)
+            outputs = consumer.archive_output(arriving, archive), receipt_output
+            with running(spark, *outputs, interval=timedelta(0)) as queries:
+                replay.deliver(sent_during)
+                drain(queries)
+    archived = spark.read.schema(RECEIVED_RECORD).parquet(archive)
+    counts = archived.groupBy(*ARRIVAL).agg(F.count("*").alias("record_count"))
+    listed = spark.read.schema(consumed.schema).parquet(receipts)
+    return listed.join(counts, list(ARRIVAL), "left").fillna({"record_count": 0})
+
+
+SUBSCRIBE_FROM_NEWEST_SQL = f"""
+SELECT partition_no, msg_offset, msg_timestamp,
+    1 + (msg_timestamp >= '{DOWNTIME[0]}')::INTEGER AS run_no, count(record_no) AS record_count
+FROM ({_after_backlog("SELECT * FROM sample_messages")})
+LEFT JOIN ({MESSAGE_RECORDS_SQL}) USING (partition_no, msg_offset, msg_timestamp) GROUP BY ALL
+"""
+
+
 def stream_raw_archive(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2025, 3, 30, 12)
 ) -> DataFrame:
@@ -189,21 +239,55 @@ def stream_raw_archive(
 STREAM_RAW_ARCHIVE_SQL = BARE_RECORDS_SQL
 
 
-def _consume_day_by_day(spark: SparkSession, data_dir: str) -> consumer.SampleConsumer:
-    messages = read_table(spark, data_dir, "sample_messages")
+def _consume_day_by_day(
+    messages: DataFrame, max_lead: timedelta | None = None
+) -> consumer.SampleConsumer:
+    root = new_folder(messages.sparkSession, "consumer")
     with replaying(messages, cut_at("msg_timestamp", DELIVERY_DAYS)) as replay:
-        job = consumer.SampleConsumer(replay.stream, new_folder(spark, "consumer"), live_view=False)
-        for _ in replay.deliveries:
+        job = consumer.SampleConsumer(replay.stream, root, live_view=False, max_lead=max_lead)
+        for _ in replay.deliveries():
             job.catch_up()
     return job
 
 
+def hold_back_wrong_clocks(
+    spark: SparkSession, data_dir: str, max_lead: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """The closed hours of the field loggers' topic, and the records held back from them.
+
+    One logger whose clock runs a year ahead would close every open hour. So a record stamped more
+    than ``max_lead`` after its message arrived is archived and listed, but kept from the metrics.
+    """
+    job = _consume_day_by_day(read_table(spark, data_dir, "logger_messages"), max_lead)
+    held = hourly_chemistry(read_archive(spark, job.held_path))
+    closed = spark.read.schema(held.schema).parquet(job.metrics_path)
+    marked = closed.select(F.lit("closed").alias("status"), "*")
+    return marked.union(held.select(F.lit("held"), "*")).drop("window_end")
+
+
+HOLD_BACK_WRONG_CLOCKS_SQL = f"""
+WITH sample_messages AS (SELECT * FROM logger_messages), delivered AS (
+    SELECT *, (msg_timestamp >= '2025-03-30')::INT + (msg_timestamp >= '2025-03-31')::INT AS run,
+        ingestion_timestamp > msg_timestamp + INTERVAL 1 HOUR AS held,
+        date_trunc('hour', ingestion_timestamp) AS window_start
+    FROM ({MESSAGE_RECORDS_SQL}) WHERE ingestion_timestamp IS NOT NULL
+), runs AS (
+    SELECT run, max(ingestion_timestamp) AS newest FROM delivered WHERE NOT held GROUP BY run
+)
+SELECT CASE WHEN held THEN 'held' ELSE 'closed' END AS status, window_start, waterbody_type,
+    {METRICS_SQL}
+FROM delivered
+WHERE held OR run <= (SELECT min(run) FROM runs WHERE newest >= window_start + INTERVAL 2 HOUR)
+GROUP BY ALL
+"""
+
+
 def find_inconsistent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed hours that three daily runs stored with fewer records than their archive holds.
 
     Their missing records came after the hour had closed. These are the hours to reprocess.
     """
-    job = _consume_day_by_day(spark, data_dir)
+    job = _consume_day_by_day(read_table(spark, data_dir, "sample_messages"))
     streamed = spark.read.parquet(job.metrics_path)
     return inconsistent_hours(streamed, read_archive(spark, job.archive_path), job.lateness)
 
@@ -220,11 +304,11 @@ WHERE stream_count <> batch_count AND {_IS_CLOSED_SQL}
 
 
 def repair_inconsistent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed hours of three daily runs, after reprocessing the span that lost late records.
+    """The closed hours of three daily runs, after reprocessing those that lost late records.
 
     Every served hour then agrees with the archive; ``source_name`` tells which were recomputed.
     """
-    job = _consume_day_by_day(spark, data_dir)
+    job = _consume_day_by_day(read_table(spark, data_dir, "sample_messages"))
     streamed = spark.read.parquet(job.metrics_path)
     versions = VersionStore(spark, new_folder(spark, "metric-versions"))
     Reprocessor(job.archive_path, versions).repair(streamed, job.lateness, "repair")
@@ -233,8 +317,8 @@ def repair_inconsistent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPAIR_INCONSISTENT_HOURS_SQL = f"""
 WITH wrong AS ({FIND_INCONSISTENT_HOURS_SQL})
-SELECT CASE WHEN window_start BETWEEN (SELECT min(window_start) FROM wrong)
-        AND (SELECT max(window_start) FROM wrong) THEN 'repair' ELSE 'live' END AS source_name,
+SELECT CASE WHEN window_start IN (SELECT window_start FROM wrong) THEN 'repair' ELSE 'live' END
+        AS source_name,
     * EXCLUDE (unique_sites)
 FROM ({hourly_metrics_of(BARE_RECORDS_SQL)}) WHERE {_IS_CLOSED_SQL}
 """

@@ -22,6 +22,9 @@ MEAN_NAMES = {
     "anc_ueq_l": "avg_anc",
 }
 
+# The name of each measure in time series.
+SHORT_NAMES = dict(zip(MEASURES, ("ph", "sulfate", "calcium", "anc")))
+
 # The columns that together name one physical sample, however often it was delivered.
 SAMPLE_KEY = ("site_id", "date_smp", "sample_location", "sample_type")
 
@@ -59,6 +62,10 @@ MESSAGE = StructType(
     )
 )
 
+# A record with the position and the arrival time of the message that brought it.
+ARRIVAL = ("partition_no", "msg_offset", "msg_timestamp")
+RECEIVED_RECORD = StructType([*(MESSAGE[name] for name in ARRIVAL), *RECORD])
+
 # The sample workbook: a row number, then cells that are all text.
 SAMPLE_SHEET = StructType(
     _fields(
@@ -91,3 +98,13 @@ METHOD = StructType(
         method_name=StringType(),
     )
 )
+
+# Readings of the flow at stream sites, in cubic meters per second, numbered in order of entry.
+DISCHARGE = StructType(
+    _fields(
+        reading_id=LongType(),
+        site_id=StringType(),
+        measured_at=TimestampType(),
+        discharge_m3s=DoubleType(),
+    )
+)

@@ -7,24 +7,27 @@ ingestion day, which lets a time range skip the other days.
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
+from itertools import batched, chain, pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarnflow.functions.times import HOUR_MICROS, as_utc, hour_start, instant, utc_day
+from tarnflow.operators.joins import join_lookup
 from tarnflow.schemas import RECORD
-from tarnflow.sources.storage import exists, write_by_period
+from tarnflow.sources.scratch import materialize
+from tarnflow.sources.storage import exists, follow_files, write_by_period
 from tarnflow.sources.tables import small_table
 
 DAY = "ingestion_day"
 
-# Per ingestion day, a first and a last microsecond. The day None stands for records without a time.
-Spans = Mapping[date | None, tuple[int, int]]
+_IN_RANGE = "ingestion_timestamp BETWEEN timestamp_micros({:d}) AND timestamp_micros({:d})"
 
-_IN_SPAN = "ingestion_timestamp BETWEEN timestamp_micros({:d}) AND timestamp_micros({:d})"
-_MOST_SPAN_FILTERS = 20
+# The scan is told of this many of the widest gaps between wanted hours, to skip row groups by.
+_PUSHED_GAPS = 15
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
@@ -56,30 +59,51 @@ def _with_day(records: DataFrame) -> DataFrame:
     return records.withColumn(DAY, utc_day("ingestion_timestamp"))
 
 
+@dataclass(frozen=True)
+class Spans:
+    """Some ingestion hours: their ``window_start``, and the first and last microsecond per day.
+
+    A null hour and the day None stand for the records without a time.
+    """
+
+    hours: DataFrame
+    days: Mapping[date | None, tuple[int, int]]
+
+    def time_filter(self) -> str:
+        """Return a few ranges that hold all the hours, as a condition that reaches the scan."""
+        spans = sorted(span for day, span in self.days.items() if day is not None)
+        gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_PUSHED_GAPS])
+        edges = [spans[0][0], *chain.from_iterable(widest), spans[-1][1]] if spans else []
+        untimed = "ingestion_timestamp IS NULL" if None in self.days else "false"
+        return " OR ".join([*(_IN_RANGE.format(*ends) for ends in batched(edges, 2)), untimed])
+
+
 def touched_spans(records: DataFrame) -> Spans:
-    """Return the hours that records fall in, as one span per day however many they are."""
-    hour = F.unix_micros(hour_start("ingestion_timestamp"))
-    days = _with_day(records).groupBy(DAY).agg(F.min(hour), F.max(hour) + (HOUR_MICROS - 1))
-    return {day: (first, last) for day, first, last in days.collect()}
+    """Return the hours that records fall in."""
+    start = hour_start("ingestion_timestamp").alias("window_start")
+    hours, micros = materialize(records.select(start).distinct()), F.unix_micros("window_start")
+    last = F.max(micros) + HOUR_MICROS - 1
+    days = hours.groupBy(utc_day("window_start")).agg(F.min(micros), last)
+    return Spans(hours, {day: (first, last) for day, first, last in days.collect()})
 
 
-def read_spans(spark: SparkSession, path: str, spans: Spans) -> DataFrame:
-    """Read the records of some ``touched_spans``, opening no other day's folder.
+def within_spans(records: DataFrame, spans: Spans) -> DataFrame:
+    """Keep exactly the records of some hours. Parquet's statistics skip most of the others."""
+    # Inside a struct, the null hour matches too.
+    hour = F.struct(hour_start("ingestion_timestamp").alias("window_start"))
+    near = records.where(spans.time_filter()).withColumn("hour", hour)
+    wanted = spans.hours.select(F.struct("window_start").alias("hour"))
+    return join_lookup(near, wanted, "hour", "left_semi").select(records.columns)
 
-    Parquet's statistics then skip the other hours of those days. Where the days are too many for
-    such a filter, they are read whole.
-    """
+
+def read_spans(spark: SparkSession, path: str, spans: Spans) -> DataFrame:
+    """Read the records of some ``touched_spans``, opening no other day's folder."""
     records = _scan(spark, path)
-    day = F.col(DAY) if DAY in records.columns else utc_day("ingestion_timestamp")
-    days = [known for known in spans if known is not None]
-    on_days = day.isin(days)
-    in_hours = [_IN_SPAN.format(*spans[known]) for known in days]
-    if None in spans:
-        on_days |= day.isNull()
-        in_hours.append("ingestion_timestamp IS NULL")
-    if 0 < len(in_hours) <= _MOST_SPAN_FILTERS:
-        records = records.where(" OR ".join(in_hours))
-    return records.where(on_days).select(RECORD.names)
+    if DAY in records.columns:
+        on_days = F.col(DAY).isin([day for day in spans.days if day is not None])
+        records = records.where(on_days | (F.col(DAY).isNull() & (None in spans.days)))
+    return within_spans(records.select(RECORD.names), spans)
 
 
 def write_archive(records: DataFrame, path: str) -> None:
@@ -92,9 +116,9 @@ def append_to_archive(records: DataFrame, path: str) -> None:
     write_by_period(_with_day(records), path, DAY, "append")
 
 
-def stream_archive(spark: SparkSession, path: str) -> DataFrame:
+def stream_archive(spark: SparkSession, path: str, schema: StructType = RECORD) -> DataFrame:
     """Follow an archive that a stream is writing, as a stream of its committed records."""
-    return spark.readStream.schema(RECORD).parquet(path)
+    return follow_files(spark, schema).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -5,14 +5,22 @@ files, or as ``csv-lines``: CSV with every row on a single line, which Spark can
 """
 
 import csv
+import io
+import re
 from dataclasses import dataclass
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tarnflow.functions.names import column_named, rename_columns, renamed, tidy_name, working_name
+from tarnflow.operators.joins import join_lookup
 from tarnflow.schemas import SAMPLE, SAMPLE_SHEET
+from tarnflow.session import size_setting
+from tarnflow.sources.storage import read_start
+from tarnflow.sources.tables import small_table
 
 SHEET_FORMATS = ("csv", "csv-lines", "json", "parquet")
 
@@ -25,8 +33,10 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Headers may hold line breaks too. Together they end within this many lines.
-_HEADER_LINES = 20
+_FIRST_LOOK_BYTES = 2**14
+
+# Spark numbers the rows of a task below this.
+_ROWS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
@@ -37,12 +47,23 @@ class _CsvHead:
     carriage_returns: bool
 
     @classmethod
-    def of(cls, spark: SparkSession, path: str) -> "_CsvHead":
-        lines = [line + "\n" for (line,) in spark.read.text(path, lineSep="\n").take(_HEADER_LINES)]
+    def of_file(cls, spark: SparkSession, path: str, size: int = _FIRST_LOOK_BYTES) -> "_CsvHead":
+        """Read the first record, which may span any number of lines, and little more."""
+        start = read_start(spark, path, size)
+        lines = io.StringIO(start.decode("utf-8-sig", "replace"), newline="").readlines()
         rows = csv.reader(lines)
         headers = next(rows, [])
+        if len(start) == size and rows.line_num == len(lines):
+            return cls.of_file(spark, path, 2 * size)
         return cls(headers, bool(headers) and lines[rows.line_num - 1].endswith("\r\n"))
 
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> "_CsvHead":
+        """Read the first record of the first file that has one."""
+        files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+        heads = (cls.of_file(spark, file) for file in files)
+        return next((head for head in heads if head.headers), cls([], False))
+
     def options(self, file_format: str) -> dict[str, str]:
         """Return the reader's options, which check every file's headers unless one is blank."""
         options = {**CSV_DIALECT, "enforceSchema": str(not all(self.headers))}
@@ -79,6 +100,37 @@ def _read_cells(
     return reader.options(**head.options(file_format)).schema(schema).csv(path).toDF(*names)
 
 
+def _file_order(path: str) -> list[str | int]:
+    """Sort by name, with numbers by their value: ``part-2`` comes before ``part-10``."""
+    parts = re.split(r"(\d+)", unquote(path))
+    return [int(part) if place % 2 else part for place, part in enumerate(parts)]
+
+
+def _numbered(cells: DataFrame, path: str) -> DataFrame:
+    """Add a ``row_no`` that follows the files, the blocks of each and the rows of each block.
+
+    Spark reads the largest blocks first, so its own numbers hold only within a block. The blocks
+    are numbered from the sizes of the files, with gaps, which needs no further pass over the rows.
+    """
+    spark = cells.sparkSession
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    least_block = max(min(size_setting(spark, size) for size in sizes), 1)
+    listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "length")
+    files = sorted(listing.collect(), key=lambda file: (_file_order(file[0]), file))
+    starts = accumulate((length // least_block + 1 for _, length in files), initial=0)
+    first_blocks = small_table(
+        spark, zip((name for name, _ in files), starts), "_file string, _first_block bigint"
+    )
+    located = cells.select(
+        F.struct("*").alias("cells"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.expr(f"_metadata.file_block_start div {least_block}").alias("block"),
+        (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("place"),
+    )
+    row_no = (F.col("_first_block") + F.col("block")) * _ROWS_PER_TASK + F.col("place") + 1
+    return join_lookup(located, first_blocks, "_file").select("cells.*", row_no.alias("row_no"))
+
+
 def read_sheet(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """Read any sheet as text cells under tidied headers, refusing headers that collide.
 
@@ -92,7 +144,7 @@ def read_sample_sheet(spark: SparkSession, path: str, file_format: str = "csv")
     """Read the sample sheet under its declared schema, followed by any further columns as text.
 
     Headers may come in any order and case, with spaces or dots for underscores. The ten columns of
-    a sample must be there. Without ``row_no``, the rows are numbered as they are read.
+    a sample must be there. Without ``row_no``, the rows are numbered in order of their files.
     """
     cells = rename_columns(_read_cells(spark, path, file_format, SAMPLE_SHEET), working_name)
     # JSON has no headers, so it never names a column that is empty throughout.
@@ -100,7 +152,7 @@ def read_sample_sheet(spark: SparkSession, path: str, file_format: str = "csv")
     if lacking := [name for name in required if name not in cells.columns]:
         raise ValueError(f"{path} lacks the columns {lacking}")
     if "row_no" not in cells.columns:
-        cells = cells.withColumn("row_no", F.monotonically_increasing_id() + 1)
+        cells = _numbered(cells, path)
     absent = [name for name in SAMPLE_SHEET.names if name not in cells.columns]
     further = [column_named(name) for name in cells.columns if name not in SAMPLE_SHEET.names]
     filled = cells.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))

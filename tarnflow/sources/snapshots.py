@@ -1,57 +1,178 @@
-"""A Parquet table that is replaced as a whole while it is being read."""
+"""A Parquet table that is replaced, as a whole or in parts, while it is being read."""
 
-from dataclasses import dataclass
+import json
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarnflow.sources.storage import read_note, write_note, write_parquet
+from tarnflow.functions.times import utc_now
+from tarnflow.operators.joins import join_lookup
+from tarnflow.sources.scratch import materialize
+from tarnflow.sources.storage import (
+    list_folders,
+    list_notes,
+    locate,
+    read_note,
+    write_note,
+    write_parquet,
+)
 
-_SLOT_COUNT = 3
-_NUMBER_FILE = "_snapshot"
-_UNUSED = -1
+RETENTION = timedelta(hours=1)
+
+_PART = "table_part"
+
+
+def by_period(time: str, days: int) -> str:
+    """Divide a table by a time column, into parts of so many days."""
+    return f"unix_seconds({time}) div {days * 86_400:d}"
+
+
+def by_hash(key: str, count: int) -> str:
+    """Divide a table by a key column, into so many parts."""
+    return f"pmod(xxhash64({key}), {count:d})"
 
 
 @dataclass(frozen=True)
+class _Snapshot:
+    """The folder of each part. Those that lie outside ``folder`` are read with ``unmatched``."""
+
+    number: int
+    part_by: str | None
+    schema: str = ""
+    folder: str = ""
+    parts: dict[str, str] = field(default_factory=dict)
+    unmatched: dict[str, object] = field(default_factory=dict)
+
+    def part(self) -> Column:
+        return F.coalesce(F.expr(self.part_by or "0").cast("string"), F.lit("none")).alias(_PART)
+
+    def grouped(self, rows: DataFrame) -> DataFrame:
+        """Give rows their part, with few files for a small part and many tasks for a large one."""
+        parted = rows.select("*", self.part())
+        return parted.hint("rebalance", _PART) if self.part_by else parted
+
+    def marked(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.lit(value) for name, value in self.unmatched.items()})
+
+
 class SnapshotTable:
-    """A table whose numbered snapshots take turns in three folders.
+    """A table of numbered snapshots, for one writer at a time.
+
+    A snapshot is written to a new folder and counts only once its note is stored. It can therefore
+    be computed from the current one, and a stop at any point leaves that one intact.
 
-    A snapshot is written over the oldest one and counts only once its number is stored. It can
-    therefore be computed from the current one, and a stop at any point leaves that one intact.
-    One writer at a time.
+    A writer removes the files that it wrote itself once they have been out of use for
+    ``retention``, which is how long a reader may take. It never removes those of earlier runs;
+    ``unused_folders`` names them.
     """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str, retention: timedelta = RETENTION):
+        self.spark, self.path, self.retention = spark, path, retention
+        self._unused_since: dict[str, datetime | None] = {}
 
-    def _slots(self) -> list[tuple[int, str]]:
-        """Return each folder's snapshot number and path, oldest first."""
-        folders = [f"{self.path}/slot_{slot}" for slot in range(_SLOT_COUNT)]
-        notes = [read_note(self.spark, f"{folder}/{_NUMBER_FILE}") for folder in folders]
-        return sorted((int(note or _UNUSED), folder) for note, folder in zip(notes, folders))
+    def _current(self) -> _Snapshot:
+        if (number := self.number()) < 0:
+            raise FileNotFoundError(f"nothing has been published at {self.path}")
+        return _Snapshot(**json.loads(read_note(self.spark, f"{self.path}/_snapshots/{number}")))
+
+    def number(self) -> int:
+        """Return the number of the current snapshot, or -1 if there is none."""
+        return max(map(int, list_notes(self.spark, f"{self.path}/_snapshots")), default=-1)
 
     def exists(self) -> bool:
         """Tell whether a snapshot has been published."""
-        return self._slots()[-1][0] != _UNUSED
+        return self.number() >= 0
 
-    def read(self) -> DataFrame:
-        """Read the current snapshot."""
-        number, folder = self._slots()[-1]
-        if number == _UNUSED:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return self.spark.read.parquet(folder)
+    def _scan(self, snapshot: _Snapshot, parts: Iterable[str]) -> DataFrame:
+        folders = (f"{self.path}/{snapshot.parts[part]}/{_PART}={part}" for part in parts)
+        return self.spark.read.schema(snapshot.schema).parquet(*folders)
 
-    def publish(self, rows: DataFrame, number: int | None = None) -> None:
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """Read the current snapshot, or only the parts that the rows ``around`` would lie in."""
+        snapshot = self._current()
+        parts = set(snapshot.parts)
+        if around is not None:
+            parts &= {part for (part,) in around.select(snapshot.part()).distinct().collect()}
+        carried = {part for part in parts if snapshot.parts[part] != snapshot.folder}
+        if not (carried and snapshot.unmatched):
+            return self._scan(snapshot, parts)
+        marked = snapshot.marked(self._scan(snapshot, carried))
+        return self._scan(snapshot, parts - carried).union(marked)
+
+    def _new_number(self, wanted: int | None) -> int | None:
+        current = self.number()
+        if wanted is not None and wanted < current:
+            raise ValueError(f"{self.path} is at snapshot {current}, beyond {wanted}")
+        return current + 1 if wanted is None else wanted if wanted > current else None
+
+    def publish(
+        self, rows: DataFrame, number: int | None = None, part_by: str | None = None
+    ) -> None:
         """Make rows the current snapshot, under the given number or the next one.
 
         Publishing the current number again does nothing, so that a stream can repeat its last
-        delivery after a stop.
+        delivery after a stop. ``part_by``, from ``by_period`` or ``by_hash``, serves ``upsert``.
         """
-        slots = self._slots()
-        current = slots[-1][0]
-        number = current + 1 if number is None else number
-        if number < current:
-            raise ValueError(f"{self.path} is at snapshot {current}, beyond {number}")
-        if number > current:
-            oldest = slots[0][1]
-            write_parquet(rows, oldest)
-            write_note(self.spark, f"{oldest}/{_NUMBER_FILE}", str(number))
+        if (number := self._new_number(number)) is not None:
+            snapshot = _Snapshot(number, part_by)
+            self._commit(snapshot, snapshot.grouped(rows))
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        unmatched: Mapping[str, object] | None = None,
+        number: int | None = None,
+    ) -> None:
+        """Replace the rows that have the key of some change by what ``merge`` makes of them.
+
+        Only the parts that the changes lie in are rewritten, and as long as the keys can be
+        broadcast, the other rows of those parts are not shuffled. All other rows of the table take
+        the column values in ``unmatched``. Nulls in a key equal each other.
+        """
+        if (number := self._new_number(number)) is None:
+            return
+        before, boxed = self._current(), F.struct(*key).alias("table_key")
+        keys = materialize(changes.select(boxed, before.part()).distinct())
+        touched = {part for (part,) in keys.select(_PART).distinct().collect()}
+        stored = self._scan(before, touched & before.parts.keys()).select(boxed, "*")
+        matched, others = (
+            join_lookup(stored, keys.drop(_PART), "table_key", how).drop("table_key")
+            for how in ("left_semi", "left_anti")
+        )
+        carried = {part: folder for part, folder in before.parts.items() if part not in touched}
+        after = _Snapshot(number, before.part_by, parts=carried, unmatched=dict(unmatched or {}))
+        merged = merge(matched)
+        others = after.marked(others).select(*merged.columns, after.part())
+        self._commit(after, after.grouped(merged).union(others))
+
+    def _commit(self, snapshot: _Snapshot, rows: DataFrame) -> None:
+        folder, note = f"data/{uuid.uuid4().hex}", f"_snapshots/{snapshot.number}"
+        write_parquet(rows, f"{self.path}/{folder}", [_PART], mode="error")
+        written = list_folders(self.spark, f"{self.path}/{folder}")
+        parts = snapshot.parts | {name.removeprefix(f"{_PART}="): folder for name in written}
+        schema = rows.drop(_PART).schema.toDDL()
+        snapshot = replace(snapshot, schema=schema, folder=folder, parts=parts)
+        write_note(self.spark, f"{self.path}/{note}", json.dumps(asdict(snapshot)))
+        self._unused_since |= {folder: None, note: None}
+        self._expire(in_use={note, *parts.values()})
+
+    def _expire(self, in_use: set[str]) -> None:
+        now = utc_now()
+        for own in self._unused_since.keys() - in_use:
+            self._unused_since[own] = self._unused_since[own] or now
+            if now - self._unused_since[own] >= self.retention:
+                system, location = locate(self.spark, f"{self.path}/{own}")
+                system.delete(location, True)
+                del self._unused_since[own]
+
+    def unused_folders(self) -> list[str]:
+        """Return the data folders that the current snapshot does not need."""
+        stored = {f"data/{name}" for name in list_folders(self.spark, f"{self.path}/data")}
+        unused = stored.difference(self._current().parts.values())
+        return [f"{self.path}/{name}" for name in sorted(unused)]

@@ -1,10 +1,13 @@
 """Files and folders on any storage that Spark can reach: local disk, HDFS or an object store."""
 
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import AbstractContextManager
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tarnflow.session import T, run_together, settings
 
@@ -67,6 +70,42 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a new folder to fill, which takes the place of ``path`` if the block succeeds.
+
+    What was there is not deleted, but kept in the folder ``_replaced`` beside it.
+    """
+    system, location = locate(spark, path)
+    parent, run = system.makeQualified(location).getParent().toString(), uuid.uuid4().hex
+    staging = f"{parent}/_staging-{run}"
+    try:
+        yield staging
+    except BaseException:
+        system.delete(locate(spark, staging)[1], True)
+        raise
+    if system.exists(location):
+        make_folder(spark, f"{parent}/_replaced")
+        move(spark, path, f"{parent}/_replaced/{location.getName()}-{run}")
+    move(spark, staging, path)
+
+
+def read_start(spark: SparkSession, path: str, byte_count: int) -> bytes:
+    """Return the first bytes of a file, unpacked if its name says that it is compressed."""
+    system, location = locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec, stream = codecs(system.getConf()).getCodec(location), system.open(location)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(byte_count))
+    finally:
+        stream.close()
+
+
+def follow_files(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """Return a reader of new files that skips none, however old the time that it carries."""
+    return spark.readStream.schema(schema).option("maxFileAge", "1000000d")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a new, small text file that appears whole or not at all."""
     draft = path + _DRAFT

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tarnflow.functions.names import rename_columns, working_name
-from tarnflow.schemas import MESSAGE, METHOD, RECORD, SAMPLE_SHEET, SITE
+from tarnflow.schemas import DISCHARGE, MESSAGE, METHOD, RECORD, SAMPLE_SHEET, SITE
 
 log = logging.getLogger(__name__)
 
@@ -19,6 +19,8 @@ PREVIEW_ROWS = 5
 _DECLARED = {
     "raw_samples": RECORD,
     "sample_messages": MESSAGE,
+    "logger_messages": MESSAGE,
+    "stream_discharge": DISCHARGE,
     "sample_sheet": SAMPLE_SHEET,
     "site_info": SITE,
     "lab_methods": METHOD,

@@ -1,5 +1,6 @@
 """Message topics: a Kafka topic, or a folder of Parquet files that stands in for one."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -10,14 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnflow.schemas import MESSAGE
-from tarnflow.sources.storage import write_parquet
+from tarnflow.sources.storage import exists, follow_files, read_note, write_note, write_parquet
+
+_START_FILE = "_start_offsets.json"
+_FROM_NEWEST = "?startingOffsets=latest"
 
 
 class Topic(Protocol):
     """Where messages travel. Both directions use the columns of ``schemas.MESSAGE``."""
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """Return the topic's messages as a stream."""
+    def subscribe(self, spark: SparkSession, progress: str | None = None) -> DataFrame:
+        """Return the topic's messages as a stream. ``progress`` is the subscriber's own folder."""
+
+    def next_offset(self, spark: SparkSession) -> int:
+        """Return the offset from which a sender numbers its messages."""
 
     def send(self, messages: DataFrame) -> None:
         """Add messages to the topic."""
@@ -27,7 +34,7 @@ def follow_folder(
     spark: SparkSession, path: str, schema: StructType, files_per_delivery: int | None = None
 ) -> DataFrame:
     """Stream the rows of the Parquet files that appear anywhere under a folder."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = follow_files(spark, schema).option("recursiveFileLookup", "true")
     if files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
     return reader.parquet(path)
@@ -35,12 +42,37 @@ def follow_folder(
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of message files. A new subscriber starts with the files that are there."""
+    """A folder of message files.
 
-    path: str
+    A new subscriber starts with the files that are there. With ``from_newest`` it starts after the
+    greatest offset of each partition instead. That position is saved with its progress at once, so
+    nothing that is sent during a later stop is missed.
+    """
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        return follow_folder(spark, self.path, MESSAGE)
+    path: str
+    from_newest: bool = False
+
+    def _newest_offsets(self, spark: SparkSession) -> dict[int, int]:
+        if not exists(spark, self.path):
+            return {}
+        stored = spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(self.path)
+        return dict(stored.groupBy("partition_no").max("msg_offset").collect())
+
+    def subscribe(self, spark: SparkSession, progress: str | None = None) -> DataFrame:
+        messages = follow_folder(spark, self.path, MESSAGE)
+        if not self.from_newest:
+            return messages
+        if progress is None:
+            raise ValueError("starting at the newest offsets needs a folder to save them in")
+        if (saved := read_note(spark, f"{progress}/{_START_FILE}")) is None:
+            saved = json.dumps(self._newest_offsets(spark))
+            write_note(spark, f"{progress}/{_START_FILE}", saved)
+        offsets = F.from_json(F.lit(saved), "map<string, bigint>")
+        start = F.try_element_at(offsets, F.col("partition_no").cast("string"))
+        return messages.where(start.isNull() | (F.col("msg_offset") > start))
+
+    def next_offset(self, spark: SparkSession) -> int:
+        return max(self._newest_offsets(spark).values(), default=-1) + 1
 
     def send(self, messages: DataFrame) -> None:
         write_parquet(messages, self.path, mode="append")
@@ -69,10 +101,14 @@ class KafkaTopic:
             **self.options,
         }
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
+    def subscribe(self, spark: SparkSession, progress: str | None = None) -> DataFrame:
         options = self.reader_options(spark.sparkContext.defaultParallelism)
         return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
 
+    def next_offset(self, spark: SparkSession) -> int:
+        """Return 0: the broker numbers the messages itself."""
+        return 0
+
     def send(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         values = messages.select(F.col("msg_value").alias("value"))
@@ -90,10 +126,13 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 
 
 def open_topic(address: str) -> Topic:
-    """Return the topic at ``kafka://host:port[,host:port]/name[?option=value]``, or in a folder."""
+    """Return the topic at ``kafka://host:port[,host:port]/name[?option=value]``, or in a folder.
+
+    A folder's address may end in ``?startingOffsets=latest``.
+    """
     parts = urlsplit(address)
     if parts.scheme != "kafka":
-        return FolderTopic(address)
+        return FolderTopic(address.removesuffix(_FROM_NEWEST), address.endswith(_FROM_NEWEST))
     name = parts.path.strip("/")
     if not parts.netloc or not name:
         raise ValueError("a broker topic is written kafka://host:port/name")

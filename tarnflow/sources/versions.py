@@ -9,11 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions.times import as_utc, utc_now
-from tarnflow.sources.storage import list_folders, read_note, write_note, write_parquet
+from tarnflow.sources.storage import (
+    exists,
+    list_folders,
+    read_note,
+    replacing,
+    write_note,
+    write_parquet,
+)
 
 PREFIX = "version_"
 
 _COVERAGE_FILE = "_coverage.json"
+_FINISHED_MARKS = (_COVERAGE_FILE, "_SUCCESS")
 _METRICS_SCHEMA = (
     "window_start timestamp, window_end timestamp, waterbody_type string, avg_ph double, "
     "std_ph double, avg_sulfate double, avg_calcium double, avg_anc double, "
@@ -30,12 +38,16 @@ def checked_id(identifier: str) -> str:
 
 @dataclass(frozen=True)
 class Coverage:
-    """The range of ingestion times that a version was computed from, and when that was."""
+    """The range of ingestion times that a version was computed from, and when that was.
+
+    A ``sparse`` version stands only for those hours of its range that it has rows for.
+    """
 
     version_id: str
     start: datetime
     end: datetime
     written_at: datetime
+    sparse: bool = False
 
 
 @dataclass(frozen=True)
@@ -50,17 +62,33 @@ class VersionStore:
         return f"{self.root}/{PREFIX}{version_id}"
 
     def ids(self) -> list[str]:
-        """Return the ids of the stored versions. Other folders in the root are skipped."""
-        folders = list_folders(self.spark, self.root)
-        return [name.removeprefix(PREFIX) for name in folders if name.startswith(PREFIX)]
-
-    def write(self, metrics: DataFrame, version_id: str, start: datetime, end: datetime) -> str:
-        """Store hourly metrics as a version, in place of one with that id; return its folder."""
+        """Return the ids of the stored versions. Other and unfinished folders are skipped."""
+        return [
+            name.removeprefix(PREFIX)
+            for name in list_folders(self.spark, self.root)
+            if name.startswith(PREFIX)
+            and any(exists(self.spark, f"{self.root}/{name}/{mark}") for mark in _FINISHED_MARKS)
+        ]
+
+    def write(
+        self,
+        metrics: DataFrame,
+        version_id: str,
+        start: datetime,
+        end: datetime,
+        sparse: bool = False,
+    ) -> str:
+        """Store hourly metrics as a version, and return its folder.
+
+        It takes the place of one with that id only once it is complete.
+        """
         path = self.path(checked_id(version_id))
-        write_parquet(metrics, path)
-        times = {"start": start, "end": end, "written_at": utc_now()}
-        note = json.dumps({name: as_utc(time).isoformat() for name, time in times.items()})
-        write_note(self.spark, f"{path}/{_COVERAGE_FILE}", note)
+        with replacing(self.spark, path) as folder:
+            write_parquet(metrics, folder, mode="error")
+            times = {"start": start, "end": end, "written_at": utc_now()}
+            note = {name: as_utc(time).isoformat() for name, time in times.items()}
+            note["sparse"] = sparse
+            write_note(self.spark, f"{folder}/{_COVERAGE_FILE}", json.dumps(note))
         return path
 
     def read(self, version_id: str) -> DataFrame:
@@ -79,8 +107,10 @@ class VersionStore:
         for version_id in self.ids():
             note = read_note(self.spark, f"{self.path(version_id)}/{_COVERAGE_FILE}")
             if note is not None:
-                times = {key: datetime.fromisoformat(at) for key, at in json.loads(note).items()}
-                found.append(Coverage(version_id, **times))
+                fields = json.loads(note)
+                sparse = fields.pop("sparse", False)
+                times = {key: datetime.fromisoformat(at) for key, at in fields.items()}
+                found.append(Coverage(version_id, **times, sparse=sparse))
         return sorted(found, key=lambda version: version.written_at, reverse=True)
 
     def inventory(self) -> DataFrame:

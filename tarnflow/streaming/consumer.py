@@ -6,12 +6,15 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarnflow.functions.times import in_micros, shifted
 from tarnflow.operators.decoding import decode_records
 from tarnflow.operators.enrichment import with_weight
 from tarnflow.operators.metrics import streaming_hourly_metrics
+from tarnflow.schemas import ARRIVAL, RECEIVED_RECORD
 from tarnflow.sources.archive import stream_archive
 from tarnflow.streaming.outputs import (
     Output,
@@ -27,8 +30,17 @@ LATENESS = timedelta(hours=1)
 
 
 def archive_output(messages: DataFrame, path: str) -> Output:
-    """Append every decoded record, late and resent ones too, to a raw archive."""
-    return append_to_folder(decode_records(messages), path)
+    """Append every decoded record, late and resent ones too, to a raw archive.
+
+    The position and the arrival time of its message are stored beside it.
+    """
+    return append_to_folder(decode_records(messages, *ARRIVAL), path)
+
+
+def runs_ahead(max_lead: timedelta) -> Column:
+    """Tell whether a record is stamped more than ``max_lead`` after its message arrived."""
+    latest_credible = shifted("msg_timestamp", in_micros(max_lead))
+    return F.coalesce(F.col("ingestion_timestamp") > latest_credible, F.lit(False))
 
 
 def closed_hours_output(records: DataFrame, path: str, lateness: timedelta = LATENESS) -> Output:
@@ -57,6 +69,9 @@ class SampleConsumer:
     The topic is read and decoded once, into the archive. Both metric outputs follow the archive,
     so they read only the columns they need and never count a record that it does not hold. With
     ``sites`` or ``methods``, records count as often as enrichment with those would repeat them.
+
+    With ``max_lead``, a record stamped more than that after its arrival is archived and listed as
+    held. It enters no metrics, so a clock that runs ahead cannot close the open hours.
     """
 
     messages: DataFrame
@@ -66,6 +81,7 @@ class SampleConsumer:
     lateness: timedelta = LATENESS
     live_view: bool = True
     console: bool = False
+    max_lead: timedelta | None = None
 
     @property
     def archive_path(self) -> str:
@@ -79,6 +95,10 @@ class SampleConsumer:
     def live_view_path(self) -> str:
         return f"{self.root}/live_view"
 
+    @property
+    def held_path(self) -> str:
+        return f"{self.root}/held"
+
     @cached_property
     def _archive_output(self) -> Output:
         return archive_output(self.messages, self.archive_path)
@@ -86,9 +106,14 @@ class SampleConsumer:
     @cached_property
     def _metric_outputs(self) -> list[Output]:
         """The outputs that follow the archive, which must have been started before."""
-        records = stream_archive(self.messages.sparkSession, self.archive_path)
+        records = stream_archive(self.messages.sparkSession, self.archive_path, RECEIVED_RECORD)
+        outputs = []
+        if self.max_lead is not None:
+            held = runs_ahead(self.max_lead)
+            outputs.append(append_to_folder(records.where(held), self.held_path))
+            records = records.where(~held)
         weighted = with_weight(records, self.sites, self.methods)
-        outputs = [closed_hours_output(weighted, self.metrics_path, self.lateness)]
+        outputs.append(closed_hours_output(weighted, self.metrics_path, self.lateness))
         if self.live_view:
             outputs.append(live_view_output(weighted, self.live_view_path))
         if self.console:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tarnflow.operators.baselines import departures, site_baselines
 from tarnflow.operators.decoding import POSITION, bad_messages, decode_records
 from tarnflow.operators.enrichment import with_sites
+from tarnflow.operators.joins import join_lookup
 from tarnflow.schemas import RECORD
 from tarnflow.sources.archive import append_to_archive, read_spans, touched_spans
 from tarnflow.sources.scratch import materialize
@@ -40,15 +41,19 @@ def unique_records_output(records: DataFrame, path: str) -> Output:
     """Append each distinct record once to an archive, however late its repeats come.
 
     The output is its own memory, so no state grows with the stream. A repeat carries the stamp of
-    its original, so a delivery is compared only with the hours that it touches. A delivery
-    repeated after a stop finds its own rows there and adds just the missing ones.
+    its original, so only the hours that a delivery touches are read, and of their records only
+    those with the hash of a delivered one are compared in full. A delivery repeated after a stop
+    finds its own rows there and adds just the missing ones.
     """
+    row_hash = F.xxhash64(*RECORD.names).alias("row_hash")
 
     def append_unseen(delivery: DataFrame, _delivery_no: int) -> None:
-        seen = read_spans(delivery.sparkSession, path, touched_spans(delivery))
+        stored = read_spans(delivery.sparkSession, path, touched_spans(delivery))
+        hashes = materialize(delivery.select(row_hash).distinct())
+        seen = join_lookup(stored.select("*", row_hash), hashes, "row_hash", "left_semi")
         unseen = (
             delivery.select(*RECORD.names, F.lit(False).alias("seen"))
-            .unionByName(seen.withColumn("seen", F.lit(True)))
+            .unionByName(seen.select(*RECORD.names, F.lit(True).alias("seen")))
             .groupBy(RECORD.names)
             .agg(F.bool_or("seen").alias("seen"))
             .where(~F.col("seen"))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tarnflow.functions.times import interval_text
 from tarnflow.session import settings
-from tarnflow.sources.snapshots import SnapshotTable
+from tarnflow.sources.snapshots import RETENTION, SnapshotTable
 from tarnflow.sources.storage import is_on_disk, prunable_timestamps
 
 log = logging.getLogger(__name__)
@@ -82,16 +82,20 @@ def on_each_delivery(
 
 
 def publish_view(
-    aggregate: DataFrame, path: str, present: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    aggregate: DataFrame,
+    path: str,
+    present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    retention: timedelta = RETENTION,
 ) -> Output:
     """After each delivery, publish a whole streaming aggregate as a ``SnapshotTable``.
 
     ``present`` turns the aggregate into the view. It runs as a batch and may use any operator.
     """
+    table = SnapshotTable(aggregate.sparkSession, path, retention)
 
     def publish(state: DataFrame, _delivery_no: int) -> None:
         # Even a repeated delivery is written: reading the aggregate is what saves its state.
-        SnapshotTable(state.sparkSession, path).publish(present(state))
+        table.publish(present(state))
 
     return Output(aggregate.writeStream.outputMode("complete").foreachBatch(publish), path, True)
 

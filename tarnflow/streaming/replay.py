@@ -1,7 +1,7 @@
 """Feeding stored rows to a streaming job, for a backfill or a rehearsal."""
 
 import posixpath
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -37,31 +37,40 @@ def cut_at(time: str, moments: Sequence[datetime]) -> Column:
 
 @dataclass(frozen=True)
 class Replay:
-    """A ``stream`` of stored rows. Each step through ``deliveries`` lets the next one arrive."""
+    """A ``stream`` of the files in an ``inbox``, and the deliveries that wait to arrive there."""
 
     stream: DataFrame
-    deliveries: Iterator[int]
+    inbox: str
+    waiting: Mapping[int, str]
+
+    def deliver(self, number: int) -> None:
+        """Let a delivery arrive, if it has any rows."""
+        if number in self.waiting:
+            move(self.stream.sparkSession, self.waiting[number], f"{self.inbox}/{number}")
+
+    def deliveries(self) -> Iterator[int]:
+        """Let the deliveries arrive, one with each step."""
+        for number in sorted(self.waiting):
+            self.deliver(number)
+            yield number
 
 
 @contextmanager
 def replaying(rows: DataFrame, delivery_no: Column) -> Iterator[Replay]:
-    """Divide all rows into numbered deliveries, held ready for the length of a ``with`` block."""
+    """Divide all rows into numbered deliveries, held ready for the length of a ``with`` block.
+
+    A table without rows makes one empty delivery, so that the outputs still come into being.
+    """
     spark = rows.sparkSession
     with temporary_folder(spark, "replay") as folder:
         waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
         write_parquet(spread(rows.withColumn("delivery", delivery_no)), waiting, ["delivery"])
-        numbers = sorted(int(name.partition("=")[2]) for name in list_folders(spark, waiting))
+        if not list_folders(spark, waiting):
+            write_parquet(rows, f"{waiting}/delivery=0")
         make_folder(spark, inbox)
-
-        def deliver() -> Iterator[int]:
-            if not numbers:
-                write_parquet(rows, inbox, mode="append")
-                yield 0
-            for number in numbers:
-                move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
-                yield number
-
-        yield Replay(follow_folder(spark, inbox, rows.schema), deliver())
+        names = list_folders(spark, waiting)
+        folders = {int(name.partition("=")[2]): f"{waiting}/{name}" for name in names}
+        yield Replay(follow_folder(spark, inbox, rows.schema), inbox, folders)
 
 
 def replay_into(
@@ -70,7 +79,7 @@ def replay_into(
     """Replay rows into one output, which is stopped and restarted between the deliveries."""
     with replaying(rows, delivery_no) as replay:
         restartable = output(replay.stream)
-        for _ in replay.deliveries:
+        for _ in replay.deliveries():
             catch_up(rows.sparkSession, restartable)
 
 

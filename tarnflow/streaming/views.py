@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tarnflow.operators.delivery_audits import feed_sessions, hourly_feed_activity
 from tarnflow.operators.metrics import hourly_summaries, sliding_metrics
 from tarnflow.operators.samples import latest_by_site
-from tarnflow.sources.snapshots import SnapshotTable
+from tarnflow.sources.snapshots import SnapshotTable, by_hash
 from tarnflow.streaming.outputs import Output, on_each_delivery, publish_view
 
 
@@ -25,12 +25,18 @@ def feed_sessions_output(records: DataFrame, path: str) -> Output:
     return publish_view(hourly_feed_activity(records), path, feed_sessions)
 
 
-def latest_by_site_output(records: DataFrame, path: str) -> Output:
-    """Upsert each site's most recent sample. A delivery repeated after a stop counts once."""
+def latest_by_site_output(records: DataFrame, path: str, part_count: int = 16) -> Output:
+    """Upsert each site's most recent sample. A delivery repeated after a stop counts once.
+
+    The sites are divided into ``part_count`` parts, and a delivery rewrites only those it touches.
+    """
+    table = SnapshotTable(records.sparkSession, path)
 
     def upsert(delivery: DataFrame, delivery_no: int) -> None:
-        table = SnapshotTable(delivery.sparkSession, path)
-        earlier = table.read() if table.exists() else None
-        table.publish(latest_by_site(delivery, earlier), delivery_no)
+        if table.exists():
+            merge = partial(latest_by_site, delivery)
+            table.upsert(delivery, ["site_id"], merge, number=delivery_no)
+        else:
+            table.publish(latest_by_site(delivery), delivery_no, by_hash("site_id", part_count))
 
     return on_each_delivery(records, path, upsert)

@@ -34,13 +34,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root() -> str:
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return root
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_data(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(params=["10MB", "-1"], ids=["broadcast", "salted"])

@@ -2,6 +2,7 @@ import pytest
 
 from tarnflow import cli
 from tarnflow.commands.reports import named_queries
+from tarnflow.plans import publish
 from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.storage import write_parquet
 from tarnflow.sources.topics import FolderTopic
@@ -11,6 +12,8 @@ from tests.building import (
     at,
     messages,
     methods,
+    plan_of,
+    records,
     rows_of,
     sent,
     sites,
@@ -89,6 +92,57 @@ def test_the_commands_keep_side_outputs_of_a_topic(spark, tmp_path, run):
     assert rows_of(SnapshotTable(spark, f"{tmp_path}/hours").read(), "sample_count") == [(4,)]
 
 
+def test_ids_that_look_like_numbers_keep_their_own_catalog_rows(spark, tmp_path, run):
+    header = ["SITE ID", "SITE NAME", "PROGRAM ID", "ECOREGION III", "SITE ELEV"]
+    listed = [[site, f"site {site}", "1", "", ""] for site in ("007", "12", "")]
+    write_csv(tmp_path / "sites.csv", [header, *listed])
+    write_csv(tmp_path / "methods.csv", [["PROGRAM.ID"], ["1"]])
+    batch = [{"SITE_ID": site} for site in ("007", "12", "7")]
+    FolderTopic(f"{tmp_path}/topic").send(messages(spark, batch))
+    assert run("load-static @sites.csv @sites @methods.csv @methods") == 0
+    assert run("enrich @topic @sites @enriched --once") == 0
+    found = rows_of(spark.read.parquet(f"{tmp_path}/enriched"), "site_id", "site_name")
+    assert found == [("007", "site 007"), ("12", "site 12"), ("7", None)]
+    assert run("load-static @sites.csv @numbers @methods.csv @methods --text-columns") == 0
+    assert run("enrich @topic @numbers @refused --once") == 1
+
+
+def test_publishing_parses_the_sheet_once_and_stamps_no_future(spark, tmp_path, run, monkeypatch):
+    plans, publish_sheet = [], publish.publish_sheet
+
+    def watched(sheet, *arguments):
+        plans.append(plan_of(sheet))
+        publish_sheet(sheet, *arguments)
+
+    monkeypatch.setattr(publish, "publish_sheet", watched)
+    write_sample_sheet(tmp_path / "samples.csv", [{"site_id": "a"}] * 30)
+    assert run("publish @samples.csv @topic --batch-size 1") == 0
+    assert run("publish-live @samples.csv @topic --pause-seconds 0") == 0
+    topic = spark.read.parquet(f"{tmp_path}/topic")
+    assert topic.where("sent_at <= current_timestamp()").count() == 33
+    assert len(plans) == 1 and "csv" not in plans[0]
+
+
+def test_the_commands_release_withdraw_and_look_back(spark, tmp_path, run):
+    sample = {"site_id": "a", "date_smp": at(0)}
+    rows = [
+        {**sample, "ingestion_timestamp": at(n), "batch_id": n, "ph_lab": 5.0 + n} for n in (1, 2)
+    ]
+    write_parquet(records(spark, *rows), f"{tmp_path}/archive")
+    write_parquet(records(spark, rows[1]), f"{tmp_path}/batches")
+    write_parquet(sites(spark), f"{tmp_path}/sites")
+    for line in (
+        "update-history @archive @history",
+        "samples-as-of @history --at 2025-03-03T01:30 --output @then",
+        "release @archive @sites @releases spring",
+        "withdraw @archive @corrected @batches",
+    ):
+        assert run(line) == 0, line
+    written = {"then": 6, "releases/release_spring/samples": 7, "corrected/withdrawn": 7}
+    for folder, ph in written.items():
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{folder}"), "ph_lab") == [(ph,)]
+
+
 def test_a_job_refuses_to_write_over_its_input(spark, tmp_path, run):
     write_parquet(spark.range(3), f"{tmp_path}/archive")
     assert run("validate @archive @valid @archive") == 1

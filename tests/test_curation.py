@@ -1,14 +1,16 @@
 import pytest
 
+from tarnflow.operators.revisions import known_at, revisions
 from tarnflow.operators.samples import conflicting_values, current_samples
 from tarnflow.plans import curation
 from tarnflow.plans.curation import SplitReport
+from tarnflow.plans.release import release_dataset
 from tarnflow.schemas import SAMPLE
 from tarnflow.session import settings
 from tarnflow.sources.archive import read_archive, write_archive
 from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.storage import write_parquet
-from tests.building import INF, NAN, at, records, rows_of, sheet
+from tests.building import INF, NAN, at, records, rows_of, sheet, sites
 from tests.comparing import assert_same_table
 
 SAMPLE_A = {"site_id": "a", "date_smp": at(0)}
@@ -52,6 +54,53 @@ def test_merging_an_edition_upserts_and_merging_again_changes_no_value(spark, tm
     assert rows_of(spark.read.parquet(f"{tmp_path}/sheet_aside"), "row_no") == [(5,)]
 
 
+def test_a_merged_row_rewrites_only_the_part_of_its_sample(spark, tmp_path):
+    table = SnapshotTable(spark, f"{tmp_path}/current")
+    stored = records(spark, *({"site_id": "a", "date_smp": at(-9000 * n)} for n in range(3)))
+    curation.deduplicate(stored, table, f"{tmp_path}/aside")
+    before = set(table.read().inputFiles())
+    edition = sheet(spark, {"site_id": "a", "date_smp": "3/3/2025", "ph_lab": "7"})
+    curation.merge_edition(edition, table, f"{tmp_path}/aside")
+    assert (len(before), len(before & set(table.read().inputFiles()))) == (3, 2)
+    assert rows_of(table.read(), "merge_action") == [("kept",), ("kept",), ("updated",)]
+
+
+def test_a_late_record_splits_a_revision_and_can_come_again(spark, tmp_path):
+    def deliveries(*stamped):
+        rows = ({**SAMPLE_A, "ingestion_timestamp": at(hour), "ph_lab": ph} for hour, ph in stamped)
+        return records(spark, *rows, SAMPLE_A)
+
+    table = SnapshotTable(spark, str(tmp_path))
+    curation.update_history(deliveries((1, 6.0), (1.5, 6.0), (3, 6.0), (5, NAN), (6, None)), table)
+    for _ in range(2):
+        curation.update_history(deliveries((1.2, 7.0), (1.2, 5.0), (6.5, 6.0)), table)
+        found = revisions(table.read())
+        assert rows_of(found, "revision_no", "ph_lab", "valid_from", "valid_to") == [
+            (1, 6.0, at(1), at(1.2)),
+            (2, 7.0, at(1.2), at(1.5)),
+            (3, 6.0, at(1.5), at(5)),
+            (4, None, at(5), at(6.5)),
+            (5, 6.0, at(6.5), None),
+        ]
+    for hour, numbers in ((0, []), (1.2, [(2,)]), (99, [(5,)])):
+        assert rows_of(known_at(table.read(), at(hour)), "revision_no") == numbers
+
+
+def test_a_release_accounts_for_every_row_and_replaces_only_itself(spark, tmp_path):
+    rows = [{**SAMPLE_A, "ingestion_timestamp": at(ph), "ph_lab": ph} for ph in (5.0, 6.0, 15.0)]
+    delivered = records(spark, *rows, {**rows[0], "site_id": "b"}, {})
+    catalog = sites(spark, *({"site_id": "a", "latdd": lat, "londd": 2.0} for lat in (1.0, 3.0)))
+    for release_id in ("other", "this"):
+        release_dataset(delivered.limit(0), catalog, str(tmp_path), release_id)
+    assert rows_of(release_dataset(delivered, catalog, str(tmp_path), "this")) == [
+        (None, None, 1, 1, 0, 0, 0, 0, None, None, None, None),
+        (None, 2025, 4, 1, 1, 2, 2, 1, 5.5, None, None, None),
+    ]
+    released = spark.read.parquet(f"{tmp_path}/release_this/samples")
+    assert rows_of(released, "site_id", "ph_lab", "latdd") == [("a", 6.0, 1.0), ("b", 5.0, None)]
+    assert spark.read.parquet(f"{tmp_path}/release_other/manifest").isEmpty()
+
+
 def test_only_distinct_finite_values_of_one_sample_conflict(spark, either_join):
     table = records(
         spark,

@@ -1,8 +1,10 @@
+import gzip
 import json
 
 import pytest
 
 from tarnflow.operators.cells import type_samples
+from tarnflow.operators.samples import upsert_samples
 from tarnflow.plans import exploration, ingest
 from tarnflow.schemas import SAMPLE, SAMPLE_SHEET
 from tarnflow.session import settings
@@ -126,3 +128,26 @@ def test_the_exploration_writes_every_table_and_its_headline_figures(spark, tmp_
     assert rows_of(points) == [(300.0, 5.0, 1), (300.0, 6.0, 1)]
     assert len(list(tmp_path.glob("out/typed/*/_SUCCESS"))) == 3
     assert len(list(tmp_path.glob("out/report/*/_SUCCESS"))) == 10
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
+def test_headers_of_many_long_lines_are_read_whole(spark, tmp_path, line_end):
+    headers = [f"{'long' * 200}\n{number}" for number in range(31)]
+    path = write_csv(tmp_path / "wide sheet.csv", [headers, ["x"] * 31], line_end)
+    assert read_sheet(spark, path).first().asDict() == dict.fromkeys(headers, "x")
+
+
+def test_a_compressed_sheet_with_bare_carriage_returns(spark, tmp_path):
+    (tmp_path / "old.csv.gz").write_bytes(gzip.compress(b"a,b\r1,2\r3,4\r"))
+    assert rows_of(read_sheet(spark, f"{tmp_path}/old.csv.gz")) == [("1", "2"), ("3", "4")]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "csv-lines"])
+def test_rows_are_numbered_in_order_of_their_files_and_blocks(spark, tmp_path, file_format):
+    for part, places in ((1, range(2)), (2, range(2, 300)), (10, range(300, 350))):
+        rows = [["a", "", "2004-05-17", "", "", "", str(place), "", "", ""] for place in places]
+        write_csv(tmp_path / f"part {part}.csv", [SAMPLE.names, *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        typed = type_samples(read_sample_sheet(spark, str(tmp_path), file_format))
+        assert [place for _, place in rows_of(typed, "row_no", "ph_lab")] == list(range(350))
+        assert rows_of(upsert_samples(typed.limit(0), typed), "ph_lab") == [(349.0,)]

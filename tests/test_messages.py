@@ -4,11 +4,12 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from tarnflow.functions.times import as_utc
 from tarnflow.operators.cells import type_samples
 from tarnflow.operators.decoding import POSITION, bad_messages, decode_records
 from tarnflow.operators.encoding import as_messages, encode_batches
-from tarnflow.plans.publish import PublishReport, publish_sheet
-from tarnflow.queries.messages import publish_sample_batches
+from tarnflow.plans.publish import PublishReport, publish_live, publish_sheet
+from tarnflow.queries.messages import publish_live_feed, publish_sample_batches
 from tarnflow.queries.shared_sql import TYPED_SHEET_SQL
 from tarnflow.schemas import MESSAGE, SAMPLE
 from tarnflow.sources.tables import small_table
@@ -34,6 +35,9 @@ BAD_PAYLOADS = {
     b"[{}]]": "not_json",
     b"[{},]": "not_json",
     b"42 43": "not_json",
+    b"Infinity": "not_json",
+    b'[{"PH_LAB": +INF, "SITE_ID": -INF}]': "not_json",
+    b'{"SITE_ID": "a\\\\", "PH_LAB": -Infinity}': "not_json",
     b"42": "no_records",
     b"NaN": "no_records",
     b"null": "no_records",
@@ -65,15 +69,16 @@ FIELD_CASES = {
         '""': "",
         '"5"': "5",
         '"NaN"': "NaN",
+        '"\\" Infinity"': '" Infinity',
         '"true"': "true",
         '"{}"': "{}",
-        **dict.fromkeys(["5", "-0.5e3", "true", "NaN", "-Infinity", "null", '["a"]', '{"a": 1}']),
+        **dict.fromkeys(["5", "-0.5e3", "true", "NaN", "null", '["a"]', '{"a": 1}']),
     },
     "PH_LAB": {
         "7": 7.0,
         "-6.5e-1": -0.65,
         "0.30000000000000004": 0.1 + 0.2,
-        **dict.fromkeys(['"6.5"', '"NaN"', '""', "NaN", "Infinity", "1e999", "true", "[6.5]"]),
+        **dict.fromkeys(['"6.5"', '"NaN"', '""', "NaN", '"INF"', "1e999", "true", "[6.5]"]),
     },
     "batch_id": {
         "3000000001": 3000000001,
@@ -172,3 +177,28 @@ def test_connector_rows_become_messages(spark):
     converted = from_kafka_rows(small_table(spark, [(b"{}", 3, 7, at(0))], columns))
     assert converted.schema == MESSAGE
     assert rows_of(converted) == [(3, 7, at(0), b"{}")]
+
+
+def test_a_live_feed_is_stamped_by_the_clock_and_keeps_its_pace(spark, tmp_path):
+    topic, pause = FolderTopic(str(tmp_path)), timedelta(seconds=0.7)
+    rows = sheet(spark, *({"site_id": site} for site in "abcde"))
+    report = publish_live(rows, topic, batch_size=2, pause=pause)
+    assert (report.record_count, report.batch_count) == (5, 3)
+    decoded = decode_records(spark.read.parquet(topic.path), "sent_at")
+    assert rows_of(decoded, "sent_at") == rows_of(decoded, "ingestion_timestamp")
+    first, second, third = (stamp for _, stamp in rows_of(decoded, "site_id", "sent_at")[::2])
+    assert report.started <= as_utc(first) and as_utc(third) <= report.ended
+    assert min(second - first, third - second) >= pause
+
+    publish_live(rows, topic, batch_size=5, pause=timedelta(0))
+    assert rows_of(spark.read.parquet(topic.path), "msg_offset") == [(n,) for n in range(4)]
+
+
+def test_the_live_feed_carries_the_records_of_the_scheduled_one(spark, small_data):
+    def unstamped(batches):
+        payloads = rows_of(batches, "batch_id", "payload")
+        return [[{**r, "ingestion_timestamp": 0} for r in json.loads(p)] for _, p in payloads]
+
+    live = publish_live_feed(spark, small_data)
+    assert live.where("NOT sent_at BETWEEN run_started AND run_ended").isEmpty()
+    assert unstamped(live) == unstamped(publish_sample_batches(spark, small_data))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -24,6 +25,7 @@ EXACT = [
     (metrics.waterbody_metrics, metrics.WATERBODY_METRICS_SQL),
     (metrics.rollup_hourly_metrics, metrics.ROLLUP_HOURLY_METRICS_SQL),
     (metrics.refresh_touched_hours, metrics.REFRESH_TOUCHED_HOURS_SQL),
+    (metrics.withdraw_faulty_batches, metrics.WITHDRAW_FAULTY_BATCHES_SQL),
     (metrics.enrich_with_sites, metrics.ENRICH_WITH_SITES_SQL),
     (metrics.method_fanout_by_program, metrics.METHOD_FANOUT_BY_PROGRAM_SQL),
     (versions.reprocess_time_range, versions.REPROCESS_TIME_RANGE_SQL),
@@ -36,7 +38,9 @@ EXACT = [
     (messages.topic_partition_audit, messages.TOPIC_PARTITION_AUDIT_SQL),
     (messages.message_lateness_profile, messages.MESSAGE_LATENESS_PROFILE_SQL),
     (messages.missing_batch_ranges, messages.MISSING_BATCH_RANGES_SQL),
+    (streams.subscribe_from_newest, streams.SUBSCRIBE_FROM_NEWEST_SQL),
     (streams.stream_raw_archive, streams.STREAM_RAW_ARCHIVE_SQL),
+    (streams.hold_back_wrong_clocks, streams.HOLD_BACK_WRONG_CLOCKS_SQL),
     (streams.find_inconsistent_hours, streams.FIND_INCONSISTENT_HOURS_SQL),
     (streams.repair_inconsistent_hours, streams.REPAIR_INCONSISTENT_HOURS_SQL),
     (streams.quarantine_bad_messages, streams.QUARANTINE_BAD_MESSAGES_SQL),
@@ -48,6 +52,8 @@ EXACT = [
     (streams.stream_feed_sessions, streams.STREAM_FEED_SESSIONS_SQL),
     (curation.validate_samples, curation.VALIDATE_SAMPLES_SQL),
     (curation.deduplicate_replayed_samples, curation.DEDUPLICATE_REPLAYED_SAMPLES_SQL),
+    (curation.sample_revision_history, curation.SAMPLE_REVISION_HISTORY_SQL),
+    (curation.release_clean_dataset, curation.RELEASE_CLEAN_DATASET_SQL),
     (curation.merge_sheet_edition, curation.MERGE_SHEET_EDITION_SQL),
     (curation.load_measurement_table, curation.LOAD_MEASUREMENT_TABLE_SQL),
     (audits.sheet_cell_errors, audits.SHEET_CELL_ERRORS_SQL),
@@ -57,6 +63,8 @@ EXACT = [
     (audits.misspelled_site_ids, audits.MISSPELLED_SITE_IDS_SQL),
     (audits.method_coverage_by_year, audits.METHOD_COVERAGE_BY_YEAR_SQL),
     (audits.measure_stats_by_method, audits.MEASURE_STATS_BY_METHOD_SQL),
+    (audits.field_duplicate_precision, audits.FIELD_DUPLICATE_PRECISION_SQL),
+    (audits.incoming_distribution_drift, audits.INCOMING_DISTRIBUTION_DRIFT_SQL),
     (audits.method_change_shifts, audits.METHOD_CHANGE_SHIFTS_SQL),
     (exploration.table_shapes, exploration.TABLE_SHAPES_SQL),
     (exploration.missing_value_shares, exploration.MISSING_VALUE_SHARES_SQL),
@@ -77,6 +85,8 @@ EXACT = [
     (sites.ecoregion_trends, sites.ECOREGION_TRENDS_SQL),
     (sites.ecoregion_annual_means, sites.ECOREGION_ANNUAL_MEANS_SQL),
     (sites.annual_acidity_classes, sites.ANNUAL_ACIDITY_CLASSES_SQL),
+    (sites.flow_weighted_means, sites.FLOW_WEIGHTED_MEANS_SQL),
+    (sites.gap_filled_monthly_series, sites.GAP_FILLED_MONTHLY_SERIES_SQL),
     (sites.seasonal_cycle, sites.SEASONAL_CYCLE_SQL),
     (sites.compare_waterbody_types, sites.COMPARE_WATERBODY_TYPES_SQL),
     (maps.site_grid_map, maps.SITE_GRID_MAP_SQL),
@@ -88,7 +98,7 @@ WITH_ESTIMATED_SITES = [
     (streams.consume_sample_stream, streams.CLOSED_HOURS_SQL),
     (streams.stream_metrics_restart, streams.CLOSED_HOURS_OF_DAILY_RUNS_SQL),
     (streams.stream_live_metrics, streams.LIVE_VIEW_SQL),
-    (streams.consume_live_topic, streams.LIVE_VIEW_SQL),
+    (streams.consume_live_topic, streams.LIVE_VIEW_AFTER_BACKLOG_SQL),
 ]
 
 
@@ -97,29 +107,33 @@ def each_of(cases):
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, small_data, medium_data) -> dict[Callable, Future]:
+def runs(request, spark, data_root) -> dict[tuple[Callable, str], Future]:
     """Run the selected queries side by side, each in a session of its own."""
 
-    def run(query):
-        data_dir = medium_data if query in dict(WITH_ESTIMATED_SITES) else small_data
-        return query(spark.newSession(), data_dir).toArrow()
+    def run(query, tables):
+        return query(spark.newSession(), f"{data_root}/{tables}").toArrow()
 
     tests = [test for test in request.session.items if test.module is request.module]
-    selected = [test.callspec.params["query"] for test in tests]
+    selected = [(test.callspec.params["query"], test.callspec.params["tables"]) for test in tests]
     with ThreadPoolExecutor(max_workers=6) as pool:
-        return {query: pool.submit(run, query) for query in selected}
+        return {case: pool.submit(run, *case) for case in selected}
 
 
 @each_of(EXACT)
-def test_query_matches_its_sql(runs, small_data, query, sql):
-    expected = sql_over(small_data, sql)
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_query_matches_its_sql(runs, data_root, query, sql, tables):
+    if tables == "odd" and not Path(data_root, tables).is_dir():
+        pytest.skip("the optional tables with nulls and repeated rows are not there")
+    expected = sql_over(f"{data_root}/{tables}", sql)
     assert expected.num_rows > 0
-    assert_same_table(runs[query].result(), expected)
+    assert_same_table(runs[query, tables].result(), expected)
 
 
 @each_of(WITH_ESTIMATED_SITES)
-def test_stream_metrics_match_their_sql(runs, medium_data, query, sql):
-    found, expected = in_order(runs[query].result()), in_order(sql_over(medium_data, sql))
+@pytest.mark.parametrize("tables", ["sf0.01"])
+def test_stream_metrics_match_their_sql(runs, data_root, query, sql, tables):
+    found = in_order(runs[query, tables].result())
+    expected = in_order(sql_over(f"{data_root}/{tables}", sql))
     estimated = "approx_unique_sites"
     assert_same_table(found.drop_columns(estimated), expected.drop_columns(estimated))
     estimate, exact = found[estimated].to_numpy(), expected[estimated].to_numpy()

@@ -1,11 +1,16 @@
+from contextlib import suppress
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarnflow.operators.metrics import hourly_metrics
 from tarnflow.operators.reconciliation import compare_metrics, merged_view
+from tarnflow.plans import refresh
 from tarnflow.plans.refresh import RefreshedMetrics, WorkingArchive
 from tarnflow.plans.reprocess import Reprocessor
+from tarnflow.plans.withdrawal import CorrectableArchive
 from tarnflow.sources.archive import read_archive
 from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.storage import write_parquet
@@ -76,18 +81,32 @@ def test_a_repair_covers_the_hours_that_lack_records_and_no_others(spark, job):
     write_parquet(stamped(spark, *hours), job.archive)
     assert job.repair(streamed, lateness) is None
 
-    write_parquet(stamped(spark, 1.7, 3.7), job.archive, mode="append")
-    job.repair(streamed, lateness, "fix")
+    decades_ago = -24 * 365 * 24
+    write_parquet(stamped(spark, decades_ago, 1.7, 3.7), job.archive, mode="append")
+    assert job.repair(streamed, lateness, "fix").stage_counts["in_range"] == 5
+    assert job.repair(streamed, lateness, "recent", since=at(3.5)).stage_counts["in_range"] == 2
     view = merged_view(job.versions.read_all(), job.versions.coverage(), streamed)
     assert rows_of(view, "window_start", "source_name", "sample_count") == [
+        (at(decades_ago), "fix", 1),
         (at(0), "live", 1),
         (at(1), "fix", 2),
-        (at(2), "fix", 1),
-        (at(3), "fix", 2),
+        (at(2), "live", 1),
+        (at(3), "recent", 2),
         (at(4), "live", 1),
     ]
 
 
+def test_a_failed_rerun_leaves_the_stored_version_and_lists_no_other(spark, tmp_path):
+    store, metrics = VersionStore(spark, str(tmp_path)), hourly_metrics(stamped(spark, 0, 1))
+    store.write(metrics, "a", at(0), at(2))
+    failing = metrics.withColumn("avg_ph", F.raise_error("stopped").cast("double"))
+    for version_id in "ab":
+        with pytest.raises(Exception, match="stopped"):
+            store.write(failing, version_id, at(0), at(2))
+    (tmp_path / "version_unfinished").mkdir()
+    assert rows_of(store.inventory(), "version_name", "row_count") == [("version_a", 2)]
+
+
 def test_a_comparison_notices_every_figure_beyond_rounding(spark):
     old = stamped(spark, 0, 1, 2, 3, ca_ueq_l=5.0)
     new = (
@@ -134,3 +153,39 @@ def test_a_refresh_replaces_touched_hours_and_can_be_repeated(spark, tmp_path):
         ]
         assert archive.read().count() == 6
     assert read_archive(spark, archive.original).count() == 3
+
+
+def test_a_refresh_aggregates_no_record_of_an_untouched_hour(spark, tmp_path, monkeypatch):
+    archive = WorkingArchive(spark, f"{tmp_path}/archive", f"{tmp_path}/additions")
+    write_parquet(stamped(spark, *range(24 * 30)), archive.original)
+    stored = RefreshedMetrics(archive, SnapshotTable(spark, f"{tmp_path}/metrics"))
+    stored.initialize()
+    sizes = []
+    monkeypatch.setattr(
+        refresh, "hourly_metrics", lambda rows: sizes.append(rows.count()) or hourly_metrics(rows)
+    )
+    stored.add(stamped(spark, *range(0, 24 * 30, 12)), "late")
+    assert sizes == [2 * 60]
+
+
+@pytest.mark.parametrize("stopped_at", [None, "records", "metrics"])
+def test_a_withdrawal_can_be_repeated_after_a_stop(spark, tmp_path, stopped_at):
+    untimed = records(spark, {"batch_id": 1})
+    faulty = stamped(spark, 0, 0, 30, batch_id=1, ph_lab=20.0).union(untimed)
+    stored = CorrectableArchive(spark, str(tmp_path))
+    stored.initialize(faulty.union(stamped(spark, 0.5, 60, ph_lab=6.0)))
+    batches = records(spark, {"batch_id": 1}, {"batch_id": 1}, {})
+    if stopped_at:
+        getattr(stored, stopped_at).upsert = Mock(side_effect=OSError)
+    with suppress(OSError):
+        stored.withdraw(batches)
+
+    stored = CorrectableArchive(spark, str(tmp_path))
+    stored.withdraw(batches)
+    assert rows_of(read_archive(spark, stored.withdrawn_path)) == rows_of(faulty)
+    assert rows_of(stored.balance(), "window_start", "withdrawn_count", "kept_count", "avg_ph") == [
+        (None, 1, 0, None),
+        (at(0), 2, 1, 6.0),
+        (at(30), 1, 0, None),
+        (at(60), 0, 1, 6.0),
+    ]

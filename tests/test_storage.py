@@ -1,3 +1,4 @@
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.session import run_together, settings
 from tarnflow.sources import archive, scratch, storage
-from tarnflow.sources.snapshots import SnapshotTable
+from tarnflow.sources.snapshots import SnapshotTable, by_period
 from tarnflow.sources.tables import spread
 from tests.building import DAMAGED, at, plan_of, records, rows_of
 
@@ -26,18 +27,18 @@ def test_a_range_includes_both_ends_and_opens_no_other_day(spark, tmp_path):
 
 
 @pytest.mark.parametrize("write", [archive.write_archive, storage.write_parquet])
-def test_spans_cover_whole_hours_or_else_whole_days(spark, tmp_path, write):
+def test_spans_give_just_their_hours_however_many_days(spark, tmp_path, write):
     def stamped(hours):
         return records(spark, *({"ingestion_timestamp": at(hour)} for hour in hours))
 
     def around(hours):
         return archive.read_spans(spark, str(tmp_path), archive.touched_spans(stamped(hours)))
 
-    write(stamped([-5, 0.999, 1, 2.999, 3]), str(tmp_path))
-    two_hours = around([1.5, 2])
-    assert rows_of(two_hours, "ingestion_timestamp") == [(at(1),), (at(2.999),)]
-    assert "GreaterThanOrEqual(ingestion_timestamp" in plan_of(two_hours)
-    assert around(range(1, 24 * 30, 24)).count() == 4
+    write(stamped([-5, 0.999, 1, 2, 3.999, 4]), str(tmp_path))
+    for days in (1, 21, 400):
+        found = around([24 * day + hour for day in range(days) for hour in (1.5, 3)])
+        assert rows_of(found, "ingestion_timestamp") == [(at(1),), (at(3.999),)]
+        assert "GreaterThanOrEqual(ingestion_timestamp" in plan_of(found)
     assert around([]).count() == 0
 
 
@@ -94,7 +95,35 @@ def test_a_snapshot_is_built_from_the_last_and_a_failed_one_changes_nothing(spar
     with pytest.raises(ValueError):
         table.publish(spark.range(9), number=0)
     assert rows_of(table.read()) == [(4,)]
-    assert len(list(tmp_path.iterdir())) == 3
+
+
+def test_a_reader_outlasts_later_snapshots_until_the_retention_ends(spark, tmp_path):
+    SnapshotTable(spark, str(tmp_path)).publish(spark.range(1))
+    (of_an_earlier_run,) = (tmp_path / "data").iterdir()
+    table = SnapshotTable(spark, str(tmp_path))
+    table.publish(spark.range(2))
+    reader = table.read()
+    for _ in range(5):
+        table.publish(spark.range(3))
+    assert rows_of(reader) == [(0,), (1,)]
+    table.retention = timedelta(0)
+    table.publish(spark.range(4))
+    assert table.unused_folders() == [str(of_an_earlier_run)]
+    assert table.read().count() == 4
+
+
+def test_an_upsert_leaves_the_files_of_other_parts_alone(spark, either_join, tmp_path):
+    def hours(*which):
+        stamped = records(spark, *({"date_smp": hour and at(hour)} for hour in which))
+        return stamped.select("date_smp", F.lit("new").alias("state"))
+
+    table = SnapshotTable(spark, str(tmp_path), retention=timedelta(0))
+    table.publish(hours(None, 1, 2, 30, 60), part_by=by_period("date_smp", days=1))
+    untouched = set(table.read(around=hours(30)).inputFiles())
+    table.upsert(hours(None, 1, 60, 90), ["date_smp"], lambda _: hours(1, 90), {"state": "old"})
+    assert untouched and untouched < set(table.read().inputFiles())
+    states = [(at(1), "new"), (at(2), "old"), (at(30), "old"), (at(90), "new")]
+    assert rows_of(table.read()) == states
 
 
 def test_working_folders_lie_in_the_shared_folder(spark):

@@ -1,17 +1,21 @@
+import os
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tarnflow.operators.joins import join_lookup
 from tarnflow.operators.reconciliation import inconsistent_hours
 from tarnflow.schemas import RECORD
+from tarnflow.session import settings
 from tarnflow.sources.archive import read_archive
 from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.storage import write_parquet
-from tarnflow.sources.topics import FolderTopic, follow_folder
+from tarnflow.sources.topics import FolderTopic, follow_folder, open_topic
 from tarnflow.streaming import feeds, views
-from tarnflow.streaming.consumer import SampleConsumer
+from tarnflow.streaming.consumer import SampleConsumer, archive_output
 from tarnflow.streaming.outputs import catch_up, on_each_delivery
 from tarnflow.streaming.replay import replay_table, stream_in_place
 from tests.building import (
@@ -101,6 +105,57 @@ def test_the_first_delivery_is_never_late_and_is_weighted(spark, either_join, to
     ]
 
 
+def test_a_backfill_with_old_file_times_is_archived(spark, topic, out):
+    output = archive_output(topic.subscribe(spark), out)
+    topic.send(messages(spark, [sent(1)]))
+    catch_up(spark, output)
+    earlier = set(Path(topic.path).iterdir())
+    topic.send(messages(spark, [sent(2)]))
+    eight_days_ago = time.time() - 8 * 86_400
+    for file in set(Path(topic.path).iterdir()) - earlier:
+        os.utime(file, (eight_days_ago, eight_days_ago))
+    catch_up(spark, output)
+    assert read_archive(spark, out).count() == 2
+
+
+def test_a_new_subscriber_skips_the_backlog_but_nothing_sent_during_a_stop(spark, inbox, out):
+    topic = open_topic(f"{inbox}?startingOffsets=latest")
+    for offset in range(3):
+        topic.send(messages(spark, [sent(offset)], first_offset=offset))
+        catch_up(spark, archive_output(topic.subscribe(spark, out), out))
+    assert rows_of(read_archive(spark, out), "ingestion_timestamp") == [(at(1),), (at(2),)]
+
+
+def test_a_clock_a_year_ahead_is_archived_and_listed_but_closes_no_hour(spark, topic, out):
+    job = SampleConsumer(topic.subscribe(spark), out, live_view=False, max_lead=timedelta(hours=3))
+    for batch in ([sent(0.5), sent(24 * 365), {}], [sent(0.6), sent(3), sent(3.001)]):
+        topic.send(messages(spark, batch))
+        job.catch_up()
+    closed, held = (spark.read.parquet(path) for path in (job.metrics_path, job.held_path))
+    assert rows_of(closed, "window_start", "sample_count") == [(at(0), 2)]
+    listed = rows_of(held, "ingestion_timestamp", "msg_timestamp")
+    assert listed == [(at(3.001), at(0)), (at(24 * 365), at(0))]
+    assert read_archive(spark, job.archive_path).count() == 6
+
+
+def test_a_hot_site_is_enriched_by_several_tasks_when_the_catalog_is_large(spark, topic, out):
+    batch = [{"SITE_ID": "hot" if n % 2 else str(n), "PH_LAB": n / 7} for n in range(200)]
+    topic.send(messages(spark, *[batch] * 80).repartition(8))
+    catalog = sites(spark, *({"site_id": site} for site in ("hot", *map(str, range(200)))))
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    }
+    with settings(spark, as_if_large):
+        catch_up(spark, feeds.site_enrichment_output(topic.subscribe(spark), catalog, out))
+    hot = spark.read.parquet(out).where("site_id = 'hot'")
+    per_task = [count for _, count in hot.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == 8000 and max(per_task) <= 4000
+
+
 def test_the_service_stops_all_outputs_when_one_fails(spark, topic, out):
     Path(topic.path, "part-0.parquet").write_bytes(DAMAGED)
     with pytest.raises(StreamingQueryException):
@@ -152,6 +207,22 @@ def test_a_record_passes_once_over_deliveries_and_stops(spark, inbox, out):
     assert read_archive(spark, out).count() == read_archive(spark, out).distinct().count() == 5
 
 
+def test_only_stored_records_that_a_delivery_repeats_are_compared(spark, inbox, out, monkeypatch):
+    output = feeds.unique_records_output(follow_folder(spark, inbox, RECORD), out)
+    stored = [{"ingestion_timestamp": at(hour), "batch_id": n} for hour in range(5) for n in (1, 2)]
+    sizes = []
+
+    def watched(rows, *arguments):
+        sizes.append((rows.count(), (matches := join_lookup(rows, *arguments)).count()))
+        return matches
+
+    monkeypatch.setattr(feeds, "join_lookup", watched)
+    for delivery in (stored, [stored[0], stored[-1]]):
+        write_parquet(records(spark, *delivery), inbox, mode="append")
+        catch_up(spark, output)
+    assert sizes == [(0, 0), (4, 2)]
+
+
 def test_an_older_sample_never_replaces_a_newer_and_none_counts_twice(spark, inbox, out):
     output = views.latest_by_site_output(follow_folder(spark, inbox, RECORD), out)
     newest = {"site_id": "a", "date_smp": at(5)}
