@@ -4,11 +4,13 @@ Every record is a gzip member of its own. A reading task scans its byte range fo
 member and owns the records that start inside the range, so no index is needed.
 
 A null ``html`` is an empty payload, and long ones are stored whole. A null ``url`` or ``page_id``
-leaves its header out. Rows that tie for the largest id of a payload are all responses. Other
-columns play no part. An empty table writes no file, and a folder without archives has no records.
+leaves its header out. Rows that tie for the largest id of a payload are all responses, and a
+repeated row is the same record twice. Other columns play no part. An empty table writes no file,
+and a folder without archives has no records.
 """
 
 import base64
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -36,37 +38,47 @@ _HTTP_HEAD = (
 )
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 
-_RECORDS = "file string, offset bigint, headers map<string, string>, payload binary"
+_RECORDS = "file string, offset long, headers map<string, string>, payload binary, digest string"
 _BATCH_BYTES = 2**21
 _LEAST_SPLIT_BYTES = 2**20
 _MOST_SPLIT_BYTES = 2**27
 
 
-def _record_id(*identity: object) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr(identity)).urn}>"
+def _base32(digest: bytes) -> str:
+    return base64.b32encode(digest).decode()
 
 
-def _page_record(page: dict, place: tuple[int, int], date: str, level: int) -> bytes:
-    """Return a page's record. ``place`` tells it from all others, repeated rows included."""
-    url, original = page["url"], page["original"]
-    is_revisit = original is not None and original != page["page_id"]
+def _header_safe(url: str | None) -> str | None:
+    return url and _UNSAFE_IN_URL.sub(lambda found: quote(found[0]), url)
+
+
+def _page_record(page: dict, date: str, level: int) -> bytes:
+    """Return a page's record. Its id follows from the page, so a revisit can name its original."""
+
+    def record_id(of: dict) -> str:
+        identity = repr((date, page["key"], of["page_id"], of["url"]))
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, identity).urn}>"
+
     headers = {
-        "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": _record_id(date, page["key"], page["page_id"], place),
+        "WARC-Type": "response",
+        "WARC-Record-ID": record_id(page),
         "WARC-Date": date,
-        "WARC-Target-URI": url and _UNSAFE_IN_URL.sub(lambda found: quote(found[0]), url),
-        "WARC-Payload-Digest": f"sha1:{base64.b32encode(page['key']).decode()}",
+        "WARC-Target-URI": _header_safe(page["url"]),
+        "WARC-Payload-Digest": f"sha1:{_base32(page['key'])}",
         "WARC-Page-ID": page["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    block = _HTTP_HEAD.format(len(page["payload"])).encode()
-    if is_revisit:
-        headers |= {
-            "WARC-Profile": _SAME_PAYLOAD,
-            "WARC-Refers-To-Date": date,
-            "WARC-Refers-To-Page-ID": original,
-        }
-    return gzip_record(headers, block if is_revisit else block + page["payload"], level)
+    http_head, original = _HTTP_HEAD.format(len(page["payload"])).encode(), page["original"]
+    if original is None or original["page_id"] == page["page_id"]:
+        return gzip_record(headers, http_head + page["payload"], level)
+    revisit = {
+        "WARC-Type": "revisit",
+        "WARC-Profile": _SAME_PAYLOAD,
+        "WARC-Refers-To": record_id(original),
+        "WARC-Refers-To-Target-URI": _header_safe(original["url"]),
+        "WARC-Refers-To-Date": date,
+    }
+    return gzip_record(headers | revisit, http_head, level)
 
 
 def write_warc(
@@ -91,7 +103,7 @@ def write_warc(
         with create_file(folder_uri, f"part-{task:05}.warc.gz") as stream:
             rows = (page for block in chain([first], blocks) for page in block.to_pylist())
             for count, page in enumerate(rows, 1):
-                stream.write(_page_record(page, (task, count), date, level))
+                stream.write(_page_record(page, date, level))
         yield {"records": [count]}
 
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
@@ -99,10 +111,10 @@ def write_warc(
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload).select("*", digest)
     with workspace(pages.sparkSession, "warc") as save:
         large_enough = rows.where(F.length("payload") >= min_revisit_bytes)
-        digests = save(large_enough.select("key", "page_id"))
+        digests = save(large_enough.select("key", F.struct("page_id", "url").alias("page")))
         originals = save(
             digests.groupBy("key")
-            .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
+            .agg(F.max("page").alias("original"), F.count("*").alias("copies"))
             .where(F.col("copies") > 1)
             .drop("copies")
         )
@@ -113,8 +125,9 @@ def write_warc(
 def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
     """Return ``file``, ``offset``, ``headers`` and ``payload`` of each record of ``*.warc.gz``.
 
-    Header names are in lower case. A task reads ranges of ``split_bytes``, by default sized to
-    occupy all cores. A damaged archive fails the job rather than lose records.
+    Header names are in lower case, and ``digest`` is the base32 SHA-1 of the payload as it was
+    read. A task reads ranges of ``split_bytes``, by default sized to occupy all cores. A damaged
+    archive fails the job rather than lose records.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz")
     files = listing.option("recursiveFileLookup", True).load(path).select("path", "length")
@@ -134,12 +147,14 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) ->
 
 def _read_split(path: str, start: int, end: int) -> Iterator[Columns]:
     def columns(rows: list[tuple]) -> Columns:
-        return dict(zip(("file", "offset", "headers", "payload"), map(list, zip(*rows))))
+        return dict(zip(("file", "offset", "headers", "payload", "digest"), map(list, zip(*rows))))
 
     rows, held_bytes = [], 0
     with open_file(quote(path, safe=":/@")) as file:
         for record in RecordScanner(file).records(start, end):
-            rows.append((path, record.offset, list(record.headers.items()), payload_of(record)))
+            payload = payload_of(record)
+            digest = _base32(hashlib.sha1(payload).digest())
+            rows.append((path, record.offset, list(record.headers.items()), payload, digest))
             held_bytes += len(record.block) + record.end - record.offset
             if held_bytes >= _BATCH_BYTES:
                 yield columns(rows)
@@ -152,19 +167,28 @@ def archived_pages(records: DataFrame) -> DataFrame:
     """List the pages of records that ``write_warc`` wrote.
 
     The columns are ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``,
-    ``refers_to`` and ``url``. A revisit has the size of the payload that it refers to.
+    ``refers_to`` and ``url``. A revisit takes the size and digest from the response that it names.
     """
     header, is_response = F.col("headers"), F.col("record_type") == "response"
-    pages = records.select(
-        header["warc-page-id"].cast("bigint").alias("page_id"),
-        F.substring_index(header["warc-payload-digest"], ":", -1).alias("payload_digest"),
-        header["warc-type"].alias("record_type"),
-        header["warc-refers-to-page-id"].cast("bigint").alias("refers_to"),
-        header["warc-target-uri"].alias("url"),
-        F.length("payload").cast("bigint").alias("payload_bytes"),
+    pages = materialize(
+        records.select(
+            header["warc-page-id"].cast("bigint").alias("page_id"),
+            header["warc-type"].alias("record_type"),
+            header["warc-target-uri"].alias("url"),
+            F.coalesce(header["warc-refers-to"], header["warc-record-id"]).alias("response"),
+            F.struct(F.length("payload").cast("bigint").alias("bytes"), "digest").alias("payload"),
+        )
+    )
+    responses, revisits = pages.where(is_response), pages.where(~is_response).drop("payload")
+    originals = responses.select("response", "payload", F.col("page_id").alias("refers_to"))
+    named = materialize(revisits.select("response").distinct())
+    revisited = materialize(join_lookup(originals, named, "response", "left_semi").distinct())
+    resolved = join_lookup(revisits, revisited, "response")
+    return responses.unionByName(resolved, allowMissingColumns=True).select(
+        "page_id",
+        F.col("payload.bytes").alias("payload_bytes"),
+        F.col("payload.digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+        "url",
     )
-    pages = materialize(pages)
-    sizes = pages.where(is_response).select("payload_digest", "payload_bytes").distinct()
-    revisits = join_lookup(pages.where(~is_response).drop("payload_bytes"), sizes, "payload_digest")
-    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
-    return pages.where(is_response).unionByName(revisits).select(*columns)

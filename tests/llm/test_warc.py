@@ -70,7 +70,7 @@ def test_odd_rows_and_revisits(spark, either_join, tmp_path):
     ]
     found = records.collect()
     assert sorted(row.payload.decode() for row in found) == ["", "", "", "", same, same, long]
-    assert len({row.headers["warc-record-id"] for row in found}) == 7
+    assert len({row.headers["warc-record-id"] for row in found}) == len(set(rows))
 
 
 def test_small_payloads_stay_responses_in_plain_gzip_files(spark, tmp_path):
