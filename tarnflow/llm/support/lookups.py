@@ -34,7 +34,8 @@ class HashFilter:
     def __init__(self, hashes: DataFrame):
         count = hashes.count()
         size = min(2 ** (count // 2).bit_length(), _MOST_FILTER_CELLS)
-        if count > _MOST_KEYS_PER_CELL * size:
+        self.passes_all = count > _MOST_KEYS_PER_CELL * size
+        if self.passes_all:
             cells = np.full(1, -1, np.int64)
         else:
             bits = (F.expr(f"shiftleft(1L, int(hash >> {shift} & 63))") for shift in _PROBE_SHIFTS)
@@ -58,6 +59,8 @@ class HashFilter:
 def may_match(table: DataFrame, key: str) -> Column:
     """Return a condition that holds where ``key`` is one of the table's, and seldom elsewhere."""
     known = HashFilter(table.select(F.xxhash64(key)))
+    if known.passes_all:
+        return F.lit(True)
 
     @F.arrow_udf("boolean")
     def passes_filter(hashes: pa.Array) -> pa.Array:
