@@ -1,7 +1,7 @@
 """The raw archive: every record as it was received, in Parquet files.
 
-The files may lie flat, as a stream or a sheet conversion leaves them, or in one folder per
-ingestion day, which lets a time range skip the other days.
+The files may lie flat, as a sheet conversion leaves them, or in one folder per ingestion day, as
+the stream writes them. That lets a time range skip the other days.
 """
 
 from collections.abc import Mapping
@@ -13,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tarnflow.functions.times import HOUR_MICROS, as_utc, hour_start, instant, utc_day
 from tarnflow.operators.joins import join_lookup
@@ -55,7 +55,8 @@ def read_range(spark: SparkSession, path: str, start: datetime, end: datetime) -
     return ingested_between(records, start, end).select(RECORD.names)
 
 
-def _with_day(records: DataFrame) -> DataFrame:
+def with_day(records: DataFrame) -> DataFrame:
+    """Add the ingestion day, which names a record's folder."""
     return records.withColumn(DAY, utc_day("ingestion_timestamp"))
 
 
@@ -108,17 +109,18 @@ def read_spans(spark: SparkSession, path: str, spans: Spans) -> DataFrame:
 
 def write_archive(records: DataFrame, path: str) -> None:
     """Write records into one folder per ingestion day, in place of earlier ones."""
-    write_by_period(_with_day(records), path, DAY)
+    write_by_period(with_day(records), path, DAY)
 
 
 def append_to_archive(records: DataFrame, path: str) -> None:
     """Add records to the folders of their ingestion days."""
-    write_by_period(_with_day(records), path, DAY, "append")
+    write_by_period(with_day(records), path, DAY, "append")
 
 
 def stream_archive(spark: SparkSession, path: str, schema: StructType = RECORD) -> DataFrame:
     """Follow an archive that a stream is writing, as a stream of its committed records."""
-    return follow_files(spark, schema).parquet(path)
+    by_day = StructType([*schema, StructField(DAY, DateType())])
+    return follow_files(spark, by_day).parquet(path).select(schema.names)
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from tarnflow.operators.decoding import decode_records
 from tarnflow.operators.enrichment import with_weight
 from tarnflow.operators.metrics import streaming_hourly_metrics
 from tarnflow.schemas import ARRIVAL, RECEIVED_RECORD
-from tarnflow.sources.archive import stream_archive
+from tarnflow.sources.archive import DAY, stream_archive, with_day
 from tarnflow.streaming.outputs import (
     Output,
     append_to_folder,
@@ -30,11 +30,12 @@ LATENESS = timedelta(hours=1)
 
 
 def archive_output(messages: DataFrame, path: str) -> Output:
-    """Append every decoded record, late and resent ones too, to a raw archive.
+    """Append every decoded record, late and resent ones too, to its day of a raw archive.
 
     The position and the arrival time of its message are stored beside it.
     """
-    return append_to_folder(decode_records(messages, *ARRIVAL), path)
+    records = with_day(decode_records(messages, *ARRIVAL))
+    return append_to_folder(records, path, partition_by=[DAY])
 
 
 def runs_ahead(max_lead: timedelta) -> Column:

@@ -69,9 +69,12 @@ class Output:
             return writer.start()
 
 
-def append_to_folder(rows: DataFrame, path: str, aggregated: bool = False) -> Output:
+def append_to_folder(
+    rows: DataFrame, path: str, aggregated: bool = False, partition_by: Sequence[str] = ()
+) -> Output:
     """Append each row of a stream to a Parquet folder, exactly once."""
-    return Output(rows.writeStream.format("parquet").option("path", path), path, aggregated)
+    writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
+    return Output(writer, path, aggregated)
 
 
 def on_each_delivery(

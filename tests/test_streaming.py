@@ -10,7 +10,7 @@ from tarnflow.operators.joins import join_lookup
 from tarnflow.operators.reconciliation import inconsistent_hours
 from tarnflow.schemas import RECORD
 from tarnflow.session import settings
-from tarnflow.sources.archive import read_archive
+from tarnflow.sources.archive import read_archive, read_range
 from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.storage import write_parquet
 from tarnflow.sources.topics import FolderTopic, follow_folder, open_topic
@@ -118,6 +118,14 @@ def test_a_backfill_with_old_file_times_is_archived(spark, topic, out):
     assert read_archive(spark, out).count() == 2
 
 
+def test_a_range_of_the_streamed_archive_opens_no_other_day(spark, topic, out):
+    topic.send(messages(spark, [sent(1), sent(30), {}]))
+    catch_up(spark, archive_output(topic.subscribe(spark), out))
+    (other_day,) = Path(out, "ingestion_day=2025-03-04").glob("*.parquet")
+    other_day.write_bytes(DAMAGED)
+    assert rows_of(read_range(spark, out, at(0), at(2)), "ingestion_timestamp") == [(at(1),)]
+
+
 def test_a_new_subscriber_skips_the_backlog_but_nothing_sent_during_a_stop(spark, inbox, out):
     topic = open_topic(f"{inbox}?startingOffsets=latest")
     for offset in range(3):
