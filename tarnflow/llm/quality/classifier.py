@@ -4,10 +4,10 @@ After Friedman, "Regularized discriminant analysis" (JASA 1989). Junk and prose
 over transformed statistics. Their moments are sums, so the fit covers every labelled document in
 one pass, and the model is two small Cholesky factors whatever the corpus's size.
 
-Null and empty texts are scored as texts without words; long texts are read whole. Equal texts get
-equal scores, and a score of exactly one half counts as good. No column but the text is an input.
-Without labels of both kinds, every text gets the smoothed share of good labels: one half if there
-are none.
+Null and empty texts, like any without a word, score 0 and are not learned from; long texts are read
+whole. Equal texts get equal scores, and a score of exactly one half counts as good. No column but
+the text is an input. Without labels of both kinds, every other text gets the smoothed share of
+good labels: one half if there are none.
 """
 
 from collections.abc import Iterator
@@ -65,7 +65,8 @@ class QualityClassifier:
         return np.exp(-np.logaddexp(0, -(self.prior_log_odds + difference)))
 
     def _scores(self, texts: pa.Array) -> np.ndarray:
-        return self.probabilities(_transformed(count_statistics(texts)))
+        counts = count_statistics(texts)
+        return np.where(counts["n_words"] > 0, self.probabilities(_transformed(counts)), 0)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Return per row ``doc_id``, its ``score`` from 0 to 1 and the ``predicted`` label."""
@@ -132,4 +133,5 @@ def fit_quality_classifier(
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling and shrinkage are shares, and some shrinkage is needed")
-    return classifier_from(_class_moments(labelled_statistics(docs, labels)), pooling, shrinkage)
+    examples = labelled_statistics(docs, labels).where(F.col("n_words") > 0)
+    return classifier_from(_class_moments(examples), pooling, shrinkage)

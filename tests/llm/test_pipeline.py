@@ -1,12 +1,15 @@
 """Each stage of the pipeline takes out what was planted for it, and nothing else."""
 
+from functools import partial
+
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tarnflow.llm import queries
 from tarnflow.llm.tokens.vocabulary import tokenizer_file
-from tarnflow.sources.storage import store
+from tarnflow.sources.storage import store, write_together
 from tarnflow.sources.tables import read_table
 from tests.llm.corpora import documents, tuples, with_clashing_columns
 
@@ -49,8 +52,14 @@ def test_each_stage_takes_out_its_own_cases(spark, small_data, tmp_path):
     assert ids.tolist() == library.encode(own, add_special_tokens=False).ids
 
 
-def test_every_stage_takes_an_empty_table(spark, small_data, tmp_path):
-    assert all(kept.isEmpty() for kept in staged(spark, documents(spark, []), small_data, tmp_path))
+@pytest.mark.parametrize("rows", [[], [(None, None), (1, ""), (1, "")]], ids=["none", "blank"])
+def test_only_the_classifier_drops_rows_without_text(spark, small_data, rows):
+    docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "bigint(NULL) AS n_chars")
+    stages = [partial(stage, spark, docs, small_data) for _, stage in corpus_pipeline.STAGES]
+    classified, *filtered, encoded = write_together(spark, stages)
+    assert classified.isEmpty()
+    assert all(tuples(kept) == tuples(docs) for kept in filtered)
+    assert tuples(encoded, "doc_id", "n_tokens") == [(doc_id, 0) for doc_id, _ in rows]
 
 
 def test_a_run_keeps_most_good_documents_and_no_copies(spark, small_data):

@@ -93,7 +93,7 @@ def test_the_classifier_scores_odd_rows(examples, odd_docs):
     model = fit_quality_classifier(*examples)
     junk, null, empty, good, again, long = tuples(model.score(odd_docs))
     assert (junk[2], good[2], again, null[1:]) == (0, 1, good, empty[1:])
-    assert all(0 <= row[1] <= 1 for row in (null, long))
+    assert null[1:] == (0, 0) and 0 <= long[1] <= 1
     kept = model.keep_good(odd_docs)
     assert kept.columns == odd_docs.columns
     assert tuples(kept, "doc_id") == tuples(model.score(odd_docs).where("predicted = 1"), "doc_id")
