@@ -2,8 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder
 with the ``labels`` and the ``benchmark``. All but the last return the documents' own columns,
-extra ones included. Null, empty, very long and repeated rows and empty tables pass through every
-stage; the operators' modules say how each of them is treated.
+extra ones included and unchanged, whatever their names. Every stage reads long texts whole, accepts
+null and reused ids, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,28 +20,43 @@ from tarnflow.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It learns from the folder's labelled documents."""
+    """Drop what the quality classifier rejects. It learns from the folder's labelled documents.
+
+    Null and empty texts go. Repeated rows stay or go together, and a score of one half stays.
+    """
     examples = read_documents(spark, sf_dir)
     return fit_quality_classifier(examples, training_labels(spark, sf_dir)).keep_good(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null and empty texts are copies of nothing and stay. Of repeated or tied rows, one stays.
+    """
     return drop_near_duplicates(docs, Similarity(min_percent=80, shingle_words=5))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each passage of 50 words or more from all places but its first."""
+    """Cut each passage of 50 words or more from all places but its first.
+
+    A document goes if that leaves no word. Null and empty texts stay; repeated rows are cut alike.
+    """
     return cut_repeated_passages(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with a benchmark item."""
+    """Drop the documents that share ten words in a row with a benchmark item.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document's token ids, with digests of them and of the text they decode to."""
+    """Return each document's token ids, with digests of them and of the text they decode to.
+
+    Null and empty texts have no tokens. Repeated rows give repeated results.
+    """
     return token_digests(docs)
 
 
