@@ -1,14 +1,16 @@
-"""Concentrations weighted by the stream's discharge at the time of sampling."""
+"""Concentrations set against the stream's discharge at the time of sampling."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.functions.measures import is_finite, per_measure
+from tarnflow.functions.measures import finite, is_finite, measure_values, per_measure
+from tarnflow.functions.moments import varies
 from tarnflow.functions.times import in_micros, utc_year
 from tarnflow.operators.metrics import total_aggregates
 from tarnflow.operators.samples import names_a_sample
+from tarnflow.schemas import MEASURES
 
 # The length of a stretch, in tolerances. A reading near its edge is copied to the neighbor.
 _STRETCH_TOLERANCES = 16
@@ -79,3 +81,32 @@ def flow_weighted_means(
         .select("site_id", "sample_year", F.inline("figures"))
         .where((F.col("measure_name") != "ph_lab") & (F.col("value_count") > 0))
     )
+
+
+def discharge_slopes(
+    samples: DataFrame,
+    readings: DataFrame,
+    tolerance: timedelta = timedelta(hours=24),
+    least_visits: int = 10,
+) -> DataFrame:
+    """Fit ``concentration = a * discharge ** slope`` per site and concentration.
+
+    A visit counts once, with the mean of its values, if that and its discharge are positive. A
+    site needs ``least_visits`` such visits, over which both vary.
+    """
+    means = (F.avg(finite(measure)).alias(measure) for measure in MEASURES)
+    visits = samples.where(names_a_sample()).groupBy("site_id", "date_smp").agg(*means)
+    values = measure_values(with_discharge(visits, readings, tolerance), "site_id", "discharge_m3s")
+    logarithms = F.log("measure_value"), F.log("discharge_m3s")
+    return (
+        values.where("measure_name != 'ph_lab' AND measure_value > 0 AND discharge_m3s > 0")
+        .groupBy("site_id", "measure_name")
+        .agg(
+            F.count("*").alias("visit_count"),
+            F.regr_slope(*logarithms).alias("slope"),
+            F.regr_r2(*logarithms).alias("r_squared"),
+            (varies("measure_value") & varies("discharge_m3s")).alias("both_vary"),
+        )
+        .where(F.col("both_vary") & (F.col("visit_count") >= least_visits))
+        .drop("both_vary")
+    )

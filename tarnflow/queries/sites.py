@@ -250,8 +250,8 @@ def flow_weighted_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.flow_weighted_means(read_table(spark, data_dir, "raw_samples"), readings)
 
 
-FLOW_WEIGHTED_MEANS_SQL = f"""
-WITH readings AS (
+_NEAREST_READINGS_SQL = """
+readings AS (
     SELECT site_id, measured_at, arg_max(discharge_m3s, reading_id) AS flow FROM stream_discharge
     WHERE measured_at IS NOT NULL AND isfinite(discharge_m3s) AND discharge_m3s >= 0 GROUP BY ALL
 ), nearest AS (
@@ -261,6 +261,10 @@ WITH readings AS (
     WHERE measured_at BETWEEN date_smp - INTERVAL 24 HOUR AND date_smp + INTERVAL 24 HOUR
     GROUP BY ALL
 )
+"""
+
+FLOW_WEIGHTED_MEANS_SQL = f"""
+WITH {_NEAREST_READINGS_SQL}
 SELECT site_id, year(date_smp)::INTEGER AS sample_year, measure_name, count(*) AS value_count,
     count(flow) AS matched_count, avg(measure_value) FILTER (flow IS NOT NULL) AS plain_mean,
     sum(measure_value * flow) / nullif(sum(flow), 0) AS flow_weighted_mean
@@ -270,6 +274,28 @@ GROUP BY ALL
 """
 
 
+def concentration_discharge_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each gauged site's concentrations follow its discharge, as slopes on logarithmic scales.
+
+    A slope near -1 means that floods merely dilute a solute, one near 0 that the soil buffers it,
+    and a positive one that they flush it out. A site needs ten visits with a reading.
+    """
+    readings = read_table(spark, data_dir, "stream_discharge")
+    return flow.discharge_slopes(read_table(spark, data_dir, "raw_samples"), readings)
+
+
+CONCENTRATION_DISCHARGE_SLOPES_SQL = f"""
+WITH {_NEAREST_READINGS_SQL}, visits AS (
+    SELECT site_id, date_smp, measure_name, avg(measure_value) AS level
+    FROM ({MEASURE_VALUES_SQL}) WHERE measure_name <> 'ph_lab' GROUP BY ALL
+)
+SELECT site_id, measure_name, count(*) AS visit_count, regr_slope(ln(level), ln(flow)) AS slope,
+    regr_r2(ln(level), ln(flow)) AS r_squared
+FROM visits JOIN nearest USING (site_id, date_smp) WHERE level > 0 AND flow > 0 GROUP BY ALL
+HAVING count(*) >= 10 AND min(level) < max(level) AND min(flow) < max(flow)
+"""
+
+
 def gap_filled_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's chemistry for every month from its first to its last, short gaps interpolated.
 

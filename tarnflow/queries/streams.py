@@ -125,7 +125,7 @@ def consume_sample_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         _message_stream(spark, data_dir), new_folder(spark, "consumer"), sites, methods
     )
     job.catch_up()
-    return spark.read.parquet(job.metrics_path)
+    return job.closed_hours()
 
 
 # This statement and the next two count the sites exactly, where the streams estimate them.
@@ -176,7 +176,7 @@ def consume_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
         with job.serving() as queries:
             replay.deliver(1)
             drain(queries)
-    return SnapshotTable(spark, job.live_view_path).read()
+    return job.all_hours()
 
 
 def _after_backlog(rows: str) -> str:
@@ -260,9 +260,8 @@ def hold_back_wrong_clocks(
     """
     job = _consume_day_by_day(read_table(spark, data_dir, "logger_messages"), max_lead)
     held = hourly_chemistry(read_archive(spark, job.held_path))
-    closed = spark.read.schema(held.schema).parquet(job.metrics_path)
-    marked = closed.select(F.lit("closed").alias("status"), "*")
-    return marked.union(held.select(F.lit("held"), "*")).drop("window_end")
+    closed = job.closed_hours().select(F.lit("closed").alias("status"), *held.columns)
+    return closed.union(held.select(F.lit("held"), "*")).drop("window_end")
 
 
 HOLD_BACK_WRONG_CLOCKS_SQL = f"""
@@ -288,7 +287,7 @@ def find_inconsistent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     Their missing records came after the hour had closed. These are the hours to reprocess.
     """
     job = _consume_day_by_day(read_table(spark, data_dir, "sample_messages"))
-    streamed = spark.read.parquet(job.metrics_path)
+    streamed = job.closed_hours()
     return inconsistent_hours(streamed, read_archive(spark, job.archive_path), job.lateness)
 
 
@@ -309,7 +308,7 @@ def repair_inconsistent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     Every served hour then agrees with the archive; ``source_name`` tells which were recomputed.
     """
     job = _consume_day_by_day(read_table(spark, data_dir, "sample_messages"))
-    streamed = spark.read.parquet(job.metrics_path)
+    streamed = job.closed_hours()
     versions = VersionStore(spark, new_folder(spark, "metric-versions"))
     Reprocessor(job.archive_path, versions).repair(streamed, job.lateness, "repair")
     return merged_view(versions.read_all(), versions.coverage(), streamed)

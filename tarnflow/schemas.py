@@ -108,3 +108,9 @@ DISCHARGE = StructType(
         discharge_m3s=DoubleType(),
     )
 )
+
+# Stored hourly metrics, up to their number of sites, which a batch counts and a stream estimates.
+HOURLY_METRICS = (
+    "window_start timestamp, window_end timestamp, waterbody_type string, avg_ph double, "
+    "std_ph double, avg_sulfate double, avg_calcium double, avg_anc double, sample_count bigint"
+)

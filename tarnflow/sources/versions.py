@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions.times import as_utc, utc_now
+from tarnflow.schemas import HOURLY_METRICS
 from tarnflow.sources.storage import (
     exists,
     list_folders,
@@ -22,11 +23,7 @@ PREFIX = "version_"
 
 _COVERAGE_FILE = "_coverage.json"
 _FINISHED_MARKS = (_COVERAGE_FILE, "_SUCCESS")
-_METRICS_SCHEMA = (
-    "window_start timestamp, window_end timestamp, waterbody_type string, avg_ph double, "
-    "std_ph double, avg_sulfate double, avg_calcium double, avg_anc double, "
-    "sample_count bigint, unique_sites bigint"
-)
+_METRICS_SCHEMA = f"{HOURLY_METRICS}, unique_sites bigint"
 
 
 def checked_id(identifier: str) -> str:

@@ -14,8 +14,9 @@ from tarnflow.functions.times import in_micros, shifted
 from tarnflow.operators.decoding import decode_records
 from tarnflow.operators.enrichment import with_weight
 from tarnflow.operators.metrics import streaming_hourly_metrics
-from tarnflow.schemas import ARRIVAL, RECEIVED_RECORD
+from tarnflow.schemas import ARRIVAL, HOURLY_METRICS, RECEIVED_RECORD
 from tarnflow.sources.archive import DAY, stream_archive, with_day
+from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.streaming.outputs import (
     Output,
     append_to_folder,
@@ -121,6 +122,16 @@ class SampleConsumer:
             outputs.append(console_output(weighted, f"{self.root}/console"))
         return outputs
 
+    def closed_hours(self) -> DataFrame:
+        """Read the metrics of the hours that have closed, if any."""
+        columns = f"{HOURLY_METRICS}, approx_unique_sites bigint"
+        return self.messages.sparkSession.read.schema(columns).parquet(self.metrics_path)
+
+    def all_hours(self) -> DataFrame:
+        """Read the live view, which is empty until the first record has come."""
+        view = SnapshotTable(self.messages.sparkSession, self.live_view_path)
+        return view.read() if view.exists() else self.closed_hours().limit(0)
+
     def catch_up(self) -> None:
         """Process the messages that have arrived since the last run, then stop."""
         spark = self.messages.sparkSession

@@ -22,6 +22,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.leafNodeDefaultParallelism", "2")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", quick_jvm)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

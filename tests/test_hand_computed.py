@@ -6,7 +6,7 @@ from tarnflow.operators.comparisons import seasonal_cycle
 from tarnflow.operators.delivery_audits import daily_volume
 from tarnflow.operators.elevation import elevation_histogram
 from tarnflow.operators.enrichment import method_fanout
-from tarnflow.operators.flow import flow_weighted_means, with_discharge
+from tarnflow.operators.flow import discharge_slopes, flow_weighted_means, with_discharge
 from tarnflow.operators.monthly_series import gap_filled_months
 from tarnflow.operators.profile import annual_summary, column_profile, distinct_summary
 from tarnflow.operators.quality_control import distribution_drift, duplicate_precision
@@ -38,6 +38,14 @@ def test_readings_are_found_across_the_edges_of_stretches(spark):
     assert found == [(at(hour), 3 * round(hour / 3)) for hour in range(100)]
 
 
+def test_pure_dilution_has_a_slope_of_minus_one(spark):
+    flows = [(100 * visit, float(visit)) for visit in range(4)]
+    visit = {"site_id": "a", "so4_ueq_l": 5.0, "anc_ueq_l": -1.0}
+    rows = [{**visit, "date_smp": at(hour), "ca_ueq_l": 60 / (flow or 1)} for hour, flow in flows]
+    slopes = discharge_slopes(records(spark, *rows, *rows), readings(spark, *flows), least_visits=3)
+    assert rows_of(slopes) == close_to([("a", "ca_ueq_l", 3, -1.0, 1.0)])
+
+
 def test_short_gaps_are_bridged_for_each_measure_on_its_own(spark):
     visits = [(2023, 11, 4.0, None), (2023, 12, NAN, 1.0), (2024, 2, 7.0, 2.0), (2024, 6, 5.0, NAN)]
     rows = [

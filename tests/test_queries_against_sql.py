@@ -86,6 +86,7 @@ EXACT = [
     (sites.ecoregion_annual_means, sites.ECOREGION_ANNUAL_MEANS_SQL),
     (sites.annual_acidity_classes, sites.ANNUAL_ACIDITY_CLASSES_SQL),
     (sites.flow_weighted_means, sites.FLOW_WEIGHTED_MEANS_SQL),
+    (sites.concentration_discharge_slopes, sites.CONCENTRATION_DISCHARGE_SLOPES_SQL),
     (sites.gap_filled_monthly_series, sites.GAP_FILLED_MONTHLY_SERIES_SQL),
     (sites.seasonal_cycle, sites.SEASONAL_CYCLE_SQL),
     (sites.compare_waterbody_types, sites.COMPARE_WATERBODY_TYPES_SQL),
