@@ -39,6 +39,21 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(running[bounds])
 
 
+def gathered(
+    values: np.ndarray, bounds: np.ndarray, picks: np.ndarray, group_bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Lay the picked sequences end to end, and return them with the length of each group."""
+    lengths = np.diff(bounds)[picks]
+    return values[ranges(bounds[picks], lengths)], sums(lengths, group_bounds)
+
+
+def distinct_parts(data: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut bytes into parts; return the distinct ones, and which of them each part is."""
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    return parts.dictionary, parts.indices.to_numpy()
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Mark the first row, and each row that differs from the one before it in any column."""
     marks = np.ones(len(columns[0]), bool)

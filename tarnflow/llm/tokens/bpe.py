@@ -19,13 +19,16 @@ from tarnflow.llm.support.blocks import Columns, map_batches, text_blocks
 from tarnflow.llm.tokens.transducer import TextDecoder
 from tarnflow.llm.tokens.vocabulary import Vocabulary
 
+# Large enough for most of a block's words to be repeats.
+_BLOCK_BYTES = 2**22
 _IDS_PER_STEP = 2**14
 
 
 def _encoded(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for block in text_blocks(batches):
-        ids = [b"".join(vocabulary.encode(text or "")) for text in block["text"].to_pylist()]
-        yield {"doc_id": block["doc_id"], "n_tokens": [len(of) // 4 for of in ids], "ids": ids}
+    for block in text_blocks(batches, _BLOCK_BYTES):
+        ids, counts = vocabulary.encode(block["text"])
+        of_each = [part.tobytes() for part in np.split(ids, counts.cumsum()[:-1])]
+        yield {"doc_id": block["doc_id"], "n_tokens": counts, "ids": of_each}
 
 
 def _decoded(decoder: TextDecoder, packed: bytes | None) -> str:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from tarnflow.llm.support.arrays import bounds_of, bytes_of, ranges, sums
+from tarnflow.llm.support.arrays import bounds_of, bytes_of, distinct_parts, gathered
 from tarnflow.llm.support.blocks import text_blocks
 from tarnflow.llm.tokens.vocabulary import WORD_PATTERN
 
@@ -69,16 +69,14 @@ def _encode(
     cuts[text_bounds[text_bounds > 0] - 1] = False
     cuts[text_bounds] = True
     cuts = np.flatnonzero(cuts)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    words, picks = distinct_parts(data, cuts)
 
     # Distinct words are encoded in long runs, broken only where two of them could fuse.
-    spelled, bounds = bytes_of(words.dictionary)
+    spelled, bounds = bytes_of(words)
     stands_apart = _word_starts(spelled)[bounds[:-1]] & (np.diff(bounds) > 1)
     breaks = [0, *bounds[:-1][~stands_apart], len(spelled)]
     runs = (spelled[start:end].tobytes().decode() for start, end in pairwise(breaks))
     ids = np.concatenate([encoding.encode_to_numpy(run, disallowed_special=()) for run in runs])
 
-    id_bounds, word = np.searchsorted(bounds_of(token_bytes[ids]), bounds), words.indices.to_numpy()
-    counts = np.diff(id_bounds)[word]
-    return ids[ranges(id_bounds[word], counts)], sums(counts, np.searchsorted(cuts, text_bounds))
+    id_bounds = np.searchsorted(bounds_of(token_bytes[ids]), bounds)
+    return gathered(ids, id_bounds, picks, np.searchsorted(cuts, text_bounds))

@@ -1,79 +1,116 @@
 """Byte-pair encoding as a stream: symbols in, tokens out, in constant memory; and back to text.
 
 After Berglund and van der Merwe, "Formalizing BPE tokenization" (NCMA 2023), who show that a merge
-list needs only a fixed lookahead.
+list needs only a fixed lookahead. The transducer fills a buffer of fixed size from a word, merges
+it, emits the tokens that end before the lookahead, and goes on from there. Many words take these
+steps side by side, so that each step is a few array operations.
 """
 
 import codecs
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, pairwise
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
+
+from tarnflow.llm.support.arrays import bounds_of, owners_of, ranges, run_starts
+
+_NO_MERGE = np.iinfo(np.int32).max
 
 
 class MergeList:
     """Merges ``(left, right, merged)`` in order of priority, which is that of their ``merged`` ids.
 
-    ``word_ends`` gives for each of the 256 byte symbols the symbol that it becomes at a word's end.
+    ``word_ends`` gives for each id the one that it becomes as the last symbol of a word. Beyond the
+    lookahead, the buffer holds ``step_symbols``.
     """
 
-    def __init__(self, merges: Sequence[tuple[int, int, int]], word_ends: dict[int, int]):
+    def __init__(
+        self,
+        merges: Sequence[tuple[int, int, int]],
+        word_ends: np.ndarray,
+        step_symbols: int = 4096,
+    ):
         made = [merged for *_, merged in merges]
         if any(a >= b for a, b in pairwise(made)) or any(max(a, b) >= c for a, b, c in merges):
             raise ValueError("each merge must make a new token, numbered after all earlier ones")
         self._word_ends = word_ends
-        self._no_merge = 1 + max([*made, *word_ends, *word_ends.values()])
-        self._merged: list[dict[int, int]] = [{} for _ in range(self._no_merge)]
-        self._symbol_counts = [1] * self._no_merge
+        self._pairs = pd.Index([left << 32 | right for left, right, _ in merges], np.int64)
+        self._made = np.array([*made, _NO_MERGE], np.int32)
+        sizes = [1] * len(word_ends)
         for left, right, merged in merges:
-            self._merged[left][right] = merged
-            self._symbol_counts[merged] = self._symbol_counts[left] + self._symbol_counts[right]
-        self.lookahead = self._sufficient_lookahead(merges)
+            sizes[merged] = sizes[left] + sizes[right]
+        self._sizes = np.array(sizes)
+        self.lookahead = _sufficient_lookahead(merges, sizes)
+        self.capacity = self.lookahead + max(step_symbols, *sizes)
 
-    def _sufficient_lookahead(self, merges: Sequence[tuple[int, int, int]]) -> int:
-        """Bound how many symbols back from the end further input can still change a token.
+    def _merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._made[self._pairs.get_indexer(left.astype(np.int64) << 32 | right)]
 
-        Doubt spreads leftwards one token at a time, and only by ever later merges: a merge puts
-        its left token in doubt if its right one may be the first doubtful token. ``doubt[token]``
-        is the longest doubtful tail that can start with the token, after the merges so far.
+    def _apply(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge several buffers; return the tokens and the positions of their first symbols.
+
+        In each pass, every buffer applies its highest-ranking merge wherever that fits.
         """
-        doubt = [0] * self._no_merge
-        for left, right, merged in merges:
-            spread = self._symbol_counts[left] + doubt[right]
-            doubt[left] = doubt[merged] = max(doubt[left], spread)
-        return max(doubt)
-
-    def _apply(self, tokens: list[int]) -> list[int]:
-        """Merge a buffer in place, always at the leftmost of its highest-ranking pairs."""
-        merged, none = self._merged, self._no_merge
-        options = [merged[left].get(right, none) for left, right in pairwise(tokens)]
-        while options and (token := min(options)) != none:
-            at = options.index(token)
-            tokens[at] = token
-            del tokens[at + 1], options[at]
-            if at:
-                options[at - 1] = merged[tokens[at - 1]].get(token, none)
-            if at < len(options):
-                options[at] = merged[token].get(tokens[at + 1], none)
-        return tokens
-
-    def transduce(self, symbols: Iterable[int]) -> Iterator[int]:
-        """Encode one word of any length, emitting each token once the lookahead has passed it."""
-        symbols, capacity = iter(symbols), 4 * self.lookahead + 2
-        pending = list(islice(symbols, capacity))
-        while len(pending) >= capacity:
-            # The last symbol is held back, as it changes if the word ends with it.
-            for token in self._apply(pending[:-1]):
-                if len(pending) - 1 - self._symbol_counts[token] < self.lookahead:
-                    break
-                del pending[: self._symbol_counts[token]]
-                yield token
-            if not (further := list(islice(symbols, max(capacity - len(pending), 1)))):
-                break
-            pending += further
-        if pending:
-            pending[-1] = self._word_ends[pending[-1]]
-            yield from self._apply(pending)
+        finished, at = np.full(len(tokens), -1, np.int32), np.arange(len(tokens), dtype=np.int32)
+        is_last = np.zeros(len(tokens), bool)
+        is_last[bounds[1:] - 1] = True
+        options, changed = np.full_like(tokens, _NO_MERGE), np.flatnonzero(~is_last)
+        while len(tokens):
+            options[changed] = self._merge_of(tokens[changed], tokens[changed + 1])
+            bounds = np.append(0, np.flatnonzero(is_last) + 1)
+            best = np.repeat(np.minimum.reduceat(options, bounds[:-1]), np.diff(bounds))
+            goes_on = best != _NO_MERGE
+            finished[at[~goes_on]] = tokens[~goes_on]
+
+            fits = _without_overlaps(np.flatnonzero((options == best) & goes_on))
+            tokens[fits], options[fits], is_last[fits] = best[fits], _NO_MERGE, is_last[fits + 1]
+            goes_on[fits + 1] = False
+            stale = np.zeros(len(tokens), bool)
+            stale[fits] = stale[fits - 1] = True
+            kept = np.flatnonzero(goes_on)
+            tokens, options, is_last, at = tokens[kept], options[kept], is_last[kept], at[kept]
+            changed = np.flatnonzero(stale[kept] & ~is_last)
+        starts = np.flatnonzero(finished >= 0)
+        return finished[starts], starts
+
+    def transduce(
+        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Encode words of any length; each step yields its stable tokens after their words."""
+        words = np.arange(len(starts))
+        while (unfinished := starts < ends).any():
+            words, starts, ends = words[unfinished], starts[unfinished], ends[unfinished]
+            filled = np.minimum(ends - starts, self.capacity)
+            buffers, bounds = symbols[ranges(starts, filled)].astype(np.int32), bounds_of(filled)
+            at_end = starts + filled == ends
+            last = bounds[1:][at_end] - 1
+            buffers[last] = self._word_ends[buffers[last]]
+
+            tokens, at = self._apply(buffers, bounds)
+            owners, sizes = owners_of(filled)[at], self._sizes[tokens]
+            stable = at + sizes <= (bounds[1:] - np.where(at_end, 0, self.lookahead))[owners]
+            yield words[owners[stable]], tokens[stable]
+            starts = starts + np.bincount(owners, sizes * stable).astype(np.int64)
+
+
+def _sufficient_lookahead(merges: Sequence[tuple[int, int, int]], sizes: Sequence[int]) -> int:
+    """Bound how many symbols back from the end further input can still change a token.
+
+    Doubt spreads leftwards one token at a time, and only by ever later merges: a merge puts its
+    left token in doubt if its right one may be the first doubtful token. ``doubt[token]`` is the
+    longest doubtful tail that can start with the token, after the merges so far.
+    """
+    doubt = [0] * len(sizes)
+    for left, right, merged in merges:
+        doubt[left] = doubt[merged] = max(doubt[left], sizes[left] + doubt[right])
+    return max(doubt)
+
+
+def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
+    """Keep every other one of pairs at adjacent positions, from the left: ``aaa`` is ``aa a``."""
+    is_first = run_starts(pairs - np.arange(len(pairs)))
+    return pairs[(pairs - np.maximum.accumulate(pairs * is_first)) & 1 == 0]
 
 
 class TextDecoder:

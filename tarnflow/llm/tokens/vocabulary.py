@@ -7,14 +7,15 @@ space and mark the ends of words instead.
 import json
 import os
 import re
-from array import array
-from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
+from tarnflow.llm.support.arrays import bounds_of, bytes_of, distinct_parts, gathered
 from tarnflow.llm.tokens.transducer import MergeList, TextDecoder
 
 # How vocabularies that keep white space divide a text into words.
@@ -27,16 +28,13 @@ _FOLDING = [
     {"type": "Lowercase"},
 ]
 
-_STRETCH_CHARS = 2**16
-_MOST_REMEMBERED = 500_000
-_LONGEST_REMEMBERED = 64
-
-# No word of either kind spans the place where ASCII white space follows another character.
-_CHUNK_END = re.compile(r"(?<=\S)[\t-\r ]")
-_CHUNK = re.compile(r"(?s).+?(?:(?<=\S)(?=[\t-\r ])|\Z)")
+# For each byte, whether a character of white space can end with it in UTF-8.
+_MAY_END_SPACE = np.isin(
+    np.arange(256), [char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace()]
+)
 
 # Below the combining marks, text is already normalized and all Unicode versions agree on it.
-_BEYOND_LATIN = re.compile("[^\x00-\u02ff]")
+_BEYOND_LATIN = "\u0300-\U0010ffff"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -73,19 +71,13 @@ def _word_pattern(spec: dict) -> str:
     raise ValueError("this kind of tokenizer is not supported")
 
 
-class _Remembering(dict):
-    """A function's results for a bounded number of short arguments."""
-
-    def __init__(self, compute):
-        self._compute = compute
-
-    def __missing__(self, chunk: bytes) -> bytes:
-        result = self._compute(chunk)
-        if len(chunk) <= _LONGEST_REMEMBERED:
-            if len(self) >= _MOST_REMEMBERED:
-                self.clear()
-            self[chunk] = result
-        return result
+def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Cut texts where a space or line feed follows a visible character, which no word spans."""
+    spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[spaces] = ~_MAY_END_SPACE[data[spaces - 1]]
+    cuts[text_bounds] = True
+    return np.flatnonzero(cuts)
 
 
 class Vocabulary:
@@ -105,53 +97,69 @@ class Vocabulary:
         self._word_end = spec["model"].get("end_of_word_suffix") or ""
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._ids = ids | self._special
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._special_pattern = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._symbols = [ids[letter] for letter in _byte_letters()]
+        if any(len(self._words(token)) < 2 or token.split() != [token] for token in self._special):
+            raise ValueError("special tokens that are words or hold white space are not supported")
+        spellings = map(re.escape, sorted(self._special, key=len, reverse=True))
+        self._special_pattern = re.compile(f"({'|'.join(spellings) or '(?!)'})")
+        first_letters = re.escape("".join(token[0] for token in self._special))
+        self._needs_care = re.compile(f"[{_BEYOND_LATIN}{first_letters}]").search
+
+        self._symbols = np.array([ids[letter] for letter in _byte_letters()], np.int32)
+        word_ends = np.arange(max(self._ids.values()) + 1)
+        word_ends[self._symbols] = [ids[letter + self._word_end] for letter in _byte_letters()]
         listed = spec["model"]["merges"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in listed)
-        self.merges = MergeList(
-            [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
-            {ids[letter]: ids[letter + self._word_end] for letter in _byte_letters()},
-        )
-        self._chunk_ids = _Remembering(self._encode_chunk)
-
-    def _split(self, chunk: str) -> list[Iterator[int]]:
-        """Return the byte symbols of each word of a chunk."""
-        if chunk.isascii() or not _BEYOND_LATIN.search(chunk):
-            words = self._words(chunk.lower() if self._folds else chunk)
-            return [map(self._symbols.__getitem__, word.encode()) for word in words]
-        # Python's Unicode tables are of other versions than those that define the vocabulary.
-        if self._folds:
-            chunk = self._unicode_rules.normalizer.normalize_str(chunk)
-        lettered = self._unicode_rules.pre_tokenizer.pre_tokenize_str(chunk)
-        return [map(self._ids.__getitem__, word) for word, _ in lettered]
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        ids = array("I")
-        for symbols in self._split(chunk.decode()):
-            ids.extend(self.merges.transduce(symbols))
-        return ids.tobytes()
-
-    def _encode_ordinary(self, text: str, start: int, end: int) -> Iterator[bytes]:
-        while start < end:
-            pause = _CHUNK_END.search(text, start + _STRETCH_CHARS, end)
-            stretch = text[start : pause.start() if pause else end]
+        self.merges = MergeList([(ids[a], ids[b], ids[a + b]) for a, b in pairs], word_ends)
+
+    def _split_with_care(self, chunk: str) -> list[str]:
+        """Split off special tokens, and follow the Unicode tables that define the vocabulary."""
+        words = []
+        for part in self._special_pattern.split(chunk):
+            if part in self._special:
+                words.append(part)
+                continue
             if self._folds:
-                chunks = stretch.encode().split()
+                part = self._unicode_rules.normalizer.normalize_str(part)
+            found = self._unicode_rules.pre_tokenizer.pre_tokenize_str(part)
+            words += [part[start:end] for _, (start, end) in found]
+        return words
+
+    def _split(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Return the words and special tokens of some chunks, and the bounds of each chunk's."""
+        words, bounds = [], [0]
+        for chunk in chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False):
+            if self._needs_care(chunk):
+                words += self._split_with_care(chunk)
             else:
-                chunks = map(str.encode, _CHUNK.findall(stretch))
-            yield b"".join(map(self._chunk_ids.__getitem__, chunks))
-            start += len(stretch)
-
-    def encode(self, text: str) -> Iterator[bytes]:
-        """Yield a text's ids, a stretch at a time, as unsigned 32-bit integers."""
-        start = 0
-        for special in self._special_pattern.finditer(text):
-            yield from self._encode_ordinary(text, start, special.start())
-            yield self._special[special[0]].to_bytes(4, "little")
-            start = special.end()
-        yield from self._encode_ordinary(text, start, len(text))
+                words += self._words(chunk.lower() if self._folds else chunk)
+            bounds.append(len(words))
+        return pa.array(words, pa.large_string()), np.array(bounds)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Run words through the transducer; return their ids and the bounds of each word's."""
+        data, bounds = bytes_of(words)
+        symbols, starts, ends = self._symbols[data], bounds[:-1], bounds[1:].copy()
+        for spelling, token in self._special.items():
+            if (word := pc.index(words, spelling).as_py()) >= 0:
+                symbols[starts[word]], ends[word] = token, starts[word] + 1
+        steps = [np.zeros((2, 0), np.int64), *self.merges.transduce(symbols, starts, ends)]
+        owners, ids = np.concatenate(steps, axis=1)
+        counts = np.bincount(owners, minlength=len(words))
+        return ids[owners.argsort(kind="stable")].astype("<u4"), bounds_of(counts)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Return the ids of some texts, end to end, and the number of each text's.
+
+        Each distinct chunk is split only once, and each distinct word encoded only once.
+        """
+        data, text_bounds = bytes_of(texts)
+        cuts = _chunk_bounds(data, text_bounds)
+        chunks, picks = distinct_parts(data, cuts)
+        words, word_bounds = self._split(chunks)
+        distinct = words.dictionary_encode()
+        of_words = self._encode_words(distinct.dictionary)
+        ids, counts = gathered(*of_words, distinct.indices.to_numpy(), word_bounds)
+        return gathered(ids, bounds_of(counts), picks, np.searchsorted(cuts, text_bounds))
 
     def decoder(self, readable: bool = False) -> TextDecoder:
         """Return a decoder that keeps special tokens and skips unknown ids.

@@ -4,10 +4,11 @@ import hashlib
 import json
 import random
 from functools import cache
-from itertools import cycle, islice, product
+from itertools import islice, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -34,8 +35,18 @@ def loaded(name):
 
 def assert_same_ids(name, text):
     ours, theirs = loaded(name)
-    ids = np.frombuffer(b"".join(ours.encode(text)), "<u4")
-    assert ids.tolist() == theirs.encode(text, add_special_tokens=False).ids
+    texts = [text, "", text[::-1]]
+    ids, counts = ours.encode(pa.array(texts))
+    expected = [theirs.encode(one, add_special_tokens=False).ids for one in texts]
+    assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+
+def steps_over(merges, word):
+    return merges.transduce(np.asarray(word), np.array([0]), np.array([len(word)]))
+
+
+def streamed(merges, word):
+    return [token for _, tokens in steps_over(merges, word) for token in tokens.tolist()]
 
 
 @either_kind
@@ -56,28 +67,27 @@ def test_every_character_of_the_latin_blocks(name):
 def test_words_far_longer_than_the_lookahead(name):
     draw = random.Random(1)
     for letters in ("a", "ha", "-=", "etaoinshr", "aé漢"):
-        assert_same_ids(name, "".join(draw.choices(letters, k=draw.randrange(3000, 4000))))
-    capacity = 4 * loaded(name)[0].merges.lookahead + 2
+        assert_same_ids(name, "".join(draw.choices(letters, k=draw.randrange(9000, 12_000))))
+    capacity = loaded(name)[0].merges.capacity
     assert_same_ids(name, " ".join("o" * (capacity + more) for more in range(-3, 4)))
 
 
 def test_an_endless_word_is_encoded_as_it_comes():
     merges = loaded(WORD_ENDS)[0].merges
-    read = []
-    symbols = (read.append(symbol) or symbol for symbol in cycle([64, 65, 66]))
-    assert len(list(islice(merges.transduce(symbols), 20))) == 20
-    assert len(read) <= 4 * merges.lookahead + 2
+    terabytes = np.broadcast_to(np.int32(64), 10**12)
+    emitted = [len(tokens) for _, tokens in islice(steps_over(merges, terabytes), 20)]
+    assert len(emitted) == 20 and 0 < min(emitted) <= max(emitted) <= merges.capacity
 
 
 def test_the_lookahead_covers_a_chain_of_merges():
     """Each merge takes away the right half of the next, so the last symbol decides the first."""
     chain = [(left, left + 1, 20 - left) for left in range(8, -1, -1)]
-    merges = MergeList(chain, {symbol: symbol for symbol in range(10)})
+    merges = MergeList(chain, np.arange(21), step_symbols=1)
     assert merges.lookahead == 9
-    assert list(merges.transduce(range(10))) == [20, 18, 16, 14, 12]
-    assert list(merges.transduce(range(9))) == [0, 19, 17, 15, 13]
+    assert streamed(merges, range(10)) == [20, 18, 16, 14, 12]
+    assert streamed(merges, range(9)) == [0, 19, 17, 15, 13]
     for lead in range(45):
-        assert list(merges.transduce([*[0] * lead, *range(10), *[0] * 50]))[lead] == 20
+        assert streamed(merges, [*[0] * lead, *range(10), *[0] * 50])[lead] == 20
 
 
 def test_random_merge_lists_stream_like_whole_words():
@@ -91,8 +101,8 @@ def test_random_merge_lists_stream_like_whole_words():
         whole = bytes(word)
         for pair, merged in rules.items():
             whole = whole.replace(bytes(pair), bytes([merged]))
-        merges = MergeList([(*pair, merged) for pair, merged in rules.items()], {0: 0, 1: 1})
-        assert bytes(merges.transduce(word)) == whole
+        merges = MergeList([(*pair, made) for pair, made in rules.items()], np.arange(12), 12)
+        assert bytes(streamed(merges, word)) == whole
 
 
 @either_kind
