@@ -76,7 +76,8 @@ def fit_quality_rules(
     """
     if not (set(monotonic) <= set(FEATURES) and set(monotonic.values()) <= {-1, 0, 1}):
         raise ValueError(f"a constraint maps one of {FEATURES} to -1, 0 or 1")
-    examples = labelled_statistics(docs, labels)
+    examples = labelled_statistics(docs, labels, max_examples)
+    # A label may belong to any number of rows.
     sample = examples.orderBy(F.xxhash64(*examples.columns)).limit(max_examples).toArrow()
     directions = [monotonic.get(name, 0) for name in FEATURES]
     quality = sample["quality"].to_numpy()

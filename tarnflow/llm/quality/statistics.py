@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tarnflow.llm.support.arrays import mix, owners_of, run_starts, sums
 from tarnflow.llm.support.blocks import describe_texts
 from tarnflow.llm.support.lookups import may_match
+from tarnflow.llm.support.sampling import hash_sample
 from tarnflow.llm.support.words import NON_SPACE, Words
+from tarnflow.sources.scratch import materialize
 
 Counts = dict[str, np.ndarray]
 
@@ -117,12 +119,15 @@ def features(counts: Counts | pa.RecordBatch | pa.Table, damping: int = 0) -> np
     return np.column_stack([values["n_words"], *ratios])
 
 
-def labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_statistics(docs: DataFrame, labels: DataFrame, most: int | None = None) -> DataFrame:
     """Return ``doc_id``, the counts and ``quality`` of each document row labelled 0 or 1.
 
-    Other labels are ignored, and repeated ones count once. No text is shuffled.
+    Other labels are ignored, and repeated ones count once. With ``most``, only a sample of so many
+    labels is used, and only their texts are counted. No text is shuffled.
     """
     doc_id = F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("doc_id")
     usable = labels.select(doc_id, "quality").where(F.col("quality").isin(0, 1))
+    if most is not None:
+        usable = materialize(hash_sample(usable, most))
     texts = docs.select("doc_id", "text").where(may_match(usable, "doc_id"))
     return describe_texts(texts, count_statistics, COUNT_COLUMNS).join(usable.distinct(), "doc_id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tarnflow.llm.support import lookups
 from tarnflow.llm.support.blocks import text_blocks
 from tarnflow.llm.support.files import create_file
+from tarnflow.llm.support.sampling import hash_sample
 from tarnflow.llm.support.words import Words
 from tarnflow.llm.support.workspace import workspace
 from tarnflow.sources.storage import exists
@@ -44,6 +45,12 @@ def test_a_full_filter_passes_more_rows_but_changes_no_join(
     assert tuples(lookups.attach(rows, findings)) == tuples(rows.join(findings, "key", "left"))
 
 
+@pytest.mark.parametrize("count", [0, 30, 50_000])
+def test_a_sample_is_the_rows_with_the_least_hashes(spark, count):
+    rows = spark.range(count)
+    assert tuples(hash_sample(rows, 40)) == tuples(rows.orderBy(F.xxhash64("id")).limit(40))
+
+
 def test_a_failed_attempt_leaves_the_file_of_an_earlier_one(tmp_path):
     with create_file(tmp_path.as_uri(), "part") as stream:
         stream.write(b"whole")
