@@ -20,6 +20,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.functions.arrays import bind
+from tarnflow.llm.support.sampling import hash_sample
 from tarnflow.llm.web.descent import minimize
 from tarnflow.sources.scratch import materialize
 
@@ -72,9 +74,13 @@ def _features(dimensions: int) -> Column:
 
 
 def _log_odds(features: Column, weights: np.ndarray) -> Column:
+    def weighted_sum(table: Column) -> Column:
+        return F.aggregate(features, F.lit(0.0), lambda total, x: total + table[x.slot] * x.value)
+
     # One text that the optimizer folds into an array is far cheaper than a literal per weight.
-    table = F.split(F.lit(",".join(map(repr, weights.tolist()))), ",").cast("array<double>")
-    return F.aggregate(features, F.lit(0.0), lambda sum_, x: sum_ + table[x.slot] * x.value)
+    # Rows held in memory are computed before that folding, so it must not be parsed per n-gram.
+    listed = F.split(F.lit(",".join(map(repr, weights.tolist()))), ",")
+    return bind(listed.cast("array<double>"), weighted_sum)
 
 
 def _sigmoid(log_odds: Column) -> Column:
@@ -99,13 +105,9 @@ def fit_url_model(
 
     They are drawn by hash, so the same ones in every run. Rows without a label are ignored.
     """
-    sample = (
-        examples.select("url", F.col("blocked").cast("int").alias("label"))
-        .where(F.col("label").isNotNull())
-        .orderBy(F.xxhash64("url", "label"))
-        .limit(max_examples)
-        .select("label", *_host_and_path())
-    )
+    labelled = examples.select("url", F.col("blocked").cast("int").alias("label"))
+    sample = hash_sample(labelled.dropna(subset="label"), max_examples)
+    sample = sample.select("label", *_host_and_path())
     # The sample is bounded, so each pass over it is one small task without a shuffle.
     sample = materialize(sample.select("label", _features(dimensions).alias("x"))).coalesce(1)
     margin, label = F.col("margin"), F.col("label")
