@@ -1,5 +1,7 @@
 """Running array code over a table in blocks of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
@@ -29,6 +31,17 @@ def text_blocks(
             yield batch.slice(start, end - start)
 
 
+def _release_freed_memory() -> None:
+    """Hand freed memory back to the system.
+
+    An executor keeps several Python workers between tasks. Left alone, each would hold on to as
+    much as its largest task needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
@@ -42,12 +55,16 @@ def map_batches(
     schema = StructType([*(rows.schema[name] for name in carried), *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in compute(batches):
             batch = pa.record_batch([found[name] for name in schema.names], schema=arrow_schema)
             if len(batch):
                 yield batch
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from results(batches)
+        _release_freed_memory()
+
     return rows.mapInArrow(run, schema)
 
 
