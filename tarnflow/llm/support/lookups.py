@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.llm.support.arrays import rows_as_lists
 from tarnflow.operators.joins import broadcast_limit, join_lookup, measured_bytes
 
 _MOST_FILTER_CELLS = 2**22
@@ -24,50 +25,64 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
-class HashFilter:
-    """A blocked Bloom filter over a column of 64-bit hashes: at most 32 MB, built by Spark.
+def _cell_of(hashes: Column, size: int) -> Column:
+    return F.shiftright(hashes, _CELL_SHIFT).bitwiseAND(size - 1).cast("int")
+
+
+def _bits_of(hashes: Column) -> Column:
+    one = F.lit(1).cast("bigint")
+    places = (F.shiftright(hashes, shift).bitwiseAND(63).cast("int") for shift in _PROBE_SHIFTS)
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    return reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+
+def _filter_cells(hashes: DataFrame) -> np.ndarray:
+    """Build a blocked Bloom filter over a column of 64-bit hashes in Spark: at most 32 MB.
 
     It passes every hash of the column, and a few others. It only spares an exact join some rows,
-    so where there are too many hashes for its size it simply passes everything.
+    so where there are too many hashes for its size it is one full cell, which passes everything.
     """
+    count = hashes.count()
+    size = min(2 ** (count // 2).bit_length(), _MOST_FILTER_CELLS)
+    if count > _MOST_KEYS_PER_CELL * size:
+        return np.full(1, -1, np.int64)
+    filled = (
+        hashes.toDF("hash")
+        .groupBy(_cell_of(F.col("hash"), size).alias("cell"))
+        .agg(F.bit_or(_bits_of(F.col("hash"))).alias("bits"))
+        .toArrow()
+    )
+    cells = np.zeros(size, np.int64)
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return cells
+
+
+class HashFilter:
+    """A Bloom filter of bounded size, for hashes that array code computes inside a task."""
 
     def __init__(self, hashes: DataFrame):
-        count = hashes.count()
-        size = min(2 ** (count // 2).bit_length(), _MOST_FILTER_CELLS)
-        self.passes_all = count > _MOST_KEYS_PER_CELL * size
-        if self.passes_all:
-            cells = np.full(1, -1, np.int64)
-        else:
-            bits = (F.expr(f"shiftleft(1L, int(hash >> {shift} & 63))") for shift in _PROBE_SHIFTS)
-            filled = (
-                hashes.toDF("hash")
-                .groupBy(F.shiftright("hash", _CELL_SHIFT).bitwiseAND(size - 1))
-                .agg(F.bit_or(reduce(lambda left, right: left.bitwiseOR(right), bits)))
-                .toArrow()
-            )
-            cells = np.zeros(size, np.int64)
-            cells[filled[0].to_numpy()] = filled[1].to_numpy()
-        self._cells = hashes.sparkSession.sparkContext.broadcast(cells)
+        self._cells = hashes.sparkSession.sparkContext.broadcast(_filter_cells(hashes))
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
-        """Test signed hashes inside a task."""
+        """Test signed hashes: all that the filter was built from pass, and seldom another."""
         cells = self._cells.value
         bits = reduce(operator.or_, (1 << (hashes >> shift & 63) for shift in _PROBE_SHIFTS))
         return cells[hashes >> _CELL_SHIFT & len(cells) - 1] & bits == bits
 
 
 def may_match(table: DataFrame, key: str) -> Column:
-    """Return a condition that holds where ``key`` is one of the table's, and seldom elsewhere."""
-    known = HashFilter(table.select(F.xxhash64(key)))
-    if known.passes_all:
-        return F.lit(True)
+    """Return a condition that holds where ``key`` is one of the table's, and seldom elsewhere.
 
-    @F.arrow_udf("boolean")
-    def passes_filter(hashes: pa.Array) -> pa.Array:
-        return pa.array(known.passes(hashes.to_numpy()))
-
-    # Otherwise the optimizer copies the test to the other side of a join, where all rows pass.
-    return passes_filter.asNondeterministic()(F.xxhash64(key))
+    The filter is a scalar subquery, so the test runs in the scan's generated code. A task that
+    goes on to array code then needs one Python worker rather than two.
+    """
+    cells = _filter_cells(table.select(F.xxhash64(key)))
+    if (cells == -1).all():
+        return F.lit(True)
+    one_row = table.sparkSession.createDataFrame(pa.table({"cells": rows_as_lists(cells[None])}))
+    hashes = F.xxhash64(key)
+    cell = F.get(one_row.scalar(), _cell_of(hashes, len(cells)))
+    return _bits_of(hashes).bitwiseAND(F.bitwise_not(cell)) == 0
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

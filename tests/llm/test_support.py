@@ -45,6 +45,23 @@ def test_a_full_filter_passes_more_rows_but_changes_no_join(
     assert tuples(lookups.attach(rows, findings)) == tuples(rows.join(findings, "key", "left"))
 
 
+@pytest.mark.parametrize("count", [0, 1, 3000])
+def test_the_filter_passes_the_same_keys_in_sql_as_in_array_code(spark, count):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
+    known = spark.range(count).selectExpr("nullif(id, 0) AS key")
+    hashes = rows.select(F.xxhash64("key")).toArrow()[0].to_numpy()
+    expected = hashes[lookups.HashFilter(known.select(F.xxhash64("key"))).passes(hashes)]
+    passing = rows.where(lookups.may_match(known, "key"))
+    assert sorted(passing.select(F.xxhash64("key")).toArrow()[0].to_numpy()) == sorted(expected)
+    assert known.exceptAll(passing).isEmpty()
+
+
+def test_filtering_rows_by_key_starts_no_python_worker(spark, capsys):
+    spark.range(100).where(lookups.may_match(spark.range(10), "id")).explain()
+    plan = capsys.readouterr().out
+    assert "Filter" in plan and "Python" not in plan
+
+
 @pytest.mark.parametrize("count", [0, 30, 50_000])
 def test_a_sample_is_the_rows_with_the_least_hashes(spark, count):
     rows = spark.range(count)
