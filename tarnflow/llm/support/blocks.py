@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,10 @@ from tarnflow.llm.support.arrays import bounds_of, run_starts
 # Small enough for the arrays made from a block to stay in the processor's cache.
 BLOCK_BYTES = 2**19
 
+# A batch on its way to Python is held several times over outside the executor's heap.
+BATCH_BYTES = 2**22
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
 
@@ -31,6 +35,15 @@ def text_blocks(
             yield batch.slice(start, end - start)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python ``BATCH_BYTES`` at a time, unless the session names its own size.
+
+    The setting stays, because Spark reads it only when a result is computed. It changes no rows.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _release_freed_memory() -> None:
     """Hand freed memory back to the system.
 
@@ -52,6 +65,7 @@ def map_batches(
 
     The result has the ``carried`` columns, typed as in ``rows``, and then ``columns``.
     """
+    _bound_batches(rows.sparkSession)
     schema = StructType([*(rows.schema[name] for name in carried), *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 

@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tarnflow import session
 from tarnflow.llm.support import lookups
-from tarnflow.llm.support.blocks import text_blocks
+from tarnflow.llm.support.blocks import BATCH_BYTES, BATCH_SETTING, map_batches, text_blocks
 from tarnflow.llm.support.files import create_file
 from tarnflow.llm.support.sampling import hash_sample
 from tarnflow.llm.support.words import Words
@@ -34,6 +35,22 @@ def test_blocks_keep_every_row_and_end_after_a_long_one():
     assert [len(block) for block in text_blocks([batch, batch[:0]], block_bytes=10)] == [3, 3, 1]
 
 
+def batch_lengths(spark, rows, row_bytes):
+    texts = spark.range(rows, numPartitions=1).select(F.repeat(F.lit("x"), row_bytes).alias("text"))
+    lengths = map_batches(texts, lambda found: ({"n": [len(batch)]} for batch in found), "n bigint")
+    return [row.n for row in lengths.collect()]
+
+
+def test_long_texts_reach_python_in_batches_of_bounded_size(spark):
+    lengths = batch_lengths(spark, rows=20, row_bytes=BATCH_BYTES // 4)
+    assert sum(lengths) == 20 and max(lengths) <= 4
+
+
+def test_a_batch_size_that_the_session_names_is_respected(spark):
+    with session.settings(spark, {BATCH_SETTING: str(8 * BATCH_BYTES)}):
+        assert batch_lengths(spark, rows=20, row_bytes=BATCH_BYTES // 4) == [20]
+
+
 @pytest.mark.parametrize("most_cells, most_passing", [(2**22, 2100), (4, 20_000)])
 def test_a_full_filter_passes_more_rows_but_changes_no_join(
     spark, either_join, monkeypatch, most_cells, most_passing
