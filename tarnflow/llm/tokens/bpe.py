@@ -4,8 +4,9 @@
 where the job is started and travels with its tasks; nothing is shuffled.
 
 A null text is encoded like an empty one, and null ids decode to an empty text. Long texts and long
-words are encoded whole. Every row, repeated or without an id, gives one row. Other columns play no
-part. The spelling of a special token in a text becomes that token.
+words are encoded whole, a window at a time. Every row, repeated or without an id, gives one row,
+and an empty table none. Other columns play no part. The spelling of a special token in a text
+becomes that token.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,10 +18,10 @@ from pyspark.sql import DataFrame
 
 from tarnflow.llm.support.blocks import Columns, map_batches, text_blocks
 from tarnflow.llm.tokens.transducer import TextDecoder
-from tarnflow.llm.tokens.vocabulary import Vocabulary
+from tarnflow.llm.tokens.vocabulary import WINDOW_BYTES, Vocabulary
 
-# Large enough for most of a block's words to be repeats.
-_BLOCK_BYTES = 2**22
+# Several windows, since the last one of a block is seldom full.
+_BLOCK_BYTES = 2 * WINDOW_BYTES
 _IDS_PER_STEP = 2**14
 
 

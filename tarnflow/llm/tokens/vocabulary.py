@@ -7,6 +7,7 @@ space and mark the ends of words instead.
 import json
 import os
 import re
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -15,9 +16,12 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from tarnflow.llm.support.arrays import bounds_of, bytes_of, distinct_parts, gathered
+from tarnflow.llm.support.arrays import bounds_of, bytes_of, distinct_parts, gathered, sums
 from tarnflow.llm.tokens.transducer import MergeList, TextDecoder
 
+# How much text is encoded at once. The working arrays take about thirty times as much.
+WINDOW_BYTES = 2**20
+
 # How vocabularies that keep white space divide a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -34,7 +38,7 @@ _MAY_END_SPACE = np.isin(
 )
 
 # Below the combining marks, text is already normalized and all Unicode versions agree on it.
-_BEYOND_LATIN = "\u0300-\U0010ffff"
+_STARTS_BEYOND_LATIN = np.arange(256) >= "\u0300".encode()[0]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -80,6 +84,22 @@ def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
+def _windows(data: np.ndarray, text_bounds: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Yield the bounds of as many whole chunks as fit in ``size`` bytes, window after window.
+
+    A window grows only for a chunk that is longer than that.
+    """
+    start, reach = 0, size
+    while start < len(data):
+        ends = text_bounds[(start < text_bounds) & (text_bounds <= start + reach)]
+        cuts = start + _chunk_bounds(data[start : start + reach], np.append(0, ends - start))
+        if len(cuts) == 1:
+            reach *= 2
+        else:
+            yield cuts
+            start, reach = cuts[-1], size
+
+
 class Vocabulary:
     """Encodes and decodes as the ``tokenizers`` library does, given the content of its file."""
 
@@ -101,8 +121,8 @@ class Vocabulary:
             raise ValueError("special tokens that are words or hold white space are not supported")
         spellings = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._special_pattern = re.compile(f"({'|'.join(spellings) or '(?!)'})")
-        first_letters = re.escape("".join(token[0] for token in self._special))
-        self._needs_care = re.compile(f"[{_BEYOND_LATIN}{first_letters}]").search
+        special_starts = [token.encode()[0] for token in self._special]
+        self._needs_care = _STARTS_BEYOND_LATIN | np.isin(np.arange(256), special_starts)
 
         self._symbols = np.array([ids[letter] for letter in _byte_letters()], np.int32)
         word_ends = np.arange(max(self._ids.values()) + 1)
@@ -126,9 +146,12 @@ class Vocabulary:
 
     def _split(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Return the words and special tokens of some chunks, and the bounds of each chunk's."""
+        data, chunk_bounds = bytes_of(chunks)
+        delicate = sums(self._needs_care[data], chunk_bounds).tolist()
+        spelled = chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False)
         words, bounds = [], [0]
-        for chunk in chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False):
-            if self._needs_care(chunk):
+        for chunk, needs_care in zip(spelled, delicate):
+            if needs_care:
                 words += self._split_with_care(chunk)
             else:
                 words += self._words(chunk.lower() if self._folds else chunk)
@@ -147,19 +170,34 @@ class Vocabulary:
         counts = np.bincount(owners, minlength=len(words))
         return ids[owners.argsort(kind="stable")].astype("<u4"), bounds_of(counts)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the ids of some texts, end to end, and the number of each text's.
+    def stream(
+        self, texts: pa.Array, window_bytes: int = WINDOW_BYTES
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the ids of some texts a window at a time, with how many of them each text has.
 
-        Each distinct chunk is split only once, and each distinct word encoded only once.
+        The working memory follows the window and the longest run without a space or line feed,
+        not the length of a text. Within a window, each distinct chunk is split only once and each
+        distinct word encoded only once.
         """
         data, text_bounds = bytes_of(texts)
-        cuts = _chunk_bounds(data, text_bounds)
-        chunks, picks = distinct_parts(data, cuts)
-        words, word_bounds = self._split(chunks)
-        distinct = words.dictionary_encode()
-        of_words = self._encode_words(distinct.dictionary)
-        ids, counts = gathered(*of_words, distinct.indices.to_numpy(), word_bounds)
-        return gathered(ids, bounds_of(counts), picks, np.searchsorted(cuts, text_bounds))
+        for cuts in _windows(data, text_bounds, window_bytes):
+            chunks, picks = distinct_parts(data, cuts)
+            words, word_bounds = self._split(chunks)
+            distinct = words.dictionary_encode()
+            of_words = self._encode_words(distinct.dictionary)
+            ids, counts = gathered(*of_words, distinct.indices.to_numpy(), word_bounds)
+            first_chunks = np.searchsorted(cuts[:-1], text_bounds)
+            yield gathered(ids, bounds_of(counts), picks, first_chunks)
+
+    def encode(
+        self, texts: pa.Array, window_bytes: int = WINDOW_BYTES
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Return the ids of some texts, end to end, and the number of each text's."""
+        emitted, totals = bytearray(), np.zeros(len(texts), np.int64)
+        for ids, counts in self.stream(texts, window_bytes):
+            emitted += ids.data
+            totals += counts
+        return np.frombuffer(emitted, "<u4"), totals
 
     def decoder(self, readable: bool = False) -> TextDecoder:
         """Return a decoder that keeps special tokens and skips unknown ids.

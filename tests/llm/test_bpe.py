@@ -3,6 +3,7 @@
 import hashlib
 import json
 import random
+import tracemalloc
 from functools import cache
 from itertools import islice, product
 from pathlib import Path
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 from tarnflow.llm import queries
 from tarnflow.llm.tokens.bpe import decode_documents, encode_documents
 from tarnflow.llm.tokens.transducer import MergeList
-from tarnflow.llm.tokens.vocabulary import Vocabulary, tokenizer_file
+from tarnflow.llm.tokens.vocabulary import WINDOW_BYTES, Vocabulary, tokenizer_file
 from tarnflow.sources.tables import read_table, small_table
 from tests.llm.corpora import documents, in_any_order, prose, tuples, with_clashing_columns
 
@@ -25,6 +26,7 @@ WORD_ENDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 AWKWARD = [*" \n\t\x1c\x85\xa0\u2003ΣİßǅÅ\u0301½²😀'_", "'s", "'LL", "  ", "12", "<|endoftext|>"]
 
 either_kind = pytest.mark.parametrize("name", [WORD_ENDS, BYTES])
+any_text = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=4) | st.just("Word")).map("".join)
 
 
 @cache
@@ -33,10 +35,10 @@ def loaded(name):
     return Vocabulary(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
 
 
-def assert_same_ids(name, text):
+def assert_same_ids(name, text, window_bytes=WINDOW_BYTES):
     ours, theirs = loaded(name)
     texts = [text, "", text[::-1]]
-    ids, counts = ours.encode(pa.array(texts))
+    ids, counts = ours.encode(pa.array(texts), window_bytes)
     expected = [theirs.encode(one, add_special_tokens=False).ids for one in texts]
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
@@ -51,12 +53,33 @@ def streamed(merges, word):
 
 @either_kind
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=4) | st.just("Word")).map("".join))
+@given(any_text)
 @example("")
 def test_any_text_gets_the_ids_of_the_library(name, text):
     assert_same_ids(name, text)
 
 
+@either_kind
+@settings(deadline=None, database=None, max_examples=60)
+@given(any_text, st.integers(1, 24))
+@example("no spaces:" + "漢" * 40 + "  \n\n it's <|endoftext|> ", 1)
+def test_the_ids_do_not_depend_on_where_windows_end(name, text, window_bytes):
+    assert_same_ids(name, text, window_bytes)
+
+
+def test_a_longer_text_needs_no_more_working_memory():
+    def peak_bytes(n_words):
+        texts, vocabulary = pa.array([" ".join(prose(1, n_words))]), loaded(WORD_ENDS)[0]
+        tracemalloc.start()
+        try:
+            assert sum(len(ids) for ids, _ in vocabulary.stream(texts, 2**14)) > n_words
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert 1.5 * peak_bytes(10_000) > peak_bytes(200_000)
+
+
 @either_kind
 def test_every_character_of_the_latin_blocks(name):
     in_context = (f"a{char}b {char}{char} 1{char}" for char in map(chr, range(0x400)))
