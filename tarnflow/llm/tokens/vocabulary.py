@@ -9,6 +9,7 @@ import os
 import re
 from collections.abc import Iterator
 from itertools import count
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from tarnflow.llm.support.arrays import bounds_of, bytes_of, distinct_parts, gathered, sums
+from tarnflow.llm.support.arrays import bounds_of, bytes_of, distinct_parts, gathered, ranges, sums
 from tarnflow.llm.tokens.transducer import MergeList, TextDecoder
 
 # How much text is encoded at once. The working arrays take about thirty times as much.
@@ -40,6 +41,9 @@ _MAY_END_SPACE = np.isin(
 # Below the combining marks, text is already normalized and all Unicode versions agree on it.
 _STARTS_BEYOND_LATIN = np.arange(256) >= "\u0300".encode()[0]
 
+# A run of these is one word in every supported vocabulary, and lower-casing leaves it as it is.
+_SMALL_LETTERS = "".join(char for char in map(chr, range(256)) if category(char) == "Ll")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Return the path of a vocabulary in a folder, by default the one in ``TOKENIZER_DIR``."""
@@ -71,7 +75,8 @@ def _word_pattern(spec: dict) -> str:
                     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
                 ]
             } if steps == _FOLDING and " " not in pattern:
-                return pattern
+                if regex.findall(pattern, _SMALL_LETTERS) == [_SMALL_LETTERS]:
+                    return pattern
     raise ValueError("this kind of tokenizer is not supported")
 
 
@@ -144,13 +149,12 @@ class Vocabulary:
             words += [part[start:end] for _, (start, end) in found]
         return words
 
-    def _split(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def _split_each(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Return the words and special tokens of some chunks, and the bounds of each chunk's."""
         data, chunk_bounds = bytes_of(chunks)
         delicate = sums(self._needs_care[data], chunk_bounds).tolist()
-        spelled = chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False)
         words, bounds = [], [0]
-        for chunk, needs_care in zip(spelled, delicate):
+        for chunk, needs_care in zip(chunks.to_numpy(zero_copy_only=False), delicate):
             if needs_care:
                 words += self._split_with_care(chunk)
             else:
@@ -158,6 +162,17 @@ class Vocabulary:
             bounds.append(len(words))
         return pa.array(words, pa.large_string()), np.array(bounds)
 
+    def _split(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Split like ``_split_each``, but take the many chunks of small letters as they are."""
+        chunks = chunks.cast(pa.large_string())
+        is_word = pc.match_substring_regex(chunks, f"^ ?[{_SMALL_LETTERS}]+$")
+        others = np.flatnonzero(pc.invert(is_word))
+        words, bounds = self._split_each(chunks.take(others))
+        starts, counts = np.arange(len(chunks)), np.ones(len(chunks), np.int64)
+        starts[others], counts[others] = len(chunks) + bounds[:-1], np.diff(bounds)
+        whole = pc.ascii_ltrim(chunks, " ") if self._folds else chunks
+        return pa.concat_arrays([whole, words]).take(ranges(starts, counts)), bounds_of(counts)
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Run words through the transducer; return their ids and the bounds of each word's."""
         data, bounds = bytes_of(words)
