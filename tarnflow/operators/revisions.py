@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.measures import with_finite_measures
 from tarnflow.functions.times import hour_start, instant
-from tarnflow.operators.samples import SAMPLE_VALUES, names_a_sample, sample_hash
+from tarnflow.operators.samples import SAMPLE_VALUES, names_a_sample, per_sample, sample_hash
 from tarnflow.schemas import MEASURES, RECORD, SAMPLE_KEY
 
 _STAMP = "ingestion_timestamp"
@@ -24,6 +24,43 @@ def dated_deliveries(records: DataFrame) -> DataFrame:
     return records.where(names_a_sample() & F.col(_STAMP).isNotNull()).select(RECORD.names)
 
 
+def _winners(deliveries: DataFrame) -> DataFrame:
+    """Keep the winning record of each sample and stamp, and tell whether one was ``added``."""
+    return (
+        deliveries.select(sample_hash(), "*")
+        .groupBy("key_hash", *SAMPLE_KEY, _STAMP)
+        .agg(
+            F.max(F.struct("batch_id", *SAMPLE_VALUES)).alias("winner"),
+            F.max("stored").alias("stored"),
+            F.bool_or(F.isnull("stored")).alias("added"),
+        )
+        .select("key_hash", *SAMPLE_KEY, _STAMP, "winner.*", "stored", "added")
+    )
+
+
+def _as_history(deliveries: DataFrame, revision_no: Column, valid_to: Column) -> DataFrame:
+    """Number the ``touched`` samples anew, and leave the others as they were stored."""
+    anew = F.struct(revision_no.cast("int").alias("revision_no"), valid_to.alias("valid_to"))
+    place = F.when(F.col("touched"), anew).otherwise(F.col("stored"))
+    return deliveries.withColumn("place", place).select(*RECORD.names, "place.*")
+
+
+def _numbered_whole(records: DataFrame) -> DataFrame:
+    """Run through each sample's deliveries in one order, so that they are sorted only once."""
+    in_order = Window.partitionBy("key_hash", *SAMPLE_KEY).orderBy(_STAMP)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = F.struct(*MEASURES)
+    deliveries = _winners(records).withColumns(
+        {
+            "start": F.when(~F.lag(values).over(in_order).eqNullSafe(values), F.col(_STAMP)),
+            "touched": F.bool_or("added").over(whole),
+        }
+    )
+    number = F.when(F.col("start").isNotNull(), F.count("start").over(so_far))
+    return _as_history(deliveries, number, F.expr("lead(start) IGNORE NULLS").over(in_order))
+
+
 def _preceding(window: WindowSpec, order: Column) -> WindowSpec:
     return window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -35,6 +72,7 @@ def _carried(deliveries: DataFrame) -> DataFrame:
         F.max_by("values", _STAMP).alias("last_values"),
         F.count_if("changed").alias("changes"),
         F.min(F.when(F.col("changed"), F.col(_STAMP))).alias("first_change"),
+        F.bool_or("added").alias("added"),
     )
     sample, opens = Window.partitionBy(*_SAMPLE), F.col("opens")
     values_before = F.lag("last_values").over(sample.orderBy("hour"))
@@ -45,34 +83,42 @@ def _carried(deliveries: DataFrame) -> DataFrame:
         opens,
         F.coalesce(earlier, F.lit(0)).alias("earlier_revisions"),
         F.min(first_start).over(_preceding(sample, F.desc("hour"))).alias("later_start"),
+        F.bool_or("added").over(sample).alias("touched"),
     )
 
 
-def revision_history(records: DataFrame) -> DataFrame:
-    """Return the winning record of each sample and stamp, with ``revision_no`` and ``valid_to``.
-
-    A sample's deliveries are compared an hour at a time, and only a summary of each hour meets
-    the others. So even a sample that is replayed without end is shared by many tasks.
-    """
+def _numbered_by_hour(records: DataFrame) -> DataFrame:
+    """Compare deliveries an hour at a time; only a summary of each hour meets the others."""
     in_hour, values = Window.partitionBy(*_HOUR), F.col("values")
     deliveries = (
-        with_finite_measures(dated_deliveries(records))
-        .groupBy(sample_hash(), F.struct(*SAMPLE_KEY).alias("sample"), _STAMP)
-        .agg(F.max(F.struct("batch_id", *SAMPLE_VALUES)).alias("winner"))
-        .select(*_SAMPLE, hour_start(_STAMP).alias("hour"), _STAMP, "winner.*")
+        _winners(records)
+        .withColumns({"sample": F.struct(*SAMPLE_KEY), "hour": hour_start(_STAMP)})
+        .drop(*SAMPLE_KEY)
         .withColumn("values", F.struct(*MEASURES))
         .withColumn("changed", F.lag(values).over(in_hour.orderBy(_STAMP)) != values)
     )
     starts = F.coalesce("changed", "opens")
     number = F.col("earlier_revisions") + F.count_if(starts).over(in_hour.orderBy(_STAMP))
     next_start = F.min(F.when(starts, F.col(_STAMP))).over(_preceding(in_hour, F.desc(_STAMP)))
-    return (
-        deliveries.join(_carried(deliveries).hint("merge"), list(_HOUR))
-        .withColumn("revision_no", F.when(starts, number).cast("int"))
-        .withColumn("valid_to", F.coalesce(next_start, "later_start"))
-        .select("*", "sample.*")
-        .select(*RECORD.names, "revision_no", "valid_to")
+    joined = deliveries.join(_carried(deliveries).hint("merge"), list(_HOUR))
+    valid_to = F.coalesce(next_start, "later_start")
+    return _as_history(joined.select("*", "sample.*"), F.when(starts, number), valid_to)
+
+
+def revision_history(records: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Return the winning record of each sample and stamp, with ``revision_no`` and ``valid_to``.
+
+    ``earlier`` is this function's result for the records before. Its samples are brought up to date
+    if the new records touch them, and are otherwise left as they are. A sample that is replayed
+    without end is shared by many tasks, by the hour; all other rows are shuffled once.
+    """
+    deliveries = with_finite_measures(dated_deliveries(records)).withColumn(
+        "stored", F.lit(None).cast("struct<revision_no: int, valid_to: timestamp>")
     )
+    if earlier is not None:
+        stored = F.struct("revision_no", "valid_to").alias("stored")
+        deliveries = deliveries.unionByName(earlier.select(*RECORD.names, stored))
+    return per_sample(deliveries, _numbered_whole, _numbered_by_hour)
 
 
 def revisions(history: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tarnflow.functions.measures import measure_values, with_finite_measures
 from tarnflow.functions.moments import varies
 from tarnflow.operators.joins import join_lookup
+from tarnflow.operators.partitioning import Work, per_key
 from tarnflow.schemas import MEASURES, RECORD, SAMPLE, SAMPLE_KEY
 from tarnflow.sources.scratch import materialize
 
 SAMPLE_VALUES = ("program_id", "waterbody_type", *MEASURES)
+SAMPLE_TIME = "date_smp"
 _SITE_STATE = ("date_smp", "ingestion_timestamp", *MEASURES)
 
 
@@ -23,6 +25,12 @@ def sample_hash() -> Column:
     return F.xxhash64(*SAMPLE_KEY).alias("key_hash")
 
 
+def per_sample(rows: DataFrame, work: Work, crowded_work: Work) -> DataFrame:
+    """Work on samples as ``per_key`` does, with a range of ``SAMPLE_TIME`` in each task."""
+    key = [SAMPLE_TIME, *(name for name in SAMPLE_KEY if name != SAMPLE_TIME)]
+    return per_key(rows, key, work, crowded_work)
+
+
 def _highest(*ranking: Column | str) -> Column:
     """Aggregate: the values of the row that ranks highest, as ``best``; null ranks lowest.
 

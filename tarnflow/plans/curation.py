@@ -11,7 +11,7 @@ from tarnflow.functions.measures import finite
 from tarnflow.functions.times import utc_year
 from tarnflow.operators.cells import type_samples
 from tarnflow.operators.revisions import dated_deliveries, revision_history
-from tarnflow.operators.samples import current_samples, names_a_sample, upsert_samples
+from tarnflow.operators.samples import SAMPLE_TIME, current_samples, names_a_sample, upsert_samples
 from tarnflow.operators.validation import split_valid
 from tarnflow.plans.accounting import RowsLostError, check_counts
 from tarnflow.schemas import SAMPLE_KEY, SHORT_NAMES
@@ -79,14 +79,10 @@ def merge_edition(sheet: DataFrame, table: SnapshotTable, set_aside_path: str) -
 def update_history(records: DataFrame, table: SnapshotTable, part_by: str = SAMPLE_PARTS) -> None:
     """Add deliveries to the revision history of their samples, however late or often they come."""
     if not table.exists():
-        table.publish(revision_history(records), part_by=part_by)
+        table.publish(revision_history(records), part_by=part_by, ranged_by=SAMPLE_TIME)
         return
     added = materialize(dated_deliveries(records))
-
-    def rebuild(stored: DataFrame) -> DataFrame:
-        return revision_history(dated_deliveries(stored).union(added))
-
-    table.upsert(added, SAMPLE_KEY, rebuild)
+    table.merge_in(added, SAMPLE_KEY, partial(revision_history, added), ranged_by=SAMPLE_TIME)
 
 
 def read_measurements(spark: SparkSession, path: str) -> DataFrame:

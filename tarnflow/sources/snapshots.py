@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions.times import utc_now
-from tarnflow.operators.joins import join_lookup
+from tarnflow.operators.joins import broadcast_limit, join_lookup, measured_bytes
 from tarnflow.sources.scratch import materialize
 from tarnflow.sources.storage import (
     list_folders,
@@ -26,9 +26,13 @@ RETENTION = timedelta(hours=1)
 _PART = "table_part"
 
 
+def _periods_of(time: str) -> str:
+    return f"unix_seconds({time}) div"
+
+
 def by_period(time: str, days: int) -> str:
     """Divide a table by a time column, into parts of so many days."""
-    return f"unix_seconds({time}) div {days * 86_400:d}"
+    return f"{_periods_of(time)} {days * 86_400:d}"
 
 
 def by_hash(key: str, count: int) -> str:
@@ -36,6 +40,10 @@ def by_hash(key: str, count: int) -> str:
     return f"pmod(xxhash64({key}), {count:d})"
 
 
+def _boxed(key: Sequence[str]) -> Column:
+    return F.struct(*key).alias("table_key")
+
+
 @dataclass(frozen=True)
 class _Snapshot:
     """The folder of each part. Those that lie outside ``folder`` are read with ``unmatched``."""
@@ -50,10 +58,22 @@ class _Snapshot:
     def part(self) -> Column:
         return F.coalesce(F.expr(self.part_by or "0").cast("string"), F.lit("none")).alias(_PART)
 
-    def grouped(self, rows: DataFrame) -> DataFrame:
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        return {part for (part,) in rows.select(self.part()).distinct().collect()}
+
+    def followed(
+        self, number: int, touched: set[str], unmatched: Mapping[str, object] | None
+    ) -> "_Snapshot":
+        """Begin a later snapshot with the parts that are not touched."""
+        carried = {part: folder for part, folder in self.parts.items() if part not in touched}
+        return _Snapshot(number, self.part_by, parts=carried, unmatched=dict(unmatched or {}))
+
+    def grouped(self, rows: DataFrame, ranged_by: str | None = None) -> DataFrame:
         """Give rows their part, with few files for a small part and many tasks for a large one."""
         parted = rows.select("*", self.part())
-        return parted.hint("rebalance", _PART) if self.part_by else parted
+        if not self.part_by or (ranged_by and self.part_by.startswith(_periods_of(ranged_by))):
+            return parted
+        return parted.hint("rebalance", _PART)
 
     def marked(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.lit(value) for name, value in self.unmatched.items()})
@@ -96,7 +116,7 @@ class SnapshotTable:
         snapshot = self._current()
         parts = set(snapshot.parts)
         if around is not None:
-            parts &= {part for (part,) in around.select(snapshot.part()).distinct().collect()}
+            parts &= snapshot.parts_of(around)
         carried = {part for part in parts if snapshot.parts[part] != snapshot.folder}
         if not (carried and snapshot.unmatched):
             return self._scan(snapshot, parts)
@@ -110,16 +130,22 @@ class SnapshotTable:
         return current + 1 if wanted is None else wanted if wanted > current else None
 
     def publish(
-        self, rows: DataFrame, number: int | None = None, part_by: str | None = None
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        part_by: str | None = None,
+        ranged_by: str | None = None,
     ) -> None:
         """Make rows the current snapshot, under the given number or the next one.
 
         Publishing the current number again does nothing, so that a stream can repeat its last
         delivery after a stop. ``part_by``, from ``by_period`` or ``by_hash``, serves ``upsert``.
+        ``ranged_by`` names a time column of which each task already holds a range; such rows are
+        divided into periods of that time without a shuffle.
         """
         if (number := self._new_number(number)) is not None:
             snapshot = _Snapshot(number, part_by)
-            self._commit(snapshot, snapshot.grouped(rows))
+            self._commit(snapshot, snapshot.grouped(rows, ranged_by))
 
     def upsert(
         self,
@@ -137,7 +163,7 @@ class SnapshotTable:
         """
         if (number := self._new_number(number)) is None:
             return
-        before, boxed = self._current(), F.struct(*key).alias("table_key")
+        before, boxed = self._current(), _boxed(key)
         keys = materialize(changes.select(boxed, before.part()).distinct())
         touched = {part for (part,) in keys.select(_PART).distinct().collect()}
         stored = self._scan(before, touched & before.parts.keys()).select(boxed, "*")
@@ -145,12 +171,34 @@ class SnapshotTable:
             join_lookup(stored, keys.drop(_PART), "table_key", how).drop("table_key")
             for how in ("left_semi", "left_anti")
         )
-        carried = {part: folder for part, folder in before.parts.items() if part not in touched}
-        after = _Snapshot(number, before.part_by, parts=carried, unmatched=dict(unmatched or {}))
+        after = before.followed(number, touched, unmatched)
         merged = merge(matched)
         others = after.marked(others).select(*merged.columns, after.part())
         self._commit(after, after.grouped(merged).union(others))
 
+    def merge_in(
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        unmatched: Mapping[str, object] | None = None,
+        ranged_by: str | None = None,
+    ) -> None:
+        """Upsert with a ``merge`` that itself passes on the rows that no change concerns.
+
+        If the keys are too many to broadcast, picking out the changed rows would shuffle more than
+        merging does. ``merge`` then gets all rows of the touched parts, and must give the others
+        the values in ``unmatched``. ``ranged_by`` describes its result, as in ``publish``.
+        """
+        if measured_bytes(changes.select(_boxed(key))) <= broadcast_limit(self.spark):
+            self.upsert(changes, key, merge, unmatched)
+            return
+        before = self._current()
+        touched = before.parts_of(changes)
+        merged = merge(self._scan(before, touched & before.parts.keys()))
+        after = before.followed(before.number + 1, touched, unmatched)
+        self._commit(after, after.grouped(merged, ranged_by))
+
     def _commit(self, snapshot: _Snapshot, rows: DataFrame) -> None:
         folder, note = f"data/{uuid.uuid4().hex}", f"_snapshots/{snapshot.number}"
         write_parquet(rows, f"{self.path}/{folder}", [_PART], mode="error")

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import re
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -102,3 +103,8 @@ def plan_of(table: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         table.explain("formatted")
     return text.getvalue()
+
+
+def shuffles_of(table: DataFrame) -> int:
+    """Return the number of shuffles in the physical plan."""
+    return len(re.findall(r"^\(\d+\) Exchange", plan_of(table), re.MULTILINE))

@@ -1,21 +1,38 @@
 import pytest
+from pyspark.sql import functions as F
 
-from tarnflow.operators.revisions import known_at, revisions
+from tarnflow.operators import partitioning
+from tarnflow.operators.revisions import known_at, revision_history, revisions
 from tarnflow.operators.samples import conflicting_values, current_samples
 from tarnflow.plans import curation
 from tarnflow.plans.curation import SplitReport
 from tarnflow.plans.release import release_dataset
 from tarnflow.schemas import SAMPLE
 from tarnflow.session import settings
+from tarnflow.sources import snapshots
 from tarnflow.sources.archive import read_archive, write_archive
 from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.storage import write_parquet
-from tests.building import INF, NAN, at, records, rows_of, sheet, sites
+from tests.building import INF, NAN, at, records, rows_of, sheet, shuffles_of, sites
 from tests.comparing import assert_same_table
 
 SAMPLE_A = {"site_id": "a", "date_smp": at(0)}
 
 
+@pytest.fixture
+def write_shuffles(spark, monkeypatch):
+    """The number of shuffles behind each snapshot written, as if no change could be broadcast."""
+    counts = []
+
+    def write(rows, *args, **options):
+        counts.append(shuffles_of(rows))
+        write_parquet(rows, *args, **options)
+
+    monkeypatch.setattr(snapshots, "write_parquet", write)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield counts
+
+
 def test_the_latest_delivery_wins_whole_and_null_ranks_lowest(spark):
     latest = {**SAMPLE_A, "ingestion_timestamp": at(2), "batch_id": 1}
     table = records(
@@ -86,6 +103,43 @@ def test_a_late_record_splits_a_revision_and_can_come_again(spark, tmp_path):
         assert rows_of(known_at(table.read(), at(hour)), "revision_no") == numbers
 
 
+def test_a_history_is_stored_and_updated_with_one_shuffle_each(spark, tmp_path, write_shuffles):
+    table = SnapshotTable(spark, str(tmp_path))
+    first = {**SAMPLE_A, "ingestion_timestamp": at(2), "ph_lab": 6.0}
+    others = {**first, "site_id": "b"}, {**first, "site_id": "c", "date_smp": at(-9000)}
+    curation.update_history(records(spark, first, *others), table)
+    before = set(table.read().inputFiles())
+    late = records(spark, {**first, "ingestion_timestamp": at(1), "ph_lab": 7.0})
+    for _ in range(2):
+        curation.update_history(late, table)
+        assert rows_of(revisions(table.read()), "site_id", "revision_no", "ph_lab", "valid_to") == [
+            ("a", 1, 7.0, at(2)),
+            ("a", 2, 6.0, None),
+            ("b", 1, 6.0, None),
+            ("c", 1, 6.0, None),
+        ]
+    assert len(before & set(table.read().inputFiles())) == 1
+    assert write_shuffles == [1, 1, 1]
+
+
+def test_a_crowded_sample_gets_the_same_history_and_untouched_ones_stay(spark, monkeypatch):
+    rows = [
+        {**SAMPLE_A, "site_id": site, "ingestion_timestamp": at(n / 3), "ph_lab": ph}
+        for site, length in (("a", 9), ("b", 9), ("c", 2), ("d", 2))
+        for n, ph in enumerate((6.0, 7.0, 7.0, 7.0, NAN, None, 6.0, 6.0, 5.0)[:length])
+    ]
+    earlier = revision_history(records(spark, *rows))
+    marked = earlier.withColumn("revision_no", -F.col("revision_no"))
+    late = [{**SAMPLE_A, "site_id": site, "ingestion_timestamp": at(0.5)} for site in "ac"]
+    together, touched = revision_history(records(spark, *rows, *late)), "site_id IN ('a', 'c')"
+    expected = together.where(touched).union(marked.where(f"NOT {touched}"))
+    whole = revision_history(records(spark, *late), marked)
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 50)
+    by_hour = revision_history(records(spark, *late), marked)
+    assert shuffles_of(by_hour) > shuffles_of(whole)
+    assert rows_of(by_hour) == rows_of(whole) == rows_of(expected)
+
+
 def test_a_release_accounts_for_every_row_and_replaces_only_itself(spark, tmp_path):
     rows = [{**SAMPLE_A, "ingestion_timestamp": at(ph), "ph_lab": ph} for ph in (5.0, 6.0, 15.0)]
     delivered = records(spark, *rows, {**rows[0], "site_id": "b"}, {})
