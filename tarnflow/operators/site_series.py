@@ -4,15 +4,21 @@ The samples are reduced to one row per site and day, or year, before any window
 The calendar thus bounds the work per site, even for a station that holds most of the rows.
 """
 
-from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
+import math
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tarnflow.functions.measures import finite, is_finite, per_measure, with_finite_measures
+from tarnflow.functions.measures import finite, is_finite, per_measure
 from tarnflow.functions.times import utc_day, utc_year
 from tarnflow.operators.metrics import TOTALS, mean_columns, total_aggregates
+from tarnflow.operators.partitioning import task_count
 from tarnflow.operators.samples import names_a_sample
 from tarnflow.schemas import MEASURES
 
+# So many tasks share a visit whose samples are replayed without end.
+_VISIT_SALTS = 16
+
 
 def _by_visit(samples: DataFrame) -> GroupedData:
     visit = utc_day("date_smp").alias("sample_day")
@@ -88,31 +94,59 @@ def rolling_means(samples: DataFrame, days: int = 365) -> DataFrame:
     )
 
 
+def _sole_value(measure: str) -> Column:
+    """Aggregate: the value on which all rows agree, NaN if they differ, or null without any."""
+    least = F.min(measure)
+    return F.when(least != F.max(measure), math.nan).otherwise(least).alias(measure)
+
+
+def _visit_values(samples: DataFrame) -> DataFrame:
+    """Return each visit's sole values, dealt out by site to as many tasks as the rows need."""
+    tasks = task_count(samples.sparkSession, samples.count())
+    values = samples.where(names_a_sample()).select(
+        "site_id",
+        utc_day("date_smp").alias("sample_day"),
+        (F.spark_partition_id() % _VISIT_SALTS).alias("salt"),
+        *(finite(measure).alias(measure) for measure in MEASURES),
+    )
+    return (
+        values.repartition(tasks, "site_id", "sample_day", "salt")
+        .groupBy("site_id", "sample_day", "salt")
+        .agg(*map(_sole_value, MEASURES))
+        .repartition(tasks, "site_id")
+        .groupBy("site_id", "sample_day")
+        .agg(*map(_sole_value, MEASURES))
+    )
+
+
 def stuck_runs(samples: DataFrame, least_visits: int = 5) -> DataFrame:
     """Find a site's runs of visits that all gave the very same value of a measure.
 
     Real water never does that for long: such a run is a stuck sensor or a cell that was copied
-    down. A visit without the measure neither lengthens nor ends a run.
+    down. A visit without the measure neither lengthens nor ends a run. The visits are sorted once
+    for all measures, and only those that repeat a value are grouped into runs.
     """
-    in_order = Window.partitionBy("site_id", "measure_name").orderBy("sample_day")
-    sole_value = F.when(F.col("least") == F.col("greatest"), F.col("least"))
-    extremes = per_measure(least=F.array_min, greatest=F.array_max)
-    repeats = (sole_value == F.lag(sole_value).over(in_order)).eqNullSafe(True)
+    earlier = _in_visit_order().rowsBetween(Window.unboundedPreceding, -1)
+    so_far = _in_visit_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    day = F.col("sample_day")
+
+    def run_start(measure: str) -> Column:
+        value, before = F.col(measure), F.last(measure, ignorenulls=True).over(earlier)
+        return F.when(value.isNotNull() & (F.isnan(value) | ~value.eqNullSafe(before)), day)
+
+    since = {measure: f"{measure}_since" for measure in MEASURES}
+    runs = per_measure(first_day=lambda measure: F.col(since[measure]), measure_value=F.col)
     return (
-        _by_visit(with_finite_measures(samples))
-        .agg(*(F.array(F.min(measure), F.max(measure)).alias(measure) for measure in MEASURES))
-        .repartition("site_id")
-        .select("site_id", "sample_day", F.inline(extremes))
-        .dropna(subset="least")
-        .withColumn("starts_run", ~repeats)
-        .withColumn("run_no", F.count_if("starts_run").over(in_order))
-        .groupBy("site_id", "measure_name", "run_no")
+        _visit_values(samples)
+        .withColumns({name: run_start(measure) for measure, name in since.items()})
+        .withColumns({name: F.max(name).over(so_far) for name in since.values()})
+        .select("site_id", day, F.inline(runs))
+        .where(F.col("measure_value").isNotNull() & (day > F.col("first_day")))
+        .groupBy("site_id", "measure_name", "first_day")
         .agg(
-            F.min("sample_day").alias("first_day"),
-            F.max("sample_day").alias("last_day"),
-            F.count("*").alias("visit_count"),
-            F.min("least").alias("measure_value"),
+            F.max(day).alias("last_day"),
+            (F.count("*") + 1).alias("visit_count"),
+            F.min("measure_value").alias("measure_value"),
         )
-        .where(F.col("visit_count") >= max(least_visits, 2))
-        .drop("run_no")
+        .where(F.col("visit_count") >= least_visits)
     )

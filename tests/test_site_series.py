@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
-from tarnflow.operators import comparisons, site_series, trends
+from tarnflow.operators import comparisons, partitioning, site_series, trends
 from tarnflow.operators.clipping import clipped_baselines
 from tarnflow.queries.shared_sql import MEASURE_VALUES_SQL
 from tarnflow.queries.sites import clipped_site_baselines
@@ -43,6 +43,28 @@ def test_a_stuck_run_skips_missing_values_and_ends_at_any_other(spark):
     assert rows_of(runs) == [("a", "ph_lab", day(0), day(3), 3, 6.0)]
 
 
+def test_stuck_runs_are_sought_by_more_tasks_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 5)
+    for site_count in (2 * spark.sparkContext.defaultParallelism * n for n in (1, 2)):
+        names = sorted(map(str, range(site_count)))
+        rows = [
+            {"site_id": site, "date_smp": at(24 * n), "ph_lab": 6.0, "ca_ueq_l": float(n)}
+            for site in names
+            for n in range(5)
+        ]
+        runs = site_series.stuck_runs(records(spark, *rows))
+        assert runs.rdd.getNumPartitions() == site_count
+        assert rows_of(runs) == [(site, "ph_lab", day(0), day(4), 5, 6.0) for site in names]
+
+
+def test_visits_whose_samples_disagree_form_no_stuck_run(spark):
+    readings = [(days, ph) for ph in (6.0, 7.0) for days in range(3)]
+    table = visits(spark, "ph_lab", *readings, (3, 7.0), (4, 7.0))
+    for parts in (1, 3):
+        runs = site_series.stuck_runs(table.repartition(parts), least_visits=1)
+        assert rows_of(runs) == [("a", "ph_lab", day(3), day(4), 2, 7.0)]
+
+
 def test_a_mean_on_a_limit_of_concern_belongs_to_the_class_above(spark):
     readings = [("a", -0.1), ("b", -0.1), ("b", -0.2), ("b", 0.3), ("c", 49.0), ("d", 100.0)]
     rows = [{"site_id": site, "date_smp": at(0), "anc_ueq_l": anc} for site, anc in readings]
