@@ -1,6 +1,6 @@
 """Physical samples behind the delivered records: their latest state, upserts and conflicts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.measures import measure_values, with_finite_measures
@@ -39,14 +39,9 @@ def _highest(*ranking: Column | str) -> Column:
     return F.max(F.struct(*ranking)).alias("best")
 
 
-def current_samples(records: DataFrame) -> DataFrame:
-    """Keep the latest delivery of each sample, with the number of its deliveries.
-
-    Ties go by batch and then by the values, so the order of the input never matters.
-    """
+def _latest_deliveries(records: DataFrame) -> DataFrame:
     return (
-        with_finite_measures(records.where(names_a_sample()))
-        .groupBy(sample_hash(), *SAMPLE_KEY)
+        records.groupBy(sample_hash(), *SAMPLE_KEY)
         .agg(
             _highest("ingestion_timestamp", "batch_id", *SAMPLE_VALUES),
             F.count("*").alias("copy_count"),
@@ -56,33 +51,65 @@ def current_samples(records: DataFrame) -> DataFrame:
     )
 
 
-def upsert_samples(current: DataFrame, edition: DataFrame) -> DataFrame:
-    """Merge a typed sheet into the current samples, and tell each sample's ``merge_action``.
+def current_samples(records: DataFrame, ranged: bool = False) -> DataFrame:
+    """Keep the latest delivery of each sample, with the number of its deliveries.
 
-    The sheet's last row for a sample replaces all its values, with nulls too. Nothing is deleted.
+    Ties go by batch and then by the values, so the order of the input never matters. ``ranged``
+    lays the result out as ``per_sample`` does, ready to be stored by period without a shuffle.
     """
-    # Inside a struct nulls equal each other, in the key as well as in the values.
-    key, values = (sample_hash(), F.struct(*SAMPLE_KEY).alias("sample")), F.struct(*SAMPLE_VALUES)
-    winners = (
-        edition.where(names_a_sample())
-        .groupBy(*key)
-        .agg(_highest("row_no", values.alias("new")))
-        .select("key_hash", "sample", "best.new")
-    )
-    both = current.select(*key, values.alias("old")).join(winners, ["key_hash", "sample"], "full")
+    named = with_finite_measures(records.where(names_a_sample()))
+    if ranged:
+        return per_sample(named, _latest_deliveries, _latest_deliveries)
+    return _latest_deliveries(named)
+
+
+def _merged(sides: DataFrame) -> DataFrame:
+    """Set each stored row against the sheet's last row for its sample, and add the new samples."""
+    from_sheet, new = F.col("from_sheet"), F.col("new")
+    stored_first = Window.partitionBy("key_hash", *SAMPLE_KEY).orderBy(from_sheet)
+    whole = stored_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Inside a struct nulls equal each other.
+    values = F.struct(*SAMPLE_VALUES)
+    last_row = F.max(F.when(from_sheet, F.struct("row_no", values.alias("new")))).over(whole)
     action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull(), "kept")
-        .when(F.col("old") == F.col("new"), "unchanged")
+        F.when(from_sheet, "inserted")
+        .when(new.isNull(), "kept")
+        .when(values == new, "unchanged")
         .otherwise("updated")
     )
     return (
-        both.withColumn("merged", F.coalesce("new", "old"))
-        .select("sample.*", "merged.*", action.alias("merge_action"))
+        sides.select(sample_hash(), "*")
+        .withColumns({"new": last_row["new"], "place": F.row_number().over(stored_first)})
+        .where(~from_sheet | (F.col("place") == 1))
+        .select(*SAMPLE_KEY, F.coalesce(new, values).alias("merged"), action.alias("merge_action"))
+        .select("*", "merged.*")
         .select(*SAMPLE.names, "merge_action")
     )
 
 
+def _merged_from_last_rows(sides: DataFrame) -> DataFrame:
+    """Merge samples that the sheet repeats very often, shrinking their rows before a shuffle."""
+    last_rows = (
+        sides.where("from_sheet")
+        .groupBy(*SAMPLE_KEY, "from_sheet")
+        .agg(_highest("row_no", *SAMPLE_VALUES))
+        .select(*SAMPLE_KEY, "from_sheet", "best.*")
+    )
+    return _merged(sides.where("NOT from_sheet").unionByName(last_rows))
+
+
+def upsert_samples(current: DataFrame, edition: DataFrame) -> DataFrame:
+    """Merge a typed sheet into the current samples, and tell each sample's ``merge_action``.
+
+    The sheet's last row for a sample replaces all its values, with nulls too. Nothing is deleted.
+    """
+    stored = current.select(*SAMPLE.names).withColumn("from_sheet", F.lit(False))
+    sheet = edition.where(names_a_sample()).select(*SAMPLE.names, "row_no")
+    sheet = sheet.withColumn("from_sheet", F.lit(True))
+    sides = stored.unionByName(sheet, allowMissingColumns=True)
+    return per_sample(sides, _merged, _merged_from_last_rows)
+
+
 def conflicting_values(records: DataFrame) -> DataFrame:
     """Find, per sample and measure, the cases in which deliveries disagree on a finite value.
 

@@ -65,15 +65,15 @@ def deduplicate(
 ) -> None:
     """Publish the table of current samples, and set aside the records that name no sample."""
     write_parquet(records.where(~names_a_sample()), set_aside_path)
-    table.publish(current_samples(records), part_by=part_by)
+    table.publish(current_samples(records, ranged=True), part_by=part_by, ranged_by=SAMPLE_TIME)
 
 
 def merge_edition(sheet: DataFrame, table: SnapshotTable, set_aside_path: str) -> None:
     """Upsert an edition of the sample sheet into the parts of the sample table that it touches."""
     edition = materialize(type_samples(sheet))
     write_parquet(edition.where(~names_a_sample()), set_aside_path)
-    merge = partial(upsert_samples, edition=edition)
-    table.upsert(edition.where(names_a_sample()), SAMPLE_KEY, merge, {"merge_action": "kept"})
+    named, merge = edition.where(names_a_sample()), partial(upsert_samples, edition=edition)
+    table.merge_in(named, SAMPLE_KEY, merge, {"merge_action": "kept"}, ranged_by=SAMPLE_TIME)
 
 
 def update_history(records: DataFrame, table: SnapshotTable, part_by: str = SAMPLE_PARTS) -> None:

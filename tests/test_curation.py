@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnflow.operators import partitioning
+from tarnflow.operators.cells import type_samples
 from tarnflow.operators.revisions import known_at, revision_history, revisions
-from tarnflow.operators.samples import conflicting_values, current_samples
+from tarnflow.operators.samples import conflicting_values, current_samples, upsert_samples
 from tarnflow.plans import curation
 from tarnflow.plans.curation import SplitReport
 from tarnflow.plans.release import release_dataset
@@ -82,6 +83,42 @@ def test_a_merged_row_rewrites_only_the_part_of_its_sample(spark, tmp_path):
     assert rows_of(table.read(), "merge_action") == [("kept",), ("kept",), ("updated",)]
 
 
+def test_samples_are_stored_and_merged_with_one_shuffle_each(spark, tmp_path, write_shuffles):
+    table = SnapshotTable(spark, f"{tmp_path}/current")
+    stored = SAMPLE_A, {**SAMPLE_A, "site_id": "b"}, {"site_id": "c", "date_smp": at(-9000)}
+    curation.deduplicate(records(spark, *stored), table, f"{tmp_path}/aside")
+    before = set(table.read().inputFiles())
+    cells = ({"site_id": site, "date_smp": "3/3/2025", "ph_lab": "7"} for site in "ad")
+    edition = sheet(spark, *cells)
+    for known, new in (("updated", "inserted"), ("unchanged", "unchanged")):
+        curation.merge_edition(edition, table, f"{tmp_path}/sheet_aside")
+        assert rows_of(table.read(), "site_id", "ph_lab", "merge_action") == [
+            ("a", 7.0, known),
+            ("b", None, "kept"),
+            ("c", None, "kept"),
+            ("d", 7.0, new),
+        ]
+    assert len(before & set(table.read().inputFiles())) == 1
+    assert write_shuffles == [1, 1, 1]
+
+
+@pytest.mark.parametrize("task_rows", [1000, 50], ids=["ordinary", "crowded"])
+def test_much_repeated_samples_are_merged_like_any_other(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", task_rows)
+    replays = ({**SAMPLE_A, "batch_id": n, "ph_lab": 9.0 - n} for n in range(6))
+    current = current_samples(records(spark, *replays, {**SAMPLE_A, "site_id": "b"}), ranged=True)
+    assert rows_of(current, "site_id", "ph_lab", "copy_count") == [("a", 4.0, 6), ("b", None, 1)]
+    cells = [
+        {"site_id": site, "date_smp": "3/3/2025", "ph_lab": ph} for site in "ac" for ph in "987653"
+    ]
+    merged = upsert_samples(current.union(current), type_samples(sheet(spark, *cells)))
+    assert rows_of(merged, "site_id", "ph_lab", "merge_action") == [
+        *[("a", 3.0, "updated")] * 2,
+        *[("b", None, "kept")] * 2,
+        ("c", 3.0, "inserted"),
+    ]
+
+
 def test_a_late_record_splits_a_revision_and_can_come_again(spark, tmp_path):
     def deliveries(*stamped):
         rows = ({**SAMPLE_A, "ingestion_timestamp": at(hour), "ph_lab": ph} for hour, ph in stamped)
