sample_revision_history: lay out date ranges without another scan

Symptom: Building a history read the archive three times, and updating it read the stored history three times.
Evidence: After the probe for crowded samples, repartitionByRange scanned all columns again just to choose its bounds: 6,004,503 of the 21,840,983 rows read for 3 million records.
Fix: The probe also counts rows by day, and rows go straight into ranges cut from those counts; a busy day is divided by key hash. So that the task number on each row costs no memory, a range is sorted once, by day, and written in that order. Deduplicating and merging samples share this layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1291 -> 1060 s, shuffle 4.54 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 3.13 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 5495 -> 5321 s, shuffle 27.75 -> 27.78 GB, spill 0.00 -> 0.00 GB, read 28.91 -> 19.62 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 872 -> 940 MB; with hot keys, at 1 GB of input CPU 1213 -> 1192 s, shuffle 4.51 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.12 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -1,18 +1,29 @@
 """Dealing rows out to tasks whose size stays the same however large the table grows."""
 
 import math
-from collections.abc import Callable, Sequence
+from bisect import bisect
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnflow.functions.times import utc_day
+
 # So many records take about 200 MB, which a task can sort without spilling.
 TASK_ROWS = 1_000_000
 
 _PROBED_PER_TASK = 1000
 _CROWDED_SHARE = 0.1
+_HASHES_PER_DAY = 2**32
+
+_PLACE = "_place"
+_TASK = "_task"
 
-Work = Callable[[DataFrame], DataFrame]
+Work = Callable[[DataFrame, str], DataFrame]
+CrowdedWork = Callable[[DataFrame], DataFrame]
 
 
 def task_count(spark: SparkSession, row_count: float) -> int:
@@ -20,21 +31,73 @@ def task_count(spark: SparkSession, row_count: float) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / TASK_ROWS))
 
 
-def per_key(rows: DataFrame, key: Sequence[str], work: Work, crowded_work: Work) -> DataFrame:
-    """Shuffle rows once, into ranges of a key, for ``work`` that groups or windows by that key.
+def _day_number(time: str) -> Column:
+    return F.coalesce(F.unix_date(utc_day(time)), F.lit(0)).cast("bigint")
+
+
+def dated_hash(time: str, key_hash: Column) -> Column:
+    """Turn a key's hash into one that sorts by the day of a time first."""
+    return _day_number(time) * _HASHES_PER_DAY + F.pmod(key_hash, F.lit(_HASHES_PER_DAY))
+
+
+def _tally(probe: DataFrame, crowded_from: float) -> tuple[Counter[int], Counter[int]]:
+    """Count a probe's ordinary rows by ``day``, and those of crowded keys by ``key``."""
+    counts = probe.groupingSets([["day"], ["day", "key"]], "day", "key").count()
+    by_day, crowded = Counter(), Counter()
+    is_large = F.col("count") >= crowded_from
+    for day, key, count in counts.where(F.isnull("key") | is_large).collect():
+        if key is None:
+            by_day[day] += count
+        else:
+            by_day[day] -= count
+            crowded[key] += count
+    return by_day, crowded
+
+
+def _even_cuts(by_day: Mapping[int, int], tasks: int) -> list[float]:
+    """Return the ``dated_hash`` at which each task but the first begins, maybe within a day."""
+    days = sorted(day for day, count in by_day.items() if count)
+    if not days:
+        return []
+    ends, cuts = list(accumulate(by_day[day] for day in days)), []
+    for task in range(1, tasks):
+        taken = ends[-1] * task / tasks
+        at = bisect(ends, taken)
+        share_left = (ends[at] - taken) / by_day[days[at]]
+        cuts.append((days[at] + 1 - share_left) * _HASHES_PER_DAY)
+    return cuts
+
+
+def _dealt(rows: DataFrame, place: Column, cuts: Sequence[float]) -> DataFrame:
+    """Shuffle rows into given ranges. ``repartitionByRange`` would first read them for its own."""
+    splits = [-math.inf, *(cuts or [0.0]), math.inf]
+    ranges = Bucketizer(splits=splits, inputCol=_PLACE, outputCol=_TASK)
+    numbered = ranges.transform(rows.withColumn(_PLACE, place))
+    numbered = numbered.select(F.col(_TASK).cast("int"), *rows.columns)
+    return numbered.repartitionById(len(splits) - 1, _TASK)
+
+
+def per_key(
+    rows: DataFrame, key: Sequence[str], work: Work, crowded_work: CrowdedWork
+) -> DataFrame:
+    """Shuffle rows once, into ranges of days, for ``work`` that groups or windows by a key.
+
+    The key starts with a time; a busy day is divided by the key's hash. ``work`` also gets the name
+    of a column with the rows' task, and needs no shuffle of its own if it adds that to the key.
 
     A key that would fill a tenth of a task is crowded. Its rows go unshuffled to ``crowded_work``,
-    which must give the same result without gathering them. A probe tells the number of tasks and
-    the crowded keys, and never changes a result. The rows are read several times, so materialize
-    those that are costly to compute.
+    which must give the same result without gathering them. One probe tells the tasks' ranges and
+    the crowded keys, and never changes a result. The rows are read for it and again for the work,
+    so materialize those that are costly to compute.
     """
     key_hash, share = F.xxhash64(*key), min(_PROBED_PER_TASK / TASK_ROWS, 1.0)
-    probed = rows.select(key_hash.alias("key")).sample(share, seed=0).rollup("key").count()
-    is_large = F.col("count") >= _CROWDED_SHARE * TASK_ROWS * share
-    counts = dict(probed.where(F.isnull("key") | is_large).collect())
-    tasks = task_count(rows.sparkSession, counts.pop(None, 0) / share)
-    if not counts:
-        return work(rows.repartitionByRange(tasks, *key))
-    crowded = key_hash.isin(list(counts))
-    ordinary = work(rows.where(~crowded).repartitionByRange(tasks, *key))
+    day, place = _day_number(key[0]), dated_hash(key[0], key_hash)
+    probe = rows.sample(share, seed=0).select(day.alias("day"), key_hash.alias("key"))
+    by_day, by_key = _tally(probe, _CROWDED_SHARE * TASK_ROWS * share)
+    tasks = task_count(rows.sparkSession, (by_day.total() + by_key.total()) / share)
+    cuts = _even_cuts(by_day, tasks)
+    if not by_key:
+        return work(_dealt(rows, place, cuts), _TASK)
+    crowded = key_hash.isin(list(by_key))
+    ordinary = work(_dealt(rows.where(~crowded), place, cuts), _TASK)
     return ordinary.unionByName(crowded_work(rows.where(crowded)))

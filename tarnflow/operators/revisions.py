@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.measures import with_finite_measures
 from tarnflow.functions.times import hour_start, instant
-from tarnflow.operators.samples import SAMPLE_VALUES, names_a_sample, per_sample, sample_hash
+from tarnflow.operators.samples import SAMPLE_VALUES, dated_sample_hash, names_a_sample, per_sample
 from tarnflow.schemas import MEASURES, RECORD, SAMPLE_KEY
 
 _STAMP = "ingestion_timestamp"
@@ -24,17 +24,17 @@ def dated_deliveries(records: DataFrame) -> DataFrame:
     return records.where(names_a_sample() & F.col(_STAMP).isNotNull()).select(RECORD.names)
 
 
-def _winners(deliveries: DataFrame) -> DataFrame:
+def _winners(deliveries: DataFrame, *task: str) -> DataFrame:
     """Keep the winning record of each sample and stamp, and tell whether one was ``added``."""
     return (
-        deliveries.select(sample_hash(), "*")
-        .groupBy("key_hash", *SAMPLE_KEY, _STAMP)
+        deliveries.select(dated_sample_hash(), "*")
+        .groupBy("key_hash", *SAMPLE_KEY, *task, _STAMP)
         .agg(
             F.max(F.struct("batch_id", *SAMPLE_VALUES)).alias("winner"),
             F.max("stored").alias("stored"),
             F.bool_or(F.isnull("stored")).alias("added"),
         )
-        .select("key_hash", *SAMPLE_KEY, _STAMP, "winner.*", "stored", "added")
+        .select("key_hash", *SAMPLE_KEY, *task, _STAMP, "winner.*", "stored", "added")
     )
 
 
@@ -45,13 +45,13 @@ def _as_history(deliveries: DataFrame, revision_no: Column, valid_to: Column) ->
     return deliveries.withColumn("place", place).select(*RECORD.names, "place.*")
 
 
-def _numbered_whole(records: DataFrame) -> DataFrame:
+def _numbered_whole(records: DataFrame, task: str) -> DataFrame:
     """Run through each sample's deliveries in one order, so that they are sorted only once."""
-    in_order = Window.partitionBy("key_hash", *SAMPLE_KEY).orderBy(_STAMP)
+    in_order = Window.partitionBy("key_hash", *SAMPLE_KEY, task).orderBy(_STAMP)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     values = F.struct(*MEASURES)
-    deliveries = _winners(records).withColumns(
+    deliveries = _winners(records, task).withColumns(
         {
             "start": F.when(~F.lag(values).over(in_order).eqNullSafe(values), F.col(_STAMP)),
             "touched": F.bool_or("added").over(whole),

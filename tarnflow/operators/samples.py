@@ -1,12 +1,14 @@
 """Physical samples behind the delivered records: their latest state, upserts and conflicts."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.measures import measure_values, with_finite_measures
 from tarnflow.functions.moments import varies
 from tarnflow.operators.joins import join_lookup
-from tarnflow.operators.partitioning import Work, per_key
+from tarnflow.operators.partitioning import CrowdedWork, Work, dated_hash, per_key
 from tarnflow.schemas import MEASURES, RECORD, SAMPLE, SAMPLE_KEY
 from tarnflow.sources.scratch import materialize
 
@@ -25,7 +27,12 @@ def sample_hash() -> Column:
     return F.xxhash64(*SAMPLE_KEY).alias("key_hash")
 
 
-def per_sample(rows: DataFrame, work: Work, crowded_work: Work) -> DataFrame:
+def dated_sample_hash() -> Column:
+    """Hash a sample's key so that a sort by it also keeps each period's rows together."""
+    return dated_hash(SAMPLE_TIME, sample_hash()).alias("key_hash")
+
+
+def per_sample(rows: DataFrame, work: Work, crowded_work: CrowdedWork) -> DataFrame:
     """Work on samples as ``per_key`` does, with a range of ``SAMPLE_TIME`` in each task."""
     key = [SAMPLE_TIME, *(name for name in SAMPLE_KEY if name != SAMPLE_TIME)]
     return per_key(rows, key, work, crowded_work)
@@ -39,9 +46,9 @@ def _highest(*ranking: Column | str) -> Column:
     return F.max(F.struct(*ranking)).alias("best")
 
 
-def _latest_deliveries(records: DataFrame) -> DataFrame:
+def _latest_deliveries(key_hash: Column, records: DataFrame, *task: str) -> DataFrame:
     return (
-        records.groupBy(sample_hash(), *SAMPLE_KEY)
+        records.groupBy(key_hash, *SAMPLE_KEY, *task)
         .agg(
             _highest("ingestion_timestamp", "batch_id", *SAMPLE_VALUES),
             F.count("*").alias("copy_count"),
@@ -59,14 +66,15 @@ def current_samples(records: DataFrame, ranged: bool = False) -> DataFrame:
     """
     named = with_finite_measures(records.where(names_a_sample()))
     if ranged:
-        return per_sample(named, _latest_deliveries, _latest_deliveries)
-    return _latest_deliveries(named)
+        latest = partial(_latest_deliveries, dated_sample_hash())
+        return per_sample(named, latest, latest)
+    return _latest_deliveries(sample_hash(), named)
 
 
-def _merged(sides: DataFrame) -> DataFrame:
+def _merged(sides: DataFrame, *task: str) -> DataFrame:
     """Set each stored row against the sheet's last row for its sample, and add the new samples."""
     from_sheet, new = F.col("from_sheet"), F.col("new")
-    stored_first = Window.partitionBy("key_hash", *SAMPLE_KEY).orderBy(from_sheet)
+    stored_first = Window.partitionBy("key_hash", *SAMPLE_KEY, *task).orderBy(from_sheet)
     whole = stored_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Inside a struct nulls equal each other.
     values = F.struct(*SAMPLE_VALUES)
@@ -78,7 +86,7 @@ def _merged(sides: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        sides.select(sample_hash(), "*")
+        sides.select(dated_sample_hash(), "*")
         .withColumns({"new": last_row["new"], "place": F.row_number().over(stored_first)})
         .where(~from_sheet | (F.col("place") == 1))
         .select(*SAMPLE_KEY, F.coalesce(new, values).alias("merged"), action.alias("merge_action"))

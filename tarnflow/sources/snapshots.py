@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.times import utc_now
 from tarnflow.operators.joins import broadcast_limit, join_lookup, measured_bytes
+from tarnflow.session import settings
 from tarnflow.sources.scratch import materialize
 from tarnflow.sources.storage import (
     list_folders,
@@ -25,6 +26,10 @@ RETENTION = timedelta(hours=1)
 
 _PART = "table_part"
 
+# A task that holds a range of time meets few parts. With a file open for each, it need not sort its
+# rows by part. If it meets more, Spark sorts the remaining rows.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def _periods_of(time: str) -> str:
     return f"unix_seconds({time}) div"
@@ -68,10 +73,13 @@ class _Snapshot:
         carried = {part: folder for part, folder in self.parts.items() if part not in touched}
         return _Snapshot(number, self.part_by, parts=carried, unmatched=dict(unmatched or {}))
 
+    def is_by_period_of(self, time: str | None) -> bool:
+        return bool(time and self.part_by and self.part_by.startswith(_periods_of(time)))
+
     def grouped(self, rows: DataFrame, ranged_by: str | None = None) -> DataFrame:
         """Give rows their part, with few files for a small part and many tasks for a large one."""
         parted = rows.select("*", self.part())
-        if not self.part_by or (ranged_by and self.part_by.startswith(_periods_of(ranged_by))):
+        if not self.part_by or self.is_by_period_of(ranged_by):
             return parted
         return parted.hint("rebalance", _PART)
 
@@ -144,8 +152,7 @@ class SnapshotTable:
         divided into periods of that time without a shuffle.
         """
         if (number := self._new_number(number)) is not None:
-            snapshot = _Snapshot(number, part_by)
-            self._commit(snapshot, snapshot.grouped(rows, ranged_by))
+            self._commit_grouped(_Snapshot(number, part_by), rows, ranged_by)
 
     def upsert(
         self,
@@ -197,7 +204,11 @@ class SnapshotTable:
         touched = before.parts_of(changes)
         merged = merge(self._scan(before, touched & before.parts.keys()))
         after = before.followed(before.number + 1, touched, unmatched)
-        self._commit(after, after.grouped(merged, ranged_by))
+        self._commit_grouped(after, merged, ranged_by)
+
+    def _commit_grouped(self, snapshot: _Snapshot, rows: DataFrame, ranged_by: str | None) -> None:
+        with settings(self.spark, _UNSORTED_WRITE if snapshot.is_by_period_of(ranged_by) else {}):
+            self._commit(snapshot, snapshot.grouped(rows, ranged_by))
 
     def _commit(self, snapshot: _Snapshot, rows: DataFrame) -> None:
         folder, note = f"data/{uuid.uuid4().hex}", f"_snapshots/{snapshot.number}"

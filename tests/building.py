@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -98,6 +99,18 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """Return the same rows, and a count that grows whenever one of them is read."""
+    reads = table.sparkSession.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(pass_on, table.schema), reads
+
+
 def plan_of(table: DataFrame) -> str:
     """Return the physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

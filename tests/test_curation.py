@@ -14,7 +14,7 @@ from tarnflow.sources import snapshots
 from tarnflow.sources.archive import read_archive, write_archive
 from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.storage import write_parquet
-from tests.building import INF, NAN, at, records, rows_of, sheet, shuffles_of, sites
+from tests.building import INF, NAN, at, counting_reads, records, rows_of, sheet, shuffles_of, sites
 from tests.comparing import assert_same_table
 
 SAMPLE_A = {"site_id": "a", "date_smp": at(0)}
@@ -177,6 +177,55 @@ def test_a_crowded_sample_gets_the_same_history_and_untouched_ones_stay(spark, m
     assert rows_of(by_hour) == rows_of(whole) == rows_of(expected)
 
 
+def test_a_history_reads_its_rows_for_one_probe_and_one_shuffle(spark):
+    rows = [{**SAMPLE_A, "ingestion_timestamp": at(ph), "ph_lab": ph} for ph in (5.0, 6.0, 7.0)]
+    earlier, stored_reads = counting_reads(revision_history(records(spark, *rows[1:])))
+    late, late_reads = counting_reads(records(spark, rows[0]))
+    found = rows_of(revision_history(late, earlier), "revision_no", "ph_lab")
+    assert found == [(1, 5.0), (2, 6.0), (3, 7.0)]
+    assert (stored_reads.value, late_reads.value) == (2 * 2, 2 * 1)
+
+
+def test_odd_and_repeated_rows_give_one_history_in_order_of_days(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 1000)
+    stamped = {**SAMPLE_A, "ingestion_timestamp": at(1)}
+    dates = at(-1_000_000), at(0), at(1_000_000)
+    # The last two keys hash alike, since the hash skips nulls.
+    names = {}, {"sample_type": "x"}, {"sample_location": "x"}
+    kept = [{**stamped, "date_smp": date, **name} for date in dates for name in names]
+    ignored = {}, SAMPLE_A, {**stamped, "site_id": None}, {**stamped, "date_smp": None}
+    history = revision_history(records(spark, *kept, *ignored, *kept))
+    columns = "date_smp", "sample_location", "sample_type"
+    expected = [(*map(row.get, columns), 1) for row in kept]
+    assert rows_of(history, *columns, "revision_no") == expected
+    assert [row.date_smp for row in history.collect()] == [row["date_smp"] for row in kept]
+    assert revision_history(records(spark)).isEmpty()
+
+
+def test_tasks_get_even_ranges_of_days_despite_a_busy_day_and_a_crowded_key(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 1000)
+    number = F.col("id")
+    day = F.when(number < 8000, 0).otherwise(number % 500 - 250)
+    rows = spark.range(20_000).select(
+        F.timestamp_seconds(day * 86_400).alias("time"),
+        F.greatest(number, F.lit(3999)).alias("site"),
+    )
+
+    def in_task(dealt, _task):
+        return dealt.select("time", F.spark_partition_id().alias("task"))
+
+    def left_out(crowded):
+        return crowded.select("time", F.lit(-1).alias("task"))
+
+    placed = partitioning.per_key(rows, ["time", "site"], in_task, left_out)
+    summaries = placed.groupBy("task").agg(F.count("*"), F.min("time"), F.max("time"))
+    crowded, *tasks = rows_of(summaries)
+    assert crowded[:2] == (-1, 4000)
+    assert len(tasks) == 20 and all(700 < size < 900 for _, size, *_ in tasks)
+    ends = [end for _, _, *span in tasks for end in span]
+    assert ends == sorted(ends)
+
+
 def test_a_release_accounts_for_every_row_and_replaces_only_itself(spark, tmp_path):
     rows = [{**SAMPLE_A, "ingestion_timestamp": at(ph), "ph_lab": ph} for ph in (5.0, 6.0, 15.0)]
     delivered = records(spark, *rows, {**rows[0], "site_id": "b"}, {})

@@ -126,6 +126,17 @@ def test_an_upsert_leaves_the_files_of_other_parts_alone(spark, either_join, tmp
     assert rows_of(table.read()) == states
 
 
+@pytest.mark.parametrize("days", [3, 20])
+def test_a_task_with_a_range_of_time_writes_one_file_per_part(spark, tmp_path, days):
+    before = spark.conf.getAll
+    rows = records(spark, *({"date_smp": at(24 * (n % days))} for n in range(3 * days)))
+    table = SnapshotTable(spark, str(tmp_path))
+    table.publish(rows.coalesce(1), part_by=by_period("date_smp", days=1), ranged_by="date_smp")
+    assert rows_of(table.read()) == rows_of(rows)
+    assert len(table.read().inputFiles()) == days
+    assert spark.conf.getAll == before
+
+
 def test_working_folders_lie_in_the_shared_folder(spark):
     root = scratch.shared_root(spark)
     with scratch.temporary_folder(spark, "test") as folder:
