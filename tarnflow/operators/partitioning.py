merge_sheet_edition: set records aside and probe in one scan

Symptom: Building the table of current samples read the whole archive three times.
Evidence: The search for records without a site or date and the probe that plans the tasks each scanned all 3,034,850 records, and each kept under 1% of them.
Fix: One scan keeps both the records to set aside and the probe's rows, and both steps read that result. deduplicate_replayed_samples builds its table in the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 915 -> 803 s, shuffle 3.87 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.32 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 3703 -> 3261 s, shuffle 23.55 -> 23.53 GB, spill 0.00 -> 0.00 GB, read 22.44 -> 14.59 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 821 -> 835 s, shuffle 3.75 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.29 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -40,6 +40,15 @@ def dated_hash(time: str, key_hash: Column) -> Column:
     return _day_number(time) * _HASHES_PER_DAY + F.pmod(key_hash, F.lit(_HASHES_PER_DAY))
 
 
+def _probed_share() -> float:
+    return min(_PROBED_PER_TASK / TASK_ROWS, 1.0)
+
+
+def is_probed() -> Column:
+    """Pick the rows of a probe at random, for a caller that draws it during a scan of its own."""
+    return F.rand(seed=0) < _probed_share()
+
+
 def _tally(probe: DataFrame, crowded_from: float) -> tuple[Counter[int], Counter[int]]:
     """Count a probe's ordinary rows by ``day``, and those of crowded keys by ``key``."""
     counts = probe.groupingSets([["day"], ["day", "key"]], "day", "key").count()
@@ -78,7 +87,11 @@ def _dealt(rows: DataFrame, place: Column, cuts: Sequence[float]) -> DataFrame:
 
 
 def per_key(
-    rows: DataFrame, key: Sequence[str], work: Work, crowded_work: CrowdedWork
+    rows: DataFrame,
+    key: Sequence[str],
+    work: Work,
+    crowded_work: CrowdedWork,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Shuffle rows once, into ranges of days, for ``work`` that groups or windows by a key.
 
@@ -88,12 +101,14 @@ def per_key(
     A key that would fill a tenth of a task is crowded. Its rows go unshuffled to ``crowded_work``,
     which must give the same result without gathering them. One probe tells the tasks' ranges and
     the crowded keys, and never changes a result. The rows are read for it and again for the work,
-    so materialize those that are costly to compute.
+    so materialize those that are costly to compute, or pass a ``probe`` drawn with ``is_probed``.
     """
-    key_hash, share = F.xxhash64(*key), min(_PROBED_PER_TASK / TASK_ROWS, 1.0)
+    key_hash, share = F.xxhash64(*key), _probed_share()
     day, place = _day_number(key[0]), dated_hash(key[0], key_hash)
-    probe = rows.sample(share, seed=0).select(day.alias("day"), key_hash.alias("key"))
-    by_day, by_key = _tally(probe, _CROWDED_SHARE * TASK_ROWS * share)
+    if probe is None:
+        probe = rows.sample(share, seed=0)
+    probed = probe.select(day.alias("day"), key_hash.alias("key"))
+    by_day, by_key = _tally(probed, _CROWDED_SHARE * TASK_ROWS * share)
     tasks = task_count(rows.sparkSession, (by_day.total() + by_key.total()) / share)
     cuts = _even_cuts(by_day, tasks)
     if not by_key:

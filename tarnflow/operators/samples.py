@@ -32,10 +32,12 @@ def dated_sample_hash() -> Column:
     return dated_hash(SAMPLE_TIME, sample_hash()).alias("key_hash")
 
 
-def per_sample(rows: DataFrame, work: Work, crowded_work: CrowdedWork) -> DataFrame:
+def per_sample(
+    rows: DataFrame, work: Work, crowded_work: CrowdedWork, probe: DataFrame | None = None
+) -> DataFrame:
     """Work on samples as ``per_key`` does, with a range of ``SAMPLE_TIME`` in each task."""
     key = [SAMPLE_TIME, *(name for name in SAMPLE_KEY if name != SAMPLE_TIME)]
-    return per_key(rows, key, work, crowded_work)
+    return per_key(rows, key, work, crowded_work, probe)
 
 
 def _highest(*ranking: Column | str) -> Column:
@@ -58,16 +60,19 @@ def _latest_deliveries(key_hash: Column, records: DataFrame, *task: str) -> Data
     )
 
 
-def current_samples(records: DataFrame, ranged: bool = False) -> DataFrame:
+def current_samples(
+    records: DataFrame, ranged: bool = False, probe: DataFrame | None = None
+) -> DataFrame:
     """Keep the latest delivery of each sample, with the number of its deliveries.
 
     Ties go by batch and then by the values, so the order of the input never matters. ``ranged``
-    lays the result out as ``per_sample`` does, ready to be stored by period without a shuffle.
+    lays the result out as ``per_sample`` does, ready to be stored by period without a shuffle. A
+    ``probe`` of the records that name a sample spares it a scan.
     """
     named = with_finite_measures(records.where(names_a_sample()))
     if ranged:
         latest = partial(_latest_deliveries, dated_sample_hash())
-        return per_sample(named, latest, latest)
+        return per_sample(named, latest, latest, probe)
     return _latest_deliveries(sample_hash(), named)
 
 

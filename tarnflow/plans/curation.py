@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarnflow.functions.measures import finite
 from tarnflow.functions.times import utc_year
 from tarnflow.operators.cells import type_samples
+from tarnflow.operators.partitioning import is_probed
 from tarnflow.operators.revisions import dated_deliveries, revision_history
 from tarnflow.operators.samples import SAMPLE_TIME, current_samples, names_a_sample, upsert_samples
 from tarnflow.operators.validation import split_valid
@@ -64,8 +65,11 @@ def deduplicate(
     records: DataFrame, table: SnapshotTable, set_aside_path: str, part_by: str = SAMPLE_PARTS
 ) -> None:
     """Publish the table of current samples, and set aside the records that name no sample."""
-    write_parquet(records.where(~names_a_sample()), set_aside_path)
-    table.publish(current_samples(records, ranged=True), part_by=part_by, ranged_by=SAMPLE_TIME)
+    # One scan finds the records to set aside and draws the probe of the others.
+    picked = materialize(records.where(~names_a_sample() | is_probed()))
+    write_parquet(picked.where(~names_a_sample()), set_aside_path)
+    current = current_samples(records, ranged=True, probe=picked.where(names_a_sample()))
+    table.publish(current, part_by=part_by, ranged_by=SAMPLE_TIME)
 
 
 def merge_edition(sheet: DataFrame, table: SnapshotTable, set_aside_path: str) -> None:

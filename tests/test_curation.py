@@ -119,6 +119,35 @@ def test_much_repeated_samples_are_merged_like_any_other(spark, monkeypatch, tas
     ]
 
 
+def test_setting_records_aside_takes_no_scan_of_its_own(spark, tmp_path):
+    unnamed = [{}, {}, {"site_id": "a"}, {"date_smp": at(0), "ph_lab": INF}]
+    archive, reads = counting_reads(records(spark, SAMPLE_A, *unnamed, SAMPLE_A))
+    table = SnapshotTable(spark, f"{tmp_path}/current")
+    curation.deduplicate(archive, table, f"{tmp_path}/aside")
+    assert rows_of(table.read(), "site_id", "copy_count") == [("a", 2)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/aside")) == rows_of(records(spark, *unnamed))
+    assert reads.value == 2 * 6
+
+
+@pytest.mark.parametrize("repeated, shuffles", [({}, 1), (SAMPLE_A, 2)], ids=["aside", "named"])
+def test_only_records_that_name_a_sample_can_crowd_it(
+    spark, tmp_path, monkeypatch, write_shuffles, repeated, shuffles
+):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 50)
+    archive = records(spark, *[repeated] * 9, {**SAMPLE_A, "site_id": "b"})
+    curation.deduplicate(archive, SnapshotTable(spark, f"{tmp_path}/current"), f"{tmp_path}/aside")
+    assert write_shuffles == [shuffles]
+
+
+def test_a_sheet_merges_into_the_samples_of_an_empty_archive(spark, either_join, tmp_path):
+    table = SnapshotTable(spark, f"{tmp_path}/current")
+    curation.deduplicate(records(spark), table, f"{tmp_path}/aside")
+    edition = sheet(spark, {"site_id": "a", "date_smp": "3/3/2025"}, {})
+    curation.merge_edition(edition, table, f"{tmp_path}/sheet_aside")
+    assert rows_of(table.read(), "site_id", "merge_action") == [("a", "inserted")]
+    assert spark.read.parquet(f"{tmp_path}/aside").isEmpty()
+
+
 def test_a_late_record_splits_a_revision_and_can_come_again(spark, tmp_path):
     def deliveries(*stamped):
         rows = ({**SAMPLE_A, "ingestion_timestamp": at(hour), "ph_lab": ph} for hour, ph in stamped)
