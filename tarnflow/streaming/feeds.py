stream_drop_resent_rows: look for repeats in one pass over each side

Symptom: Every delivery was read three times, and the stored hours that it touches twice.
Evidence: A delivery's hours and its hashes came from separate scans, even while the archive was empty, and the join scanned the stored records for hot hashes although they are distinct. Passing on 3 million records read 14,457,833 rows in 74 stages.
Fix: One scan of a delivery gives both hours and hashes, and is skipped when the first delivery meets an empty archive. The stored records are read only for the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 881 -> 837 s, shuffle 7.18 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.55 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4051 -> 3827 s, shuffle 41.74 -> 40.63 GB, spill 7.44 -> 7.44 GB, read 26.23 -> 16.43 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 964 -> 880 s, shuffle 7.20 -> 7.02 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.60 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.functions.times import hour_start
 from tarnflow.operators.baselines import departures, site_baselines
 from tarnflow.operators.decoding import POSITION, bad_messages, decode_records
 from tarnflow.operators.enrichment import with_sites
 from tarnflow.operators.joins import join_lookup
 from tarnflow.schemas import RECORD
-from tarnflow.sources.archive import append_to_archive, read_spans, touched_spans
+from tarnflow.sources.archive import append_to_archive, read_archive, read_spans, touched_spans
 from tarnflow.sources.scratch import materialize
 from tarnflow.streaming.outputs import Output, append_to_folder, on_each_delivery
 
@@ -46,11 +47,19 @@ def unique_records_output(records: DataFrame, path: str) -> Output:
     finds its own rows there and adds just the missing ones.
     """
     row_hash = F.xxhash64(*RECORD.names).alias("row_hash")
+    hour = hour_start("ingestion_timestamp").alias("ingestion_timestamp")
 
-    def append_unseen(delivery: DataFrame, _delivery_no: int) -> None:
-        stored = read_spans(delivery.sparkSession, path, touched_spans(delivery))
-        hashes = materialize(delivery.select(row_hash).distinct())
-        seen = join_lookup(stored.select("*", row_hash), hashes, "row_hash", "left_semi")
+    def stored_like(sought: DataFrame) -> DataFrame:
+        keys = materialize(sought.select(hour, row_hash).distinct())
+        stored = read_spans(sought.sparkSession, path, touched_spans(keys)).select("*", row_hash)
+        # Stored records are distinct, so none of them need be probed for a hot hash.
+        probed = stored.limit(0)
+        return join_lookup(stored, keys.select("row_hash"), "row_hash", "left_semi", probed)
+
+    def append_unseen(delivery: DataFrame, delivery_no: int) -> None:
+        # The first delivery may be a whole backlog, and an empty archive has none of it to find.
+        is_new = delivery_no == 0 and read_archive(delivery.sparkSession, path).isEmpty()
+        seen = stored_like(delivery.limit(0) if is_new else delivery)
         unseen = (
             delivery.select(*RECORD.names, F.lit(False).alias("seen"))
             .unionByName(seen.select(*RECORD.names, F.lit(True).alias("seen")))

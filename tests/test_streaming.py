@@ -10,7 +10,7 @@ from tarnflow.operators.joins import join_lookup
 from tarnflow.operators.reconciliation import inconsistent_hours
 from tarnflow.schemas import RECORD
 from tarnflow.session import settings
-from tarnflow.sources.archive import read_archive, read_range
+from tarnflow.sources.archive import read_archive, read_range, read_spans, write_archive
 from tarnflow.sources.snapshots import SnapshotTable
 from tarnflow.sources.storage import write_parquet
 from tarnflow.sources.topics import FolderTopic, follow_folder, open_topic
@@ -23,6 +23,7 @@ from tests.building import (
     DAMAGED,
     NAN,
     at,
+    counting_reads,
     messages,
     methods,
     records,
@@ -231,6 +232,38 @@ def test_only_stored_records_that_a_delivery_repeats_are_compared(spark, inbox,
     assert sizes == [(0, 0), (4, 2)]
 
 
+def test_looking_for_repeats_reads_each_side_once(spark, either_join, inbox, out, monkeypatch):
+    stream, delivered_reads = counting_reads(follow_folder(spark, inbox, RECORD))
+    output = feeds.unique_records_output(stream, out)
+    stored_reads, counts = [], []
+
+    def watched(*arguments):
+        stored, reads = counting_reads(read_spans(*arguments))
+        stored_reads.append(reads)
+        return stored
+
+    monkeypatch.setattr(feeds, "read_spans", watched)
+    for batches in ((1, 2, 3), (3, 4)):
+        write_parquet(records(spark, *({"batch_id": n} for n in batches)), inbox, mode="append")
+        catch_up(spark, output)
+        counts.append((delivered_reads.value, stored_reads[-1].value))
+    assert rows_of(read_archive(spark, out), "batch_id") == [(1,), (2,), (3,), (4,)]
+    # Each delivery is also read to be passed on. The first has nothing to look for.
+    assert counts == [(3, 0), (3 + 2 * 2, 3)]
+
+
+def test_records_stored_before_the_first_delivery_do_not_pass_again(spark, either_join, inbox, out):
+    stored = {}, {"site_id": "a"}, {"ingestion_timestamp": at(0.5), "ph_lab": NAN}
+    write_archive(records(spark, *stored), out)
+    output = feeds.unique_records_output(follow_folder(spark, inbox, RECORD), out)
+    # The first of these hashes like a stored record, since the hash skips nulls.
+    new = {"program_id": "a"}, {"ingestion_timestamp": at(0.5)}
+    deliver_twice(spark, inbox, output, *stored, *new, *new)
+    write_parquet(records(spark), inbox, mode="append")
+    catch_up(spark, output)
+    assert read_archive(spark, out).count() == read_archive(spark, out).distinct().count() == 5
+
+
 def test_an_older_sample_never_replaces_a_newer_and_none_counts_twice(spark, inbox, out):
     output = views.latest_by_site_output(follow_folder(spark, inbox, RECORD), out)
     newest = {"site_id": "a", "date_smp": at(5)}
